@@ -92,12 +92,12 @@ def with_ordered(
     """
     keyed = materialize(rows).withColumn(_KEY, sort_key(partition_by, order_by))
     (limits,) = slice_limits(keyed, [_KEY])
-    sliced = keyed.withColumns({_GROUP: F.col(_KEY)["group"], _SLICE: limits.count_up_to(F.col(_KEY))})
+    sliced = with_positions(keyed, {_SLICE: (F.col(_KEY), limits)}).withColumn(_GROUP, F.col(_KEY)["group"])
 
     # Only the groups at a slice's two limits can reach into other slices, so the summary has at
     # most two rows for each of the MAX_SLICES, however many groups there are.
     group, number = F.col(_GROUP), F.col(_SLICE)
-    at_limit = (group == limits[number - 1]["group"]) | (group == limits[number]["group"])
+    at_limit = (group == limits.get(number - 1)["group"]) | (group == limits.get(number)["group"])
     summary = (sliced.where(at_limit) if partition_by else sliced).groupBy(_GROUP, _SLICE)
     summary = summary.agg(*(function.summary.alias(name) for name, function in functions.items()))
     over_slices = Window.partitionBy(_GROUP).orderBy(_SLICE)

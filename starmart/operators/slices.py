@@ -6,11 +6,13 @@ whole sort keys, tie-breakers included, so even a value shared by most rows is c
 decides only how the work is divided, never the result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from starmart.functions.columns import ColumnLike, as_column
 
@@ -33,33 +35,42 @@ def sort_key(partition_by: Sequence[ColumnLike], order_by: Sequence[ColumnLike])
     return F.struct(_packed(partition_by or [F.lit(0)]).alias("group"), _packed(order_by).alias("order"))
 
 
+@dataclass(frozen=True)
 class SortedKeys:
-    """A bounded, sorted array of sort keys that is part of the plan as a constant."""
+    """A bounded, sorted list of sort keys, held as JSON so that any part becomes one plan constant."""
 
-    def __init__(self, array: Column, size: int):
-        self.array = array
-        self.size = size
+    keys: list[str]
+    array_type: DataType
 
     @classmethod
     def collect(cls, one_row: DataFrame) -> list["SortedKeys"]:
-        """Evaluate a one-row table of sorted arrays. JSON carries each in a single literal."""
-        row = one_row.select(*(F.struct(F.to_json(name), F.size(name)) for name in one_row.columns)).first()
-        return [
-            cls(F.from_json(F.lit(text), field.dataType), size) for (text, size), field in zip(row, one_row.schema)
-        ]
-
-    def count_up_to(self, key: Column) -> Column:
-        """How many of the keys are at most `key`, by binary search."""
-        steps = ", ".join(str(1 << bit) for bit in reversed(range(max(self.size.bit_length(), 1))))
-        return F.aggregate(
-            F.expr(f"array({steps})"),
-            F.lit(0),
-            lambda count, step: F.when(self[count + step - 1] <= key, count + step).otherwise(count),
-        )
-
-    def __getitem__(self, index: Column) -> Column:
-        """The key at a position counted from 0; null outside the array."""
-        return F.get(self.array, index)
+        """Evaluate a one-row table of sorted arrays."""
+        row = one_row.select(*(F.transform(name, lambda key: F.to_json(key)) for name in one_row.columns)).first()
+        return [cls(keys, field.dataType) for keys, field in zip(row, one_row.schema)]
+
+    def get(self, index: Column, start: int = 0, stride: int = 1) -> Column:
+        """The key at position `start + index * stride`, counted from 0; null outside the list."""
+        text = f"[{','.join(self.keys[start::stride])}]"
+        return F.get(F.from_json(F.lit(text), self.array_type), index)
+
+
+def with_positions(rows: DataFrame, searches: Mapping[str, tuple[Column, SortedKeys]]) -> DataFrame:
+    """Add a column per search: how many of the sorted keys are at most the row's key.
+
+    This is a binary search with one projection per step, which keeps it in generated code; the same
+    loop as a higher-order function is interpreted and ten times slower.
+    """
+    steps = max(len(keys.keys) for _, keys in searches.values()).bit_length()
+    rows = rows.withColumns(dict.fromkeys(searches, F.lit(0)))
+    for step in reversed(range(steps)):
+        halves = {}
+        for name, (key, keys) in searches.items():
+            middle = keys.get(F.col(name), start=2**step - 1, stride=2 ** (step + 1))
+            halves[name] = F.col(name) * 2 + F.when(middle <= key, 1).otherwise(0)
+        rows = rows.withColumns(halves)
+    # The generator stops later filters from being pushed into the steps, each of which would double them.
+    others = [name for name in rows.columns if name not in searches]
+    return rows.select(*others, F.inline(F.array(F.struct(*searches))))
 
 
 def slice_limits(rows: DataFrame, keys: Sequence[str]) -> list[SortedKeys]:

@@ -37,20 +37,19 @@ def with_tiles(
     """
     keys = {f"_key_{name}": sort_key(partition_by, order) for name, order in orders.items()}
     keyed = materialize(rows).withColumns(keys)
-    found = SortedKeys.collect(_tile_starts(keyed, list(keys), tiles))
-
-    def tile(starts: SortedKeys, key: str) -> Column:
-        position = starts.count_up_to(F.struct(F.col(key).alias("key"), F.lit(tiles).alias("tile")))
-        return starts[position - 1]["tile"]
-
-    return keyed.select(*rows.columns, *(tile(*pair).alias(name) for name, *pair in zip(orders, found, keys)))
+    starts = dict(zip(orders, SortedKeys.collect(_tile_starts(keyed, list(keys), tiles))))
+    last_tile = F.lit(tiles).alias("tile")
+    searches = {name: (F.struct(F.col(key).alias("key"), last_tile), starts[name]) for name, key in zip(orders, keys)}
+    return with_positions(keyed, searches).select(
+        *rows.columns, *(starts[name].get(F.col(name) - 1)["tile"].alias(name) for name in orders)
+    )
 
 
 def _tile_starts(keyed: DataFrame, keys: Sequence[str], tiles: int) -> DataFrame:
     """One row that holds, for each sort key, the sorted array of (first key, tile) of all tiles."""
-    numbers = [limits.count_up_to(F.col(key)) for key, limits in zip(keys, slice_limits(keyed, keys))]
-    placed = keyed.select(
-        *keys, F.col(keys[0])["group"].alias("group"), F.posexplode(F.array(*numbers)).alias("ordering", "slice")
+    searches = {f"_slice{key}": (F.col(key), limits) for key, limits in zip(keys, slice_limits(keyed, keys))}
+    placed = with_positions(keyed.select(*keys), searches).select(
+        *keys, F.col(keys[0])["group"].alias("group"), F.posexplode(F.array(*searches)).alias("ordering", "slice")
     )
 
     in_group = Window.partitionBy("ordering", "group")
