@@ -1,22 +1,20 @@
 """Exact ordered window functions over a whole table or over groups of any size.
 
 Each slice of the sort order is windowed on its own. What a row needs to know about the other slices
-(how many rows came before, their sum, the last value seen) comes from a summary with one row per
-slice.
+(how many rows came before, their sum, the last value seen) comes from a small summary of the slices.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starmart.functions.columns import ColumnLike, as_column
+from starmart.functions.columns import ColumnLike, as_column, named
 from starmart.functions.numbers import or_zero
-from starmart.operators.slices import slice_limits, sort_key
+from starmart.operators.slices import GROUP, POSITION, SLICE, group_of, sort_into_slices
 from starmart.sources.scratch import materialize
 
-_KEY, _GROUP, _SLICE = "_key", "_group", "_slice"
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
 
@@ -33,7 +31,7 @@ class OrderedFunction:
 def row_number() -> OrderedFunction:
     """The position from 1, as a bigint."""
     return OrderedFunction(
-        within=F.row_number().over,
+        within=lambda window: F.row_number().over(window).cast("long"),
         summary=F.count("*"),
         across=lambda counts, window: F.sum(counts).over(window.rowsBetween(_START, -1)),
         combine=lambda within, before: within + or_zero(before),
@@ -74,52 +72,51 @@ def following(value: ColumnLike) -> OrderedFunction:
     """The next row's value, which must not be null; null on the last row."""
     return OrderedFunction(
         within=F.lead(value).over,
-        summary=F.min_by(value, _KEY),
+        summary=F.min_by(value, POSITION),
         across=lambda firsts, window: F.lead(firsts).over(window),
     )
 
 
 def with_ordered(
-    rows: DataFrame,
-    order_by: Sequence[ColumnLike],
-    partition_by: Sequence[ColumnLike] = (),
-    **functions: OrderedFunction,
+    rows: DataFrame, order_by: Sequence[ColumnLike], partition_by: Sequence[str] = (), **functions: OrderedFunction
 ) -> DataFrame:
     """Add a column per function, as over `Window.partitionBy(partition_by).orderBy(order_by)`.
 
-    The order is ascending with nulls first (see `slices.descending`) and must have no ties within
-    a group. `rows` is computed once and shuffled once.
+    The order must have no ties within a group. The sorted rows are stored right away, so reading
+    the result again does not compute `rows` again.
     """
-    keyed = materialize(rows).withColumn(_KEY, sort_key(partition_by, order_by))
-    (limits,) = slice_limits(keyed, [_KEY])
-    sliced = with_positions(keyed, {_SLICE: (F.col(_KEY), limits)}).withColumn(_GROUP, F.col(_KEY)["group"])
-
-    # Only the groups at a slice's two limits can reach into other slices, so the summary has at
-    # most two rows for each of the MAX_SLICES, however many groups there are.
-    group, number = F.col(_GROUP), F.col(_SLICE)
-    at_limit = (group == limits.get(number - 1)["group"]) | (group == limits.get(number)["group"])
-    summary = (sliced.where(at_limit) if partition_by else sliced).groupBy(_GROUP, _SLICE)
-    summary = summary.agg(*(function.summary.alias(name) for name, function in functions.items()))
-    over_slices = Window.partitionBy(_GROUP).orderBy(_SLICE)
-    carried = summary.select(
-        _GROUP,
-        _SLICE,
-        *(function.across(name, over_slices).alias(f"_carried_{name}") for name, function in functions.items()),
-    )
+    sliced = materialize(sort_into_slices(rows, [*partition_by, *order_by]).withColumn(GROUP, group_of(partition_by)))
+    in_slice = Window.partitionBy(SLICE, *partition_by).orderBy(POSITION)
+    within = {name: function.within(in_slice) for name, function in functions.items()}
 
-    in_slice = Window.partitionBy(_SLICE, *partition_by).orderBy(*order_by)
-    windowed = sliced.withColumns({name: function.within(in_slice) for name, function in functions.items()})
-    return windowed.join(F.broadcast(carried), [_GROUP, _SLICE], "left").select(
-        *rows.columns,
-        *(function.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, function in functions.items()),
-    )
+    slices = len(sliced.inputFiles())
+    if slices <= 1:
+        # The sort has measured the rows and found them few enough for one task: nothing is carried.
+        return sliced.coalesce(1).select(*rows.columns, *named(within))
+
+    windowed = sliced.repartitionById(slices, SLICE).withColumns(within)
+    carried = F.broadcast(_carry_across_slices(sliced, functions, grouped=bool(partition_by)))
+    combined = {name: function.combine(F.col(name), F.col(f"_carried_{name}")) for name, function in functions.items()}
+    return windowed.join(carried, [GROUP, SLICE], "left").select(*rows.columns, *named(combined))
+
+
+def _carry_across_slices(sliced: DataFrame, functions: Mapping[str, OrderedFunction], grouped: bool) -> DataFrame:
+    """What each group brings into a slice from the others, in at most two rows per slice."""
+    if grouped:
+        # However many groups there are, one that spans several slices is the first of some slice.
+        leading = sliced.groupBy(SLICE).agg(F.min_by(GROUP, POSITION).alias(GROUP)).select(GROUP)
+        sliced = sliced.join(F.broadcast(leading), GROUP, "left_semi")
+    summaries = {name: function.summary for name, function in functions.items()}
+    over_slices = Window.partitionBy(GROUP).orderBy(SLICE)
+    carried = {f"_carried_{name}": function.across(name, over_slices) for name, function in functions.items()}
+    return sliced.groupBy(GROUP, SLICE).agg(*named(summaries)).select(GROUP, SLICE, *named(carried))
 
 
 def _last_value(value: ColumnLike, frame_end: int, combine: Callable[[Column, Column], Column]) -> OrderedFunction:
     def last(column: ColumnLike, window: WindowSpec) -> Column:
         return F.last(column, ignorenulls=True).over(window.rowsBetween(_START, frame_end))
 
-    of_slice = F.max_by(value, F.when(as_column(value).isNotNull(), F.col(_KEY)))
+    of_slice = F.max_by(value, F.when(as_column(value).isNotNull(), F.col(POSITION)))
     return OrderedFunction(lambda window: last(value, window), of_slice, last, combine)
 
 

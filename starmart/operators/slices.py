@@ -1,91 +1,30 @@
-"""Cutting a sort order into consecutive slices of similar size, without sorting.
+"""Cutting a sort order into consecutive slices, one per task.
 
-A window over a whole table, or over one huge group, runs in a single task. The operators in
-`ordered` and `tiles` avoid that by working slice by slice. The slice limits come from a sample of
-whole sort keys, tie-breakers included, so even a value shared by most rows is cut up. The sample
-decides only how the work is divided, never the result.
+Spark runs a window over a whole table, or over one huge group, in a single task. A sort, however,
+is spread over the cluster, and its ranges include the tie-breaker, so even a value shared by most
+rows is cut up. The operators in `ordered` and `tiles` therefore sort and then work slice by slice.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from math import isqrt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
-from starmart.functions.columns import ColumnLike, as_column
+from starmart.functions.columns import ColumnLike
 
-# With this many slices, a trillion rows leave about thirty million to each.
-MAX_SLICES = 32_768
-SAMPLED_KEYS_PER_SLICE = 16
+GROUP, SLICE, POSITION = "_group", "_slice", "_position"
 
 
-def descending(number: ColumnLike) -> list[Column]:
-    """Sort fields that put the greatest number first and nulls last."""
-    number = as_column(number)
-    return [number.isNull(), -number]
+def sort_into_slices(rows: DataFrame, order_by: Sequence[ColumnLike]) -> DataFrame:
+    """Add each row's `SLICE` and a `POSITION` that grows with the order and has no gaps within a slice.
 
-
-def sort_key(partition_by: Sequence[ColumnLike], order_by: Sequence[ColumnLike]) -> Column:
-    """A struct that sorts by its field `group` and then by `order_by`, ascending, nulls first.
-
-    The fields must be booleans, integers, decimals or text.
+    There are at most as many slices as shuffle partitions. Spark samples their limits anew in every
+    run, so the result must be stored before it is read twice.
     """
-    return F.struct(_packed(partition_by or [F.lit(0)]).alias("group"), _packed(order_by).alias("order"))
-
-
-@dataclass(frozen=True)
-class SortedKeys:
-    """A bounded, sorted list of sort keys, held as JSON so that any part becomes one plan constant."""
-
-    keys: list[str]
-    array_type: DataType
-
-    @classmethod
-    def collect(cls, one_row: DataFrame) -> list["SortedKeys"]:
-        """Evaluate a one-row table of sorted arrays."""
-        row = one_row.select(*(F.transform(name, lambda key: F.to_json(key)) for name in one_row.columns)).first()
-        return [cls(keys, field.dataType) for keys, field in zip(row, one_row.schema)]
-
-    def get(self, index: Column, start: int = 0, stride: int = 1) -> Column:
-        """The key at position `start + index * stride`, counted from 0; null outside the list."""
-        text = f"[{','.join(self.keys[start::stride])}]"
-        return F.get(F.from_json(F.lit(text), self.array_type), index)
-
-
-def with_positions(rows: DataFrame, searches: Mapping[str, tuple[Column, SortedKeys]]) -> DataFrame:
-    """Add a column per search: how many of the sorted keys are at most the row's key.
-
-    This is a binary search with one projection per step, which keeps it in generated code; the same
-    loop as a higher-order function is interpreted and ten times slower.
-    """
-    steps = max(len(keys.keys) for _, keys in searches.values()).bit_length()
-    rows = rows.withColumns(dict.fromkeys(searches, F.lit(0)))
-    for step in reversed(range(steps)):
-        halves = {}
-        for name, (key, keys) in searches.items():
-            middle = keys.get(F.col(name), start=2**step - 1, stride=2 ** (step + 1))
-            halves[name] = F.col(name) * 2 + F.when(middle <= key, 1).otherwise(0)
-        rows = rows.withColumns(halves)
-    # The generator stops later filters from being pushed into the steps, each of which would double them.
-    others = [name for name in rows.columns if name not in searches]
-    return rows.select(*others, F.inline(F.array(F.struct(*searches))))
-
-
-def slice_limits(rows: DataFrame, keys: Sequence[str]) -> list[SortedKeys]:
-    """For each sort key column, the keys at which a new slice starts. `rows` should be stored."""
-    row_count = rows.count()
-    slices = min(isqrt(row_count) // 4 + 2, MAX_SLICES)
-    wanted = slices * SAMPLED_KEYS_PER_SLICE
-    stride = max(min(row_count, wanted) // slices, 1)
-    sample = rows.select(*keys).sample(wanted / max(row_count, wanted), seed=0)
-    limits = (
-        F.filter(F.sort_array(F.collect_list(key)), lambda _, index: index % stride == stride - 1).alias(key)
-        for key in keys
-    )
-    return SortedKeys.collect(sample.agg(*limits))
+    place = {SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}
+    return rows.orderBy(*order_by).withColumns(place)
 
 
-def _packed(columns: Sequence[ColumnLike]) -> Column:
-    return F.struct(*(as_column(column).alias(f"field_{index}") for index, column in enumerate(columns)))
+def group_of(partition_by: Sequence[str]) -> Column:
+    """A row's group as one value that is never null, so that groups with null keys join like others."""
+    return F.struct(*partition_by) if partition_by else F.lit(0)

@@ -1,14 +1,18 @@
-"""Exact NTILE over whole tables."""
+"""Exact NTILE over tables of any size."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.columns import ColumnLike, as_column
-from starmart.operators.slices import SortedKeys, slice_limits, sort_key
+from starmart.functions.columns import ColumnLike, as_column, named
+from starmart.operators.frames import union_all
+from starmart.operators.slices import GROUP, POSITION, SLICE, group_of, sort_into_slices
 from starmart.sources.scratch import materialize
 
+# The Spark setting for the most rows that one task may tile by itself, and its default.
+ROWS_PER_TASK_SETTING, ROWS_PER_TASK = "spark.starmart.tiles.rowsPerTask", 100_000
+
 
 def rows_in_first_tiles(tile: Column, row_count: ColumnLike, tiles: int) -> Column:
     """How many rows tiles 1 to `tile` hold together. The first tiles take the leftover rows."""
@@ -23,63 +27,62 @@ def tile_of_rank(rank: ColumnLike, row_count: ColumnLike, tiles: int) -> Column:
 
 
 def with_tiles(
-    rows: DataFrame,
-    orders: Mapping[str, Sequence[ColumnLike]],
-    tiles: int,
-    partition_by: Sequence[ColumnLike] = (),
+    rows: DataFrame, measures: Mapping[str, ColumnLike], key: str, tiles: int, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add one NTILE column for each named sort order, without sorting or shuffling the table.
+    """Add an NTILE column for each named measure: ascending, nulls first, ties by the unique `key`.
 
-    A tile is fixed by the row it starts with. Counting rows per slice tells which slices hold these
-    rows; only those slices are sorted, and every row is then compared with the starts. Orders are
-    ascending with nulls first and must have no ties. The starts become constants of the plan, so
-    `partition_by` is meant for a known, small number of groups, such as reporting dates.
+    A tile is fixed by the row it starts with. Only the measures and the key are sorted to find these
+    rows; the table itself is not shuffled, but compared with them. The starts are broadcast, so
+    `partition_by` is for a known, small number of groups, such as a list of reporting dates.
     """
-    keys = {f"_key_{name}": sort_key(partition_by, order) for name, order in orders.items()}
-    keyed = materialize(rows).withColumns(keys)
-    starts = dict(zip(orders, SortedKeys.collect(_tile_starts(keyed, list(keys), tiles))))
-    last_tile = F.lit(tiles).alias("tile")
-    searches = {name: (F.struct(F.col(key).alias("key"), last_tile), starts[name]) for name, key in zip(orders, keys)}
-    return with_positions(keyed, searches).select(
-        *rows.columns, *(starts[name].get(F.col(name) - 1)["tile"].alias(name) for name in orders)
-    )
+    if tiles < 1:
+        raise ValueError("tiles must be positive")
+    stored = materialize(rows.withColumn(GROUP, group_of(partition_by)))
+    if _groups_fit_one_task(stored):
+        in_group = Window.partitionBy(GROUP)
+        scores = {name: F.ntile(tiles).over(in_group.orderBy(measure, key)) for name, measure in measures.items()}
+        return stored.select(*rows.columns, *named(scores))
 
+    def tile(name: str) -> Column:
+        standing = _standing(measures[name], key)
+        passed = (F.when(F.get(f"_starts_{name}", index) <= standing, 1).otherwise(0) for index in range(tiles - 1))
+        return sum(passed, F.lit(1)).alias(name)
 
-def _tile_starts(keyed: DataFrame, keys: Sequence[str], tiles: int) -> DataFrame:
-    """One row that holds, for each sort key, the sorted array of (first key, tile) of all tiles."""
-    searches = {f"_slice{key}": (F.col(key), limits) for key, limits in zip(keys, slice_limits(keyed, keys))}
-    placed = with_positions(keyed.select(*keys), searches).select(
-        *keys, F.col(keys[0])["group"].alias("group"), F.posexplode(F.array(*searches)).alias("ordering", "slice")
-    )
+    starts = materialize(_tile_starts(stored, measures, key, tiles, partition_by))
+    return stored.join(F.broadcast(starts), GROUP, "left").select(*rows.columns, *map(tile, measures))
 
-    in_group = Window.partitionBy("ordering", "group")
-    counted = (
-        placed.groupBy("ordering", "group", "slice")
-        .count()
-        .withColumns(
-            {
-                "rows_before": F.sum("count").over(in_group.orderBy("slice")) - F.col("count"),
-                "group_rows": F.sum("count").over(in_group),
-            }
-        )
-    )
-    # At most one row for each sort order, group and tile.
-    wanted = (
-        counted.withColumn("tile", F.explode(F.sequence(F.lit(1), F.lit(tiles))))
-        .withColumn("offset", rows_in_first_tiles(F.col("tile") - 1, "group_rows", tiles) + 1 - F.col("rows_before"))
-        .where(F.col("offset").between(1, F.col("count")))
-    )
 
-    in_use = [F.col("ordering") == index for index in range(len(keys))]
-    in_slice = Window.partitionBy("ordering", "group", "tile").orderBy(*map(F.when, in_use, map(F.col, keys)))
-    starts = (
-        placed.join(F.broadcast(wanted), ["ordering", "group", "slice"])
-        .withColumn("position", F.row_number().over(in_slice))
-        .where(F.col("position") == F.col("offset"))
-    )
-    return starts.agg(
-        *(
-            F.sort_array(F.collect_list(F.when(used, F.struct(F.col(key).alias("key"), "tile")))).alias(key)
-            for used, key in zip(in_use, keys)
-        )
+def _groups_fit_one_task(stored: DataFrame) -> bool:
+    limit = int(stored.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
+    return stored.groupBy(GROUP).count().where(F.col("count") > limit).isEmpty()
+
+
+def _standing(measure: ColumnLike, key: str) -> Column:
+    return F.struct(as_column(measure).alias("measure"), F.col(key).alias("key"))
+
+
+def _tile_starts(
+    stored: DataFrame, measures: Mapping[str, ColumnLike], key: str, tiles: int, partition_by: Sequence[str]
+) -> DataFrame:
+    """One row per group with, for each measure, the standings at which the second and later tiles begin."""
+
+    def sorted_by(name: str) -> DataFrame:
+        narrow = stored.select(*partition_by, as_column(measures[name]).alias(name), key)
+        labels = {"ordering": F.lit(name), GROUP: group_of(partition_by)}
+        return sort_into_slices(narrow, narrow.columns).withColumns(labels)
+
+    ranked = materialize(union_all(map(sorted_by, measures), pad=True))
+    slices = ranked.groupBy("ordering", GROUP, SLICE).agg(F.count("*").alias("size"), F.min(POSITION).alias("first"))
+    in_group = Window.partitionBy("ordering", GROUP)
+    tile_offset = rows_in_first_tiles(F.col("tile"), "group_rows", tiles) - F.col("rows_before")
+    wanted = (
+        slices.withColumn("rows_before", F.sum("size").over(in_group.orderBy(SLICE)) - F.col("size"))
+        .withColumn("group_rows", F.sum("size").over(in_group))
+        .withColumn("tile", F.explode(F.sequence(F.lit(1), F.lit(tiles))))
+        .where(tile_offset.between(0, F.col("size") - 1))
+        .select("ordering", (F.col("first") + tile_offset).alias(POSITION))
     )
+    starts = {
+        f"_starts_{name}": F.collect_list(F.when(F.col("ordering") == name, _standing(name, key))) for name in measures
+    }
+    return ranked.join(F.broadcast(wanted), wanted.columns).groupBy(GROUP).agg(*named(starts))

@@ -69,7 +69,7 @@ def totals_at_dates(sales: DataFrame, customers: DataFrame, products: DataFrame,
 
 def personas_at_dates(sales: DataFrame, customers: DataFrame, products: DataFrame, days: Sequence[date]) -> DataFrame:
     """Scores and persona of every customer as they stood on each date, each date scored on its own."""
-    scored = score_customers(totals_at_dates(sales, customers, products, days), [F.unix_date("snapshot_date")])
+    scored = score_customers(totals_at_dates(sales, customers, products, days), ["snapshot_date"])
     return scored.select("snapshot_date", "customer_key", "total_profit", *SCORES, "customer_persona")
 
 

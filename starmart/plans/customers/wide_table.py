@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 from datetime import date
+from math import inf
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.columns import ColumnLike
 from starmart.functions.dates import age_on, month_number, months_apart
 from starmart.functions.labels import age_group, persona
 from starmart.functions.numbers import money_sum, percent, ratio
@@ -90,20 +90,16 @@ def describe_customers(totals: DataFrame, customers: DataFrame, today: date) ->
     )
 
 
-def score_customers(totals: DataFrame, partition_by: Sequence[ColumnLike] = ()) -> DataFrame:
+def score_customers(totals: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Add recency, frequency and profit quintiles (5 is best), their code and the persona.
 
     The quintiles are equal in size, so equal values can get different scores; the customer key
     decides, which makes the scores repeatable. An unknown last order counts as the most recent and
     an unknown profit as the lowest.
     """
-    last_month = month_number("last_order_date")
-    orders = {
-        "r_score": [last_month.isNull(), last_month, "customer_key"],
-        "f_score": ["total_orders", "customer_key"],
-        "m_score": ["total_profit", "customer_key"],
-    }
-    scored = with_tiles(totals, orders, QUINTILES, partition_by)
+    last_month = F.coalesce(month_number("last_order_date"), F.lit(inf))
+    measures = {"r_score": last_month, "f_score": "total_orders", "m_score": "total_profit"}
+    scored = with_tiles(totals, measures, "customer_key", QUINTILES, partition_by)
     return scored.withColumns({"rfm_code": F.concat_ws("", *SCORES), "customer_persona": persona(*SCORES)})
 
 

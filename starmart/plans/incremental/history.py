@@ -32,7 +32,7 @@ def country_periods(customers: DataFrame, changes: DataFrame) -> DataFrame:
     state = F.struct((~is_delete()).alias("present"), F.when(~is_delete(), F.col("country")).alias("country"))
     states = deciding.unionByName(starting, allowMissingColumns=True).select("customer_key", "valid_from", state.alias("state"))
 
-    timeline = {"order_by": [F.unix_micros("valid_from")], "partition_by": ["customer_key"]}
+    timeline = {"order_by": ["valid_from"], "partition_by": ["customer_key"]}
     compared = with_ordered(states, **timeline, previous=last_before("state"))
     turns = compared.where(~F.col("state").eqNullSafe(F.col("previous"))).select("customer_key", "valid_from", "state.*")
     periods = with_ordered(turns, **timeline, valid_to=following("valid_from"), version=running_sum(F.col("present").cast("int")))
@@ -79,7 +79,7 @@ def value_at_order_time(sales_feed: DataFrame, products: DataFrame, product_feed
 
     timeline = with_ordered(
         lines.unionByName(costs, allowMissingColumns=True),
-        [F.unix_micros("changed_at"), F.col("sets").isNull(), "change_id"],
+        ["changed_at", F.col("sets").isNull(), "change_id"],
         ["product_key"],
         then=last_before("sets"),
         now=final("sets"),

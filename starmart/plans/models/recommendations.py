@@ -43,7 +43,7 @@ def first_purchases(sales: DataFrame, customers: DataFrame, products: DataFrame)
 def rank_by_popularity(history: DataFrame) -> DataFrame:
     """Every product's `popularity` rank by number of customers, ties by key."""
     buyers = history.groupBy("product_key").count()
-    return with_ordered(buyers, [-F.col("count"), "product_key"], popularity=row_number()).drop("count")
+    return with_ordered(buyers, [F.desc("count"), "product_key"], popularity=row_number()).drop("count")
 
 
 def relate_products(history: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.functions.labels import pareto_tier
 from starmart.functions.numbers import percent
 from starmart.operators.ordered import row_number, running_sum, total, with_ordered
-from starmart.operators.slices import descending
 
 
 def with_pareto(totals: DataFrame, key: str = "product_key", partition_by: Sequence[str] = ()) -> DataFrame:
@@ -18,7 +18,7 @@ def with_pareto(totals: DataFrame, key: str = "product_key", partition_by: Seque
     """
     ranked = with_ordered(
         totals,
-        [*descending("total_profit"), key],
+        [F.desc("total_profit"), key],
         partition_by,
         profit_rank=row_number(),
         running_profit=running_sum("total_profit"),

@@ -137,5 +137,5 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
 def global_ntile(spark: SparkSession, data_dir: str, *, tiles: int = 10) -> DataFrame:
     """Cut the whole range into equal bands by units and by profit; where they differ, volume deceives."""
     totals = sum_by_product(*read_tables(spark, data_dir, SALES, PRODUCTS))
-    orders = {"units_tile": ["total_units", "product_key"], "profit_tile": ["total_profit", "product_key"]}
-    return with_tiles(totals.select("product_key", "total_units", "total_profit"), orders, tiles)
+    measures = {"units_tile": "total_units", "profit_tile": "total_profit"}
+    return with_tiles(totals.select("product_key", *measures.values()), measures, "product_key", tiles)

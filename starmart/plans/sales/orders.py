@@ -32,8 +32,12 @@ def band_orders(sales: DataFrame) -> DataFrame:
 
 def accumulate_revenue(sales: DataFrame) -> DataFrame:
     """Every order in the sequence it was placed, with the revenue so far. Undated orders come last."""
-    in_time = [F.col("order_date").isNull(), F.unix_date("order_date"), "order_number"]
-    return with_ordered(order_values(sales), in_time, order_sequence=row_number(), running_revenue=running_sum("order_value"))
+    return with_ordered(
+        order_values(sales),
+        [F.asc_nulls_last("order_date"), "order_number"],
+        order_sequence=row_number(),
+        running_revenue=running_sum("order_value"),
+    )
 
 
 def order_value_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
