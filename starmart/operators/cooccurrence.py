@@ -6,7 +6,7 @@ large part of all items is set aside by all of them and yields no pair at all. W
 made up for by arithmetic on the set-aside groups, so no count is approximate.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import or_zero
@@ -37,7 +37,8 @@ class Cooccurrence:
         largest = top_per_group(self.members, ["item"], [F.desc("group_size"), "group"], set_aside, "place")
         aside = largest.groupBy("item").agg(F.sort_array(F.collect_list("group")).alias("aside"))
         counts = self.members.groupBy("item").agg(F.count("*").alias("groups"))
-        self._items = materialize(counts.join(aside, "item", "left").withColumn("aside", F.coalesce("aside", F.array())))
+        items = counts.join(aside, "item", "left").withColumn("aside", F.coalesce("aside", F.array()))
+        self._items = materialize(items)
 
     def group_count(self) -> Column:
         return self._sizes.agg(F.count("*")).scalar()
@@ -61,7 +62,8 @@ class Cooccurrence:
         others = claims.groupBy("subset").agg((F.count("*") - 1).alias("others"))
         signed = F.when(F.size("subset") == 1, F.col("others")).otherwise(-F.col("others"))
         skipped = lookup(claims, others, "subset").groupBy("item").agg(F.sum(signed).alias("skipped"))
-        return skipped.join(met, "item", "full").select("item", (or_zero("skipped") + or_zero("count")).alias("partners"))
+        partners = or_zero("skipped") + or_zero("count")
+        return skipped.join(met, "item", "full").select("item", partners.alias("partners"))
 
     def _met_pairs(self) -> DataFrame:
         """Pairs a < b with the number of groups they were `met` in and were `skipped` in."""

@@ -9,6 +9,9 @@ from starmart.functions.columns import ColumnLike, named
 from starmart.operators.frames import shuffle_partitions
 from starmart.operators.joins import lookup
 
+# Up to this limit, the leaders that all tasks send for one group are few enough to meet in one task.
+SHORT_LIST = 20
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The row that sorts last for each key. Each task passes on only its own best row per key."""
@@ -22,15 +25,18 @@ def top_per_group(
 ) -> DataFrame:
     """The first `limit` rows of each group, numbered from 1 in the column `rank`.
 
-    Every group is first dealt out over many tasks, and only the leaders of each meet.
+    Spark keeps only each task's leaders before it shuffles. For a long list even these add up, so
+    they are thinned out once more in many tasks before they meet.
     """
 
     def leaders(candidates: DataFrame, *partition_by: str) -> DataFrame:
         position = F.row_number().over(Window.partitionBy(*partition_by).orderBy(*order_by))
         return candidates.withColumn(rank, position).where(F.col(rank) <= limit)
 
-    dealt = rows.withColumn("_hand", F.spark_partition_id() % shuffle_partitions(rows.sparkSession))
-    return leaders(leaders(dealt, *group_by, "_hand").drop("_hand"), *group_by)
+    if limit > SHORT_LIST:
+        dealt = rows.withColumn("_hand", F.spark_partition_id() % shuffle_partitions(rows.sparkSession))
+        rows = leaders(dealt, *group_by, "_hand").drop("_hand")
+    return leaders(rows, *group_by)
 
 
 def with_group_totals(

@@ -33,7 +33,8 @@ def cooccurrence_pagerank(members: DataFrame, damping: float = 0.85, tolerance:
 
     for _ in range(MAX_PASSES):
         spread = _neighbour_sums(members, state.select("item", direction.alias("value")))
-        state = materialize(state.join(spread, "item").withColumn("image", weight * direction - damping * F.col("sum")).drop("sum"))
+        multiplied = state.join(spread, "item").withColumn("image", weight * direction - damping * F.col("sum"))
+        state = materialize(multiplied.drop("sum"))
         sums = state.agg(
             F.count("*").alias("items"),
             F.sum(residual * residual / weight).alias("rr"),

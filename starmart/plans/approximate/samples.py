@@ -24,7 +24,8 @@ def sample_order_lines(sales: DataFrame, customers: DataFrame, orders_per_countr
     orders = materialize(with_country(numbered(sales), customers).select(*ORDER_KEY).distinct())
     tickets = orders.withColumn("ticket", F.xxhash64(F.lit(seed).cast("long"), *ORDER_KEY))
     drawn = top_per_group(tickets, ["country"], ["ticket", "order_number"], orders_per_country, "draw")
-    drawn = with_group_totals(drawn, ["country"], orders, weight=F.greatest(F.count("*") / orders_per_country, F.lit(1.0)))
+    weight = F.greatest(F.count("*") / orders_per_country, F.lit(1.0))
+    drawn = with_group_totals(drawn, ["country"], orders, weight=weight)
     drawn = materialize(drawn.select(*ORDER_KEY, "weight"))
     # Picking by order number first leaves only a few lines to be joined to their customers.
     picked = lookup(numbered(sales), drawn.select("order_number"), "order_number", "left_semi")

@@ -11,6 +11,7 @@ from math import inf
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.columns import named
 from starmart.functions.dates import months_apart
 from starmart.plans.approximate.sketches import QUANTILE_ACCURACY
 from starmart.plans.customers.wide_table import QUINTILES, customer_totals
@@ -31,7 +32,8 @@ def rfm_measures(sales: DataFrame, customers: DataFrame, products: DataFrame, to
 def find_cut_points(measures: DataFrame) -> DataFrame:
     """One row with, for each score, the four merits that a customer must exceed to move up."""
     shares = [step / QUINTILES for step in range(1, QUINTILES)]
-    return measures.agg(*(F.percentile_approx(merit, shares, QUANTILE_ACCURACY).alias(score) for score, merit in _merits().items()))
+    cuts = {score: F.percentile_approx(merit, shares, QUANTILE_ACCURACY) for score, merit in _merits().items()}
+    return measures.agg(*named(cuts))
 
 
 def load_cut_points(store: Store) -> dict[str, Sequence[float]]:
@@ -40,9 +42,8 @@ def load_cut_points(store: Store) -> dict[str, Sequence[float]]:
 
 def score_by_cut_points(measures: DataFrame, cut_points: Mapping[str, Sequence[float]]) -> DataFrame:
     """Add the three scores to any customers' `rfm_measures`, row by row."""
-    return measures.withColumns(
-        {score: sum(((merit > cut).cast("int") for cut in cut_points[score]), F.lit(1)) for score, merit in _merits().items()}
-    )
+    passed = {score: [(merit > cut).cast("int") for cut in cut_points[score]] for score, merit in _merits().items()}
+    return measures.withColumns({score: sum(steps, F.lit(1)) for score, steps in passed.items()})
 
 
 def _merits() -> dict[str, Column]:

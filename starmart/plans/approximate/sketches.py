@@ -38,13 +38,14 @@ def sketch_category_months(sales: DataFrame, products: DataFrame) -> DataFrame:
 def estimate_periods(sketches: DataFrame) -> DataFrame:
     """Estimates per category by month, by year and for all time, from the monthly sketches alone."""
     starts = {"month": F.col("month_start"), "year": F.trunc("month_start", "year"), "all": F.lit(None).cast("date")}
-    periods = F.array(*(F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()))
+    periods = [F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()]
     return (
-        sketches.select("*", F.inline(periods))
+        sketches.select("*", F.inline(F.array(*periods)))
         .groupBy("category", "grain", "period_start")
         .agg(
             F.sum("line_count").alias("line_count"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"{name}_estimate") for name in ("customers", "orders")),
+            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customers_estimate"),
+            F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("orders_estimate"),
         )
     )
 
@@ -54,7 +55,8 @@ def estimate_order_quantiles(sales: DataFrame, customers: DataFrame) -> DataFram
     orders = country_orders(numbered(sales), customers).dropna(subset="revenue")
     estimates = F.percentile_approx("revenue", [level / 100 for level in QUANTILES], QUANTILE_ACCURACY)
     return orders.groupBy("country").agg(
-        F.count("*").alias("orders"), *(estimates[index].alias(f"p{level}_value") for index, level in enumerate(QUANTILES))
+        F.count("*").alias("orders"),
+        *(estimates[index].alias(f"p{level}_value") for index, level in enumerate(QUANTILES)),
     )
 
 

@@ -18,11 +18,12 @@ def identifiers(customers: DataFrame) -> DataFrame:
     """
     first, last = (F.lower(F.trim(name)) for name in ("first_name", "last_name"))
     born, crm_id, number = F.col("birthdate"), F.col("customer_id"), F.col("customer_number")
+    # The length tells where the first name ends, whatever characters the names hold.
+    person = F.concat_ws(":", F.lit("name"), born, F.length(first), first, last)
     kinds = F.array(
         F.when(crm_id.isNotNull(), F.concat(F.lit("id:"), crm_id)),
         F.when(number != "", F.concat(F.lit("number:"), number)),
-        # The length tells where the first name ends, whatever characters the names hold.
-        F.when(born.isNotNull() & (first != "") & (last != ""), F.concat_ws(":", F.lit("name"), born, F.length(first), first, last)),
+        F.when(born.isNotNull() & (first != "") & (last != ""), person),
     )
     return customers.select("customer_key", F.explode(kinds).alias("identifier")).where(F.col("identifier").isNotNull())
 

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.concurrency import at_once
+from starmart.functions.columns import named
 from starmart.functions.dates import month_end
 from starmart.functions.numbers import money_sum, percent, ratio
 from starmart.operators.joins import lookup
@@ -75,10 +76,12 @@ def personas_at_dates(sales: DataFrame, customers: DataFrame, products: DataFram
 
 def count_persona_moves(snapshots: DataFrame, earlier: date, later: date) -> DataFrame:
     """How many customers went from each persona to each other between two snapshots."""
-    sides = {"from_persona": earlier, "to_persona": later}
-    customers = snapshots.groupBy("customer_key").agg(
-        *(F.max(F.when(F.col("snapshot_date") == day, F.col("customer_persona"))).alias(side) for side, day in sides.items())
-    )
+
+    def persona_on(day: date) -> Column:
+        return F.max(F.when(F.col("snapshot_date") == day, F.col("customer_persona")))
+
+    sides = {"from_persona": persona_on(earlier), "to_persona": persona_on(later)}
+    customers = snapshots.groupBy("customer_key").agg(*named(sides))
     moves = customers.fillna(NOT_YET_A_CUSTOMER).groupBy(*sides).agg(F.count("*").alias("customers"))
     starters = F.sum("customers").over(Window.partitionBy("from_persona"))
     return moves.withColumn("transition_rate", ratio("customers", starters))

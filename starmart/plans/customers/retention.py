@@ -86,13 +86,17 @@ def count_active_customers(sales: DataFrame, customers: DataFrame, active_months
     )
     gains = steps.select("country", "month_start", "begins", F.col("is_first").alias("new_customers"))
     losses = steps.select(
-        "country", F.add_months("month_start", active_months).alias("month_start"), F.col("runs_out").alias("lapsed_customers")
+        "country",
+        F.add_months("month_start", active_months).alias("month_start"),
+        F.col("runs_out").alias("lapsed_customers"),
     )
     spans = with_grand_totals(steps, first=F.min("month_start"), last=F.max("month_start"))
-    calendar = spans.select("country", "first", "last").distinct().select("country", each_month("first", "last").alias("month_start"))
+    spans = spans.select("country", "first", "last").distinct()
+    calendar = spans.select("country", each_month("first", "last").alias("month_start"))
 
     keys = ["country", "month_start"]
-    active = F.sum(F.col("begins") - F.col("lapsed_customers")).over(Window.partitionBy("country").orderBy("month_start"))
+    so_far = Window.partitionBy("country").orderBy("month_start")
+    active = F.sum(F.col("begins") - F.col("lapsed_customers")).over(so_far)
     filled = calendar.join(gains, keys, "left").join(losses, keys, "left").fillna(0)
     return filled.select(*keys, active.alias("active_customers"), "new_customers", "lapsed_customers")
 

@@ -25,7 +25,7 @@ def customer_profits(sales: DataFrame, profiles: DataFrame, products: DataFrame)
 
 def rank_within_countries(profits: DataFrame, places: int = 10) -> DataFrame:
     """The most profitable customers of each country, from a stored table of customers' profits."""
-    ranked = profits.where(F.col("total_profit").isNotNull()).select("customer_key", "country", "customer_name", "total_profit")
+    ranked = profits.dropna(subset="total_profit").select("customer_key", "country", "customer_name", "total_profit")
     leaders = top_per_group(ranked, ["country"], [F.desc("total_profit"), "customer_key"], places, "country_rank")
     leaders = with_group_totals(leaders, ["country"], ranked, country_total_profit=money_sum("total_profit"))
     leaders = leaders.withColumn("profit_contribution_pct", percent("total_profit", "country_total_profit"))
@@ -51,7 +51,8 @@ def cube_customers(totals: DataFrame) -> DataFrame:
     filters = ("country", "age_group", "gender")
     cells = sum_customers(totals, *filters)
     measures = cells.columns[len(filters) :]
-    cube = cells.cube(*filters).agg(F.grouping_id().cast("int").alias("level"), *(F.sum(name).alias(name) for name in measures))
+    sums = (F.sum(name).alias(name) for name in measures)
+    cube = cells.cube(*filters).agg(F.grouping_id().cast("int").alias("level"), *sums)
     return cube.select("level", *filters, *measures)
 
 

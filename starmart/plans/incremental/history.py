@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import money
 from starmart.operators.changes import is_delete, is_insert
+from starmart.operators.frames import union_all
 from starmart.operators.groups import latest_per_key
 from starmart.operators.ordered import final, following, last_before, running_sum, with_ordered
 from starmart.plans.lines import line_profit
@@ -30,12 +31,17 @@ def country_periods(customers: DataFrame, changes: DataFrame) -> DataFrame:
     deciding = latest_per_key(changes, ["customer_key", "valid_from"], ["change_id"])
     starting = customers.select("customer_key", F.lit("insert").alias("op"), "country")
     state = F.struct((~is_delete()).alias("present"), F.when(~is_delete(), F.col("country")).alias("country"))
-    states = deciding.unionByName(starting, allowMissingColumns=True).select("customer_key", "valid_from", state.alias("state"))
+    states = union_all([deciding, starting], pad=True).select("customer_key", "valid_from", state.alias("state"))
 
     timeline = {"order_by": ["valid_from"], "partition_by": ["customer_key"]}
     compared = with_ordered(states, **timeline, previous=last_before("state"))
-    turns = compared.where(~F.col("state").eqNullSafe(F.col("previous"))).select("customer_key", "valid_from", "state.*")
-    periods = with_ordered(turns, **timeline, valid_to=following("valid_from"), version=running_sum(F.col("present").cast("int")))
+    turns = compared.where(~F.col("state").eqNullSafe(F.col("previous")))
+    periods = with_ordered(
+        turns.select("customer_key", "valid_from", "state.*"),
+        **timeline,
+        valid_to=following("valid_from"),
+        version=running_sum(F.col("present").cast("int")),
+    )
     return _period_columns(periods.where("present"))
 
 
@@ -70,7 +76,8 @@ def value_at_order_time(sales_feed: DataFrame, products: DataFrame, product_feed
     This as-of join pairs no line with any change. Lines and costs are merged into one timeline per
     product, and each line takes the last cost before it. A cost of the same instant comes first.
     """
-    lines = sales_feed.where(is_insert()).select("change_id", "product_key", "changed_at", "sales_amount", "quantity").distinct()
+    inserts = sales_feed.where(is_insert())
+    lines = inserts.select("change_id", "product_key", "changed_at", "sales_amount", "quantity").distinct()
     # The struct keeps a cost that was set to null apart from a row that sets no cost.
     starting = products.select("product_key", F.struct("cost").alias("sets"))
     new_cost = F.struct(F.when(~is_delete(), F.col("cost")).alias("cost"))
@@ -84,8 +91,8 @@ def value_at_order_time(sales_feed: DataFrame, products: DataFrame, product_feed
         then=last_before("sets"),
         now=final("sets"),
     )
-    valued = timeline.where(F.col("sets").isNull()).withColumns({"cost_then": F.col("then.cost"), "cost_now": F.col("now.cost")})
-    return valued.select(
+    valued = timeline.withColumns({"cost_then": F.col("then.cost"), "cost_now": F.col("now.cost")})
+    return valued.where(F.col("sets").isNull()).select(
         "change_id",
         "product_key",
         "changed_at",

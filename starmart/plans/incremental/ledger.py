@@ -42,7 +42,11 @@ class ChangeLoad:
     @cached_property
     def removed(self) -> DataFrame:
         """The rows that the load deletes or replaces."""
-        return lookup(self.before, self.fresh.select(*self._key), self._key, "left_semi", probe=self.snapshot)
+        return self.earlier_rows_of(self.fresh.select(*self._key))
+
+    def earlier_rows_of(self, values: DataFrame, null_safe: bool = False) -> DataFrame:
+        """The rows before the load that equal a row of `values` in all its columns."""
+        return lookup(self.before, values, values.columns, "left_semi", null_safe=null_safe, probe=self.snapshot)
 
     def apply_to(self, rows: DataFrame) -> DataFrame:
         return apply_changes(rows, self.fresh, self._key, probe=self.snapshot)

@@ -107,7 +107,7 @@ class CustomerRefresh(Refresh):
         return sum_by_customer(sales.dropna(subset="customer_key"), products)
 
     def adjust(self, totals: DataFrame, sales: ChangeLoad, customers: ChangeLoad, products: ChangeLoad) -> DataFrame:
-        recosted = lookup(sales.before, products.keys_changed_in("cost"), "product_key", "left_semi", probe=sales.snapshot)
+        recosted = sales.earlier_rows_of(products.keys_changed_in("cost"))
         affected = union_all(lines.select("customer_key") for lines in (sales.added, sales.removed, recosted))
         affected = materialize(affected.distinct())
         their_lines = lookup(sales.after, affected, "customer_key", "left_semi", probe=sales.snapshot)
@@ -169,7 +169,8 @@ class MonthRefresh(Refresh):
         return month_trends_from_totals(totals)
 
     def _booked(self, lines: DataFrame, probe: DataFrame | None = None) -> DataFrame:
-        return with_profit(dated(lines), self.products, probe=probe).withColumn("month_start", month_start("order_date"))
+        costed = with_profit(dated(lines), self.products, probe=probe)
+        return costed.withColumn("month_start", month_start("order_date"))
 
     @staticmethod
     def _tally() -> Tally:
@@ -194,9 +195,9 @@ class LogisticsRefresh(Refresh):
         return country_tally(self.sla_days).of(country_orders(sales, customers))
 
     def adjust(self, totals: DataFrame, sales: ChangeLoad, customers: ChangeLoad) -> DataFrame:
-        moved = lookup(sales.before, customers.keys_changed_in("country"), "customer_key", "left_semi", probe=sales.snapshot)
+        moved = sales.earlier_rows_of(customers.keys_changed_in("country"))
         affected = materialize(union_all(lines.select("order_number") for lines in (sales.fresh, moved)).distinct())
-        lines = materialize(lookup(sales.before, affected, "order_number", "left_semi", null_safe=True, probe=sales.snapshot))
+        lines = materialize(sales.earlier_rows_of(affected, null_safe=True))
         as_they_are = country_orders(sales.apply_to(lines), customers.after)
         return country_tally(self.sla_days).update(totals, as_they_are, country_orders(lines, customers.before))
 
@@ -218,7 +219,9 @@ def refresh_customer_360(
 ) -> DataFrame:
     """Refresh the stored customer table and list the customers whose persona is no longer the same."""
     versions = CustomerRefresh(today).run(Store(spark, out_dir), data_dir)
-    compared = _compare_versions(*versions, "customer_key", persona="customer_persona", rfm_code="rfm_code", profit="total_profit")
+    compared = _compare_versions(
+        *versions, "customer_key", persona="customer_persona", rfm_code="rfm_code", profit="total_profit"
+    )
     return compared.where(~F.col("old_persona").eqNullSafe(F.col("new_persona")))
 
 

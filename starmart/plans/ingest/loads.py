@@ -115,7 +115,8 @@ def ingest_products_csv(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def dq_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every CSV line that a load would reject, with its reason, so the source can fix it."""
-    return union_all(_labelled(rejected_lines(_parse_extract(spark, data_dir, extract)), extract) for extract in EXTRACTS)
+    rejects = (rejected_lines(_parse_extract(spark, data_dir, extract)) for extract in EXTRACTS)
+    return union_all(map(_labelled, rejects, EXTRACTS))
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,9 @@ def count_backlog(
     opens = F.least(day_number(F.col("order_date")), closes)
     falls_due = F.least(day_number(F.date_add("order_date", sla_days + 1)), closes)
     count, none = F.col("count"), F.lit(0).cast("long")
-    steps = F.array(step(F.lit(0), none, none), step(opens, count, none), step(falls_due, none, count), step(closes, -count, -count))
+    steps = F.array(
+        step(F.lit(0), none, none), step(opens, count, none), step(falls_due, none, count), step(closes, -count, -count)
+    )
 
     measures = ("open_orders", "overdue_orders")
     changes = spans.select("country", F.inline(steps)).where(F.col("day") < day_count)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start
@@ -47,9 +47,10 @@ def find_anomalies(orders: DataFrame, sla_days: int = SLA_DAYS, min_orders: int
     )
     count, late, baseline = F.col("orders"), F.col("late_orders"), F.col("baseline_rate")
     in_country = Window.partitionBy("country")
+    other_late, other_orders = (F.sum(figure).over(in_country) - figure for figure in (late, count))
     z_score = F.try_divide(late - count * baseline, F.sqrt(count * baseline * (1 - baseline)))
     return (
-        months.withColumn("baseline_rate", ratio(F.sum(late).over(in_country) - late, F.sum(count).over(in_country) - count))
+        months.withColumn("baseline_rate", ratio(other_late, other_orders))
         .withColumn("z_score", F.round(z_score, 4))
         .withColumn("is_anomaly", F.coalesce((count >= min_orders) & (F.col("z_score") > max_z), F.lit(False)))
     )
@@ -66,11 +67,13 @@ def shipping_percentiles(orders: DataFrame) -> DataFrame:
     cumulative = histogram.withColumns(
         {"no_slower": F.sum("count").over(in_group.orderBy("days_to_ship")), "orders": F.sum("count").over(in_group)}
     )
-    percentiles = (
-        F.min(F.when(100 * F.col("no_slower") >= level * F.col("orders"), F.col("days_to_ship"))).alias(f"p{level}_days")
-        for level in PERCENTILES
-    )
-    return cumulative.groupBy(*group, "orders").agg(*percentiles, F.max("days_to_ship").alias("max_days"))
+
+    def percentile(level: int) -> Column:
+        reached = 100 * F.col("no_slower") >= level * F.col("orders")
+        return F.min(F.when(reached, F.col("days_to_ship"))).alias(f"p{level}_days")
+
+    slowest = F.max("days_to_ship").alias("max_days")
+    return cumulative.groupBy(*group, "orders").agg(*map(percentile, PERCENTILES), slowest)
 
 
 def compare_return_rates(

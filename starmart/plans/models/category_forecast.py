@@ -40,12 +40,12 @@ def fit_forecast(months: DataFrame, last_month: date) -> DataFrame:
     `months` is a stored result of `category_months`. A month in which nothing at all was sold is
     taken for a gap in the records; one in which only the category sold nothing counts as zero.
     """
-    past = months.where(F.col("month_start") <= last_month).withColumn("step", months_apart(F.lit(last_month), "month_start"))
-    recent = past.where(F.col("step") > -HISTORY_MONTHS)
-    calendar = _measure_season(recent).select(F.struct("*")).scalar()
+    past = months.withColumn("step", months_apart(F.lit(last_month), "month_start")).where(F.col("step") <= 0)
+    is_recent = F.col("step") > -HISTORY_MONTHS
+    calendar = _measure_season(past.where(is_recent)).select(F.struct("*")).scalar()
     categories = past.groupBy("category").agg(
         F.min("step").alias("first_step"),
-        F.map_from_entries(F.collect_list(F.when(F.col("step") > -HISTORY_MONTHS, F.struct("step", "profit")))).alias("profits"),
+        F.map_from_entries(F.collect_list(F.when(is_recent, F.struct("step", "profit")))).alias("profits"),
     )
     series = categories.withColumn("calendar", calendar).select(
         "category",
@@ -108,15 +108,15 @@ def category_profit_forecast(
         raise ValueError("cutoff must be the last day of a month and horizon_months positive")
     months = materialize(category_months(*read_tables(spark, data_dir, SALES, PRODUCTS)))
     model = materialize(fit_forecast(months, cutoff.replace(day=1)))
+    a_year_on = months.withColumn("month_start", F.add_months("month_start", 12))
     sides = [
-        months.select("category", F.add_months("month_start", 12).alias("month_start"), F.col("profit").alias("last_year_profit")),
-        months.select("category", "month_start", F.col("profit").alias("actual_profit")),
+        a_year_on.withColumnRenamed("profit", "last_year_profit"),
+        months.withColumnRenamed("profit", "actual_profit"),
         forecast_months(model, horizon_months),
     ]
-    compared = union_all(sides, pad=True).groupBy("category", "month_start").agg(
-        *(money(or_zero(F.sum(name))).alias(name) for name in ("last_year_profit", "actual_profit")),
-        F.max("forecast_profit").alias("forecast_profit"),
-    )
+    amounts = [money(or_zero(F.sum(name))).alias(name) for name in ("last_year_profit", "actual_profit")]
+    forecast = F.max("forecast_profit").alias("forecast_profit")
+    compared = union_all(sides, pad=True).groupBy("category", "month_start").agg(*amounts, forecast)
     scored = compared.dropna(subset="forecast_profit")
     quality = forecast_quality(scored, "forecast_profit")
     Store(spark, out_dir).commit([Replace(f"{NAME}_model", model), Replace(f"{NAME}_quality", quality)])

@@ -81,9 +81,10 @@ def fit_profit_forecast(histories: DataFrame) -> dict[str, float]:
     """The propensity weights, the usual profit per line and the factor that makes expected lines add up."""
     model = fit_propensity(histories)
     modelled = 1 - _regularity()
+    actual, expected = (F.sum(modelled * lines) for lines in (F.col("future_lines"), _expected_lines(model)))
     fitted = histories.agg(
         ratio(F.sum("profit"), F.sum("lines")).alias("usual_line_profit"),
-        F.try_divide(F.sum(modelled * F.col("future_lines")), F.sum(modelled * _expected_lines(model))).alias("line_factor"),
+        F.try_divide(actual, expected).alias("line_factor"),
     ).first()
     return {**model, **{name: round(value or 0.0, WEIGHT_DIGITS) for name, value in fitted.asDict().items()}}
 
@@ -93,11 +94,16 @@ def expected_profit(model: Mapping[str, float]) -> Column:
 
     For accounts that order all the time, their own last year is the better guide and takes over.
     """
-    line_profit = (F.col("profit").cast("double") + PRIOR_LINES * model["usual_line_profit"]) / (F.col("lines") + PRIOR_LINES)
+    prior_profit = PRIOR_LINES * model["usual_line_profit"]
+    line_profit = (F.col("profit").cast("double") + prior_profit) / (F.col("lines") + PRIOR_LINES)
     modelled = model["line_factor"] * _expected_lines(model) * line_profit
     return _regularity() * F.col("last_year_profit").cast("double") + (1 - _regularity()) * modelled
 
 
+def save_model(store: Store, job: str, model: Mapping[str, float], quality: DataFrame) -> None:
+    store.commit([Replace(f"{job}_model", one_row(store.spark, **model)), Replace(f"{job}_quality", quality)])
+
+
 def load_model(store: Store, job: str) -> dict[str, float]:
     """The stored model of either job."""
     return store.read(f"{job}_model").first().asDict()
@@ -138,10 +144,12 @@ def repurchase_propensity(
     then, now = _then_and_now(spark, data_dir, cutoff, horizon_months)
     model = fit_propensity(then)
     scored = now.select(
-        "customer_key", (F.col("future_lines") > 0).alias("ordered_again"), repurchase_probability(model).alias("probability")
+        "customer_key",
+        (F.col("future_lines") > 0).alias("ordered_again"),
+        repurchase_probability(model).alias("probability"),
     )
     quality = classifier_quality(scored, "ordered_again", "probability")
-    Store(spark, out_dir).commit([Replace(f"{PROPENSITY}_model", one_row(spark, **model)), Replace(f"{PROPENSITY}_quality", quality)])
+    save_model(Store(spark, out_dir), PROPENSITY, model, quality)
     return scored
 
 
@@ -158,5 +166,5 @@ def customer_profit_forecast(
         expected_profit(model).alias("predicted_profit"),
     )
     quality = forecast_quality(scored, "predicted_profit")
-    Store(spark, out_dir).commit([Replace(f"{FORECAST}_model", one_row(spark, **model)), Replace(f"{FORECAST}_quality", quality)])
+    save_model(Store(spark, out_dir), FORECAST, model, quality)
     return scored

@@ -23,7 +23,8 @@ def fit_logistic(examples: DataFrame, features: Mapping[str, Column], outcome: C
     rows = examples.select(*named(features), outcome.cast("double").alias("label"))
     # Equal examples are passed once, with their number.
     rows = materialize(rows.groupBy(*rows.columns).count())
-    count, positives = (value or 0 for value in rows.agg(F.sum("count"), F.sum(F.col("label") * F.col("count"))).first())
+    totals = rows.agg(F.sum("count"), F.sum(F.col("label") * F.col("count"))).first()
+    count, positives = (total or 0 for total in totals)
     if positives in (0, count):
         return {INTERCEPT: log((positives + 1) / (count - positives + 1)), **dict.fromkeys(features, 0.0)}
     learner = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=RIDGE)

@@ -24,9 +24,10 @@ def classifier_quality(scored: DataFrame, outcome: str, score: str) -> DataFrame
     )
     outranked = F.sum(negatives).over(Window.orderBy("step")) - negatives / 2
     cases = F.sum(positives + negatives)
+    comparisons = F.sum(positives).cast("double") * F.sum(negatives)
     return histogram.withColumn("outranked", outranked).agg(
         F.coalesce(cases, F.lit(0)).alias("cases"),
-        F.try_divide(F.sum(positives * F.col("outranked")), F.sum(positives).cast("double") * F.sum(negatives)).alias("roc_auc"),
+        F.try_divide(F.sum(positives * F.col("outranked")), comparisons).alias("roc_auc"),
         F.try_divide(F.sum("expected"), cases).alias("mean_probability"),
         F.try_divide(F.sum(positives), cases).alias("observed_rate"),
     )

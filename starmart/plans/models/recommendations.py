@@ -1,8 +1,9 @@
 """Product recommendations from what other customers bought around the same products.
 
-Two products are related when customers first bought them within a few purchases of each other, which
-takes work in proportion to the purchases, not to their square. A customer is offered the products
-most related to their own. If these are too few, the most popular of all other products follow.
+The model is a set of association rules. A rule "buyers of A also take B" is counted whenever a
+customer first bought the two within a few purchases of each other, which takes work in proportion
+to the purchases, not to their square. Every product that a customer lacks is scored by the summed
+confidence of the rules that lead to it; those that no rule leads to follow in order of popularity.
 """
 
 from datetime import date
@@ -25,8 +26,8 @@ NAME = "product_recommendations"
 PURCHASE = ["customer_key", "product_key"]
 # How many purchases apart two products may be and still count as related.
 REACH = 5
-# The model keeps this many related products for each product.
-RELATED_PRODUCTS = 20
+# A rule holds if it accounts for this share of its product's relations. Rarer ones are mostly chance.
+MIN_CONFIDENCE = 0.005
 # Added to a product's number of relations, so that a single coincidence carries little weight.
 PRIOR_RELATIONS = 20
 # A longer history is dealt into strands of about this length, which different tasks work on.
@@ -46,28 +47,34 @@ def rank_by_popularity(history: DataFrame) -> DataFrame:
     return with_ordered(buyers, [F.desc("count"), "product_key"], popularity=row_number()).drop("count")
 
 
-def relate_products(history: DataFrame) -> DataFrame:
-    """Each product's most `related` products, with their `strength` in billionths of its relations."""
+def relate_products(history: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """All rules from a product to a `related` one, with their confidence in billionths as `strength`."""
     sized = with_group_totals(history, ["customer_key"], strands=F.ceil(F.count("*") / STRAND_LENGTH))
     shuffled = F.xxhash64(*PURCHASE)
     in_strand = Window.partitionBy("customer_key", F.pmod(shuffled, "strands")).orderBy("bought_on", shuffled)
-    nearby = F.collect_list("product_key").over(in_strand.rowsBetween(-REACH, REACH))
+    nearby = F.array(*(F.lead("product_key", step).over(in_strand) for step in range(-REACH, REACH + 1) if step))
     pairs = sized.withColumn("nearby", nearby).select("product_key", F.explode("nearby").alias("related"))
-    counts = materialize(pairs.where(F.col("product_key") != F.col("related")).groupBy("product_key", "related").count())
-    closest = top_per_group(counts, ["product_key"], [F.desc("count"), "related"], RELATED_PRODUCTS, "place")
-    closest = with_group_totals(closest, ["product_key"], counts, relations=F.sum("count"))
+    counts = materialize(pairs.dropna().groupBy("product_key", "related").count())
+    rules = with_group_totals(counts, ["product_key"], relations=F.sum("count"))
+    confidence = F.col("count") / (F.col("relations") + PRIOR_RELATIONS)
     # Whole numbers add up to the same score in any order, so ties fall the same way in every run.
-    strength = F.floor(1e9 * F.col("count") / (F.col("relations") + PRIOR_RELATIONS))
-    return closest.select("product_key", "related", strength.alias("strength"))
+    strength = F.floor(1e9 * confidence).alias("strength")
+    return rules.where(confidence >= min_confidence).select("product_key", "related", strength)
 
 
 def recommend(history: DataFrame, relations: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
     """The best `count` products that each customer does not have, by `position`. All inputs should be stored."""
+    offers = lookup(history, relations, "product_key")
+    offers = offers.select("customer_key", F.col("related").alias("product_key"), "strength")
     # A customer's own products join the sums with a mark, which saves a join to take them out.
-    offers = lookup(history, relations, "product_key").select("customer_key", F.col("related").alias("product_key"), "strength")
     owned = history.select(*PURCHASE, F.lit(True).alias("owned"))
-    scores = union_all([offers, owned], pad=True).groupBy(*PURCHASE).agg(F.sum("strength").alias("score"), F.max("owned").alias("owned"))
-    best = top_per_group(scores.where(F.col("owned").isNull()), ["customer_key"], [F.desc("score"), "product_key"], count, "position")
+    scores = (
+        union_all([offers, owned], pad=True)
+        .groupBy(*PURCHASE)
+        .agg(F.sum("strength").alias("score"), F.max("owned").alias("owned"))
+        .where(F.col("owned").isNull())
+    )
+    best = top_per_group(scores, ["customer_key"], [F.desc("score"), "product_key"], count, "position")
     best = materialize(best.select("customer_key", "position", "product_key"))
     return best.unionByName(_fill_with_popular(history, best, popularity, count))
 
@@ -84,23 +91,30 @@ def _fill_with_popular(history: DataFrame, chosen: DataFrame, popularity: DataFr
     ranks = lookup(lookup(taken, short, "customer_key"), popularity, "product_key", probe=taken)
     starts = union_all([ranks.select(*short.columns, "popularity"), short.withColumn("popularity", F.lit(0))])
     rank = F.col("popularity")
-    tried = starts.withColumn("popularity", F.explode(F.sequence(rank + 1, rank + count))).where(rank <= F.col("taken") + count)
-    free = tried.distinct().join(ranks, ["customer_key", "popularity"], "left_anti")
+    tried = starts.withColumn("popularity", F.explode(F.sequence(rank + 1, rank + count)))
+    tried = tried.where(rank <= F.col("taken") + count).distinct()
+    free = tried.join(ranks, ["customer_key", "popularity"], "left_anti")
     first_free = top_per_group(free, ["customer_key"], [rank], count, "place")
-    filling = first_free.withColumn("position", (F.col("filled") + F.col("place")).cast("int")).where(F.col("position") <= count)
+    placed = first_free.withColumn("position", (F.col("filled") + F.col("place")).cast("int"))
+    filling = materialize(placed.where(F.col("position") <= count))
     return lookup(filling, popularity, "popularity").select(*chosen.columns)
 
 
-def measure_hit_rates(history: DataFrame, later: DataFrame, advice: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
+def measure_hit_rates(
+    history: DataFrame, later: DataFrame, advice: DataFrame, popularity: DataFrame, count: int
+) -> DataFrame:
     """How many customers later bought something recommended, and how many would have from a best-seller list.
 
     The best-seller list hits if fewer than `count` products that a customer lacks outrank the most
     popular of their new purchases.
     """
     new = lookup(later, popularity, "product_key", "left").join(advice, PURCHASE, "left")
-    buyers = new.groupBy("customer_key").agg(F.min("popularity").alias("best_new"), (F.count("position") > 0).alias("hit"))
+    buyers = new.groupBy("customer_key").agg(
+        F.min("popularity").alias("best_new"), (F.count("position") > 0).alias("hit")
+    )
     owned = lookup(lookup(history, popularity, "product_key"), materialize(buyers), "customer_key", probe=history)
-    customers = owned.groupBy("customer_key", "best_new", "hit").agg(F.count_if(F.col("popularity") < F.col("best_new")).alias("ahead"))
+    ahead = F.count_if(F.col("popularity") < F.col("best_new"))
+    customers = owned.groupBy("customer_key", "best_new", "hit").agg(ahead.alias("ahead"))
     return customers.agg(
         F.count("*").alias("cases"),
         ratio(F.count_if("hit"), F.count("*")).alias("hit_rate"),
@@ -109,13 +123,21 @@ def measure_hit_rates(history: DataFrame, later: DataFrame, advice: DataFrame, p
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, cutoff: date = date(2024, 12, 31), count: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    cutoff: date = date(2024, 12, 31),
+    count: int = 10,
+    min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """Recommend to each customer products they have not bought, learned from similar customers."""
     purchases = materialize(first_purchases(*read_star(spark, data_dir)))
     history, later = purchases.where(F.col("bought_on") <= cutoff), purchases.where(F.col("bought_on") > cutoff)
     relations, popularity = at_once(
-        spark, lambda: materialize(relate_products(history)), lambda: materialize(rank_by_popularity(history))
+        spark,
+        lambda: materialize(relate_products(history, min_confidence)),
+        lambda: materialize(rank_by_popularity(history)),
     )
     advice = materialize(recommend(history, relations, popularity, count))
     quality = measure_hit_rates(history, later, advice, popularity, count)

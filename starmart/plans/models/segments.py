@@ -37,7 +37,7 @@ class SegmentModel:
         The iterations run on weighted grid cells. Their number is bounded by the spread of the
         measures, so the customers themselves are read only twice.
         """
-        moments = measures.agg(*(F.array(*map(statistic, _coordinates())) for statistic in (F.avg, F.stddev_pop))).first()
+        moments = measures.agg(*(F.array(*map(moment, _coordinates())) for moment in (F.avg, F.stddev_pop))).first()
         means, deviations = ([round(value or 0.0, 9) for value in values] for values in moments)
         point = cls(means, deviations, []).point()
         cell = F.array(*(F.floor(axis * CELLS_PER_DEVIATION) for axis in point))
@@ -45,8 +45,10 @@ class SegmentModel:
             F.array(*(F.round(F.avg(axis), 6) for axis in point)).alias("features"), F.count("*").alias("weight")
         )
         cells = materialize(cells)
-        if cells.isEmpty():
-            return cls(means, deviations, [[0.0] * len(point)])
+        first_cells = [cell.features for cell in cells.take(segments + 1)]
+        if len(first_cells) <= segments:
+            # With no more cells than segments, each is a centre.
+            return cls(means, deviations, sorted(first_cells) or [[0.0] * len(point)])
         learner = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=200, tol=1e-3)
         cells = cells.repartition(CELL_PARTITIONS, "cell").sortWithinPartitions("cell")
         fitted = learner.fit(cells.withColumn("features", array_to_vector("features")))
@@ -66,9 +68,9 @@ class SegmentModel:
     def assign(self, measures: DataFrame) -> DataFrame:
         """Add the `segment` with the nearest centre to any customers' `rfm_measures`."""
         axes = [F.col("_point")[index] for index in range(len(self.means))]
-        distances = F.array(*(sum((axis - at) * (axis - at) for axis, at in zip(axes, centre)) for centre in self.centres))
+        distances = [sum((axis - at) * (axis - at) for axis, at in zip(axes, centre)) for centre in self.centres]
         nearest = F.array_position("_distances", F.array_min("_distances")) - 1
-        placed = measures.withColumn("_point", F.array(*self.point())).withColumn("_distances", distances)
+        placed = measures.withColumn("_point", F.array(*self.point())).withColumn("_distances", F.array(*distances))
         return placed.select(*measures.columns, nearest.cast("int").alias("segment"))
 
 

@@ -49,15 +49,16 @@ def mine_subcategory_sets(
 ) -> DataFrame:
     """Every set of subcategories, of any size, found in enough orders by both measures."""
     labelled = products.select("product_key", "subcategory").dropna()
-    members = materialize(lookup(numbered(sales), labelled, "product_key").select("order_number", "subcategory").distinct())
+    lines = lookup(numbered(sales), labelled, "product_key")
+    members = materialize(lines.select("order_number", "subcategory").distinct())
     order_count = members.select("order_number").distinct().count()
     needed = max(ceil(Fraction(str(min_support)) * order_count), min_orders)
 
     # A rare subcategory is in no frequent set. Without those, a basket has at most
     # (subcategories per order on average) / min_support members, however large the order is.
     frequent = members.groupBy("subcategory").count().where(F.col("count") >= needed).select("subcategory")
-    baskets = lookup(members, frequent, "subcategory").groupBy("order_number").agg(F.collect_list("subcategory").alias("items"))
-    baskets = materialize(baskets.select("items"))
+    orders = lookup(members, frequent, "subcategory").groupBy("order_number")
+    baskets = materialize(orders.agg(F.collect_list("subcategory").alias("items")).select("items"))
     # The miner takes a fraction and rounds it up to a count; half an order less makes that exact.
     support = min((needed - 0.5) / max(baskets.count(), 1), 1.0)
     model = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(sales.sparkSession)).fit(baskets)
@@ -79,6 +80,8 @@ def copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_by_copurchase(*read_tables(spark, data_dir, SALES, PRODUCTS))
 
 
-def frequent_baskets(spark: SparkSession, data_dir: str, *, min_support: float = 0.001, min_orders: int = 5) -> DataFrame:
+def frequent_baskets(
+    spark: SparkSession, data_dir: str, *, min_support: float = 0.001, min_orders: int = 5
+) -> DataFrame:
     """Find sets of subcategories that are often ordered together, as candidates for bundles."""
     return mine_subcategory_sets(*read_tables(spark, data_dir, SALES, PRODUCTS), min_support, min_orders)

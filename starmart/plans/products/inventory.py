@@ -23,7 +23,9 @@ SERVICE_FACTOR = 1.645
 
 def find_unsold(sales: DataFrame, products: DataFrame, today: date = REPORT_DATE, idle_months: int = 12) -> DataFrame:
     """Products without a line in the last `idle_months` calendar months, the present one included."""
-    sold = sales.groupBy("product_key").agg(F.count("*").alias("line_count"), F.max("order_date").alias("last_order_date"))
+    sold = sales.groupBy("product_key").agg(
+        F.count("*").alias("line_count"), F.max("order_date").alias("last_order_date")
+    )
     last_order = F.col("last_order_date")
     return (
         products.join(sold, "product_key", "left")
@@ -57,7 +59,9 @@ def measure_long_tail_exposure(sales: DataFrame, tiers: DataFrame) -> DataFrame:
         )
     )
     exposure = F.when(F.bool_and("only_tail"), "all").when(F.bool_or("any_tail"), "some").otherwise("none")
-    orders = purchases.groupBy("order_number").agg(exposure.alias("exposure"), F.min("customer_key").alias("counted_for"))
+    orders = purchases.groupBy("order_number").agg(
+        exposure.alias("exposure"), F.min("customer_key").alias("counted_for")
+    )
     return (
         lookup(purchases, orders, "order_number")
         .groupBy("exposure")
@@ -99,7 +103,9 @@ def size_safety_stock(
     )
 
 
-def unsold_products(spark: SparkSession, data_dir: str, *, today: date = REPORT_DATE, idle_months: int = 12) -> DataFrame:
+def unsold_products(
+    spark: SparkSession, data_dir: str, *, today: date = REPORT_DATE, idle_months: int = 12
+) -> DataFrame:
     """List catalogue products that never sold or have stopped selling."""
     return find_unsold(*read_tables(spark, data_dir, SALES, PRODUCTS), today, idle_months)
 

@@ -60,7 +60,10 @@ def attribute_new_customers(
     return (
         with_group_totals(bought, ["customer_key"], products_bought=F.count("*"))
         .groupBy("product_key")
-        .agg(F.sum(1 / F.col("products_bought")).alias("new_customers"), money(or_zero(F.sum("profit"))).alias("entry_profit"))
+        .agg(
+            F.sum(1 / F.col("products_bought")).alias("new_customers"),
+            money(or_zero(F.sum("profit"))).alias("entry_profit"),
+        )
     )
 
 

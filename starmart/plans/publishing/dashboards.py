@@ -64,15 +64,20 @@ def operations_hub(store: Store, sla_days: int) -> Extracts:
 
 
 def dashboard_hub_extracts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, today: date = REPORT_DATE, sla_days: int = SLA_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    today: date = REPORT_DATE,
+    sla_days: int = SLA_DAYS,
 ) -> DataFrame:
     """Export every data set of the two dashboards in one commit, and list them with size and columns."""
     sales, customers, products = read_checked_star(spark, data_dir)
-    store = Store(spark, out_dir)
+    store, inputs = Store(spark, out_dir), star_fingerprint(spark, data_dir)
     measures = {"last_order_date": F.max("order_date"), **shipping_measures(sla_days)}
     _, watched = at_once(
         spark,
-        lambda: store_wide_tables(store, sales, customers, products, star_fingerprint(spark, data_dir), today, sla_days),
+        lambda: store_wide_tables(store, sales, customers, products, inputs, today, sla_days),
         lambda: with_pareto(sum_by_product(sales, products, LABELS, **measures)),
     )
 

@@ -21,7 +21,17 @@ CAPTIONS = {
 }
 
 # Words that are not simply capitalised.
-SPELLINGS = {"pct": "%", "rfm": "RFM", "roi": "ROI", "sku": "SKU", "mom": "MoM", "yoy": "YoY", "of": "of", "per": "per", "to": "to"}
+SPELLINGS = {
+    "pct": "%",
+    "rfm": "RFM",
+    "roi": "ROI",
+    "sku": "SKU",
+    "mom": "MoM",
+    "yoy": "YoY",
+    "of": "of",
+    "per": "per",
+    "to": "to",
+}
 
 
 def display_name(column: str) -> str:

@@ -46,7 +46,7 @@ def store_wide_tables(
         "customer_360": (f"{inputs} on {today}", lambda: build_customer_360(sales, customers, products, today)),
         "product_360": (inputs, lambda: build_product_360(sales, products)),
         "month_trends": (inputs, lambda: build_month_trends(sales, products)),
-        "country_logistics": (f"{inputs} within {sla_days}", lambda: build_country_logistics(sales, customers, sla_days)),
+        "country_logistics": (f"{inputs} in {sla_days}", lambda: build_country_logistics(sales, customers, sla_days)),
     }
     side_by_side(store.spark, lambda table: store.ensure(table, *builds[table]), builds)
 
@@ -74,7 +74,12 @@ def star_fingerprint(spark: SparkSession, data_dir: str) -> str:
 
 
 def publish_wide_tables(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, today: date = REPORT_DATE, sla_days: int = SLA_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    today: date = REPORT_DATE,
+    sla_days: int = SLA_DAYS,
 ) -> DataFrame:
     """Build and publish all four wide tables in one repeatable run, and return their control totals."""
     star = read_checked_star(spark, data_dir)
@@ -85,7 +90,12 @@ def publish_wide_tables(
 
 
 def csv_to_wide_tables(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, today: date = REPORT_DATE, sla_days: int = SLA_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    today: date = REPORT_DATE,
+    sla_days: int = SLA_DAYS,
 ) -> DataFrame:
     """Run from the raw CSV extracts through a typed star to the four published wide tables."""
     store = Store(spark, out_dir)

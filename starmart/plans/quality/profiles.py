@@ -47,7 +47,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     profiles = union_all(_profile_alike(rows, names, kind == "string") for kind, names in by_type.items())
     # An empty table has no value to count, but its columns are still listed.
     names = one_row(rows.sparkSession, names=rows.columns).select(F.explode("names").alias("column_name"))
-    return names.join(profiles, "column_name", "left").fillna(0, ["row_count", "null_count", "blank_count", "distinct_count"])
+    counts = ["row_count", "null_count", "blank_count", "distinct_count"]
+    return names.join(profiles, "column_name", "left").fillna(0, counts)
 
 
 def _profile_alike(rows: DataFrame, names: list[str], is_text: bool) -> DataFrame:

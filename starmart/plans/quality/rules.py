@@ -30,42 +30,53 @@ def has_nonpositive_quantity() -> Column:
 
 
 def flag_unknown_keys(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Add `unknown_customer` and `unknown_product`: the key is null or not in its dimension."""
-    lines = sales
+    """Add `unknown_customer` and `unknown_product`: the key is null or not in its dimension.
+
+    The unknown keys are found first, from the key columns alone. As long as they are few, the
+    lines are then flagged where they lie, however large the dimensions are.
+    """
     dimensions = {"unknown_customer": (customers, "customer_key"), "unknown_product": (products, "product_key")}
-    for flag, (dimension, key) in dimensions.items():
-        # A dimension under examination may repeat a key, which must not repeat the lines.
-        known = dimension.select(key).distinct().withColumn(flag, F.lit(False))
-        lines = lookup(lines, known, key, "left", probe=sales)
-    return lines.select(*sales.columns, *(F.col(flag).isNull().alias(flag) for flag in dimensions))
+
+    def unknown_keys(flag: str) -> DataFrame:
+        dimension, key = dimensions[flag]
+        sightings = [sales.select(key, F.lit(True).alias(flag)), dimension.select(key, F.lit(False).alias(flag))]
+        return materialize(union_all(sightings).groupBy(key).agg(F.bool_and(flag).alias(flag)).where(flag))
+
+    lines, flags = sales, {}
+    for unknown in side_by_side(sales.sparkSession, unknown_keys, dimensions):
+        key, flag = unknown.columns
+        lines = lookup(lines, unknown, key, "left", probe=sales)
+        flags[flag] = F.col(key).isNull() | F.col(flag).isNotNull()
+    return lines.select(*sales.columns, *named(flags))
 
 
 @dataclass(frozen=True)
 class Inspection:
-    """A table's rows, with whatever columns its rules need, and the condition that breaks each rule."""
+    """A table's rows, with whatever columns its rules need, and the condition that breaks each rule.
+
+    A null breaks only a rule that asks about nulls.
+    """
 
     table: Table
     rows: DataFrame
     rules: Mapping[str, Column]
 
-    def flag(self) -> DataFrame:
-        """The table's rows with one flag per rule. A null breaks only a rule that asks about nulls."""
-        flags = {rule: F.coalesce(broken, F.lit(False)) for rule, broken in self.rules.items()}
-        return self.rows.select(*self.table.columns, *named(flags)).withColumn("any", any_of(map(F.col, flags)))
+    def passing(self) -> DataFrame:
+        return self.rows.where(~self._fails()).select(*self.table.columns)
 
-    def passing(self, flagged: DataFrame) -> DataFrame:
-        return flagged.where(~F.col("any")).select(*self.table.columns)
+    def failing(self) -> DataFrame:
+        broken = F.array_compact(F.array(*(F.when(condition, rule) for rule, condition in self.rules.items())))
+        return self.rows.where(self._fails()).select(*self.table.columns, broken.alias("broken_rules"))
 
-    def failing(self, flagged: DataFrame) -> DataFrame:
-        broken = F.array_compact(F.array(*(F.when(F.col(rule), rule) for rule in self.rules)))
-        return flagged.where(F.col("any")).select(*self.table.columns, broken.alias("broken_rules"))
-
-    def report(self, flagged: DataFrame) -> DataFrame:
-        rules = [*self.rules, "any"]
-        counts = flagged.agg(F.count("*").alias("checked_rows"), *(F.count_if(F.col(rule)).alias(rule) for rule in rules))
-        by_rule = counts.unpivot("checked_rows", rules, "rule", "failed_rows")
+    def report(self) -> DataFrame:
+        failures = {rule: F.count_if(condition) for rule, condition in {**self.rules, "any": self._fails()}.items()}
+        counts = self.rows.agg(F.count("*").alias("checked_rows"), *named(failures))
+        by_rule = counts.unpivot("checked_rows", list(failures), "rule", "failed_rows")
         return by_rule.select(F.lit(self.table.name).alias("table_name"), "rule", "checked_rows", "failed_rows")
 
+    def _fails(self) -> Column:
+        return F.coalesce(any_of(self.rules.values()), F.lit(False))
+
 
 def inspect_star(sales: DataFrame, customers: DataFrame, products: DataFrame) -> list[Inspection]:
     sales_rules = {
@@ -96,11 +107,10 @@ def validate_star(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Stores `<table>_valid`, `<table>_quarantine` and `validation_report` in one commit.
     """
     inspections = inspect_star(*read_checked_star(spark, data_dir))
-    results = side_by_side(spark, lambda inspection: materialize(inspection.flag()), inspections)
-    writes = [Replace(REPORT_TABLE, union_all(map(Inspection.report, inspections, results)))]
-    for inspection, flagged in zip(inspections, results):
-        writes.append(Replace(f"{inspection.table.name}_valid", inspection.passing(flagged)))
-        writes.append(Replace(f"{inspection.table.name}_quarantine", inspection.failing(flagged)))
+    writes = [Replace(REPORT_TABLE, union_all(inspection.report() for inspection in inspections))]
+    for inspection in inspections:
+        writes.append(Replace(f"{inspection.table.name}_valid", inspection.passing()))
+        writes.append(Replace(f"{inspection.table.name}_quarantine", inspection.failing()))
     store = Store(spark, out_dir)
     store.commit(writes)
     return store.read(REPORT_TABLE)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, DateType, DecimalType, StringType
 
-from starmart.functions.columns import any_of, first_match
+from starmart.functions.columns import any_of, first_match, named
 from starmart.operators.joins import lookup
 from starmart.operators.ordered import running_sum, with_ordered
 from starmart.sources.files import Location
@@ -90,7 +90,7 @@ def text_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     files = reader.option("pathGlobFilter", "*.{csv,csv.gz}").text(str(folder))
     # The name is percent-encoded, but a plus sign in it stands for itself.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return files.select(name.alias("file_name"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
+    return files.select(*named({"file_name": name, "block": "_metadata.file_block_start", "line": "value"}))
 
 
 def number_lines(text: DataFrame, last_line_id: int = 0, known_files: DataFrame | None = None) -> DataFrame:

@@ -143,3 +143,4 @@ EXTRACTS = (SALES_CSV, CUSTOMERS_CSV, PRODUCTS_CSV)
 SALES_FEED = _feed("sales_feed", SALES)
 CUSTOMER_FEED = _feed("customer_feed", CUSTOMERS)
 PRODUCT_FEED = _feed("product_feed", PRODUCTS)
+FEEDS = (SALES_FEED, CUSTOMER_FEED, PRODUCT_FEED)

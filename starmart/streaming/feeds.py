@@ -1,6 +1,7 @@
 """Live views of the sales change feed: hourly intake and service level alerts."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,7 +91,8 @@ def stream_hourly_sales(
     store = Store(spark, out_dir)
     store.pin(f"{HOURS}_late_after_hours", late_after_hours)
     feed = stream_table(spark, data_dir, SALES_FEED, files_per_batch)
-    run_stream(feed, store, HOURS, lambda batch: hourly_writes(store, batch, late_after_hours), poll_seconds=poll_seconds)
+    writes_for = partial(hourly_writes, store, late_after_hours=late_after_hours)
+    run_stream(feed, store, HOURS, writes_for, poll_seconds=poll_seconds)
     return store.read(HOURS)
 
 
@@ -109,9 +111,7 @@ def stream_sla_alerts(
     store.pin(f"{ALERTS}_deadline", f"{sla_days} days before {today}")
     feed = stream_table(spark, data_dir, SALES_FEED, files_per_batch)
     feed = feed.select(*SALES.key, "changed_at", "change_id", "op", "customer_key", "order_date", "shipping_date")
-
-    def writes_for(lines: DataFrame) -> list[Write]:
-        return alert_writes(store, lines, customers, today, sla_days)
-
-    run_stream(winning_changes(feed, SALES.key), store, ALERTS, writes_for, output_mode="update", poll_seconds=poll_seconds)
+    lines = winning_changes(feed, SALES.key)
+    writes_for = partial(alert_writes, store, customers=customers, today=today, sla_days=sla_days)
+    run_stream(lines, store, ALERTS, writes_for, output_mode="update", poll_seconds=poll_seconds)
     return store.read(ALERTS)

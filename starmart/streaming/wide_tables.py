@@ -3,6 +3,8 @@
 The dimensions are static: each line is booked with the dimension rows that the job started with.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,10 @@ from starmart.sources.store import Append, Replace, Store, Upsert, Write
 from starmart.sources.tables import read_table, read_tables, stream_table
 from starmart.streaming.runner import FILES_PER_BATCH, run_stream
 
-TRENDS, TIERS, LOGISTICS, KPIS = "live_month_trends", "live_product_tiers", "live_country_logistics", "live_customer_kpis"
+TRENDS = "live_month_trends"
+TIERS = "live_product_tiers"
+LOGISTICS = "live_country_logistics"
+KPIS = "live_customer_kpis"
 
 
 def logistics_writes(store: Store, lines: DataFrame, customers: DataFrame, sla_days: int) -> list[Write]:
@@ -56,7 +61,8 @@ def customer_writes(store: Store, lines: DataFrame, customers: DataFrame, produc
         new_orders.withColumn("total_orders", F.lit(1)),
         store.matching(KPIS, orders, ["customer_key"]),
     ]
-    totals = union_all(parts, pad=True).groupBy("customer_key").agg(
+    by_customer = union_all(parts, pad=True).groupBy("customer_key")
+    totals = by_customer.agg(
         *(F.sum(name).alias(name) for name in ("total_orders", "total_items", "total_revenue", "total_profit")),
         F.min("first_order_date").alias("first_order_date"),
         F.max("last_order_date").alias("last_order_date"),
@@ -126,7 +132,8 @@ def stream_country_logistics(
     store, customers = Store(spark, out_dir), read_table(spark, data_dir, CUSTOMERS)
     store.pin(f"{LOGISTICS}_sla_days", sla_days)
     lines = stream_table(spark, data_dir, SALES, files_per_batch)
-    run_stream(lines, store, LOGISTICS, lambda batch: logistics_writes(store, batch, customers, sla_days), poll_seconds=poll_seconds)
+    writes_for = partial(logistics_writes, store, customers=customers, sla_days=sla_days)
+    run_stream(lines, store, LOGISTICS, writes_for, poll_seconds=poll_seconds)
     return store.read(LOGISTICS)
 
 
