@@ -19,12 +19,20 @@ def query(data_dir: str | Path, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def defined(data_dir: str | Path, name: str) -> list[dict]:
-    return query(data_dir, sql_definition(name)).to_pylist()
+def defined(data_dir: str | Path, name: str) -> pa.Table:
+    return query(data_dir, sql_definition(name))
 
 
-def assert_as_defined(result: DataFrame, data_dir: str | Path, name: str) -> None:
-    assert_same(result, query(data_dir, sql_definition(name)))
+def values(result: DataFrame, key: str, *columns: str) -> dict:
+    """A result as a mapping from its unique `key` to one column's value, or to a tuple for several."""
+    rows = result.select(key, *columns).collect()
+    found = {row[0]: row[1] if len(columns) == 1 else tuple(row[1:]) for row in rows}
+    assert len(found) == len(rows)
+    return found
+
+
+def assert_as_defined(result: DataFrame | pa.Table, data_dir: str | Path, name: str) -> None:
+    assert_same(result, defined(data_dir, name))
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
