@@ -7,14 +7,19 @@ from starmart.plans.approximate.sketches import (
     approx_distinct_customers,
     approx_order_value_quantiles,
 )
-from starmart.plans.customers.identity import customer_identity_clusters
+from starmart.plans.customers.identity import customer_identity_clusters, person_personas
 from starmart.plans.customers.personas import (
     backfill_persona_snapshots,
     persona_migration,
     persona_summary,
     persona_tier_mix,
 )
-from starmart.plans.customers.retention import cohort_retention, repurchase_intervals, rolling_active_customers
+from starmart.plans.customers.retention import (
+    cohort_retention,
+    entry_category_value,
+    repurchase_intervals,
+    rolling_active_customers,
+)
 from starmart.plans.customers.value import (
     country_leaderboard,
     customer_profit_pareto,
@@ -65,8 +70,14 @@ from starmart.plans.products.economics import (
     price_elasticity,
     profit_bridge,
 )
-from starmart.plans.products.inventory import sku_rationalization_impact, top_tier_safety_stock, unsold_products
+from starmart.plans.products.inventory import (
+    sku_rationalization_impact,
+    top_tier_safety_stock,
+    top_tier_stockouts,
+    unsold_products,
+)
 from starmart.plans.products.marketing import marketing_reallocation
+from starmart.plans.products.pricing import discount_leakage, loss_leader_payoff
 from starmart.plans.products.tiers import (
     long_tail_candidates,
     pareto_tier_migration,
@@ -86,6 +97,7 @@ from starmart.plans.publishing.wide_tables import csv_to_wide_tables, publish_wi
 from starmart.plans.quality.profiles import dq_duplicate_keys, dq_null_profile, dq_order_conflicts
 from starmart.plans.quality.reconciliation import reconcile_wide_tables
 from starmart.plans.quality.rules import (
+    dq_amount_mismatch,
     dq_nonpositive_quantity,
     dq_orphan_sales,
     dq_ship_before_order,
@@ -126,6 +138,7 @@ JOBS_BY_AREA = {
         customer_persona,
         country_profit_share,
         customer_identity_clusters,
+        person_personas,
         persona_summary,
         persona_migration,
         persona_tier_mix,
@@ -133,6 +146,7 @@ JOBS_BY_AREA = {
         cohort_retention,
         repurchase_intervals,
         rolling_active_customers,
+        entry_category_value,
         country_leaderboard,
         customer_profit_pareto,
         grand_total_share,
@@ -151,10 +165,13 @@ JOBS_BY_AREA = {
         margin_roi_correlation,
         profit_bridge,
         price_elasticity,
+        discount_leakage,
+        loss_leader_payoff,
         global_ntile,
         unsold_products,
         sku_rationalization_impact,
         top_tier_safety_stock,
+        top_tier_stockouts,
         marketing_reallocation,
         pareto_tier_summary,
         long_tail_candidates,
@@ -191,6 +208,7 @@ JOBS_BY_AREA = {
         dq_orphan_sales,
         dq_ship_before_order,
         dq_nonpositive_quantity,
+        dq_amount_mismatch,
         star_fact,
         star_customers,
         star_products,

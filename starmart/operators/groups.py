@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import ColumnLike, named
 from starmart.operators.frames import shuffle_partitions
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, measured
 
 # Up to this limit, the leaders that all tasks send for one group are few enough to meet in one task.
 SHORT_LIST = 20
@@ -47,7 +47,7 @@ def with_group_totals(
     They are taken over `source`, by default `rows` itself, which is read again and should be stored.
     """
     source = rows if source is None else source
-    totals = source.groupBy(*group_by).agg(*named(aggregates))
+    totals = measured(source.groupBy(*group_by).agg(*named(aggregates)))
     return lookup(rows, totals, group_by, null_safe=True, probe=source)
 
 

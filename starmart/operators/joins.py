@@ -1,11 +1,13 @@
 """Joining many rows to a table that has one or few rows per key."""
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import fits_broadcast, shuffle_partitions
+from starmart.sources.scratch import materialize
 
 SAMPLED_ROWS_PER_PARTITION = 400
 # A key is hot when its rows alone would fill this share of an average shuffle partition.
@@ -37,7 +39,7 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     join = join_null_safe if null_safe else DataFrame.join
-    hot = [] if fits_broadcast(table) else hot_key_hashes(rows if probe is None else probe, keys)
+    hot = [] if fits_broadcast(table) else hot_key_hashes(rows if probe is None else probe, *keys)
     if not hot:
         return join(rows, table, keys, how)
 
@@ -48,8 +50,17 @@ def lookup(
     return join(salted, copied, [*keys, _SALT], how).drop(_SALT)
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys, null among them, that would unbalance a shuffle."""
+def measured(table: DataFrame) -> DataFrame:
+    """Store a computed table unless it is known to be small, so that a join goes by its true size.
+
+    Spark takes an aggregate to be as large as its input, and would shuffle the other side for it.
+    """
+    return table if fits_broadcast(table) else materialize(table)
+
+
+@lru_cache(maxsize=16)
+def hot_key_hashes(rows: DataFrame, *keys: str) -> list[int]:
+    """Hashes of the keys, null among them, that would unbalance a shuffle. A DataFrame is sampled only once."""
     wanted = SAMPLED_ROWS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     sample = rows.select(*keys).sample(wanted / max(rows.count(), wanted), seed=0)
     counts = sample.groupBy(F.xxhash64(*keys).alias("key_hash")).count()

@@ -26,38 +26,37 @@ def cooccurrence_pagerank(members: DataFrame, damping: float = 0.85, tolerance:
     """
     members = members.where(F.col("group_size") > 1)
     weight, x, residual, direction, image = map(F.col, ("total_weight", "x", "residual", "direction", "image"))
+    items = members.groupBy("item").agg(
+        F.count("*").alias("groups"), F.sum(F.col("group_size") - 1).alias("total_weight")
+    )
     # The system is solved for N times the scores, starting from zero.
     source = 1 - damping
-    state = members.groupBy("item").agg(F.sum(F.col("group_size") - 1).alias("total_weight"))
-    state = materialize(state).withColumns({"x": F.lit(0.0), "residual": F.lit(source), "direction": source / weight})
+    state = materialize(items).withColumns({"x": F.lit(0.0), "residual": F.lit(source), "direction": source / weight})
+    squared_residual = F.sum(residual * residual / weight).alias("squared_residual")
+    curvature = F.sum(direction * image).alias("curvature")
 
     for _ in range(MAX_PASSES):
-        spread = _neighbour_sums(members, state.select("item", direction.alias("value")))
-        multiplied = state.join(spread, "item").withColumn("image", weight * direction - damping * F.col("sum"))
-        state = materialize(multiplied.drop("sum"))
-        sums = state.agg(
-            F.count("*").alias("items"),
-            F.sum(residual * residual / weight).alias("rr"),
-            F.sum(direction * image).alias("curvature"),
-        ).first()
-        step = sums.rr / sums.curvature if sums.curvature else 0.0
+        state = materialize(_with_image(members, state, damping))
+        before = state.agg(F.count("*").alias("items"), squared_residual, curvature).first()
+        step = before.squared_residual / before.curvature if before.curvature else 0.0
         state = state.withColumns({"x": x + step * direction, "residual": residual - step * image})
         # The scores solve the system for `source`, and the weights solve it for `source * weight`.
         # A residual within e * source * (1 + x_min * weight) thus bounds each relative error by 2e.
         floor = F.greatest(state.agg(F.min(x)).scalar(), F.lit(0.0))
-        check = state.agg(
-            F.sum(residual * residual / weight).alias("rr"),
-            F.max(F.abs(residual) / (source * (1 + floor * weight))).alias("error"),
-        ).first()
-        if not sums.items or 2 * check.error * (1 + tolerance) <= tolerance:
-            return state.select("item", weight, (x * weight / max(sums.items, 1)).alias("score"))
-        state = state.withColumn("direction", residual / weight + check.rr / sums.rr * direction)
+        error = F.max(F.abs(residual) / (source * (1 + floor * weight)))
+        after = state.agg(squared_residual, error.alias("error")).first()
+        if not before.items or 2 * after.error * (1 + tolerance) <= tolerance:
+            return state.select("item", weight, (x * weight / max(before.items, 1)).alias("score"))
+        carried_share = after.squared_residual / before.squared_residual
+        state = state.withColumn("direction", residual / weight + carried_share * direction)
     raise RuntimeError(f"PageRank did not converge in {MAX_PASSES} passes")
 
 
-def _neighbour_sums(members: DataFrame, values: DataFrame) -> DataFrame:
-    """For each item, the sum over its groups of the other members' values."""
-    valued = lookup(members, values, "item")
-    totals = valued.groupBy("group").agg(F.sum("value").alias("group_total"))
-    joined = lookup(valued, totals, "group", probe=members)
-    return joined.groupBy("item").agg(F.sum(F.col("group_total") - F.col("value")).alias("sum"))
+def _with_image(members: DataFrame, state: DataFrame, damping: float) -> DataFrame:
+    """Add the `image` of the search `direction` under the system's matrix."""
+    directed = lookup(members, state.select("item", "direction"), "item")
+    groups = directed.groupBy("group").agg(F.sum("direction").alias("total"))
+    reached = lookup(members, groups, "group").groupBy("item").agg(F.sum("total").alias("total"))
+    neighbours = F.col("total") - F.col("groups") * F.col("direction")
+    image = F.col("total_weight") * F.col("direction") - damping * neighbours
+    return state.join(reached, "item").withColumn("image", image).drop("total")

@@ -10,9 +10,6 @@ from starmart.operators.frames import union_all
 from starmart.operators.slices import GROUP, POSITION, SLICE, group_of, sort_into_slices
 from starmart.sources.scratch import materialize
 
-# The Spark setting for the most rows that one task may tile by itself, and its default.
-ROWS_PER_TASK_SETTING, ROWS_PER_TASK = "spark.starmart.tiles.rowsPerTask", 100_000
-
 
 def rows_in_first_tiles(tile: Column, row_count: ColumnLike, tiles: int) -> Column:
     """How many rows tiles 1 to `tile` hold together. The first tiles take the leftover rows."""
@@ -38,10 +35,6 @@ def with_tiles(
     if tiles < 1:
         raise ValueError("tiles must be positive")
     stored = materialize(rows.withColumn(GROUP, group_of(partition_by)))
-    if _groups_fit_one_task(stored):
-        in_group = Window.partitionBy(GROUP)
-        scores = {name: F.ntile(tiles).over(in_group.orderBy(measure, key)) for name, measure in measures.items()}
-        return stored.select(*rows.columns, *named(scores))
 
     def tile(name: str) -> Column:
         standing = _standing(measures[name], key)
@@ -52,11 +45,6 @@ def with_tiles(
     return stored.join(F.broadcast(starts), GROUP, "left").select(*rows.columns, *map(tile, measures))
 
 
-def _groups_fit_one_task(stored: DataFrame) -> bool:
-    limit = int(stored.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
-    return stored.groupBy(GROUP).count().where(F.col("count") > limit).isEmpty()
-
-
 def _standing(measure: ColumnLike, key: str) -> Column:
     return F.struct(as_column(measure).alias("measure"), F.col(key).alias("key"))
 
@@ -75,8 +63,10 @@ def _tile_starts(
     slices = ranked.groupBy("ordering", GROUP, SLICE).agg(F.count("*").alias("size"), F.min(POSITION).alias("first"))
     in_group = Window.partitionBy("ordering", GROUP)
     tile_offset = rows_in_first_tiles(F.col("tile"), "group_rows", tiles) - F.col("rows_before")
+    # From here on there are only a few rows per slice, and in the end one per tile.
     wanted = (
-        slices.withColumn("rows_before", F.sum("size").over(in_group.orderBy(SLICE)) - F.col("size"))
+        slices.coalesce(1)
+        .withColumn("rows_before", F.sum("size").over(in_group.orderBy(SLICE)) - F.col("size"))
         .withColumn("group_rows", F.sum("size").over(in_group))
         .withColumn("tile", F.explode(F.sequence(F.lit(1), F.lit(tiles))))
         .where(tile_offset.between(0, F.col("size") - 1))

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from starmart.operators.components import connected_components
 from starmart.operators.groups import with_group_totals
 from starmart.operators.joins import lookup
+from starmart.plans.customers.wide_table import score_customers, sum_by_customer
 from starmart.sources.schemas import CUSTOMERS
 from starmart.sources.scratch import materialize
-from starmart.sources.tables import read_table
+from starmart.sources.tables import read_star, read_table
 
 
 def identifiers(customers: DataFrame) -> DataFrame:
@@ -50,6 +51,23 @@ def cluster_profiles(customers: DataFrame) -> DataFrame:
     )
 
 
+def score_people(sales: DataFrame, clusters: DataFrame, products: DataFrame) -> DataFrame:
+    """Figures, score code and persona of every person, from a stored result of `cluster_profiles`."""
+    is_main = F.col("customer_key") == F.col("cluster_key")
+    aliases = materialize(clusters.where(~is_main).select("customer_key", "cluster_key"))
+    lines = lookup(sales, aliases, "customer_key", "left")
+    lines = lines.withColumn("customer_key", F.coalesce("cluster_key", "customer_key"))
+    totals = sum_by_customer(lines, products, probe=sales).join(clusters.where(is_main), "customer_key")
+    figures = ("cluster_key", "cluster_size", "last_order_date", "total_orders", "total_profit")
+    return score_customers(totals.select("customer_key", *figures)).select(*figures, "rfm_code", "customer_persona")
+
+
+def person_personas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score people instead of profiles, so that a regular who registered again is not taken for new."""
+    sales, customers, products = read_star(spark, data_dir)
+    return score_people(sales, materialize(cluster_profiles(customers)), products)
+
+
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the profiles of people who registered more than once."""
     return cluster_profiles(read_table(spark, data_dir, CUSTOMERS))

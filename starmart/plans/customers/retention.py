@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import each_month, month_start, months_apart
-from starmart.functions.numbers import money_sum, ratio
+from starmart.functions.numbers import money, money_sum, or_zero, ratio
 from starmart.operators.groups import with_grand_totals
-from starmart.plans.lines import dated, located_customers
-from starmart.settings import REPORT_DATE
+from starmart.operators.joins import lookup
+from starmart.plans.lines import dated, located_customers, with_profit
+from starmart.settings import REPORT_DATE, RETURN_WITHIN_DAYS
 from starmart.sources.schemas import CUSTOMERS, SALES
 from starmart.sources.scratch import materialize
-from starmart.sources.tables import read_tables
+from starmart.sources.tables import read_star, read_tables
 
 
 def follow_cohorts(sales: DataFrame, customers: DataFrame) -> DataFrame:
@@ -101,6 +102,50 @@ def count_active_customers(sales: DataFrame, customers: DataFrame, active_months
     return filled.select(*keys, active.alias("active_customers"), "new_customers", "lapsed_customers")
 
 
+def value_entry_categories(
+    sales: DataFrame, customers: DataFrame, products: DataFrame, first_order_until: date
+) -> DataFrame:
+    """Per category bought on a customer's first day, its profit then and their profit in the year after.
+
+    A customer who began with several categories counts in each. Those who began after
+    `first_order_until` have not had their year yet and are left out.
+    """
+    days = materialize(
+        with_profit(dated(sales), products, "category")
+        .groupBy("customer_key", "order_date", "category")
+        .agg(money_sum("line_profit").alias("profit"))
+    )
+    in_next_year = F.datediff("order_date", "first_day").between(1, RETURN_WITHIN_DAYS)
+    beginnings = (
+        days.groupBy("customer_key", "order_date")
+        .agg(F.sum("profit").alias("profit"))
+        .withColumn("first_day", F.min("order_date").over(Window.partitionBy("customer_key")))
+        .where(F.col("first_day") <= first_order_until)
+        .groupBy("customer_key", "first_day")
+        .agg(F.bool_or(in_next_year).alias("returned"), F.sum(F.when(in_next_year, F.col("profit"))).alias("later"))
+        .join(customers.select("customer_key"), "customer_key")
+        .withColumnRenamed("first_day", "order_date")
+    )
+    return (
+        lookup(days, beginnings, ["customer_key", "order_date"])
+        .groupBy("category")
+        .agg(
+            F.count("*").alias("customers"),
+            F.count_if("returned").alias("returned_customers"),
+            money(or_zero(F.sum("profit"))).alias("entry_profit"),
+            money(or_zero(F.sum("later"))).alias("later_profit"),
+        )
+        .withColumn("profit_per_customer", ratio(F.col("entry_profit") + F.col("later_profit"), "customers"))
+    )
+
+
+def entry_category_value(
+    spark: SparkSession, data_dir: str, *, first_order_until: date = date(2024, 12, 31)
+) -> DataFrame:
+    """Show what customers are worth by the category that won them, to see if cheap articles open doors."""
+    return value_entry_categories(*read_star(spark, data_dir), first_order_until)
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each monthly cohort of new customers: how many order again and what they spend."""
     return follow_cohorts(*read_tables(spark, data_dir, SALES, CUSTOMERS))

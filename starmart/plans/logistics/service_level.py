@@ -9,12 +9,11 @@ from starmart.functions.dates import month_start
 from starmart.functions.numbers import ratio
 from starmart.plans.lines import dated, days_to_ship, located_customers, numbered
 from starmart.plans.logistics.wide_table import build_country_logistics, country_orders, is_late
-from starmart.settings import SLA_DAYS
+from starmart.settings import RETURN_WITHIN_DAYS, SLA_DAYS
 from starmart.sources.schemas import CUSTOMERS, SALES
 from starmart.sources.tables import read_tables
 
 PERCENTILES = (50, 90, 99)
-RETURN_WITHIN_DAYS = 365
 
 
 def timed_orders(sales: DataFrame, customers: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import ratio
 from starmart.operators.cooccurrence import Cooccurrence
 from starmart.operators.frames import shuffle_partitions
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, measured
 from starmart.operators.pagerank import cooccurrence_pagerank
 from starmart.plans.lines import numbered
 from starmart.sources.schemas import PRODUCTS, SALES
@@ -57,7 +57,7 @@ def mine_subcategory_sets(
     # A rare subcategory is in no frequent set. Without those, a basket has at most
     # (subcategories per order on average) / min_support members, however large the order is.
     frequent = members.groupBy("subcategory").count().where(F.col("count") >= needed).select("subcategory")
-    orders = lookup(members, frequent, "subcategory").groupBy("order_number")
+    orders = lookup(members, measured(frequent), "subcategory").groupBy("order_number")
     baskets = materialize(orders.agg(F.collect_list("subcategory").alias("items")).select("items"))
     # The miner takes a fraction and rounds it up to a count; half an order less makes that exact.
     support = min((needed - 0.5) / max(baskets.count(), 1), 1.0)

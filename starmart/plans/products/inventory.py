@@ -3,14 +3,14 @@
 from datetime import date
 from math import sqrt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_end
 from starmart.functions.labels import LONG_TAIL, TOP_TIER
 from starmart.functions.numbers import money, money_sum, or_zero
 from starmart.operators.joins import lookup
-from starmart.plans.lines import numbered
+from starmart.plans.lines import dated, numbered
 from starmart.plans.products.wide_table import tier_products
 from starmart.settings import REPORT_DATE
 from starmart.sources.schemas import PRODUCTS, SALES
@@ -103,6 +103,43 @@ def size_safety_stock(
     )
 
 
+def find_sales_pauses(sales: DataFrame, tiers: DataFrame, min_missed_lines: float = 10) -> DataFrame:
+    """Pauses between two selling days of a Top Tier product in which it should have had many lines.
+
+    The expectation is the product's usual share of the shop's lines times the shop's lines during
+    the pause. A quiet season or a closed shop therefore raises no alarm.
+    """
+    daily = materialize(dated(sales).groupBy("product_key", "order_date").agg(F.count("*").alias("lines")))
+    # The window has no partition, but its input has only one row per calendar day.
+    shop = daily.groupBy("order_date").agg(F.sum("lines").alias("shop_lines"))
+    shop = materialize(shop.withColumn("shop_by_evening", F.sum("shop_lines").over(Window.orderBy("order_date"))))
+    top = tiers.where(F.col("pareto_tier") == TOP_TIER).select("product_key")
+    days = lookup(daily, shop, "order_date").join(top, "product_key")
+
+    def overall(aggregate: Column) -> Column:
+        return aggregate.over(Window.partitionBy("product_key"))
+
+    def previous(column: str) -> Column:
+        return F.lag(column).over(Window.partitionBy("product_key").orderBy("order_date"))
+
+    shop_by_morning = F.col("shop_by_evening") - F.col("shop_lines")
+    share = overall(F.sum("lines")) / (overall(F.max("shop_by_evening")) - overall(F.min(shop_by_morning)))
+    pauses = days.select(
+        "product_key",
+        previous("order_date").alias("last_sold"),
+        F.col("order_date").alias("sold_again"),
+        (F.datediff("order_date", previous("order_date")) - 1).alias("silent_days"),
+        (share * (shop_by_morning - previous("shop_by_evening"))).alias("missed_lines"),
+    )
+    return pauses.where(F.col("missed_lines") >= min_missed_lines)
+
+
+def top_tier_stockouts(spark: SparkSession, data_dir: str, *, min_missed_lines: float = 10) -> DataFrame:
+    """Find suspected stock-outs: spells in which a Top Tier product stopped selling while the shop went on."""
+    sales, products = read_tables(spark, data_dir, SALES, PRODUCTS)
+    return find_sales_pauses(sales, tier_products(sales, products), min_missed_lines)
+
+
 def unsold_products(
     spark: SparkSession, data_dir: str, *, today: date = REPORT_DATE, idle_months: int = 12
 ) -> DataFrame:

@@ -12,9 +12,10 @@ from starmart.plans.customers.wide_table import build_customer_360
 from starmart.plans.ingest.loads import ingest
 from starmart.plans.logistics.wide_table import build_country_logistics
 from starmart.plans.products.wide_table import build_product_360
-from starmart.plans.publishing.display import with_display_names
+from starmart.plans.publishing.display import display_name, with_display_names
 from starmart.plans.sales.trends import build_month_trends
 from starmart.settings import REPORT_DATE, SLA_DAYS
+from starmart.sources.files import Location
 from starmart.sources.schemas import EXTRACTS, STAR
 from starmart.sources.store import Store
 from starmart.sources.tables import fingerprint, read_checked_star, table_path
@@ -51,12 +52,33 @@ def store_wide_tables(
     side_by_side(store.spark, lambda table: store.ensure(table, *builds[table]), builds)
 
 
-def register_wide_tables(store: Store) -> None:
-    """Make each wide table queryable by its name, and as `<name>_display` with captions for columns."""
+def register_wide_tables(store: Store, database: str | None = None) -> None:
+    """Make each wide table queryable by its name, and as `<name>_display` with captions for columns.
+
+    The names hold in this session and, given a `database`, in the catalog as well.
+    """
     for name in CONTROL_COLUMNS:
         table = store.read(name)
         table.createOrReplaceTempView(name)
         with_display_names(table).createOrReplaceTempView(f"{name}_display")
+    if database:
+        _create_catalog_views(store, database)
+
+
+def _create_catalog_views(store: Store, database: str) -> None:
+    """Point lasting views of the same names at the stored tables, for other sessions and BI tools."""
+    spark, schema = store.spark, ".".join(map(_quoted, database.split(".")))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema}")
+    for name in CONTROL_COLUMNS:
+        (folder,) = store.folders(name)
+        source = f"parquet.{_quoted(Location(spark, folder).uri)}"
+        captioned = ", ".join(f"{column} AS {_quoted(display_name(column))}" for column in store.read(name).columns)
+        spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS SELECT * FROM {source}")
+        spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name}_display AS SELECT {captioned} FROM {source}")
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"
 
 
 def control_totals(store: Store) -> DataFrame:
@@ -80,12 +102,13 @@ def publish_wide_tables(
     *,
     today: date = REPORT_DATE,
     sla_days: int = SLA_DAYS,
+    database: str | None = None,
 ) -> DataFrame:
     """Build and publish all four wide tables in one repeatable run, and return their control totals."""
     star = read_checked_star(spark, data_dir)
     store = Store(spark, out_dir)
     store_wide_tables(store, *star, star_fingerprint(spark, data_dir), today, sla_days)
-    register_wide_tables(store)
+    register_wide_tables(store, database)
     return control_totals(store)
 
 
@@ -96,10 +119,11 @@ def csv_to_wide_tables(
     *,
     today: date = REPORT_DATE,
     sla_days: int = SLA_DAYS,
+    database: str | None = None,
 ) -> DataFrame:
     """Run from the raw CSV extracts through a typed star to the four published wide tables."""
     store = Store(spark, out_dir)
     star = side_by_side(spark, lambda extract: ingest(store, data_dir, extract, alone=False), EXTRACTS)
     store_wide_tables(store, *star, store.fingerprint(table.name for table in STAR), today, sla_days)
-    register_wide_tables(store)
+    register_wide_tables(store, database)
     return control_totals(store)

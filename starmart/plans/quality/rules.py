@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from starmart.concurrency import side_by_side
 from starmart.functions.columns import any_of, named
+from starmart.functions.numbers import money
 from starmart.operators.frames import union_all
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, measured
 from starmart.plans.lines import days_to_ship
 from starmart.sources.schemas import CUSTOMERS, PRODUCTS, SALES, Table
 from starmart.sources.scratch import materialize
@@ -98,7 +99,7 @@ def _inspect_dimension(table: Table, rows: DataFrame, **own_rules: Column) -> In
     (key,) = table.key
     repeated = rows.groupBy(key).agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
     rules = {"bad_key": F.col(key).isNull() | (F.col("holders") > 1), **own_rules, "too_long": table.has_long_text()}
-    return Inspection(table, lookup(rows, repeated, key, "left"), rules)
+    return Inspection(table, lookup(rows, measured(repeated), key, "left"), rules)
 
 
 def validate_star(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -134,6 +135,13 @@ def dq_nonpositive_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SALES).where(has_nonpositive_quantity())
 
 
+def dq_amount_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List order lines whose amount is not quantity times price, and by how much it is off."""
+    difference = money(F.col("sales_amount") - F.col("price") * F.col("quantity"))
+    mismatched = read_table(spark, data_dir, SALES).where(difference != 0)
+    return mismatched.select(*LINE_COLUMNS, "quantity", "price", "sales_amount", difference.alias("difference"))
+
+
 def star_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the order lines, refusing a table whose columns or types differ from the dictionary."""
     return read_checked(spark, data_dir, SALES)

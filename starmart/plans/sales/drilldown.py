@@ -2,19 +2,22 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.columns import named
 from starmart.functions.dates import month_end, month_start
 from starmart.functions.numbers import money, money_sum, or_zero
-from starmart.operators.joins import join_null_safe, lookup
+from starmart.operators.frames import union_all
+from starmart.operators.joins import lookup
 from starmart.plans.lines import dated, days_to_ship, with_profit
 from starmart.sources.schemas import PRODUCTS, SALES
 from starmart.sources.store import Replace, Store
 from starmart.sources.tables import read_star, read_tables
 
-CELL = ("category", "subcategory", "sales_year", "sales_month")
-GROUP = ("product_level", "time_level", *CELL)
+HIERARCHY = ("category", "subcategory")
+CELL = (*HIERARCHY, "month_start")
+LEVELS = [0, 1, 2]
 
 
 def flatten_star(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -41,49 +44,45 @@ def roll_up_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Totals with exact order and customer counts for three product levels by three time levels.
 
     The levels are 0 for everything, 1 for category or year and 2 for subcategory or month. A plain
-    GROUPING SETS with two distinct counts would shuffle each line 27 times. Here the lines are first
-    reduced to the finest cells, and only those are copied to the nine levels.
+    GROUPING SETS with two distinct counts would shuffle each line 27 times. Here all figures are
+    first made additive over the finest cells, and only these few cells go to the nine levels.
     """
-    lines = with_profit(dated(sales), products, "category", "subcategory").withColumns(
-        {"sales_year": F.year("order_date"), "sales_month": F.month("order_date")}
-    )
-    cells = lines.groupBy(*CELL).agg(
-        F.sum("quantity").alias("units"),
-        money_sum("sales_amount").alias("revenue"),
-        money_sum("line_profit").alias("profit"),
-    )
-    sums = ("units", "revenue", "profit")
-    rollup = _at_all_levels(cells).groupBy(*GROUP).agg(*(F.sum(name).alias(name) for name in sums))
+    lines = with_profit(dated(sales), products, *HIERARCHY).withColumn("month_start", month_start("order_date"))
+    sums = {"units": F.sum("quantity"), "revenue": money_sum("sales_amount"), "profit": money_sum("line_profit")}
     counted = {"orders": "order_number", "customers": "customer_key"}
-    for name, column in counted.items():
-        rollup = join_null_safe(rollup, _count_distinct(lines, column).withColumnRenamed("count", name), GROUP, "left")
-    return rollup.select(*GROUP, *(or_zero(name).alias(name) for name in counted), *sums)
-
-
-def _count_distinct(lines: DataFrame, column: str) -> DataFrame:
-    # A value has at most one row per cell after the first step. With these rows in one partition,
-    # its nine copies are made and deduplicated without a further shuffle.
-    occurrences = lines.select(column, *CELL).dropna(subset=column).distinct().repartition(column)
-    return _at_all_levels(occurrences).distinct().groupBy(*GROUP).count()
-
-
-def _at_all_levels(cells: DataFrame) -> DataFrame:
-    def from_level(level: str, depth: int, name: str) -> Column:
-        return F.when(F.col(level) >= depth, F.col(name))
-
-    levels = F.explode(F.lit([0, 1, 2]))
-    return (
-        cells.withColumn("product_level", levels)
-        .withColumn("time_level", levels)
-        .withColumns(
-            {
-                "category": from_level("product_level", 1, "category"),
-                "subcategory": from_level("product_level", 2, "subcategory"),
-                "sales_year": from_level("time_level", 1, "sales_year"),
-                "sales_month": from_level("time_level", 2, "sales_month"),
-            }
-        )
-    )
+    levels = F.explode(F.lit(LEVELS))
+    cells = [
+        lines.groupBy(*CELL).agg(*named(sums)).withColumn("product_level", levels).withColumn("time_level", levels),
+        *(_count_first_sightings(lines, column, name) for name, column in counted.items()),
+    ]
+    product_level, time_level = F.col("product_level"), F.col("time_level")
+    group = {
+        "category": F.when(product_level >= 1, F.col("category")),
+        "subcategory": F.when(product_level >= 2, F.col("subcategory")),
+        "sales_year": F.when(time_level >= 1, F.year("month_start")),
+        "sales_month": F.when(time_level >= 2, F.month("month_start")),
+    }
+    totals = {name: or_zero(F.sum(name)) for name in counted} | {name: F.sum(name) for name in sums}
+    return union_all(cells, pad=True).groupBy(product_level, time_level, *named(group)).agg(*named(totals))
+
+
+def _count_first_sightings(lines: DataFrame, column: str, name: str) -> DataFrame:
+    """Per cell and pair of levels, the values of `column` that this cell is the first of its group to hold.
+
+    Summed over a group's cells, that is the group's distinct count. A value has at most one row per
+    cell when it reaches the windows, however many lines it is on.
+    """
+    sightings = lines.select(column, *CELL).dropna(subset=column).distinct().repartition(column)
+    counts = []
+    for product_level in LEVELS:
+        in_time = Window.partitionBy(column, *HIERARCHY[:product_level]).orderBy("month_start")
+        sightings = sightings.withColumn(f"seen_{product_level}", F.lag("month_start").over(in_time))
+        seen, month = F.col(f"seen_{product_level}"), F.col("month_start")
+        for time_level, is_repeat in enumerate((seen.isNotNull(), F.year(seen) == F.year(month), seen == month)):
+            firsts = F.count("*") - F.count_if(is_repeat)
+            counts.append({"product_level": F.lit(product_level), "time_level": F.lit(time_level), name: firsts})
+    cells = sightings.groupBy(*CELL).agg(F.array(*(F.struct(*named(count)) for count in counts)).alias("counts"))
+    return cells.select(*CELL, F.inline("counts"))
 
 
 def sales_detail(

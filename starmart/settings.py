@@ -1,4 +1,4 @@
-"""Business defaults. Every job that depends on one also takes it as a parameter."""
+"""Business defaults. Jobs take the report date and the service level as parameters, too."""
 
 from datetime import date
 
@@ -8,3 +8,6 @@ REPORT_DATE = date(2026, 2, 28)
 
 # An order is late when it ships more than this many days after it was placed.
 SLA_DAYS = 7
+
+# A new customer has returned if they order again within this many days of their first order.
+RETURN_WITHIN_DAYS = 365

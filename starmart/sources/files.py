@@ -13,6 +13,11 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path in a form that does not depend on the working directory or the default file system."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

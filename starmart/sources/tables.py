@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.concurrency import side_by_side
+from starmart.sources.files import Location
 from starmart.sources.schemas import STAR, Table
 
 
@@ -55,6 +56,8 @@ def check_schema(rows: DataFrame, table: Table) -> None:
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int) -> DataFrame:
     """Read a table as a stream of the files that appear in it."""
+    if not Location(spark, table_path(data_dir, table)).exists():
+        raise FileNotFoundError(table_path(data_dir, table))
     # The file source takes a folder or a pattern; the braces let a table be a single file, too.
     pattern = f"{data_dir}/{{{table.name}.parquet}}"
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)

@@ -5,7 +5,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from starmart.operators.tiles import ROWS_PER_TASK_SETTING
 from starmart.session import build_session
 from tests.odd_shop import odd_tables
 from tests.shop import Shop
@@ -40,7 +39,6 @@ def crowded(spark: SparkSession) -> SparkSession:
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
-    session.conf.set(ROWS_PER_TASK_SETTING, "0")
     return session
 
 

@@ -33,12 +33,13 @@ def test_a_restart_completes_the_missing_tables_and_keeps_the_others(spark, odd_
 
 def test_new_input_or_another_day_replaces_the_tables(spark, shop, out_dir):
     data_dir = shop.add(dim_customers=[customer()], dim_products=[product()], fact_sales=[sale()])
-    publish_wide_tables(spark, data_dir, out_dir)
+    publish_wide_tables(spark, data_dir, out_dir, database="reporting")
     shop.add(fact_sales=[sale("B")])
     totals = values(publish_wide_tables(spark, data_dir, out_dir), "table_name", "control_total")
     assert totals == {"customer_360": 12, "product_360": 12, "month_trends": 12, "country_logistics": 2}
-    publish_wide_tables(spark, data_dir, out_dir, today=date(2025, 4, 1))
+    publish_wide_tables(spark, data_dir, out_dir, today=date(2025, 4, 1), database="reporting")
     assert spark.table("customer_360").first().recency_months == 3
+    assert spark.newSession().table("reporting.customer_360_display").first()["Recency (Months)"] == 3
 
 
 def test_missing_and_retyped_columns_are_named(spark, odd_dir):

@@ -1,7 +1,7 @@
 import pytest
 
 from starmart.jobs import JOBS
-from starmart.streaming.feeds import stream_sla_alerts
+from starmart.streaming.feeds import stream_hourly_sales, stream_sla_alerts
 from tests.compare import assert_as_defined, values
 from tests.faults import stopped_at_commit
 from tests.odd_shop import odd_tables
@@ -33,6 +33,11 @@ def test_batches_and_stops_do_not_change_the_result(spark, shop, out_dir, job, s
     assert_as_defined(JOBS[job](spark, data_dir, out_dir), data_dir, job)
 
 
+def test_a_missing_source_is_an_error_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="sales_feed"):
+        stream_hourly_sales(spark, str(tmp_path))
+
+
 def test_corrections_withdraw_alerts(spark, shop, out_dir):
     def deliver(*changes):
         alerts = stream_sla_alerts(spark, shop.add(sales_feed=changes), out_dir, sla_days=3)
