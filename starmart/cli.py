@@ -1,6 +1,7 @@
 """The command line: one subcommand per job, with an option for each of the job's parameters."""
 
 import inspect
+import logging
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -26,7 +27,7 @@ def _add_options(command: ArgumentParser, job: Callable[..., DataFrame]) -> None
     command.add_argument("data_dir", help="folder of the input tables")
     if "out_dir" in parameters:
         command.add_argument("out_dir", help="folder of the tables that the job stores")
-    command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder, not the screen")
+    command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder, not a preview")
     for parameter in parameters.values():
         if parameter.kind is not parameter.KEYWORD_ONLY:
             continue
@@ -42,6 +43,8 @@ def _add_options(command: ArgumentParser, job: Callable[..., DataFrame]) -> None
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     job, target = JOBS[arguments.pop("job")], arguments.pop("save")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("starmart").setLevel(logging.INFO)
     result = job(build_session(), **arguments)
     if target:
         result.write.parquet(target)

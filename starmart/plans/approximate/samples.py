@@ -9,7 +9,7 @@ from starmart.operators.joins import lookup
 from starmart.plans.lines import numbered, with_country
 from starmart.plans.logistics.wide_table import ORDER_KEY
 from starmart.sources.schemas import CUSTOMERS, SALES
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize, scratch_scope
 from starmart.sources.store import Replace, Store
 from starmart.sources.tables import read_tables
 
@@ -32,6 +32,7 @@ def sample_order_lines(sales: DataFrame, customers: DataFrame, orders_per_countr
     return lookup(with_country(picked, customers, probe=sales), drawn, ORDER_KEY)
 
 
+@scratch_scope()
 def sampled_dashboard_extract(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, orders_per_country: int = 500, seed: int = 0
 ) -> DataFrame:

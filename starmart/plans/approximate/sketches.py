@@ -15,7 +15,7 @@ SKETCH_TABLE = "category_month_sketches"
 # 2^14 registers take 8 KB and give a standard error of 0.8%.
 HLL_BITS = 14
 # A quantile is off by at most one row in this many.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2000
 QUANTILES = (50, 90, 99)
 # With this many counters, a product's count is off by under 0.035% of all lines.
 TRACKED_PRODUCTS = 10_000
@@ -51,7 +51,7 @@ def estimate_periods(sketches: DataFrame) -> DataFrame:
 
 
 def estimate_order_quantiles(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """Median and upper order values per country. Each is the value of an actual order."""
+    """Median and upper order values per country. Each is an actual order's value, to fifteen digits."""
     orders = country_orders(numbered(sales), customers).dropna(subset="revenue")
     estimates = F.percentile_approx("revenue", [level / 100 for level in QUANTILES], QUANTILE_ACCURACY)
     return orders.groupBy("country").agg(

@@ -15,7 +15,7 @@ from starmart.plans.customers.value import sum_customers
 from starmart.plans.customers.wide_table import SCORES, customer_totals, score_customers
 from starmart.plans.lines import with_profit
 from starmart.plans.products.wide_table import tier_products
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize, scratch_scope
 from starmart.sources.store import Replace, Store
 from starmart.sources.tables import read_star
 
@@ -128,6 +128,7 @@ def persona_tier_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_personas_and_tiers(sales, personas, tiers)
 
 
+@scratch_scope()
 def backfill_persona_snapshots(
     spark: SparkSession,
     data_dir: str,

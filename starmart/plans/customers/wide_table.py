@@ -15,7 +15,7 @@ from starmart.operators.tiles import with_tiles
 from starmart.plans.lines import with_profit
 from starmart.settings import REPORT_DATE
 from starmart.sources.schemas import CUSTOMERS
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize, scratch_scope
 from starmart.sources.store import Store
 from starmart.sources.tables import read_star, read_table
 
@@ -122,6 +122,7 @@ def build_customer_360(
     return customer_360_from_totals(sum_by_customer(sales, products), customers, today)
 
 
+@scratch_scope()
 def customer_360(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, today: date = REPORT_DATE
 ) -> DataFrame:

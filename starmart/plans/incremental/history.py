@@ -13,7 +13,7 @@ from starmart.operators.groups import latest_per_key
 from starmart.operators.ordered import final, following, last_before, running_sum, with_ordered
 from starmart.plans.lines import line_profit
 from starmart.sources.schemas import CUSTOMER_FEED, CUSTOMERS, PRODUCT_FEED, PRODUCTS, SALES_FEED
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize, scratch_scope
 from starmart.sources.store import Append, Store, Upsert
 from starmart.sources.tables import read_tables
 
@@ -45,6 +45,7 @@ def country_periods(customers: DataFrame, changes: DataFrame) -> DataFrame:
     return _period_columns(periods.where("present"))
 
 
+@scratch_scope()
 def update_country_history(store: Store, customers: DataFrame, feed: DataFrame) -> DataFrame:
     """Bring the stored history up to date with a load of changes, and return it.
 

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import any_of
 from starmart.plans.incremental.ledger import ChangeLoad
 from starmart.sources.schemas import CUSTOMER_FEED, CUSTOMERS, PRODUCT_FEED, PRODUCTS, SALES, SALES_FEED, Table
+from starmart.sources.scratch import scratch_scope
 from starmart.sources.store import Append, Replace, Store, Upsert
 from starmart.sources.tables import read_tables
 
 
+@scratch_scope()
 def merge_feed(store: Store, table: Table, snapshot: DataFrame, feed: DataFrame) -> DataFrame:
     """Merge a load of changes into the stored table and return it, with each row's `change_id`.
 

@@ -13,7 +13,7 @@ from starmart.operators.frames import union_all
 from starmart.operators.groups import latest_per_key
 from starmart.sources.csv import ACCEPTED, REJECTED, SKIPPED, csv_folder, number_lines, parse_lines, text_lines
 from starmart.sources.schemas import CUSTOMERS_CSV, EXTRACTS, PRODUCTS_CSV, SALES_CSV, Delivery
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize, scratch_scope
 from starmart.sources.store import Append, Store, Upsert, Write
 from starmart.sources.tables import fingerprint, read_table, table_path
 
@@ -81,6 +81,7 @@ def _running_audit(store: Store, extract: Delivery, parsed: DataFrame) -> DataFr
     return both.groupBy("file_name").agg(*sums, F.max("last_line_id").alias("last_line_id"))
 
 
+@scratch_scope()
 def ingest(store: Store, source: str, extract: Delivery, alone: bool = True) -> DataFrame:
     """Load an extract from a table of lines or a folder of CSV files, and return the typed table.
 

@@ -66,7 +66,7 @@ def fit_forecast(months: DataFrame, last_month: date) -> DataFrame:
 def forecast_months(model: DataFrame, horizon_months: int) -> DataFrame:
     """The forecast of a fitted model for each category and coming month."""
     month = F.add_months("last_month", "step")
-    forecast = (F.col("level") + F.col("slope") * F.col("step")) * _factor(month)
+    forecast = F.round((F.col("level") + F.col("slope") * F.col("step")) * _factor(month), 2)
     coming = model.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon_months))))
     return coming.select("category", month.alias("month_start"), forecast.alias("forecast_profit"))
 

@@ -18,7 +18,7 @@ from starmart.operators.groups import top_per_group, with_group_totals
 from starmart.operators.joins import lookup
 from starmart.operators.ordered import row_number, with_ordered
 from starmart.plans.lines import dated
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize, scratch_scope
 from starmart.sources.store import Replace, Store
 from starmart.sources.tables import read_star
 
@@ -122,6 +122,7 @@ def measure_hit_rates(
     )
 
 
+@scratch_scope()
 def product_recommendations(
     spark: SparkSession,
     data_dir: str,

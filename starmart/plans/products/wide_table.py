@@ -8,6 +8,7 @@ from starmart.functions.numbers import percent, ratio
 from starmart.plans.lines import sum_by_product
 from starmart.plans.pareto import with_pareto
 from starmart.sources.schemas import PRODUCTS, SALES
+from starmart.sources.scratch import scratch_scope
 from starmart.sources.store import Store
 from starmart.sources.tables import read_tables
 
@@ -74,6 +75,7 @@ def build_product_360(sales: DataFrame, products: DataFrame) -> DataFrame:
     return product_360_from_totals(product_totals(sales, products))
 
 
+@scratch_scope()
 def product_360(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the product wide table: unit economics, profit curve, efficiency and Pareto tier."""
     table = build_product_360(*read_tables(spark, data_dir, SALES, PRODUCTS))

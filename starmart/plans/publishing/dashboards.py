@@ -29,6 +29,7 @@ from starmart.plans.products.tiers import (
 from starmart.plans.publishing.display import with_display_names
 from starmart.plans.publishing.wide_tables import star_fingerprint, store_wide_tables
 from starmart.settings import REPORT_DATE, SLA_DAYS
+from starmart.sources.scratch import scratch_scope
 from starmart.sources.store import Replace, Store
 from starmart.sources.tables import read_checked_star
 
@@ -63,6 +64,7 @@ def operations_hub(store: Store, sla_days: int) -> Extracts:
     }
 
 
+@scratch_scope()
 def dashboard_hub_extracts(
     spark: SparkSession,
     data_dir: str,

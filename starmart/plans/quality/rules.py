@@ -13,7 +13,7 @@ from starmart.operators.frames import union_all
 from starmart.operators.joins import lookup, measured
 from starmart.plans.lines import days_to_ship
 from starmart.sources.schemas import CUSTOMERS, PRODUCTS, SALES, Table
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize, scratch_scope
 from starmart.sources.store import Replace, Store
 from starmart.sources.tables import read_checked, read_checked_star, read_star, read_table
 
@@ -102,6 +102,7 @@ def _inspect_dimension(table: Table, rows: DataFrame, **own_rules: Column) -> In
     return Inspection(table, lookup(rows, measured(repeated), key, "left"), rules)
 
 
+@scratch_scope()
 def validate_star(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check the star against the dictionary, split passing from failing rows and report per rule.
 

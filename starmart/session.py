@@ -1,16 +1,26 @@
-"""A Spark session tuned for these jobs. The jobs give the same results on any session."""
+"""A Spark session tuned for these jobs. The jobs do not depend on it for their results."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-TUNING = {
+# Settings that Spark reads only when it starts.
+STARTUP = {
     "spark.ui.enabled": "false",
+    # Keep the block sizes that reveal skew when there are thousands of partitions.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Defaults that give way to the cluster's configuration and to spark-submit.
+TUNING = {
     "spark.sql.session.timeZone": "UTC",
-    # Split skewed join partitions even when that costs a further shuffle, and keep the block
-    # sizes that reveal skew when there are thousands of partitions.
+    # A broadcast of this size is cheap beside a shuffle of the order lines.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Split skewed join partitions even when that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Hash instead of sort when every partition of a join's smaller side is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the default INT96, this type has the statistics that let time filters skip files.
@@ -20,15 +30,16 @@ TUNING = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a tuned session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("starmart").config(map={**TUNING, **(conf or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    """Return a tuned session in which `conf` has the last word. Without `master`, that of spark-submit applies."""
+    conf = {**STARTUP, **(conf or {})}
+    builder = SparkSession.builder.appName("starmart").config(map=conf)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for key, value in TUNING.items():
+        if key not in conf and not configured.contains(key):
+            spark.conf.set(key, value)
+    return spark

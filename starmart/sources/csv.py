@@ -37,16 +37,20 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     split = F.when(~line.contains('"'), F.split(line, ",")).when(
         line.rlike(_WELL_QUOTED), F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
     )
+    kinds = {field.name: field.dataType for field in table.schema}
+    well_formed = line.rlike(rf"\A{','.join(map(_pattern, kinds.values()))}\z")
     typed = (
-        lines.withColumn("_fields", split)
-        .withColumns({text: F.trim(F.get(fields, position)) for position, text in enumerate(texts.values())})
-        .withColumns({text: _unquote(F.col(text)) for text in texts.values()})
-        .withColumns({field.name: _convert(F.col(texts[field.name]), field.dataType) for field in table.schema})
+        lines.withColumns({"_fields": split, "_well_formed": well_formed})
+        .withColumn("_values", F.when(F.col("_well_formed"), fields))
+        .withColumns({text: F.trim(F.get("_values", position)) for position, text in enumerate(texts.values())})
+        .withColumns({text: _unquote(F.col(text), kinds[name]) for name, text in texts.items()})
+        .withColumns({name: F.col(text).try_cast(kinds[name]) for name, text in texts.items()})
     )
+    out_of_range = any_of(F.col(text).isNotNull() & F.col(name).isNull() for name, text in texts.items())
     faults = [
         (fields.isNull(), "quote"),
         (F.size(fields) != len(texts), "field_count"),
-        (any_of(F.col(text).isNotNull() & F.col(name).isNull() for name, text in texts.items()), "type"),
+        (~F.col("_well_formed") | out_of_range, "type"),
         (table.has_long_text(), "length"),
         (any_of(F.col(key).isNull() for key in table.key if table.is_dimension), "missing_key"),
     ]
@@ -56,22 +60,26 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     return checked.withColumn("outcome", outcome)
 
 
-def _unquote(text: Column) -> Column:
-    inner = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
+def _unquote(text: Column, kind: DataType) -> Column:
+    """A field's value as text, or null if it is empty. Only text can have quotes inside."""
+    if isinstance(kind, StringType):
+        inner = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
+    else:
+        inner = F.btrim(text, F.lit('"'))
     return F.when(text.isin("", '""'), None).when(text.startswith('"'), inner).otherwise(text)
 
 
-def _convert(text: Column, kind: DataType) -> Column:
-    """The typed value; null unless the text has the plain form of its type and is in range."""
+def _pattern(kind: DataType) -> str:
+    """What a field of this type must look like. A cast alone would take many more forms."""
     if isinstance(kind, StringType):
-        return text
+        return _FIELD
     if isinstance(kind, DateType):
-        form = r"(?!0000)\d{4}-\d{2}-\d{2}"
+        form = r"(?!0000)\d{4}-\d\d-\d\d"
     elif isinstance(kind, DecimalType):
         form = rf"-?\d++(?:\.\d{{1,{kind.scale}}})?"
     else:
         form = r"-?\d++"
-    return F.when(text.rlike(rf"\A{form}\z"), text.try_cast(kind))
+    return rf' *+(?:{form}|"(?:{form})?")?+ *+'
 
 
 def csv_folder(spark: SparkSession, source: str, extract: Delivery, alone: bool = True) -> str | None:

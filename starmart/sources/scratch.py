@@ -40,7 +40,10 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch tables made inside the block when it ends, as a long-running job must."""
+    """Remove the scratch tables made inside a block or decorated function when it ends.
+
+    It suits work whose result is stored elsewhere. Other scratch tables last as long as the application.
+    """
     made: list[TemporaryFolder] = []
     token = _scope.set(made)
     try:

@@ -8,6 +8,7 @@ One job writes to a store at a time.
 """
 
 import json
+import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -23,10 +24,12 @@ from pyspark.sql.types import StructType
 
 from starmart.concurrency import side_by_side
 from starmart.operators.frames import estimated_bytes, no_rows, union_all
-from starmart.operators.joins import join_null_safe
+from starmart.operators.joins import join_null_safe, lookup, measured
 from starmart.sources.files import Location
 from starmart.sources.scratch import scratch_scope, shared_folder
 
+logger = logging.getLogger(__name__)
+
 # Upserts pile up beside a table until there are this many. They are then folded into the table if
 # they amount to this share of its size, and otherwise only into one another.
 MAX_PENDING_UPSERTS = 16
@@ -122,16 +125,16 @@ class Store:
         return self._read(self._layouts[table])
 
     def matching(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The stored rows that share a key with the stored table `rows`.
+        """The stored rows that share a key with `rows`.
 
         Files outside the range of the first key column are skipped. Before the table exists, the
         result is empty and has the columns of `rows`.
         """
         if table not in self:
             return no_rows(self.spark, rows.schema)
-        leading = F.col(key[0])
-        in_range = leading.between(rows.agg(F.min(leading)).scalar(), rows.agg(F.max(leading)).scalar())
-        return join_null_safe(self.read(table).where(in_range | leading.isNull()), rows.select(*key), key, "left_semi")
+        keys, leading = measured(rows.select(*key).distinct()), F.col(key[0])
+        in_range = leading.between(keys.agg(F.min(leading)).scalar(), keys.agg(F.max(leading)).scalar())
+        return lookup(self.read(table).where(in_range | leading.isNull()), keys, key, "left_semi", null_safe=True)
 
     def unseen(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Those of `rows` whose key the table lacks. A large table is not shuffled to meet a few rows."""
@@ -167,6 +170,7 @@ class Store:
             state = json.dumps({"version": version, "marks": marks, "tables": tables})
             Location(self.spark, f"{self.root}/_commits/{version:012d}.json").create_text(state)
             self._version, self._layouts, self.marks = version, layouts, marks
+        logger.info("Committed %s to %s as version %d", ", ".join(written), self.root, version)
 
     def _prepare(self, write: Write) -> _Layout:
         old = self._layouts.get(write.table)
@@ -219,7 +223,7 @@ class Store:
         rows = self._scan(layout.schema, layout.folders)
         if not layout.upserts:
             return rows
-        touched = self._scan(layout.schema, layout.upserts).select(*layout.key)
+        touched = self._scan(layout.schema, layout.upserts).select(*layout.key).distinct()
         upserted = self._latest_upserts(layout).where(~F.col(_CLEARED)).select(*rows.columns)
         return join_null_safe(rows, touched, layout.key, "left_anti").unionByName(upserted)
 

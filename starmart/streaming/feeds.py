@@ -11,14 +11,18 @@ from starmart.functions.numbers import money
 from starmart.operators.changes import is_delete, is_insert, winning_changes
 from starmart.operators.frames import union_all
 from starmart.operators.joins import lookup
+from starmart.plans.lines import days_to_ship
 from starmart.settings import REPORT_DATE, SLA_DAYS
 from starmart.sources.schemas import CUSTOMERS, SALES, SALES_FEED
 from starmart.sources.scratch import materialize
-from starmart.sources.store import Append, Store, Upsert, Write
+from starmart.sources.store import Append, Replace, Store, Upsert, Write
 from starmart.sources.tables import read_table, stream_table
 from starmart.streaming.runner import FILES_PER_BATCH, run_stream
 
-HOURS, ALERTS = "live_hourly_sales", "live_sla_alerts"
+HOURS = "live_hourly_sales"
+ALERTS = "live_sla_alerts"
+# The lines behind the alerts: those that shipped late, and all that have not shipped.
+WATCHED_LINES = f"{ALERTS}_lines"
 
 
 def hourly_writes(store: Store, changes: DataFrame, late_after_hours: int) -> list[Write]:
@@ -56,26 +60,39 @@ def hourly_writes(store: Store, changes: DataFrame, late_after_hours: int) -> li
     ]
 
 
+def raise_alerts(watched: DataFrame, today: date, sla_days: int) -> DataFrame:
+    """One row per order and country with a line that took, or has by now taken, more than `sla_days`."""
+    days = F.datediff(F.coalesce("shipping_date", F.lit(today)), "order_date")
+    status = F.when(F.bool_or(F.col("shipping_date").isNull()), "overdue").otherwise("shipped_late")
+    return (
+        watched.where(days > sla_days)
+        .groupBy("order_number", "country")
+        .agg(F.count("*").alias("breaching_lines"), F.max(days).alias("max_days"), status.alias("status"))
+    )
+
+
 def alert_writes(store: Store, lines: DataFrame, customers: DataFrame, today: date, sla_days: int) -> list[Write]:
     """Raise, restate or withdraw the alerts of the orders whose `lines` have a new deciding change."""
-    line_table = f"{ALERTS}_lines"
     lines = materialize(lines, store.spark)
-    days = F.datediff(F.coalesce("shipping_date", F.lit(today)), "order_date")
-    breaching = lines.where(~is_delete() & (days > sla_days))
-    breaching = lookup(breaching, customers.select("customer_key", "country"), "customer_key", "left").select(
-        *SALES.key, "country", days.alias("days"), F.col("shipping_date").isNull().alias("unshipped")
-    )
+    watched = lines.where(~is_delete() & (F.col("shipping_date").isNull() | (days_to_ship() > sla_days)))
+    watched = lookup(watched, customers.select("customer_key", "country"), "customer_key", "left")
+    watched = watched.select(*SALES.key, "country", "order_date", "shipping_date")
     cleared = None
-    if line_table in store:
-        earlier = materialize(store.matching(line_table, lines, ["order_number"]))
-        breaching = breaching.unionByName(earlier.join(lines, list(SALES.key), "left_anti"))
+    if WATCHED_LINES in store:
+        earlier = materialize(store.matching(WATCHED_LINES, lines, ["order_number"]))
+        watched = watched.unionByName(earlier.join(lines, list(SALES.key), "left_anti"))
         cleared = earlier.select("order_number").distinct()
-    alerts = breaching.groupBy("order_number", "country").agg(
-        F.count("*").alias("breaching_lines"),
-        F.max("days").alias("max_days"),
-        F.when(F.bool_or("unshipped"), "overdue").otherwise("shipped_late").alias("status"),
-    )
-    return [Upsert(line_table, breaching, ["order_number"], cleared), Upsert(ALERTS, alerts, ["order_number"], cleared)]
+    return [
+        Upsert(WATCHED_LINES, watched, ["order_number"], cleared),
+        Upsert(ALERTS, raise_alerts(watched, today, sla_days), ["order_number"], cleared),
+    ]
+
+
+def move_alerts_to(store: Store, today: date, sla_days: int) -> None:
+    """Restate stored alerts for another day. Unshipped lines fall overdue without any change arriving."""
+    mark = f"{ALERTS}_today"
+    if store.marks.setdefault(mark, str(today)) != str(today):
+        store.commit([Replace(ALERTS, raise_alerts(store.read(WATCHED_LINES), today, sla_days))], {mark: str(today)})
 
 
 def stream_hourly_sales(
@@ -108,7 +125,8 @@ def stream_sla_alerts(
 ) -> DataFrame:
     """Keep a live list of orders that shipped late or are overdue, withdrawing corrected ones."""
     store, customers = Store(spark, out_dir), read_table(spark, data_dir, CUSTOMERS)
-    store.pin(f"{ALERTS}_deadline", f"{sla_days} days before {today}")
+    store.pin(f"{ALERTS}_sla_days", sla_days)
+    move_alerts_to(store, today, sla_days)
     feed = stream_table(spark, data_dir, SALES_FEED, files_per_batch)
     feed = feed.select(*SALES.key, "changed_at", "change_id", "op", "customer_key", "order_date", "shipping_date")
     lines = winning_changes(feed, SALES.key)

@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -16,6 +17,11 @@ def test_every_job_has_a_command_with_help(capsys):
     assert "--sla-days" in capsys.readouterr().out
 
 
+def test_every_job_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"[`{name}`]" not in catalogue] == []
+
+
 def test_options_take_the_types_of_the_parameters():
     parsed = build_parser().parse_args("stream_sla_alerts in out --today 2026-01-31 --poll-seconds 5".split())
     assert (parsed.out_dir, parsed.today, parsed.poll_seconds, parsed.sla_days) == ("out", date(2026, 1, 31), 5, 7)

@@ -53,6 +53,7 @@ def test_each_fault_gets_its_reason(spark):
         sales_line(quantity='" 1"'): "type",
         sales_line(product_key="9223372036854775808"): "type",
         sales_line(price="1e3"): "type",
+        sales_line(price="1e-999999999"): "type",
         sales_line(price="1.005"): "type",
         sales_line(price="1" + "0" * 16): "type",
         sales_line(order_date="2025-02-29"): "type",
@@ -88,6 +89,10 @@ def test_a_folder_is_loaded_once_per_file(spark, tmp_path, out_dir):
     assert Store(spark, out_dir).read("sales_csv_quarantine").collect() == [(4, "day 1+.csv", "broken", "field_count")]
 
 
+def test_an_empty_folder_gives_an_empty_table(spark, tmp_path):
+    assert ingest_sales_csv(spark, str(tmp_path)).isEmpty()
+
+
 def test_line_ids_follow_the_file_when_it_is_read_in_blocks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")

@@ -1,3 +1,5 @@
+from datetime import date
+
 import pytest
 
 from starmart.jobs import JOBS
@@ -52,3 +54,12 @@ def test_corrections_withdraw_alerts(spark, shop, out_dir):
     shipped = deliver(change(3, "update", line("A", "2026-02-24"), 1), change(4, "update", line("B", "2026-02-23"), 1))
     assert shipped == {"A": (4, "shipped_late")}
     assert deliver(change(5, "delete", line("A", None), 2), change(6, "update", line("B", None), 0.5)) == {}
+
+
+def test_an_unshipped_order_falls_overdue_as_the_days_pass(spark, shop, out_dir):
+    data_dir = shop.add(sales_feed=[change(1, "insert", sale(order_date="2026-03-01", shipping_date=None))])
+
+    def alerts_on(day):
+        return values(stream_sla_alerts(spark, data_dir, out_dir, today=date(2026, 3, day)), "order_number", "max_days")
+
+    assert [alerts_on(day) for day in (8, 9, 12)] == [{}, {"A": 8}, {"A": 11}]
