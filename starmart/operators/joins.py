@@ -26,12 +26,15 @@ def lookup(
     *,
     null_safe: bool = False,
     probe: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """An inner, left, semi or anti join in which no key of `rows` can overload a task.
 
     If `table` passes Spark's size check, it is broadcast and `rows` is not shuffled. Otherwise the
-    hot keys are found from a sample; their rows stay as spread out as they arrive, and their few
-    rows of `table` are copied to meet them. Which keys are called hot never changes the result.
+    hot keys are found from a sample; their rows are dealt out by the partition they arrive in and by
+    the columns `spread_by`, and their few rows of `table` are copied to meet them. Unlike a random
+    salt, this sends a row to the same place when its task is run again. Which keys are called hot
+    never changes the result.
 
     The sample is drawn from `probe`, by default `rows`. Name a stored table with the same keys when
     `rows` is a stream or costly to compute. Filter `rows` before the call: Spark does not push
@@ -45,7 +48,8 @@ def lookup(
 
     salts = 4 * shuffle_partitions(rows.sparkSession)
     is_hot = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)).isin(hot)
-    salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), F.lit(salts)).cast("int")
+    salted = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return join(salted, copied, [*keys, _SALT], how).drop(_SALT)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import money_sum
 from starmart.operators.groups import top_per_group, with_group_totals
 from starmart.operators.joins import lookup
-from starmart.plans.lines import numbered, with_country
+from starmart.plans.lines import join_lines, numbered, with_country
 from starmart.plans.logistics.wide_table import ORDER_KEY
 from starmart.sources.schemas import CUSTOMERS, SALES
 from starmart.sources.scratch import materialize, scratch_scope
@@ -28,7 +28,7 @@ def sample_order_lines(sales: DataFrame, customers: DataFrame, orders_per_countr
     drawn = with_group_totals(drawn, ["country"], orders, weight=weight)
     drawn = materialize(drawn.select(*ORDER_KEY, "weight"))
     # Picking by order number first leaves only a few lines to be joined to their customers.
-    picked = lookup(numbered(sales), drawn.select("order_number"), "order_number", "left_semi")
+    picked = join_lines(numbered(sales), drawn.select("order_number"), "order_number", "left_semi")
     return lookup(with_country(picked, customers, probe=sales), drawn, ORDER_KEY)
 
 

@@ -7,6 +7,7 @@ from starmart.operators.components import connected_components
 from starmart.operators.groups import with_group_totals
 from starmart.operators.joins import lookup
 from starmart.plans.customers.wide_table import score_customers, sum_by_customer
+from starmart.plans.lines import join_lines
 from starmart.sources.schemas import CUSTOMERS
 from starmart.sources.scratch import materialize
 from starmart.sources.tables import read_star, read_table
@@ -55,7 +56,7 @@ def score_people(sales: DataFrame, clusters: DataFrame, products: DataFrame) ->
     """Figures, score code and persona of every person, from a stored result of `cluster_profiles`."""
     is_main = F.col("customer_key") == F.col("cluster_key")
     aliases = materialize(clusters.where(~is_main).select("customer_key", "cluster_key"))
-    lines = lookup(sales, aliases, "customer_key", "left")
+    lines = join_lines(sales, aliases, "customer_key", "left")
     lines = lines.withColumn("customer_key", F.coalesce("cluster_key", "customer_key"))
     totals = sum_by_customer(lines, products, probe=sales).join(clusters.where(is_main), "customer_key")
     figures = ("cluster_key", "cluster_size", "last_order_date", "total_orders", "total_profit")

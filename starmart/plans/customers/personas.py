@@ -10,10 +10,9 @@ from starmart.concurrency import at_once
 from starmart.functions.columns import named
 from starmart.functions.dates import month_end
 from starmart.functions.numbers import money_sum, percent, ratio
-from starmart.operators.joins import lookup
 from starmart.plans.customers.value import sum_customers
 from starmart.plans.customers.wide_table import SCORES, customer_totals, score_customers
-from starmart.plans.lines import with_profit
+from starmart.plans.lines import join_lines, with_profit
 from starmart.plans.products.wide_table import tier_products
 from starmart.sources.scratch import materialize, scratch_scope
 from starmart.sources.store import Replace, Store
@@ -93,7 +92,7 @@ def mix_personas_and_tiers(sales: DataFrame, personas: DataFrame, tiers: DataFra
     `personas` has a row per customer and `tiers` one per product with its `cost`; both should be stored.
     """
     lines = with_profit(sales, tiers, "pareto_tier")
-    lines = lookup(lines, personas.select("customer_key", "customer_persona"), "customer_key", probe=sales)
+    lines = join_lines(lines, personas.select("customer_key", "customer_persona"), "customer_key", probe=sales)
     mix = lines.groupBy("customer_persona", "pareto_tier").agg(
         F.count_distinct("customer_key").alias("customers"),
         F.count_distinct("order_number").alias("orders"),

@@ -36,9 +36,16 @@ def line_profit(unit_cost: str = "cost") -> Column:
     return F.col("sales_amount") - line_cost(unit_cost)
 
 
+def join_lines(
+    lines: DataFrame, table: DataFrame, on: str, how: str = "inner", probe: DataFrame | None = None
+) -> DataFrame:
+    """A `lookup` for order lines, whose dates spread a hot key evenly however the lines are stored."""
+    return lookup(lines, table, on, how, probe=probe, spread_by=["order_date"])
+
+
 def with_profit(sales: DataFrame, products: DataFrame, *attributes: str, probe: DataFrame | None = None) -> DataFrame:
     """Lines of known products, with `line_cost`, `line_profit` and the given product attributes."""
-    lines = lookup(sales, products.select("product_key", "cost", *attributes), "product_key", probe=probe)
+    lines = join_lines(sales, products.select("product_key", "cost", *attributes), "product_key", probe=probe)
     return lines.withColumns({"line_cost": line_cost(), "line_profit": line_profit()})
 
 
@@ -49,7 +56,7 @@ def located_customers(customers: DataFrame) -> DataFrame:
 
 def with_country(sales: DataFrame, customers: DataFrame, probe: DataFrame | None = None) -> DataFrame:
     """Lines whose customer is known and has a country, with that country."""
-    return lookup(sales, located_customers(customers), "customer_key", probe=probe)
+    return join_lines(sales, located_customers(customers), "customer_key", probe=probe)
 
 
 def sum_by_product(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starmart.operators.frames import one_row
 from starmart.operators.groups import with_grand_totals
 from starmart.operators.joins import lookup
-from starmart.plans.lines import days_to_ship, numbered, with_country
+from starmart.plans.lines import days_to_ship, join_lines, numbered, with_country
 from starmart.plans.logistics.wide_table import ORDER_KEY
 from starmart.plans.models.logistic import fit_logistic, probability
 from starmart.plans.models.quality import classifier_quality
@@ -31,7 +31,7 @@ PRIOR_ORDERS = 20
 def order_parts(sales: DataFrame, customers: DataFrame, products: DataFrame, sla_days: int = SLA_DAYS) -> DataFrame:
     """One row per order and product category, with its date, its lines and whether any shipped late."""
     lines = with_country(numbered(sales), customers)
-    lines = lookup(lines, products.select("product_key", "category"), "product_key", "left", probe=sales)
+    lines = join_lines(lines, products.select("product_key", "category"), "product_key", "left", probe=sales)
     return lines.groupBy(*ORDER_KEY, F.lower("category").alias("category")).agg(
         F.min("order_date").alias("order_date"),
         F.count("*").alias("line_count"),

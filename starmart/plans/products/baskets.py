@@ -12,7 +12,7 @@ from starmart.operators.cooccurrence import Cooccurrence
 from starmart.operators.frames import shuffle_partitions
 from starmart.operators.joins import lookup, measured
 from starmart.operators.pagerank import cooccurrence_pagerank
-from starmart.plans.lines import numbered
+from starmart.plans.lines import join_lines, numbered
 from starmart.sources.schemas import PRODUCTS, SALES
 from starmart.sources.scratch import materialize
 from starmart.sources.tables import read_tables
@@ -20,7 +20,8 @@ from starmart.sources.tables import read_tables
 
 def product_baskets(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Order number and product key of every line that belongs to a basket."""
-    return lookup(numbered(sales), products.select("product_key"), "product_key").select("order_number", "product_key")
+    lines = join_lines(numbered(sales), products.select("product_key"), "product_key")
+    return lines.select("order_number", "product_key")
 
 
 def find_product_pairs(sales: DataFrame, products: DataFrame, min_orders: int = 3) -> DataFrame:
@@ -49,7 +50,7 @@ def mine_subcategory_sets(
 ) -> DataFrame:
     """Every set of subcategories, of any size, found in enough orders by both measures."""
     labelled = products.select("product_key", "subcategory").dropna()
-    lines = lookup(numbered(sales), labelled, "product_key")
+    lines = join_lines(numbered(sales), labelled, "product_key")
     members = materialize(lines.select("order_number", "subcategory").distinct())
     order_count = members.select("order_number").distinct().count()
     needed = max(ceil(Fraction(str(min_support)) * order_count), min_orders)

@@ -10,7 +10,7 @@ from starmart.functions.dates import month_end
 from starmart.functions.labels import LONG_TAIL, TOP_TIER
 from starmart.functions.numbers import money, money_sum, or_zero
 from starmart.operators.joins import lookup
-from starmart.plans.lines import dated, numbered
+from starmart.plans.lines import dated, join_lines, numbered
 from starmart.plans.products.wide_table import tier_products
 from starmart.settings import REPORT_DATE
 from starmart.sources.schemas import PRODUCTS, SALES
@@ -47,7 +47,7 @@ def measure_long_tail_exposure(sales: DataFrame, tiers: DataFrame) -> DataFrame:
 
     `tiers` is a stored table of every sold product's tier.
     """
-    lines = lookup(numbered(sales), tiers.select("product_key", "pareto_tier"), "product_key")
+    lines = join_lines(numbered(sales), tiers.select("product_key", "pareto_tier"), "product_key")
     in_tail = F.col("pareto_tier") == LONG_TAIL
     # An order number may have been reused for several customers.
     purchases = materialize(

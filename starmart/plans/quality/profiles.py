@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import any_of
 from starmart.functions.numbers import or_zero
 from starmart.operators.frames import one_row, union_all
-from starmart.operators.joins import lookup
-from starmart.plans.lines import numbered
+from starmart.plans.lines import join_lines, numbered
 from starmart.sources.schemas import CUSTOMERS, PRODUCTS, SALES, STAR
 from starmart.sources.scratch import materialize
 from starmart.sources.tables import read_table, read_tables
@@ -72,9 +71,9 @@ def find_order_conflicts(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """
     disagree = any_of(F.min(name) < F.max(name) for name in ("customer_key", "order_date", "shipping_date"))
     conflicts = numbered(sales).groupBy("order_number").agg(disagree.alias("disagree")).where("disagree")
-    lines = lookup(numbered(sales), materialize(conflicts.select("order_number")), "order_number")
+    lines = join_lines(numbered(sales), materialize(conflicts.select("order_number")), "order_number")
     return (
-        lookup(lines, customers.select("customer_key", "country"), "customer_key", "left", probe=sales)
+        join_lines(lines, customers.select("customer_key", "country"), "customer_key", "left", probe=sales)
         .groupBy("order_number")
         .agg(
             F.count("*").alias("line_count"),

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import named
 from starmart.functions.numbers import money_sum
-from starmart.operators.joins import lookup
-from starmart.plans.lines import line_profit
+from starmart.plans.lines import join_lines, line_profit
 from starmart.sources.tables import read_star
 
 
@@ -19,7 +18,8 @@ def account_for_lines(sales: DataFrame, customers: DataFrame, products: DataFram
     """
     profiles = customers.select("customer_key", "country", F.lit(True).alias("customer_found"))
     costs = products.select("product_key", "cost", F.lit(True).alias("product_found"))
-    lines = lookup(lookup(sales, costs, "product_key", "left"), profiles, "customer_key", "left", probe=sales)
+    lines = join_lines(sales, costs, "product_key", "left")
+    lines = join_lines(lines, profiles, "customer_key", "left", probe=sales)
     evidence = {
         "known_customer": F.col("customer_found"),
         "has_country": F.col("country"),

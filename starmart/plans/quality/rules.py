@@ -11,7 +11,7 @@ from starmart.functions.columns import any_of, named
 from starmart.functions.numbers import money
 from starmart.operators.frames import union_all
 from starmart.operators.joins import lookup, measured
-from starmart.plans.lines import days_to_ship
+from starmart.plans.lines import days_to_ship, join_lines
 from starmart.sources.schemas import CUSTOMERS, PRODUCTS, SALES, Table
 from starmart.sources.scratch import materialize, scratch_scope
 from starmart.sources.store import Replace, Store
@@ -46,7 +46,7 @@ def flag_unknown_keys(sales: DataFrame, customers: DataFrame, products: DataFram
     lines, flags = sales, {}
     for unknown in side_by_side(sales.sparkSession, unknown_keys, dimensions):
         key, flag = unknown.columns
-        lines = lookup(lines, unknown, key, "left", probe=sales)
+        lines = join_lines(lines, unknown, key, "left", probe=sales)
         flags[flag] = F.col(key).isNull() | F.col(flag).isNotNull()
     return lines.select(*sales.columns, *named(flags))
 

@@ -9,8 +9,7 @@ from starmart.functions.columns import named
 from starmart.functions.dates import month_end, month_start
 from starmart.functions.numbers import money, money_sum, or_zero
 from starmart.operators.frames import union_all
-from starmart.operators.joins import lookup
-from starmart.plans.lines import dated, days_to_ship, with_profit
+from starmart.plans.lines import dated, days_to_ship, join_lines, with_profit
 from starmart.sources.schemas import PRODUCTS, SALES
 from starmart.sources.store import Replace, Store
 from starmart.sources.tables import read_star, read_tables
@@ -23,7 +22,7 @@ LEVELS = [0, 1, 2]
 def flatten_star(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every line with a known customer and product, with its cost, profit and days to ship."""
     lines = with_profit(sales, products, "category", "subcategory")
-    return lookup(lines, customers.select("customer_key", "country"), "customer_key", probe=sales).select(
+    return join_lines(lines, customers.select("customer_key", "country"), "customer_key", probe=sales).select(
         "order_number",
         "customer_key",
         "product_key",

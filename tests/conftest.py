@@ -1,11 +1,13 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from starmart.session import build_session
+from tests.faults import Faults
 from tests.odd_shop import odd_tables
 from tests.shop import Shop
 
@@ -66,3 +68,22 @@ def shop(tmp_path: Path) -> Shop:
 @pytest.fixture
 def out_dir(tmp_path: Path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def faults(monkeypatch: pytest.MonkeyPatch) -> Faults:
+    return Faults(monkeypatch)
+
+
+@pytest.fixture
+def check_each(subtests: pytest.Subtests) -> Callable[[Callable[..., None], Iterable[tuple]], None]:
+    """Runs a check on several cases at a time, since tiny jobs mostly wait, and reports each as a subtest."""
+
+    def run(check: Callable[..., None], cases: Iterable[tuple]) -> None:
+        with ThreadPoolExecutor(7) as pool:
+            outcomes = [(case, pool.submit(check, *case)) for case in cases]
+        for case, outcome in outcomes:
+            with subtests.test(repr(case)):
+                outcome.result()
+
+    return run

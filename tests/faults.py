@@ -9,21 +9,30 @@ import pytest
 from starmart.sources.files import Location
 
 
-@contextmanager
-def stopped_at_commit(number: int, *, takes_effect: bool = False) -> Iterator[None]:
-    """Expect the block to fail at its `number`th commit, when the data files are already written.
-
-    With `takes_effect`, that commit is recorded and the job fails right afterwards.
-    """
-    create_text, commits = Location.create_text, count(1)
-
-    def failing(location: Location, text: str) -> None:
-        current = next(commits)
-        if current < number or (current == number and takes_effect):
-            create_text(location, text)
-        if current >= number:
+class Faults:
+    """Makes the commits to chosen output folders fail."""
+
+    def __init__(self, monkeypatch: pytest.MonkeyPatch):
+        self._planned: dict[str, tuple[Iterator[int], bool]] = {}
+        self._create_text = Location.create_text
+        monkeypatch.setattr(Location, "create_text", lambda location, text: self._commit(location, text))
+
+    @contextmanager
+    def stop(self, out_dir: str, at_commit: int, *, takes_effect: bool = False) -> Iterator[None]:
+        """Expect the block to fail at a commit, counted from 1, when the data files are already written.
+
+        With `takes_effect`, that commit is recorded and the job fails right afterwards.
+        """
+        self._planned[out_dir] = count(at_commit - 1, -1), takes_effect
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+        del self._planned[out_dir]
+
+    def _commit(self, location: Location, text: str) -> None:
+        out_dir = location.uri.removeprefix("file:").partition("/_commits/")[0]
+        countdown, takes_effect = self._planned.get(out_dir, (count(1), False))
+        commits_left = next(countdown)
+        if commits_left > 0 or (commits_left == 0 and takes_effect):
+            self._create_text(location, text)
+        if commits_left <= 0:
             raise OSError("stopped by the test")
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(Location, "create_text", failing)
-        yield

@@ -13,7 +13,6 @@ from starmart.sources.schemas import EXTRACTS, SALES
 from starmart.sources.store import Store
 from starmart.streaming.ingest import stream_csv_ingest
 from tests.compare import assert_as_defined, defined, values
-from tests.faults import stopped_at_commit
 from tests.odd_shop import odd_tables
 from tests.shop import csv_lines
 
@@ -113,11 +112,11 @@ def test_a_dimension_keeps_the_greatest_line_id_whatever_is_loaded_last(spark, s
     assert values(quarantine, "line_id", "reason") == {2: "missing_key", 21: "type"}
 
 
-def test_csv_folders_reach_the_wide_tables_despite_a_stop(spark, odd_dir, tmp_path, out_dir):
+def test_csv_folders_reach_the_wide_tables_despite_a_stop(spark, odd_dir, tmp_path, out_dir, faults):
     tables, source = odd_tables(), tmp_path / "extracts"
     for extract in EXTRACTS:
         write_files(source / extract.name, tables[extract.name])
-    with stopped_at_commit(3):
+    with faults.stop(out_dir, at_commit=3):
         csv_to_wide_tables(spark, str(source), out_dir)
     stopped = Store(spark, out_dir)
 
@@ -130,10 +129,10 @@ def test_csv_folders_reach_the_wide_tables_despite_a_stop(spark, odd_dir, tmp_pa
     assert quarantined == defined(odd_dir, "dq_csv_rejects").num_rows
 
 
-def test_a_watched_folder_is_loaded_exactly_once(spark, odd_dir, tmp_path, out_dir):
+def test_a_watched_folder_is_loaded_exactly_once(spark, odd_dir, tmp_path, out_dir, faults):
     folder = tmp_path / "landing"
     write_files(folder, odd_tables()["sales_csv"])
-    with stopped_at_commit(1, takes_effect=True):
+    with faults.stop(out_dir, at_commit=1, takes_effect=True):
         stream_csv_ingest(spark, str(folder), out_dir, files_per_batch=1)
     assert_as_defined(stream_csv_ingest(spark, str(folder), out_dir), odd_dir, "stream_csv_ingest")
     loaded = values(Store(spark, out_dir).read("fact_sales"), "line_id", "order_number")

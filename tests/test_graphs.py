@@ -37,11 +37,13 @@ def test_components_follow_a_long_chain_and_a_hub(spark):
     assert found == {**dict.fromkeys(chain, 100), **dict.fromkeys([999, *range(500, 600)], 500), 1: 1, 2: 1}
 
 
-@pytest.mark.parametrize("min_shared", [1, 2, 3, 4])
-def test_pair_counts_are_exact(spark, memberships, min_shared):
-    groups = Cooccurrence(spark.createDataFrame(memberships, "g long, i long"), min_shared)
-    found = {(row["a"], row["b"]): row["shared"] for row in groups.frequent_pairs().toArrow().to_pylist()}
-    assert found == {pair: shared for pair, shared in count_pairs(memberships).items() if shared >= min_shared}
+def test_pair_counts_are_exact(spark, memberships, check_each):
+    def check(min_shared):
+        groups = Cooccurrence(spark.createDataFrame(memberships, "g long, i long"), min_shared)
+        found = {(row["a"], row["b"]): row["shared"] for row in groups.frequent_pairs().toArrow().to_pylist()}
+        assert found == {pair: shared for pair, shared in count_pairs(memberships).items() if shared >= min_shared}
+
+    check_each(check, [(1,), (2,), (3,), (4,)])
 
 
 def test_partner_counts_are_exact(spark, memberships):

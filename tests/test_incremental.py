@@ -9,39 +9,41 @@ from starmart.plans.incremental.refresh import refresh_country_logistics, refres
 from starmart.sources.schemas import FEEDS
 from starmart.sources.store import Store
 from tests.compare import assert_as_defined, defined, values
-from tests.faults import stopped_at_commit
 from tests.odd_shop import odd_tables
 from tests.shop import Shop, change, customer, product, sale
 
 # Each job, with the wide table that it keeps current and the star tables whose feeds it follows.
-FOLLOWERS = {
-    "upsert_fact_sales": (None, []),
-    "upsert_dim_customers": (None, []),
-    "customer_country_history": (None, []),
-    "refresh_customer_360": ("customer_360", ["fact_sales", "dim_customers", "dim_products"]),
-    "refresh_product_360": ("product_360", ["fact_sales", "dim_products"]),
-    "refresh_month_trends": ("month_trends", ["fact_sales"]),
-    "refresh_country_logistics": ("country_logistics", ["fact_sales", "dim_customers"]),
-}
-
-
-@pytest.mark.parametrize("job", FOLLOWERS)
-def test_overlapping_loads_in_any_order_give_the_same_result(spark, odd_dir, tmp_path, out_dir, job):
+FOLLOWERS = [
+    ("upsert_fact_sales",),
+    ("upsert_dim_customers",),
+    ("customer_country_history",),
+    ("refresh_customer_360", "customer_360", "fact_sales", "dim_customers", "dim_products"),
+    ("refresh_product_360", "product_360", "fact_sales", "dim_products"),
+    ("refresh_month_trends", "month_trends", "fact_sales"),
+    ("refresh_country_logistics", "country_logistics", "fact_sales", "dim_customers"),
+]
+
+
+def test_overlapping_loads_in_any_order_give_the_same_result(spark, odd_dir, tmp_path, check_each):
     tables = odd_tables()
 
-    def load(name, left_out):
+    def load(left_out):
         """The star with two thirds of each feed, whose rows are in random order."""
         feeds = {feed.name: [row for at, row in enumerate(tables[feed.name]) if at % 3 != left_out] for feed in FEEDS}
-        return Shop(tmp_path / name).add(**{**tables, **feeds})
+        return Shop(tmp_path / f"load{left_out}").add(**{**tables, **feeds})
 
-    JOBS[job](spark, load("first", 0), out_dir)
-    assert_as_defined(JOBS[job](spark, load("second", 1), out_dir), odd_dir, job)
+    first, second = load(0), load(1)
 
-    wide_table, followed = FOLLOWERS[job]
-    if wide_table:
-        merged = {name: defined(odd_dir, f"upsert_{name}").to_pylist() for name in followed}
-        merged_dir = Shop(tmp_path / "merged").add(**{**tables, **merged})
-        assert_as_defined(Store(spark, out_dir).read(wide_table), merged_dir, wide_table)
+    def check(job, wide_table=None, *followed):
+        out_dir = str(tmp_path / job / "out")
+        JOBS[job](spark, first, out_dir)
+        assert_as_defined(JOBS[job](spark, second, out_dir), odd_dir, job)
+        if wide_table:
+            merged = {name: defined(odd_dir, f"upsert_{name}").to_pylist() for name in followed}
+            merged_dir = Shop(tmp_path / job / "merged").add(**{**tables, **merged})
+            assert_as_defined(Store(spark, out_dir).read(wide_table), merged_dir, wide_table)
+
+    check_each(check, FOLLOWERS)
 
 
 def test_a_late_change_revives_no_deleted_line_and_keyless_ones_are_kept_once(spark, shop, out_dir):
@@ -67,13 +69,13 @@ def test_late_changes_split_and_join_stored_periods(spark, shop, out_dir):
 
 
 @pytest.mark.parametrize("takes_effect", [False, True])
-def test_a_stopped_refresh_neither_loses_nor_doubles_a_moved_line(spark, shop, out_dir, takes_effect):
+def test_a_stopped_refresh_neither_loses_nor_doubles_a_moved_line(spark, shop, out_dir, takes_effect, faults):
     data_dir = shop.add(
         dim_products=[product()],
         fact_sales=[sale("A"), sale("B", order_date="2025-02-10"), sale("C", order_date="2025-03-10")],
         sales_feed=[change(1, "update", sale("A", order_date="2025-03-01"))],
     )
-    with stopped_at_commit(2, takes_effect=takes_effect):
+    with faults.stop(out_dir, at_commit=2, takes_effect=takes_effect):
         refresh_month_trends(spark, data_dir, out_dir)
     months = values(refresh_month_trends(spark, data_dir, out_dir), "sales_month", "monthly_profit", "restated")
     assert months == {2: (6, False), 3: (12, True)}

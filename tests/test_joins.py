@@ -30,6 +30,12 @@ def test_lookup_spreads_a_hot_key_and_null_over_tasks(skewed, table):
         assert len({row.task for row in placed if row.key == key}) == 3
 
 
+def test_lookup_spreads_a_hot_key_that_arrives_in_one_partition(skewed, table):
+    joined = lookup(skewed.coalesce(1), table, "key", spread_by=["id"])
+    placed = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in placed if row.key == 0}) == 3
+
+
 def test_a_misleading_probe_changes_nothing(skewed, table, crowded):
     probe = crowded.range(2000).select(F.lit(4).cast("long").alias("key"))
     assert_same(lookup(skewed, table, "key", probe=probe), skewed.join(table, "key"))

@@ -17,7 +17,7 @@ from starmart.sources.store import Store
 from starmart.sources.tables import read_star
 from tests.compare import assert_same, defined, query, values
 from tests.odd_shop import odd_tables
-from tests.shop import customer, product, sale
+from tests.shop import Shop, customer, product, sale
 
 STAR_LINES = "fact_sales JOIN dim_customers USING (customer_key) JOIN dim_products USING (product_key)"
 
@@ -99,21 +99,22 @@ def test_category_forecast_beats_repeating_last_year(spark, supplied, out_dir):
     assert_same(forecast_months(model, 6), scored.select("category", "month_start", "forecast_profit"))
 
 
-@pytest.mark.parametrize(
-    ("job", "cutoff", "outcomes"),
-    [
+def test_later_lines_change_no_prediction(spark, crowded, odd_dir, tmp_path, check_each):
+    def check(job, cutoff, outcomes):
+        shop = Shop(tmp_path / job)
+        tables = odd_tables()
+        past = [row for row in tables["fact_sales"] if row["order_date"] and row["order_date"] <= cutoff]
+        predicted = JOBS[job](crowded, odd_dir).drop(*outcomes).toArrow()
+        assert np.isfinite(predicted.columns[-1].to_numpy()).all()
+        assert_same(JOBS[job](spark, shop.add(**{**tables, "fact_sales": past})).drop(*outcomes), predicted)
+
+    cases = [
         ("repurchase_propensity", date(2025, 6, 30), ["ordered_again"]),
         ("customer_profit_forecast", date(2024, 12, 31), ["actual_profit"]),
         ("category_profit_forecast", date(2025, 6, 30), ["actual_profit"]),
         ("product_recommendations", date(2024, 12, 31), []),
-    ],
-)
-def test_later_lines_change_no_prediction(spark, crowded, odd_dir, shop, job, cutoff, outcomes):
-    tables = odd_tables()
-    past = [row for row in tables["fact_sales"] if row["order_date"] and row["order_date"] <= cutoff]
-    predicted = JOBS[job](crowded, odd_dir).drop(*outcomes).toArrow()
-    assert np.isfinite(predicted.columns[-1].to_numpy()).all()
-    assert_same(JOBS[job](spark, shop.add(**{**tables, "fact_sales": past})).drop(*outcomes), predicted)
+    ]
+    check_each(check, cases)
 
 
 def test_later_shipments_change_no_risk(spark, crowded, odd_dir, shop):
@@ -166,16 +167,20 @@ def test_recommendations_beat_the_best_seller_list(spark, supplied, out_dir):
     assert [reported.hit_rate, reported.popular_hit_rate] == pytest.approx(rates)
 
 
-@pytest.mark.parametrize("min_confidence", [0.005, 0.05])
-def test_recommendations_are_the_best_of_all_candidates(spark, odd_dir, out_dir, min_confidence):
-    lists = lists_of(product_recommendations(spark, odd_dir, out_dir, min_confidence=min_confidence))
-    rules = {row[:2]: row.strength for row in Store(spark, out_dir).read("product_recommendations_model").collect()}
-    owned, _, popular = purchases(odd_dir)
-    for buyer, own in owned.items():
-        scores = {key: sum(rules.get((had, key), 0) for had in own) for key in popular if key not in own}
-        backed = sorted((-score, key) for key, score in scores.items() if score)
-        ranking = [key for _, key in backed] + [key for key, score in scores.items() if not score]
-        assert lists[buyer] == ranking[:10]
+def test_recommendations_are_the_best_of_all_candidates(spark, odd_dir, tmp_path, check_each):
+    def check(min_confidence):
+        out_dir = str(tmp_path / str(min_confidence))
+        lists = lists_of(product_recommendations(spark, odd_dir, out_dir, min_confidence=min_confidence))
+        model = Store(spark, out_dir).read("product_recommendations_model")
+        rules = {row[:2]: row.strength for row in model.collect()}
+        owned, _, popular = purchases(odd_dir)
+        for buyer, own in owned.items():
+            scores = {key: sum(rules.get((had, key), 0) for had in own) for key in popular if key not in own}
+            backed = sorted((-score, key) for key, score in scores.items() if score)
+            ranking = [key for _, key in backed] + [key for key, score in scores.items() if not score]
+            assert lists[buyer] == ranking[:10]
+
+    check_each(check, [(0.005,), (0.05,)])
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])

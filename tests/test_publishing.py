@@ -14,12 +14,11 @@ from starmart.sources.schemas import SALES
 from starmart.sources.store import Store
 from starmart.sources.tables import SchemaMismatch, check_schema, read_table
 from tests.compare import assert_as_defined, defined, values
-from tests.faults import stopped_at_commit
 from tests.shop import customer, product, sale
 
 
-def test_a_restart_completes_the_missing_tables_and_keeps_the_others(spark, odd_dir, out_dir):
-    with stopped_at_commit(3):
+def test_a_restart_completes_the_missing_tables_and_keeps_the_others(spark, odd_dir, out_dir, faults):
+    with faults.stop(out_dir, at_commit=3):
         publish_wide_tables(spark, odd_dir, out_dir)
     stopped = Store(spark, out_dir)
     assert len(stopped.tables) == 2
@@ -80,11 +79,11 @@ def test_rewriting_one_month_of_the_detail_leaves_the_others(spark, shop, out_di
     assert values(months, "month_start", "count") == {date(2025, 1, 1): 1, date(2025, 2, 1): 2, None: 1}
 
 
-def test_a_backfill_resumes_after_its_finished_snapshots(spark, odd_dir, out_dir):
+def test_a_backfill_resumes_after_its_finished_snapshots(spark, odd_dir, out_dir, faults):
     def snapshot_folders():
         return set(Store(spark, out_dir).folders(SNAPSHOT_TABLE))
 
-    with stopped_at_commit(2):
+    with faults.stop(out_dir, at_commit=2):
         backfill_persona_snapshots(spark, odd_dir, out_dir, months_per_commit=5)
     finished = snapshot_folders()
     assert len(finished) == 5

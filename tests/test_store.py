@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 from starmart.sources.scratch import materialize, scratch_scope, shared_folder
 from starmart.sources.store import Append, Replace, Store, Upsert
 from tests.compare import values
-from tests.faults import stopped_at_commit
 
 
 def labelled(spark, start, end, label):
     return spark.range(start, end, numPartitions=1).withColumn("label", F.lit(label))
 
 
-def test_a_stopped_commit_changes_no_table_and_no_mark(spark, out_dir):
+def test_a_stopped_commit_changes_no_table_and_no_mark(spark, out_dir, faults):
     Store(spark, out_dir).commit([Replace("a", spark.range(1)), Append("b", spark.range(1))], {"load": 1})
-    with stopped_at_commit(1):
+    with faults.stop(out_dir, at_commit=1):
         Store(spark, out_dir).commit([Replace("a", spark.range(5)), Append("b", spark.range(5))], {"load": 2})
     store = Store(spark, out_dir)
     assert (store.read("a").count(), store.read("b").count(), store.marks) == (1, 1, {"load": 1})

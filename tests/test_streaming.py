@@ -5,9 +5,8 @@ import pytest
 from starmart.jobs import JOBS
 from starmart.streaming.feeds import stream_hourly_sales, stream_sla_alerts
 from tests.compare import assert_as_defined, values
-from tests.faults import stopped_at_commit
 from tests.odd_shop import odd_tables
-from tests.shop import change, customer, sale
+from tests.shop import Shop, change, customer, sale
 
 SOURCES = {
     "stream_monthly_profit": "fact_sales",
@@ -20,19 +19,22 @@ SOURCES = {
 }
 
 
-@pytest.mark.parametrize(("job", "source"), SOURCES.items())
-def test_batches_and_stops_do_not_change_the_result(spark, shop, out_dir, job, source):
-    tables = odd_tables()
-    first, second, third = (tables[source][start::3] for start in (2, 0, 1))
-    data_dir = shop.add(**{**tables, source: first})
-    assert_as_defined(JOBS[job](spark, data_dir, out_dir), data_dir, job)
+def test_batches_and_stops_do_not_change_the_result(spark, tmp_path, faults, check_each):
+    def check(job, source):
+        shop, out_dir = Shop(tmp_path / job / "data"), str(tmp_path / job / "out")
+        tables = odd_tables()
+        first, second, third = (tables[source][start::3] for start in (2, 0, 1))
+        data_dir = shop.add(**{**tables, source: first})
+        assert_as_defined(JOBS[job](spark, data_dir, out_dir), data_dir, job)
 
-    shop.add(**{source: second})
-    for takes_effect in (False, True):
-        with stopped_at_commit(1, takes_effect=takes_effect):
-            JOBS[job](spark, data_dir, out_dir)
-    shop.add(**{source: third})
-    assert_as_defined(JOBS[job](spark, data_dir, out_dir), data_dir, job)
+        shop.add(**{source: second})
+        for takes_effect in (False, True):
+            with faults.stop(out_dir, at_commit=1, takes_effect=takes_effect):
+                JOBS[job](spark, data_dir, out_dir)
+        shop.add(**{source: third})
+        assert_as_defined(JOBS[job](spark, data_dir, out_dir), data_dir, job)
+
+    check_each(check, SOURCES.items())
 
 
 def test_a_missing_source_is_an_error_not_an_empty_stream(spark, tmp_path):
