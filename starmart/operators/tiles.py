@@ -10,6 +10,8 @@ from starmart.operators.frames import union_all
 from starmart.operators.slices import GROUP, POSITION, SLICE, group_of, sort_into_slices
 from starmart.sources.scratch import materialize
 
+_STARTS = "_starts"
+
 
 def rows_in_first_tiles(tile: Column, row_count: ColumnLike, tiles: int) -> Column:
     """How many rows tiles 1 to `tile` hold together. The first tiles take the leftover rows."""
@@ -31,18 +33,19 @@ def with_tiles(
     A tile is fixed by the row it starts with. Only the measures and the key are sorted to find these
     rows; the table itself is not shuffled, but compared with them. The starts are broadcast, so
     `partition_by` is for a known, small number of groups, such as a list of reporting dates.
+    `rows` is read several times and should be stored.
     """
     if tiles < 1:
         raise ValueError("tiles must be positive")
-    stored = materialize(rows.withColumn(GROUP, group_of(partition_by)))
 
     def tile(name: str) -> Column:
-        standing = _standing(measures[name], key)
-        passed = (F.when(F.get(f"_starts_{name}", index) <= standing, 1).otherwise(0) for index in range(tiles - 1))
+        starts, standing = F.col(_STARTS)[name], _standing(measures[name], key)
+        passed = (F.when(F.get(starts, index) <= standing, 1).otherwise(0) for index in range(tiles - 1))
         return sum(passed, F.lit(1)).alias(name)
 
-    starts = materialize(_tile_starts(stored, measures, key, tiles, partition_by))
-    return stored.join(F.broadcast(starts), GROUP, "left").select(*rows.columns, *map(tile, measures))
+    starts = materialize(_tile_starts(rows, measures, key, tiles, partition_by))
+    compared = rows.withColumn(GROUP, group_of(partition_by)).join(F.broadcast(starts), GROUP, "left")
+    return compared.select(*rows.columns, *map(tile, measures))
 
 
 def _standing(measure: ColumnLike, key: str) -> Column:
@@ -50,12 +53,12 @@ def _standing(measure: ColumnLike, key: str) -> Column:
 
 
 def _tile_starts(
-    stored: DataFrame, measures: Mapping[str, ColumnLike], key: str, tiles: int, partition_by: Sequence[str]
+    rows: DataFrame, measures: Mapping[str, ColumnLike], key: str, tiles: int, partition_by: Sequence[str]
 ) -> DataFrame:
     """One row per group with, for each measure, the standings at which the second and later tiles begin."""
 
     def sorted_by(name: str) -> DataFrame:
-        narrow = stored.select(*partition_by, as_column(measures[name]).alias(name), key)
+        narrow = rows.select(*partition_by, as_column(measures[name]).alias(name), key)
         labels = {"ordering": F.lit(name), GROUP: group_of(partition_by)}
         return sort_into_slices(narrow, narrow.columns).withColumns(labels)
 
@@ -72,7 +75,5 @@ def _tile_starts(
         .where(tile_offset.between(0, F.col("size") - 1))
         .select("ordering", (F.col("first") + tile_offset).alias(POSITION))
     )
-    starts = {
-        f"_starts_{name}": F.collect_list(F.when(F.col("ordering") == name, _standing(name, key))) for name in measures
-    }
-    return ranked.join(F.broadcast(wanted), wanted.columns).groupBy(GROUP).agg(*named(starts))
+    starts = {name: F.collect_list(F.when(F.col("ordering") == name, _standing(name, key))) for name in measures}
+    return ranked.join(F.broadcast(wanted), wanted.columns).groupBy(GROUP).agg(F.struct(*named(starts)).alias(_STARTS))

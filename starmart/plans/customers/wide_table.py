@@ -7,10 +7,11 @@ from math import inf
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.concurrency import at_once
 from starmart.functions.dates import age_on, month_number, months_apart
 from starmart.functions.labels import age_group, persona
 from starmart.functions.numbers import money_sum, percent, ratio
-from starmart.operators.groups import with_group_totals
+from starmart.operators.joins import lookup, measured
 from starmart.operators.tiles import with_tiles
 from starmart.plans.lines import with_profit
 from starmart.settings import REPORT_DATE
@@ -91,7 +92,12 @@ def describe_customers(totals: DataFrame, customers: DataFrame, today: date) ->
 
 
 def score_customers(totals: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Add recency, frequency and profit quintiles (5 is best), their code and the persona.
+    """Compute the totals once and return them `with_scores`."""
+    return with_scores(materialize(totals), partition_by)
+
+
+def with_scores(totals: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Add recency, frequency and profit quintiles (5 is best), their code and the persona to stored totals.
 
     The quintiles are equal in size, so equal values can get different scores; the customer key
     decides, which makes the scores repeatable. An unknown last order counts as the most recent and
@@ -103,16 +109,22 @@ def score_customers(totals: DataFrame, partition_by: Sequence[str] = ()) -> Data
     return scored.withColumns({"rfm_code": F.concat_ws("", *SCORES), "customer_persona": persona(*SCORES)})
 
 
-def with_country_share(customers: DataFrame) -> DataFrame:
-    """Add the profit of each customer's country and the customer's percentage of it."""
-    totalled = with_group_totals(customers, ["country"], country_total_profit=money_sum("total_profit"))
+def country_profits(customers: DataFrame) -> DataFrame:
+    """The profit of each country, null being one of its own."""
+    return measured(customers.groupBy("country").agg(money_sum("total_profit").alias("country_total_profit")))
+
+
+def with_country_share(customers: DataFrame, countries: DataFrame) -> DataFrame:
+    """Add the customers' `country_profits` and each one's percentage of it."""
+    totalled = lookup(customers, countries, "country", null_safe=True)
     return totalled.withColumn("profit_contribution_pct", percent("total_profit", "country_total_profit"))
 
 
 def customer_360_from_totals(totals: DataFrame, customers: DataFrame, today: date = REPORT_DATE) -> DataFrame:
     """Finish the wide table from the result of `sum_by_customer`."""
-    scored = score_customers(describe_customers(totals, customers, today))
-    return with_country_share(scored).withColumn("age_group", age_group("age")).select(*COLUMNS)
+    described = materialize(describe_customers(totals, customers, today))
+    scored, countries = at_once(totals.sparkSession, lambda: with_scores(described), lambda: country_profits(described))
+    return with_country_share(scored, countries).withColumn("age_group", age_group("age")).select(*COLUMNS)
 
 
 def build_customer_360(
@@ -156,5 +168,5 @@ def customer_persona(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_profit_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each customer's share of the profit made in their country."""
     totals = customer_totals(*read_star(spark, data_dir), "country")
-    shares = with_country_share(materialize(totals.select("customer_key", "country", "total_profit")))
-    return shares.select("customer_key", "country", *SHARE_COLUMNS)
+    profits = materialize(totals.select("customer_key", "country", "total_profit"))
+    return with_country_share(profits, country_profits(profits)).select("customer_key", "country", *SHARE_COLUMNS)

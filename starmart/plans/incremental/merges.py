@@ -18,6 +18,7 @@ def merge_feed(store: Store, table: Table, snapshot: DataFrame, feed: DataFrame)
     The first load writes the whole table; later ones write only the keys they change. Changes with
     a null in the key go to `<table>_change_quarantine`, once each.
     """
+    store.pin(f"{table.name}_source", "change feed")
     snapshot = snapshot.withColumn("change_id", F.lit(None).cast("long"))
     ledger, quarantine = f"{table.name}_changes", f"{table.name}_change_quarantine"
     load = ChangeLoad(store, ledger, table, snapshot, feed)

@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import money_sum
 from starmart.operators.frames import union_all
 from starmart.operators.groups import latest_per_key
-from starmart.sources.csv import ACCEPTED, REJECTED, SKIPPED, csv_folder, number_lines, parse_lines, text_lines
+from starmart.sources.csv import (
+    ACCEPTED,
+    REJECTED,
+    SKIPPED,
+    csv_folder,
+    list_files,
+    number_lines,
+    parse_lines,
+    text_lines,
+)
 from starmart.sources.schemas import CUSTOMERS_CSV, EXTRACTS, PRODUCTS_CSV, SALES_CSV, Delivery
 from starmart.sources.scratch import materialize, scratch_scope
 from starmart.sources.store import Append, Store, Upsert, Write
@@ -48,9 +57,20 @@ def lines_of_new_files(store: Store, extract: Delivery, text: DataFrame) -> Data
     return number_lines(text, last_line_id or 0, audit.select("file_name"))
 
 
+def _recent_text(store: Store, extract: Delivery, folder: str) -> DataFrame:
+    """The `text_lines` from the oldest unseen file on, so that a load does not open the whole archive."""
+    text = text_lines(store.spark.read, folder)
+    if audit_table(extract) not in store:
+        return text
+    unseen = list_files(store.spark, folder).join(store.read(audit_table(extract)), "file_name", "left_anti")
+    (oldest,) = unseen.agg(F.unix_micros(F.min("modified_at"))).first()
+    return text.where(F.unix_micros("modified_at") >= F.lit(oldest))
+
+
 def load_lines(store: Store, extract: Delivery, lines: DataFrame) -> list[Write]:
     """The writes that add the lines not yet loaded. In a dimension, a key's greatest line id wins."""
     target, ledger = extract.target, f"{extract.name}_loaded"
+    store.pin(f"{target.name}_source", "CSV extracts")
     if ledger in store:
         new_ids = materialize(store.unseen(ledger, lines.select("line_id"), ["line_id"]))
         lines = lines.join(new_ids, "line_id", "left_semi")
@@ -92,7 +112,7 @@ def ingest(store: Store, source: str, extract: Delivery, alone: bool = True) ->
     state = fingerprint(spark, [folder or table_path(source, extract)])
     if store.marks.get(extract.name) != state:
         if folder:
-            lines = lines_of_new_files(store, extract, text_lines(spark.read, folder))
+            lines = lines_of_new_files(store, extract, _recent_text(store, extract, folder))
         else:
             lines = read_table(spark, source, extract)
         store.commit(load_lines(store, extract, lines), {extract.name: state})
@@ -128,7 +148,7 @@ def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _parse_extract(spark: SparkSession, data_dir: str, extract: Delivery) -> DataFrame:
     folder = csv_folder(spark, data_dir, extract, alone=False)
-    lines = number_lines(text_lines(spark.read, folder)) if folder else read_table(spark, data_dir, extract)
+    lines = number_lines(_recent_text(store, extract, folder)) if folder else read_table(spark, data_dir, extract)
     return parse_lines(lines, extract.target)
 
 

@@ -138,4 +138,4 @@ def global_ntile(spark: SparkSession, data_dir: str, *, tiles: int = 10) -> Data
     """Cut the whole range into equal bands by units and by profit; where they differ, volume deceives."""
     totals = sum_by_product(*read_tables(spark, data_dir, SALES, PRODUCTS))
     measures = {"units_tile": "total_units", "profit_tile": "total_profit"}
-    return with_tiles(totals.select("product_key", *measures.values()), measures, "product_key", tiles)
+    return with_tiles(materialize(totals.select("product_key", *measures.values())), measures, "product_key", tiles)

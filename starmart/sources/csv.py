@@ -19,6 +19,7 @@ from starmart.sources.scratch import materialize
 from starmart.sources.tables import table_path
 
 SKIPPED, ACCEPTED, REJECTED = "skipped", "accepted", "rejected"
+FILE_PATTERN = "*.{csv,csv.gz}"
 
 # A field is quoted, with "" for a quote, or free of quotes; spaces may surround it. The quantifiers
 # never backtrack, so a line of any length is checked in one pass.
@@ -94,11 +95,21 @@ def csv_folder(spark: SparkSession, source: str, extract: Delivery, alone: bool
 
 
 def text_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The lines of a folder's CSV files, with the file's name and the block they were read from."""
-    files = reader.option("pathGlobFilter", "*.{csv,csv.gz}").text(str(folder))
+    """The lines of a folder's CSV files, with the file's name and time and the block they were read from."""
+    files = reader.option("pathGlobFilter", FILE_PATTERN).text(str(folder))
+    return files.select(*_file_columns(), *named({"block": "_metadata.file_block_start", "line": "value"}))
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The name and time of a folder's CSV files. Their content is not read."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", FILE_PATTERN).load(str(folder))
+    return files.select(*_file_columns())
+
+
+def _file_columns() -> list[Column]:
     # The name is percent-encoded, but a plus sign in it stands for itself.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return files.select(*named({"file_name": name, "block": "_metadata.file_block_start", "line": "value"}))
+    return named({"file_name": name, "modified_at": "_metadata.file_modification_time"})
 
 
 def number_lines(text: DataFrame, last_line_id: int = 0, known_files: DataFrame | None = None) -> DataFrame:

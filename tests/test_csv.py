@@ -1,6 +1,7 @@
 """CSV loads. The lines here are made up, and most are broken on purpose."""
 
 import gzip
+import os
 from collections import defaultdict
 from datetime import date
 from decimal import Decimal
@@ -88,6 +89,22 @@ def test_a_folder_is_loaded_once_per_file(spark, tmp_path, out_dir):
     assert Store(spark, out_dir).read("sales_csv_quarantine").collect() == [(4, "day 1+.csv", "broken", "field_count")]
 
 
+def test_loaded_files_are_not_opened_again(spark, tmp_path, out_dir):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+
+    def load(name, content, modified):
+        (folder / name).write_bytes(content)
+        os.utime(folder / name, (modified, modified))
+        return ingest_sales_csv(spark, str(folder), out_dir).count()
+
+    line = sales_line().encode()
+    assert load("first.csv.gz", gzip.compress(line), modified=1000) == 1
+    assert load("first.csv.gz", b"unreadable on purpose", modified=1000) == 1
+    assert load("second.csv", line, modified=3000) == 2
+    assert load("backdated.csv", line, modified=2000) == 3
+
+
 def test_an_empty_folder_gives_an_empty_table(spark, tmp_path):
     assert ingest_sales_csv(spark, str(tmp_path)).isEmpty()
 

@@ -6,6 +6,7 @@ from starmart.jobs import JOBS
 from starmart.plans.incremental.history import customer_country_history
 from starmart.plans.incremental.merges import upsert_fact_sales
 from starmart.plans.incremental.refresh import refresh_country_logistics, refresh_month_trends
+from starmart.plans.ingest.loads import ingest_sales_csv
 from starmart.sources.schemas import FEEDS
 from starmart.sources.store import Store
 from tests.compare import assert_as_defined, defined, values
@@ -85,3 +86,9 @@ def test_stored_totals_are_not_continued_under_another_service_level(spark, empt
     refresh_country_logistics(spark, empty_dir, out_dir)
     with pytest.raises(ValueError, match="sla_days = 7, not 3"):
         refresh_country_logistics(spark, empty_dir, out_dir, sla_days=3)
+
+
+def test_a_merge_does_not_replace_a_table_that_was_loaded_from_csv(spark, empty_dir, out_dir):
+    ingest_sales_csv(spark, empty_dir, out_dir)
+    with pytest.raises(ValueError, match="CSV extracts, not change feed"):
+        upsert_fact_sales(spark, empty_dir, out_dir)
