@@ -44,7 +44,11 @@ def with_tiles(
         return sum(passed, F.lit(1)).alias(name)
 
     starts = materialize(_tile_starts(rows, measures, key, tiles, partition_by))
-    compared = rows.withColumn(GROUP, group_of(partition_by)).join(F.broadcast(starts), GROUP, "left")
+    if partition_by:
+        compared = rows.withColumn(GROUP, group_of(partition_by)).join(F.broadcast(starts), GROUP, "left")
+    else:
+        # Spark would plan a join on the one constant group as a nested loop.
+        compared = rows.withColumn(_STARTS, starts.select(_STARTS).scalar())
     return compared.select(*rows.columns, *map(tile, measures))
 
 
