@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.sources.files import TemporaryFolder
 
-_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+# The scratch tables of each open scope, the innermost last.
+_scopes: ContextVar[tuple[list[TemporaryFolder], ...]] = ContextVar("scratch_scopes", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,12 +29,15 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute the rows now and return them as a scratch table, read through `spark` if given."""
+def materialize(rows: DataFrame, spark: SparkSession | None = None, *, outlive_scope: bool = False) -> DataFrame:
+    """Compute the rows now and return them as a scratch table, read through `spark` if given.
+
+    With `outlive_scope`, the table is the result of the innermost `scratch_scope` and stays when that ends.
+    """
     spark = spark or rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark))
-    if (made := _scope.get()) is not None:
-        made.append(folder)
+    if scopes := _scopes.get()[: -1 if outlive_scope else None]:
+        scopes[-1].append(folder)
     rows.write.mode("append").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
@@ -45,10 +49,10 @@ def scratch_scope() -> Iterator[None]:
     It suits work whose result is stored elsewhere. Other scratch tables last as long as the application.
     """
     made: list[TemporaryFolder] = []
-    token = _scope.set(made)
+    token = _scopes.set((*_scopes.get(), made))
     try:
         yield
     finally:
-        _scope.reset(token)
+        _scopes.reset(token)
         for folder in made:
             folder.remove()
