@@ -1,18 +1,89 @@
 """The operators as jobs over a folder of corpus tables, with the parameters used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.decontamination import find_overlaps
 from starmart.llm.embeddings import near_duplicate_vectors
 from starmart.llm.jaccard import jaccard_classes
+from starmart.llm.licenses.scan import scan_licenses
+from starmart.llm.pieces.coding import encode
+from starmart.llm.pieces.model import load_model
+from starmart.llm.privacy.surrogates import pseudonymize
 from starmart.llm.substrings import remove_repeats
+from starmart.llm.toxicity.scoring import REJECTED_FROM, is_held_out, score_toxicity, train_toxicity_model
+
+SECRET_SETTING = "spark.starmart.surrogates.secret"
+_PUBLIC_SECRET = "starmart"
+
+logger = logging.getLogger(__name__)
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus(spark, data_dir, "labels").where(~is_held_out())
+
+
+def surrogate_secret(spark: SparkSession) -> str:
+    """The session's `SECRET_SETTING`. Without it, a public value is used, which is fit only for trials."""
+    secret = spark.conf.get(SECRET_SETTING, None)
+    if not secret:
+        logger.warning("%s is not set, so anyone can test a guess against the surrogates.", SECRET_SETTING)
+    return secret or _PUBLIC_SECRET
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, where it names a licence outright (the base) and which licences its wording matches.
+
+    `score` is 1 if it names one, else the highest containment of a matching template, else 0.
+    """
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return scan_licenses(read_corpus(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.start").alias("first_word"),
+        F.array_max("phrases.start").alias("last_word"),
+        listed(F.col("phrases.label")).alias("base_labels"),
+        listed(F.concat("phrases.label", "blocks.label")).alias("labels"),
+        F.greatest((F.size("phrases") > 0).cast("double"), F.array_max("blocks.containment")).alias("score"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, from a model that has not seen the labels of the held-out third."""
+    documents = read_corpus(spark, data_dir, "documents")
+    scores = score_toxicity(documents, train_toxicity_model(documents, training_labels(spark, data_dir)))
+    predicted = (F.col("score") >= REJECTED_FROM).cast("int")
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def tokenized_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its text."""
+    return encode(read_corpus(spark, data_dir, "documents"), load_model(model_path))
+
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with surrogates in place of their personal data."""
+    return with_current_length(pseudonymize(read_corpus(spark, data_dir, "documents"), surrogate_secret(spark)))
+
+
+def with_current_length(pseudonymized: DataFrame) -> DataFrame:
+    """Bring `n_chars`, if there is such a column, up to date in the rows whose text has changed."""
+    if "n_chars" not in pseudonymized.columns:
+        return pseudonymized
+    length = F.length("text").cast(pseudonymized.schema["n_chars"].dataType)
+    return pseudonymized.withColumn("n_chars", F.when(F.col("n_replaced") > 0, length).otherwise(F.col("n_chars")))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its words inside ten-word runs of benchmark items, and a digest of those items' ids."""
     overlaps = find_overlaps(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark"), 10)

@@ -25,7 +25,9 @@ class SuffixArray:
         under, over = (match_lengths(phrases, starts, self.ids, side, lengths) for side in (below, above))
         return np.maximum(under, over), np.where(under > over, below, above)
 
-    def occurrences(self, phrases: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def occurrences(
+        self, phrases: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The first slot of `order` at which each phrase occurs, and the number of its occurrences."""
         first, end = (self._search(phrases, starts, lengths, past_equal) for past_equal in (False, True))
         return first, end - first

@@ -4,6 +4,8 @@ import random
 import re
 import string
 from collections.abc import Callable, Hashable, Iterable, Mapping
+from contextlib import redirect_stdout
+from io import StringIO
 from itertools import combinations
 
 import pyarrow as pa
@@ -64,3 +66,10 @@ def link_classes(items: Mapping[int, Hashable], linked: Callable[..., bool]) ->
         for a, b in links:
             component[a] = component[b] = min(component[a], component[b])
     return {item: (component[item], degree[item]) for item in items}
+
+
+def assert_native(result: DataFrame) -> None:
+    """No Python runs in the tasks that compute the result."""
+    with redirect_stdout(StringIO()) as plan:
+        result.explain()
+    assert not re.search("Python|Pandas|Arrow", plan.getvalue())

@@ -1,14 +1,56 @@
 """The corpus jobs on the sample tables."""
 
+import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from starmart.llm import jobs
-from tests.compare import assert_as_defined
+from starmart.llm.pieces.model import load_model
+from tests.compare import assert_as_defined, values
 
 DEFINED = [jobs.benchmark_contamination, jobs.near_duplicate_documents, jobs.repeated_passages]
 
 
+@pytest.fixture(scope="module")
+def data_dir(supplied):
+    return str(supplied / "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def texts(data_dir):
+    return {row["doc_id"]: row["text"] for row in pq.read_table(f"{data_dir}/documents.parquet").to_pylist()}
+
+
 @pytest.mark.parametrize("job", DEFINED)
-def test_job_returns_what_its_sql_states(spark, supplied, job):
-    data_dir = str(supplied / "sf0.01")
+def test_job_returns_what_its_sql_states(spark, data_dir, job):
     assert_as_defined(job(spark, data_dir), data_dir, job.__name__)
+
+
+def test_the_license_report_adds_to_the_named_licenses(spark, data_dir, texts):
+    report = jobs.license_report(spark, data_dir)
+    assert_as_defined(report.drop("labels", "score"), data_dir, "named_licenses")
+    for row in report.collect():
+        labels = set(row.labels.split(",")) - {""}
+        assert labels >= set(row.base_labels.split(",")) - {""} and (0.9 <= row.score <= 1 if labels else row.score == 0)
+        assert "proprietary" in labels or "All rights reserved" not in texts[row.doc_id]
+
+
+def test_toxicity_is_predicted_for_held_out_documents(spark, supplied):
+    data_dir = str(supplied / "sf0.1")
+    judged = jobs.toxicity_scores(spark, data_dir).where("held_out").join(jobs.read_corpus(spark, data_dir, "labels"), "doc_id")
+    outcomes = [(row.toxic, row.predicted) for row in judged.collect()]
+    assert outcomes.count((1, 1)) > 9 * max(outcomes.count((0, 1)), outcomes.count((1, 0)))
+
+
+def test_tokens_are_those_of_sentencepiece(spark, data_dir, texts):
+    library = SentencePieceProcessor(model_proto=load_model().serialized)
+    expected = {doc_id: (library.encode(text), True) for doc_id, text in texts.items()}
+    assert values(jobs.tokenized_documents(spark, data_dir), "doc_id", "token_ids", "round_trip") == expected
+
+
+def test_no_address_of_the_sample_survives(spark, data_dir, texts):
+    replaced = values(jobs.pseudonymized_documents(spark, data_dir), "doc_id", "text")
+    assert replaced.keys() == texts.keys() and any("example.com" in text for text in texts.values())
+    for doc_id, text in texts.items():
+        assert "example.com" not in replaced[doc_id]
+        assert replaced[doc_id] == text or any(map(str.isdigit, text))
