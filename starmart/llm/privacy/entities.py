@@ -83,6 +83,7 @@ IBAN = Kind(
     "iban",
     r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)",
     is_valid=lambda iban: formats.iban_remainder(iban) == 1,
+    draw=_lengthened(formats.iban_like),
 )
 PREFIXED_SECRET = Kind("secret", r"[\w-]{16,512}+", before="AKIA|gh[pos]_|sk-|xox[bp]-", identity=F.trim)
 ASSIGNED_SECRET = Kind(

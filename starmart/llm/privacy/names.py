@@ -21,7 +21,9 @@ GIVEN_NAMES = {
     ("Greek", "male"): "Γεώργιος Γιάννης Δημήτρης Κωνσταντίνος Νίκος Παναγιώτης Χρήστος".split(),
 }
 
-TITLES = "Dr. Frau Herr Madame Miss Mme Monsieur Mr Mr. Mrs Mrs. Ms Ms. Mx. Prof. Señor Señora Sr. Sra. г-жа г-н".split()
+TITLES = """
+    Dr. Frau Herr Madame Miss Mme Monsieur Mr Mr. Mrs Mrs. Ms Ms. Mx. Prof. Señor Señora Sr. Sra. г-жа г-н
+    """.split()
 
 # Endings of surnames that show the bearer's gender. They stay, so that relatives keep one family name.
 GENDERED_ENDINGS = "ová ska ská ski ský ев ева ин ина ов ова ская ский όπουλος οπούλου ος ου".split()
