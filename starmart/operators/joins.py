@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import lru_cache
+from math import ceil, log2
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from starmart.sources.scratch import materialize
 SAMPLED_ROWS_PER_PARTITION = 400
 # A key is hot when its rows alone would fill this share of an average shuffle partition.
 HOT_PARTITION_SHARE = 0.25
+# A hot key is cut into pieces of about this share of a partition, so all hot keys together need
+# fewer than 32 copies per partition.
+PIECE_PARTITION_SHARE = 1 / 16
 # Any further key holds under 0.1% of the rows; it is joined unsalted and left to adaptive execution.
 MAX_HOT_KEYS = 1000
 
@@ -32,9 +36,9 @@ def lookup(
 
     If `table` passes Spark's size check, it is broadcast and `rows` is not shuffled. Otherwise the
     hot keys are found from a sample; their rows are dealt out by the partition they arrive in and by
-    the columns `spread_by`, and their few rows of `table` are copied to meet them. Unlike a random
-    salt, this sends a row to the same place when its task is run again. Which keys are called hot
-    never changes the result.
+    the columns `spread_by`, and their few rows of `table` are copied to meet them, each key's as
+    often as its share of the rows calls for. Unlike a random salt, this sends a row to the same place
+    when its task is run again. Which keys are called hot never changes the result.
 
     The sample is drawn from `probe`, by default `rows`. Name a stored table with the same keys when
     `rows` is a stream or costly to compute. Filter `rows` before the call: Spark does not push
@@ -42,15 +46,14 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     join = join_null_safe if null_safe else DataFrame.join
-    hot = [] if fits_broadcast(table) else hot_key_hashes(rows if probe is None else probe, *keys)
+    hot = {} if fits_broadcast(table) else hot_key_hashes(rows if probe is None else probe, *keys)
     if not hot:
         return join(rows, table, keys, how)
 
-    salts = 4 * shuffle_partitions(rows.sparkSession)
-    is_hot = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)).isin(hot)
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), F.lit(salts)).cast("int")
-    salted = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    salts = F.coalesce(*(F.when(key_hash.isin(hashes), count) for count, hashes in hot.items()), F.lit(1))
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), salts).cast("int"))
+    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join(salted, copied, [*keys, _SALT], how).drop(_SALT)
 
 
@@ -63,13 +66,25 @@ def measured(table: DataFrame) -> DataFrame:
 
 
 @lru_cache(maxsize=16)
-def hot_key_hashes(rows: DataFrame, *keys: str) -> list[int]:
-    """Hashes of the keys, null among them, that would unbalance a shuffle. A DataFrame is sampled only once."""
+def hot_key_hashes(rows: DataFrame, *keys: str) -> dict[int, list[int]]:
+    """Hashes of the keys, null among them, that would unbalance a shuffle, by the number of salts they need.
+
+    A DataFrame is counted only once, and sampled only once per key.
+    """
     wanted = SAMPLED_ROWS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    sample = rows.select(*keys).sample(wanted / max(rows.count(), wanted), seed=0)
+    sample = rows.select(*keys).sample(wanted / max(_row_count(rows), wanted), seed=0)
     counts = sample.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
     hot = counts.where(F.col("count") >= HOT_PARTITION_SHARE * SAMPLED_ROWS_PER_PARTITION)
-    return [row.key_hash for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+    by_salts: dict[int, list[int]] = {}
+    for key_hash, count in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect():
+        pieces = count / (PIECE_PARTITION_SHARE * SAMPLED_ROWS_PER_PARTITION)
+        by_salts.setdefault(2 ** ceil(log2(pieces)), []).append(key_hash)
+    return by_salts
+
+
+@lru_cache(maxsize=16)
+def _row_count(rows: DataFrame) -> int:
+    return rows.count()
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

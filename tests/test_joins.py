@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.groups import with_group_totals
-from starmart.operators.joins import lookup
+from starmart.operators.joins import hot_key_hashes, lookup
 from starmart.operators.tallies import Tally
 from tests.compare import assert_same, values
 
@@ -36,6 +36,12 @@ def test_lookup_spreads_a_hot_key_that_arrives_in_one_partition(skewed, table):
     assert len({row.task for row in placed if row.key == 0}) == 3
 
 
+def test_a_key_is_copied_in_proportion_to_its_share(crowded):
+    rows = crowded.range(1200).selectExpr("CASE WHEN id < 800 THEN 0 WHEN id < 900 THEN 1 ELSE id END AS key")
+    hashes = values(rows.where("key < 2").distinct().withColumn("hash", F.xxhash64("key")), "key", "hash")
+    assert hot_key_hashes(rows, "key") == {32: [hashes[0]], 4: [hashes[1]]}
+
+
 def test_a_misleading_probe_changes_nothing(skewed, table, crowded):
     probe = crowded.range(2000).select(F.lit(4).cast("long").alias("key"))
     assert_same(lookup(skewed, table, "key", probe=probe), skewed.join(table, "key"))
