@@ -4,10 +4,12 @@ A result that several steps need is written once as Parquet. Unlike a cache it s
 executors, later steps read only the columns they need, and the optimizer learns its true size.
 """
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from tempfile import TemporaryDirectory
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +17,7 @@ from starmart.sources.files import TemporaryFolder
 
 # The scratch tables of each open scope, the innermost last.
 _scopes: ContextVar[tuple[list[TemporaryFolder], ...]] = ContextVar("scratch_scopes", default=())
+_local_folder_lock = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,8 +28,14 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
-    return context.getCheckpointDir()
+    with _local_folder_lock:
+        return _local_folder().name
+
+
+@cache
+def _local_folder() -> TemporaryDirectory:
+    """One folder per process, which is removed when the process ends."""
+    return TemporaryDirectory(prefix="starmart-", ignore_cleanup_errors=True)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None, *, outlive_scope: bool = False) -> DataFrame:
