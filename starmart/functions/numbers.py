@@ -35,11 +35,14 @@ def ratio(part: ColumnLike, whole: ColumnLike) -> Column:
 def percent(part: ColumnLike, whole: ColumnLike, digits: int = 2) -> Column:
     """One amount or count as a percentage of another, with halves rounded away from zero.
 
-    Both are turned into whole cents and scaled before the one division, so a quotient that lies
-    exactly halfway is still exactly halfway as a double.
+    The exact decimal remainder decides the rounding. Only the division that leaves none is done in doubles.
     """
-    scaled = F.try_divide(_cents(part) * 10.0 ** (digits + 2), _cents(whole))
-    return F.round(scaled) / 10.0**digits
+    part, whole = money(part), money(whole)
+    dividend, divisor = F.abs(part) * 10 ** (digits + 2), F.abs(whole)
+    remainder = F.try_mod(dividend, divisor)
+    quotient = F.rint(F.try_divide((dividend - remainder).cast("double"), divisor.cast("double")))
+    rounded = quotient + (2 * remainder >= divisor).cast("int")
+    return F.when((part < 0) == (whole < 0), rounded).otherwise(0 - rounded) / 10.0**digits
 
 
 def growth_pct(current: ColumnLike, earlier: ColumnLike) -> Column:

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start
+from starmart.operators.groups import with_group_totals
 from starmart.plans.lines import dated, numbered, with_profit
 from starmart.plans.logistics.wide_table import country_orders
 from starmart.sources.schemas import CUSTOMERS, PRODUCTS, SALES
+from starmart.sources.scratch import materialize
 from starmart.sources.store import Replace, Store
 from starmart.sources.tables import read_table, read_tables
 
@@ -51,12 +53,18 @@ def estimate_periods(sketches: DataFrame) -> DataFrame:
 
 
 def estimate_order_quantiles(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """Median and upper order values per country. Each is an actual order's value, to fifteen digits."""
-    orders = country_orders(numbered(sales), customers).dropna(subset="revenue")
-    estimates = F.percentile_approx("revenue", [level / 100 for level in QUANTILES], QUANTILE_ACCURACY)
-    return orders.groupBy("country").agg(
-        F.count("*").alias("orders"),
-        *(estimates[index].alias(f"p{level}_value") for index, level in enumerate(QUANTILES)),
+    """Median and upper order values per country.
+
+    The sketch works in doubles, so each estimate is traced back to the exact value of an order.
+    """
+    orders = materialize(country_orders(numbered(sales), customers).select("country", "revenue").dropna())
+    rough = F.col("revenue").cast("double")
+    estimates = F.percentile_approx(rough, [level / 100 for level in QUANTILES], QUANTILE_ACCURACY)
+    traced = (F.max(F.when(rough <= F.col("estimates")[index], F.col("revenue"))) for index in range(len(QUANTILES)))
+    return (
+        with_group_totals(orders, ["country"], estimates=estimates)
+        .groupBy("country")
+        .agg(F.count("*").alias("orders"), *(value.alias(f"p{level}_value") for value, level in zip(traced, QUANTILES)))
     )
 
 

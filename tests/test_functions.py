@@ -54,7 +54,15 @@ def test_month_arithmetic_keeps_within_short_months():
 
 @pytest.mark.parametrize(
     ("part", "whole", "expected"),
-    [("2.01", "200", 1.01), ("-2.01", "200", -1.01), ("1", "3", 33.33), ("1", "0", None), (None, "1", None)],
+    [
+        ("2.01", "200", 1.01),
+        ("-2.01", "200", -1.01),
+        ("1", "3", 33.33),
+        ("1", "0", None),
+        (None, "1", None),
+        ("155290208931.65", "192512501000.00", 80.67),
+        ("155290208931.64", "-192512501000.00", -80.66),
+    ],
 )
 def test_percent_takes_halves_away_from_zero(evaluate, part, whole, expected):
     assert evaluate(percent(amount(part), amount(whole))) == expected
