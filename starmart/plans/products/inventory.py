@@ -6,6 +6,7 @@ from math import sqrt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.columns import ColumnLike
 from starmart.functions.dates import month_end
 from starmart.functions.labels import LONG_TAIL, TOP_TIER
 from starmart.functions.numbers import money, money_sum, or_zero
@@ -104,10 +105,11 @@ def size_safety_stock(
 
 
 def find_sales_pauses(sales: DataFrame, tiers: DataFrame, min_missed_lines: float = 10) -> DataFrame:
-    """Pauses between two selling days of a Top Tier product in which it should have had many lines.
+    """Pauses after a selling day of a Top Tier product in which it should have had many lines.
 
     The expectation is the product's usual share of the shop's lines times the shop's lines during
-    the pause. A quiet season or a closed shop therefore raises no alarm.
+    the pause. A quiet season or a closed shop therefore raises no alarm. A pause that is still going
+    on counts up to the shop's last day and has a null `sold_again`.
     """
     daily = materialize(dated(sales).groupBy("product_key", "order_date").agg(F.count("*").alias("lines")))
     # The window has no partition, but its input has only one row per calendar day.
@@ -119,17 +121,19 @@ def find_sales_pauses(sales: DataFrame, tiers: DataFrame, min_missed_lines: floa
     def overall(aggregate: Column) -> Column:
         return aggregate.over(Window.partitionBy("product_key"))
 
-    def previous(column: str) -> Column:
-        return F.lag(column).over(Window.partitionBy("product_key").orderBy("order_date"))
+    def following(value: ColumnLike) -> Column:
+        return F.lead(value).over(Window.partitionBy("product_key").orderBy("order_date"))
 
     shop_by_morning = F.col("shop_by_evening") - F.col("shop_lines")
     share = overall(F.sum("lines")) / (overall(F.max("shop_by_evening")) - overall(F.min(shop_by_morning)))
+    last_silent_day = F.coalesce(following("order_date") - 1, shop.agg(F.max("order_date")).scalar())
+    shop_by_then = F.coalesce(following(shop_by_morning), shop.agg(F.max("shop_by_evening")).scalar())
     pauses = days.select(
         "product_key",
-        previous("order_date").alias("last_sold"),
-        F.col("order_date").alias("sold_again"),
-        (F.datediff("order_date", previous("order_date")) - 1).alias("silent_days"),
-        (share * (shop_by_morning - previous("shop_by_evening"))).alias("missed_lines"),
+        F.col("order_date").alias("last_sold"),
+        following("order_date").alias("sold_again"),
+        F.datediff(last_silent_day, "order_date").alias("silent_days"),
+        (share * (shop_by_then - F.col("shop_by_evening"))).alias("missed_lines"),
     )
     return pauses.where(F.col("missed_lines") >= min_missed_lines)
 

@@ -3,12 +3,13 @@
 The star holds no marketing spend, so today's budget is inferred: every customer won in the period
 cost the same, split evenly over the products of their first day. What a product earns from its
 budget is the profit it made on those first days. That profit is taken to grow with budget to the
-power `response`, which is below 1 because further spend wins ever fewer customers.
+power `response`, which is below 1 because further spend wins ever fewer customers. A rising star that
+won nobody has no budget yet; the first customer bought for it is taken to earn its usual profit per order.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import first_match
@@ -16,6 +17,7 @@ from starmart.functions.dates import month_end
 from starmart.functions.numbers import money, money_sum, or_zero, ratio
 from starmart.operators.groups import with_grand_totals, with_group_totals
 from starmart.operators.joins import lookup
+from starmart.operators.ordered import running_sum, with_ordered
 from starmart.plans.lines import sum_by_product, with_profit
 from starmart.plans.pareto import with_pareto
 from starmart.plans.products.tiers import LABELS, is_rising_star
@@ -41,7 +43,8 @@ def assign_roles(tiered: DataFrame) -> DataFrame:
         & (ratio("total_profit", units) < F.col("usual_profit"))
     )
     role = first_match([(is_rising_star(), RECEIVER), (cheap_volume, DONOR)])
-    return measured.select("product_key", *LABELS, role.alias("role")).dropna(subset="role")
+    order_profit = ratio("total_profit", "order_count").alias("order_profit")
+    return measured.select("product_key", *LABELS, role.alias("role"), order_profit).dropna(subset="role")
 
 
 def attribute_new_customers(
@@ -68,33 +71,44 @@ def attribute_new_customers(
 
 
 def shift_budget(candidates: DataFrame, cost_per_customer: float, response: float, max_cut: float) -> DataFrame:
-    """Cut all donors by one fraction and raise all receivers by another, keeping the total budget.
+    """The budget of each product that earns the most in all, at the same total.
 
-    The amount is the one at which a further unit earns the same on both sides, but at most
-    `max_cut` of the donors' budget. It is zero if the donors already earn more per unit spent.
+    A donor gives up at most `max_cut` of its budget and a receiver gives nothing. Within these bounds, a
+    further unit should earn the same everywhere, which makes each budget the product's `pull` times a
+    common level. The total is piecewise linear in that level, so running sums over the bends find it exactly.
     """
     if not (0 < response < 1 and 0 <= max_cut <= 1 and cost_per_customer > 0):
         raise ValueError("need 0 < response < 1, 0 <= max_cut <= 1 and a positive cost_per_customer")
-    gives, budget = F.col("role") == DONOR, F.col("new_customers") * cost_per_customer
-
-    def side_total(side: Column, amount: Column) -> Column:
-        return F.sum(F.when(side, amount.cast("double")))
-
-    def pull(side: Column) -> Column:
-        """A side's best budget, up to a factor common to both sides."""
-        earned = F.greatest(side_total(side, F.col("entry_profit")), F.lit(0.0))
-        return side_total(side, budget) * (earned / side_total(side, budget)) ** (1 / (1 - response))
-
-    giving, taking = side_total(gives, budget), side_total(~gives, budget)
-    best = (giving + taking) * F.try_divide(pull(~gives), pull(gives) + pull(~gives)) - taking
-    moved = F.least(F.greatest(best, F.lit(0.0)), max_cut * giving)
-    planned = with_grand_totals(materialize(candidates), cut=-moved / giving, rise=moved / taking)
-    change = F.when(gives, F.col("cut")).otherwise(F.col("rise"))
-    return planned.select(
+    gives, budget, pull, level = F.col("role") == DONOR, F.col("current_budget"), F.col("pull"), F.col("level")
+    untried = or_zero("order_profit") / cost_per_customer**response
+    products = materialize(
+        candidates.withColumn("current_budget", F.col("new_customers") * cost_per_customer)
+        .withColumn("earning", F.when(budget > 0, F.col("entry_profit") / budget**response).otherwise(untried))
+        .withColumn("pull", F.greatest("earning", F.lit(0.0)) ** (1 / (1 - response)))
+    )
+    least, most = F.when(gives, (1 - max_cut) * budget).otherwise(budget), F.when(gives, budget)
+
+    # A budget starts to grow at one bend and, if it is a donor's, stops at another.
+    bends = (F.struct(bound.alias("bound"), F.lit(sign).alias("sign")) for bound, sign in ((least, 1), (most, -1)))
+    bends = products.where(pull > 0).select("product_key", "pull", F.inline(F.array(*bends))).dropna(subset="bound")
+    curve = with_ordered(
+        bends.withColumn("level", F.col("bound") / pull),
+        ["level", "product_key", F.desc("sign")],
+        slope=running_sum(F.col("sign") * pull),
+        offset=running_sum(F.col("sign") * F.col("bound")),
+    )
+    unspent = products.agg(F.sum(budget - least)).scalar() - (F.col("slope") * level - F.col("offset"))
+    reached = level + or_zero(F.when(F.col("slope") > 0, unspent / F.col("slope")))
+    last_affordable = F.max(F.when(unspent >= 0, F.struct(level, "product_key", -F.col("sign"), reached.alias("to"))))
+    best_level = curve.agg(F.least(last_affordable["to"], F.min(F.when(unspent < 0, level)))).first()[0] or 0.0
+
+    has_taker = not products.where(~gives & (pull > 0)).isEmpty()
+    planned = F.least(F.greatest(pull * best_level, least), most) if has_taker else budget
+    return products.select(
         *candidates.columns,
-        budget.alias("current_budget"),
-        (budget * change).alias("budget_change"),
-        (F.col("entry_profit") * ((1 + change) ** response - 1)).alias("expected_profit_change"),
+        budget,
+        (planned - budget).alias("budget_change"),
+        (F.col("earning") * (planned**response - budget**response)).alias("expected_profit_change"),
     )
 
 
@@ -110,6 +124,12 @@ def marketing_reallocation(
 ) -> DataFrame:
     """Work out how much acquisition budget to move to the rising stars, and the profit to expect."""
     sales, customers, products = read_star(spark, data_dir)
-    roles = assign_roles(with_pareto(sum_by_product(sales, products, LABELS)))
+    totals = sum_by_product(sales, products, LABELS, order_count=F.count_distinct("order_number"))
     won = attribute_new_customers(sales, customers, products, month_end(today, -months), today)
-    return shift_budget(roles.join(won, "product_key"), cost_per_customer, response, max_cut)
+    candidates = (
+        assign_roles(with_pareto(totals))
+        .join(won, "product_key", "left")
+        .where((F.col("role") == RECEIVER) | F.col("new_customers").isNotNull())
+        .withColumns({name: or_zero(name) for name in ("new_customers", "entry_profit")})
+    )
+    return shift_budget(candidates, cost_per_customer, response, max_cut)

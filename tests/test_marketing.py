@@ -14,12 +14,13 @@ from starmart.sources.tables import read_star
 from tests.compare import defined, values
 from tests.shop import customer, product, sale
 
-CANDIDATES = "role string, new_customers double, entry_profit double"
+CANDIDATES = "product_key long, role string, new_customers double, entry_profit double, order_profit double"
 
 
 @pytest.mark.parametrize("star_profit", [-50.0, 100.0, 330.0, 5000.0])
 def test_the_amount_moved_is_the_best_within_the_allowed_cut(spark, star_profit):
-    candidates = spark.createDataFrame([(DONOR, 40.0, 1000.0), (RECEIVER, 10.0, star_profit)], CANDIDATES)
+    rows = [(1, DONOR, 40.0, 1000.0, None), (2, RECEIVER, 10.0, star_profit, None)]
+    candidates = spark.createDataFrame(rows, CANDIDATES)
     plan = values(shift_budget(candidates, 25.0, 0.5, 0.3), "role", "budget_change", "expected_profit_change")
     moved = np.linspace(0, 300, 30_001)
     gain = 1000 * (np.sqrt(1 - moved / 1000) - 1) + star_profit * (np.sqrt(1 + moved / 250) - 1)
@@ -27,9 +28,21 @@ def test_the_amount_moved_is_the_best_within_the_allowed_cut(spark, star_profit)
     assert plan[RECEIVER][1] + plan[DONOR][1] == pytest.approx(gain.max(), abs=1e-6)
 
 
+def test_each_star_is_funded_by_its_own_return_even_without_a_budget_so_far(spark):
+    # Profit is a * sqrt(budget), with a = 10, 20, 10 and 1. The first three share 1,200 in proportion to a squared.
+    rows = [
+        (1, DONOR, 36.0, 300.0, None),
+        (2, RECEIVER, 12.0, 20 * 300**0.5, None),
+        (3, RECEIVER, 0.0, 0.0, 50.0),
+        (4, RECEIVER, 4.0, 10.0, None),
+    ]
+    plan = shift_budget(spark.createDataFrame(rows, CANDIDATES), 25.0, 0.5, 0.9)
+    assert values(plan, "product_key", "budget_change") == pytest.approx({1: -700, 2: 500, 3: 200, 4: 0})
+
+
 @pytest.mark.parametrize("role", [DONOR, RECEIVER])
 def test_nothing_moves_without_the_other_side(spark, role):
-    plan = shift_budget(spark.createDataFrame([(role, 40.0, 1000.0)], CANDIDATES), 25.0, 0.5, 0.3)
+    plan = shift_budget(spark.createDataFrame([(1, role, 40.0, 1000.0, None)], CANDIDATES), 25.0, 0.5, 0.3)
     assert values(plan, "role", "budget_change") == {role: 0}
 
 
@@ -54,4 +67,4 @@ def test_the_plan_keeps_the_total_budget_and_funds_only_rising_stars(spark, supp
     stars = defined(supplied / "sf0.01", "rising_stars")["product_key"].to_pylist()
     assert plan.budget_change.sum() == pytest.approx(0, abs=1e-6)
     assert plan.expected_profit_change.sum() > 0
-    assert set(plan.product_key[plan.budget_change > 0]) <= set(stars)
+    assert set(plan.product_key[plan.budget_change > 0]) <= set(stars) == set(plan.product_key[plan.role == RECEIVER])
