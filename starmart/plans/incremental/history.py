@@ -62,7 +62,8 @@ def update_country_history(store: Store, customers: DataFrame, feed: DataFrame)
         unchanged = customers.join(affected, "customer_key", "left_anti")
         unchanged = unchanged.withColumns({"version": F.lit(1), "valid_from": never, "valid_to": never})
         periods = periods.unionByName(_period_columns(unchanged))
-    store.commit([Upsert(HISTORY_TABLE, periods, ["customer_key"], cleared=affected), Append(CHANGE_LOG, new_changes)])
+    key = ["customer_key"]
+    store.commit([Upsert(HISTORY_TABLE, periods, key, cleared=affected), Append(CHANGE_LOG, new_changes, key)])
     return store.read(HISTORY_TABLE)
 
 

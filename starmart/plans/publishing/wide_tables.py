@@ -12,13 +12,12 @@ from starmart.plans.customers.wide_table import build_customer_360
 from starmart.plans.ingest.loads import ingest
 from starmart.plans.logistics.wide_table import build_country_logistics
 from starmart.plans.products.wide_table import build_product_360
-from starmart.plans.publishing.display import display_name, with_display_names
+from starmart.plans.publishing.display import display_name
 from starmart.plans.sales.trends import build_month_trends
 from starmart.settings import REPORT_DATE, SLA_DAYS
-from starmart.sources.files import Location
 from starmart.sources.schemas import EXTRACTS, STAR
-from starmart.sources.store import Store
-from starmart.sources.tables import fingerprint, read_checked_star, table_path
+from starmart.sources.store import Store, quoted
+from starmart.sources.tables import read_checked_star, tables_fingerprint
 
 # The wide tables, each with the column whose sum a reader can check it by.
 CONTROL_COLUMNS = {
@@ -55,30 +54,19 @@ def store_wide_tables(
 def register_wide_tables(store: Store, database: str | None = None) -> None:
     """Make each wide table queryable by its name, and as `<name>_display` with captions for columns.
 
-    The names hold in this session and, given a `database`, in the catalog as well.
+    The names hold in this session and, given a `database`, in the catalog as well, for other sessions
+    and BI tools. The store remembers them and moves them to each new version of a table.
     """
-    for name in CONTROL_COLUMNS:
-        table = store.read(name)
-        table.createOrReplaceTempView(name)
-        with_display_names(table).createOrReplaceTempView(f"{name}_display")
+    prefixes, views = [""], {}
     if database:
-        _create_catalog_views(store, database)
-
-
-def _create_catalog_views(store: Store, database: str) -> None:
-    """Point lasting views of the same names at the stored tables, for other sessions and BI tools."""
-    spark, schema = store.spark, ".".join(map(_quoted, database.split(".")))
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema}")
+        schema = ".".join(map(quoted, database.split(".")))
+        store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema}")
+        prefixes.append(f"{schema}.")
     for name in CONTROL_COLUMNS:
-        (folder,) = store.folders(name)
-        source = f"parquet.{_quoted(Location(spark, folder).uri)}"
-        captioned = ", ".join(f"{column} AS {_quoted(display_name(column))}" for column in store.read(name).columns)
-        spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS SELECT * FROM {source}")
-        spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name}_display AS SELECT {captioned} FROM {source}")
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+        captioned = [f"{column} AS {quoted(display_name(column))}" for column in store.read(name).columns]
+        forms = {name: ["*"], f"{name}_display": captioned}
+        views[name] = {prefix + view: columns for prefix in prefixes for view, columns in forms.items()}
+    store.name_views(views)
 
 
 def control_totals(store: Store) -> DataFrame:
@@ -92,7 +80,7 @@ def control_totals(store: Store) -> DataFrame:
 
 
 def star_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    return fingerprint(spark, (table_path(data_dir, table) for table in STAR))
+    return tables_fingerprint(spark, data_dir, *STAR)
 
 
 def publish_wide_tables(

@@ -25,11 +25,6 @@ class Location:
         """The names of the entries that match this path as a pattern."""
         return [status.getPath().getName() for status in self._fs.globStatus(self._path) or []]
 
-    def last_match(self) -> str | None:
-        """The name that sorts last among the matches."""
-        found = self._fs.globStatus(self._path)
-        return found[len(found) - 1].getPath().getName() if found else None
-
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

@@ -5,25 +5,30 @@ folders that make up each table, together with the job's progress marks. That fi
 readers go by: a job that stops earlier has changed nothing, and one that stops later knows from its
 marks what it has done. Nothing is overwritten or deleted, so running queries keep their files.
 One job writes to a store at a time.
+
+Tables that are looked up by key are written in key order, so that a lookup skips most of their pages.
 """
 
 import json
 import logging
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from functools import partial
 from hashlib import sha256
 from itertools import groupby
 from posixpath import basename, dirname
 from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.concurrency import side_by_side
-from starmart.operators.frames import estimated_bytes, no_rows, union_all
+from starmart.functions.columns import any_of
+from starmart.operators.frames import estimated_bytes, fits_broadcast, no_rows, union_all
 from starmart.operators.joins import join_null_safe, lookup, measured
 from starmart.sources.files import Location
 from starmart.sources.scratch import scratch_scope, shared_folder
@@ -34,8 +39,13 @@ logger = logging.getLogger(__name__)
 # they amount to this share of its size, and otherwise only into one another.
 MAX_PENDING_UPSERTS = 16
 REWRITE_SHARE = 0.2
+# This many appended folders are folded into one, as many of those into one again, and so on. The number
+# of folders, and of times that a row is written, thus grows only with the logarithm of the appends.
+APPENDS_PER_FOLD = 8
+# A lookup reads only around its keys, which it covers with this many ranges.
+LOOKUP_RANGES = 32
 
-_VERSION, _CLEARED = "_version", "_cleared"
+_VERSION, _CLEARED, _SIDE = "_version", "_cleared", "split_side"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -52,10 +62,11 @@ class Replace:
 
 @dataclass(frozen=True)
 class Append:
-    """Add `rows` to the table."""
+    """Add `rows` to the table. Name the `key` by which it will be looked up, if any."""
 
     table: str
     rows: DataFrame
+    key: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -68,7 +79,16 @@ class Upsert:
     cleared: DataFrame | None = None
 
 
-Write = Replace | Append | Upsert
+@dataclass(frozen=True)
+class Staged:
+    """Make `rows`, which `Store.stage_split` has already written to `folders`, the table's content."""
+
+    table: str
+    rows: DataFrame
+    folders: Sequence[str]
+
+
+Write = Replace | Append | Upsert | Staged
 
 
 @dataclass(frozen=True)
@@ -81,6 +101,7 @@ class _Layout:
     built_from: str | None = None
     key: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
+    appends: int = 1
 
 
 class Store:
@@ -94,11 +115,12 @@ class Store:
         self.root = str(root or f"{shared_folder(spark)}/starmart-output-{uuid4().hex}")
         self.marks: dict[str, str | int] = {}
         self._layouts: dict[str, _Layout] = {}
-        self._version = 0
+        self._views: dict[str, dict[str, list[str]]] = {}
         self._lock = Lock()
-        if latest := Location(spark, f"{self.root}/_commits/*.json").last_match():
-            state = json.loads(Location(spark, f"{self.root}/_commits/{latest}").read_text())
-            self._version, self.marks = state["version"], state["marks"]
+        self._version = self._latest_version()
+        if self._version:
+            state = json.loads(self._commit_file(self._version).read_text())
+            self.marks, self._views = state["marks"], state.get("views", {})
             self._layouts = {name: _Layout(**layout) for name, layout in state["tables"].items()}
 
     def __contains__(self, table: str) -> bool:
@@ -121,20 +143,25 @@ class Store:
     def has_partition(self, table: str, day: date | None) -> bool:
         return table in self and _partition_name(day) in map(_partition_of, self._layouts[table].folders)
 
+    def built_from(self, table: str) -> str | None:
+        """What the table's writer said that it was built from."""
+        return self._layouts[table].built_from if table in self else None
+
     def read(self, table: str) -> DataFrame:
         return self._read(self._layouts[table])
 
     def matching(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The stored rows that share a key with `rows`.
 
-        Files outside the range of the first key column are skipped. Before the table exists, the
-        result is empty and has the columns of `rows`.
+        A large table is read only near the values that `rows` has in the first key column. Before the
+        table exists, the result is empty and has the columns of `rows`.
         """
         if table not in self:
             return no_rows(self.spark, rows.schema)
-        keys, leading = measured(rows.select(*key).distinct()), F.col(key[0])
-        in_range = leading.between(keys.agg(F.min(leading)).scalar(), keys.agg(F.max(leading)).scalar())
-        return lookup(self.read(table).where(in_range | leading.isNull()), keys, key, "left_semi", null_safe=True)
+        layout, keys = self._layouts[table], measured(rows.select(*key).distinct())
+        is_small = fits_broadcast(self._scan(layout.schema, layout.folders + layout.upserts))
+        stored = self._read(layout, None if is_small else _near(keys, key[0]))
+        return lookup(stored, keys, key, "left_semi", null_safe=True)
 
     def unseen(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Those of `rows` whose key the table lacks. A large table is not shuffled to meet a few rows."""
@@ -149,7 +176,7 @@ class Store:
 
     def ensure(self, table: str, built_from: str, build: Callable[[], DataFrame]) -> None:
         """Replace a table, unless the stored version was built from the same inputs."""
-        if table not in self or self._layouts[table].built_from != built_from:
+        if self.built_from(table) != built_from:
             with scratch_scope():
                 self.commit([Replace(table, build(), built_from=built_from)])
 
@@ -160,6 +187,36 @@ class Store:
         stored.createOrReplaceTempView(table)
         return stored
 
+    def name_views(self, views: Mapping[str, Mapping[str, list[str]]]) -> None:
+        """Give tables names that follow them from now on, whichever job writes them next.
+
+        `views` maps each table to view names and their SQL select lists. A name with a database
+        is a lasting view in the catalog, and any other is a view in the writing session.
+        """
+        merged = {table: {**self._views.get(table, {}), **views.get(table, {})} for table in {*self._views, *views}}
+        if merged != self._views:
+            self._views = merged
+            self.commit([])
+        self.bind_views(views)
+
+    def bind_views(self, tables: Iterable[str]) -> None:
+        """Point the tables' views at their present versions. Every commit does so, unless it is stopped first."""
+        for table in tables:
+            for view, columns in self._views.get(table, {}).items():
+                (folder,) = self.folders(table)
+                kind, source = "VIEW" if "." in view else "TEMPORARY VIEW", quoted(Location(self.spark, folder).uri)
+                self.spark.sql(f"CREATE OR REPLACE {kind} {view} AS SELECT {', '.join(columns)} FROM parquet.{source}")
+
+    def stage_split(self, rows: DataFrame, condition: Column, tables: tuple[str, str]) -> list[Staged]:
+        """Write, in one pass, the rows that meet a condition and those that do not, as two tables to commit."""
+        folder = self._write(tables[0], rows.withColumn(_SIDE, F.when(condition, 0).otherwise(1)), _SIDE)
+        staged = []
+        for side, table in enumerate(tables):
+            names = Location(self.spark, f"{self.root}/{folder}/{_SIDE}={side}").matches()
+            layout = _Layout(rows.schema.jsonValue(), [f"{folder}/{name}" for name in names])
+            staged.append(Staged(table, self._read(layout), layout.folders))
+        return staged
+
     def commit(self, writes: Iterable[Write], marks: Mapping[str, str | int] | None = None) -> None:
         """Carry out writes to different tables; they and the marks become visible all at once."""
         written = dict(side_by_side(self.spark, lambda write: (write.table, self._prepare(write)), writes))
@@ -167,22 +224,42 @@ class Store:
             version, layouts = self._version + 1, {**self._layouts, **written}
             marks = {**self.marks, **(marks or {})}
             tables = {name: asdict(layout) for name, layout in layouts.items()}
-            state = json.dumps({"version": version, "marks": marks, "tables": tables})
-            Location(self.spark, f"{self.root}/_commits/{version:012d}.json").create_text(state)
+            state = json.dumps({"version": version, "marks": marks, "tables": tables, "views": self._views})
+            self._commit_file(version).create_text(state)
             self._version, self._layouts, self.marks = version, layouts, marks
         logger.info("Committed %s to %s as version %d", ", ".join(written), self.root, version)
+        self.bind_views(written)
+
+    def _commit_file(self, version: int) -> Location:
+        return Location(self.spark, f"{self.root}/_commits/{version:012d}.json")
+
+    def _latest_version(self) -> int:
+        """Commits are numbered without gaps, so the last is found by bisection, without listing them."""
+        limit = 1
+        while self._commit_file(limit).exists():
+            limit *= 2
+        return bisect_left(range(1, limit), True, key=lambda version: not self._commit_file(version).exists())
 
     def _prepare(self, write: Write) -> _Layout:
-        old = self._layouts.get(write.table)
+        old, schema = self._layouts.get(write.table), write.rows.schema.jsonValue()
+        if isinstance(write, Staged):
+            return _Layout(schema, list(write.folders))
         if isinstance(write, Replace) and write.partition_by:
             return self._prepare_partitions(write, old)
-        if isinstance(write, Upsert) and old:
-            return self._prepare_upsert(write, old)
-        folder = self._write(write.table, write.rows)
-        if isinstance(write, Append) and old:
-            return replace(old, folders=[*old.folders, folder])
-        built_from = write.built_from if isinstance(write, Replace) else None
-        return _Layout(write.rows.schema.jsonValue(), [folder], built_from=built_from)
+        if isinstance(write, Replace):
+            return _Layout(schema, [self._write(write.table, write.rows)], built_from=write.built_from)
+        if not old:
+            return _Layout(schema, [self._write(write.table, write.rows, key=write.key)])
+        return self._prepare_upsert(write, old) if isinstance(write, Upsert) else self._prepare_append(write, old)
+
+    def _prepare_append(self, write: Append, old: _Layout) -> _Layout:
+        kept, rows, appends = len(old.folders), write.rows, old.appends + 1
+        while appends % APPENDS_PER_FOLD == 0:
+            kept, appends = kept - (APPENDS_PER_FOLD - 1), appends // APPENDS_PER_FOLD
+        if folded := old.folders[kept:]:
+            rows = self._scan(old.schema, folded).unionByName(rows)
+        folder = self._write(write.table, rows, key=write.key)
+        return replace(old, folders=[*old.folders[:kept], folder], appends=old.appends + 1)
 
     def _prepare_partitions(self, write: Replace, old: _Layout | None) -> _Layout:
         # Rebalancing gives each date few files, yet splits a date that is too large for one task.
@@ -198,49 +275,68 @@ class Store:
         if write.cleared is not None:
             cleared = write.cleared.select(*write.key, F.lit(True).alias(_CLEARED))
             rows = rows.unionByName(cleared, allowMissingColumns=True)
-        folder = self._write(write.table, rows.withColumn(_VERSION, F.lit(self._version).cast("long")))
+        write_sorted = partial(self._write, write.table, key=write.key)
+        folder = write_sorted(rows.withColumn(_VERSION, F.lit(self._version).cast("long")))
         new = replace(old, key=list(write.key), upserts=[*old.upserts, folder])
         if len(new.upserts) < MAX_PENDING_UPSERTS:
             return new
         upserted, settled = (estimated_bytes(self._scan(new.schema, part)) for part in (new.upserts, new.folders))
         if upserted < REWRITE_SHARE * settled:
-            return replace(new, upserts=[self._write(write.table, self._latest_upserts(new))])
-        return _Layout(new.schema, [self._write(write.table, self._read(new))])
+            return replace(new, upserts=[write_sorted(self._latest_upserts(new))])
+        return _Layout(new.schema, [write_sorted(self._read(new))])
 
-    def _write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> str:
+    def _write(self, table: str, rows: DataFrame, partition_by: str | None = None, key: Sequence[str] = ()) -> str:
         folder = f"{table}/{uuid4().hex}"
+        rows = rows.sortWithinPartitions(*key) if key else rows
         rows.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by)
         return folder
 
-    def _read(self, layout: _Layout) -> DataFrame:
+    def _read(self, layout: _Layout, keys: Column | None = None) -> DataFrame:
+        """The table, or those of its rows whose key meets the condition `keys`."""
         if not layout.folders:
             return no_rows(self.spark, StructType.fromJson(layout.schema))
         if layout.partitioned:
             return union_all(
-                self._scan(layout.schema, folders, basePath=f"{self.root}/{parent}")
+                self._scan(layout.schema, folders, keys, basePath=f"{self.root}/{parent}")
                 for parent, folders in groupby(layout.folders, dirname)
             ).select(*StructType.fromJson(layout.schema).names)
-        rows = self._scan(layout.schema, layout.folders)
+        rows = self._scan(layout.schema, layout.folders, keys)
         if not layout.upserts:
             return rows
-        touched = self._scan(layout.schema, layout.upserts).select(*layout.key).distinct()
-        upserted = self._latest_upserts(layout).where(~F.col(_CLEARED)).select(*rows.columns)
+        touched = self._scan(layout.schema, layout.upserts, keys).select(*layout.key).distinct()
+        upserted = self._latest_upserts(layout, keys).where(~F.col(_CLEARED)).select(*rows.columns)
         return join_null_safe(rows, touched, layout.key, "left_anti").unionByName(upserted)
 
-    def _latest_upserts(self, layout: _Layout) -> DataFrame:
+    def _latest_upserts(self, layout: _Layout, keys: Column | None = None) -> DataFrame:
         schema = StructType.fromJson(layout.schema).add(_CLEARED, "boolean").add(_VERSION, "long")
-        upserts = self._scan(schema.jsonValue(), layout.upserts)
+        upserts = self._scan(schema.jsonValue(), layout.upserts, keys)
         latest = upserts.groupBy(*layout.key).agg(F.max(_VERSION).alias(_VERSION))
         return join_null_safe(upserts, latest, latest.columns, "left_semi")
 
-    def _scan(self, schema: dict, folders: Iterable[str], **options: str) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(schema)).options(**options)
-        return reader.parquet(*self._absolute(folders))
+    def _scan(self, schema: dict, folders: Iterable[str], keys: Column | None = None, **options: str) -> DataFrame:
+        rows = self.spark.read.schema(StructType.fromJson(schema)).options(**options).parquet(*self._absolute(folders))
+        return rows if keys is None else rows.where(keys)
 
     def _absolute(self, folders: Iterable[str]) -> list[str]:
         return [f"{self.root}/{folder}" for folder in folders]
 
 
+def quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"
+
+
+def _near(keys: DataFrame, column: str) -> Column:
+    """A condition of constants, which Parquet can skip pages by, that holds for null and all of a column's values."""
+    value = F.col(column)
+    # Instants would reach Python in local time, which is ambiguous.
+    is_instant = dict(keys.dtypes)[column] == "timestamp"
+    values = keys.select((F.unix_micros(value) if is_instant else value).alias(column)).dropna()
+    dealt = values.repartitionByRange(LOOKUP_RANGES, column).withColumn("_range", F.spark_partition_id())
+    ranges = dealt.groupBy("_range").agg(F.min(value), F.max(value)).collect()
+    constant = (lambda micros: F.timestamp_micros(F.lit(micros))) if is_instant else F.lit
+    return value.isNull() | any_of(value.between(constant(low), constant(high)) for _, low, high in ranges)
+
+
 def _partition_name(day: date | None) -> str:
     return day.isoformat() if day else _NULL_PARTITION
 

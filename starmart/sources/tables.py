@@ -63,6 +63,10 @@ def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_bat
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
+def tables_fingerprint(spark: SparkSession, data_dir: str, *tables: Table) -> str:
+    return fingerprint(spark, (table_path(data_dir, table) for table in tables))
+
+
 def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
     """A token that changes when a file under the paths is added, removed or rewritten.
 

@@ -54,8 +54,8 @@ def hourly_writes(store: Store, changes: DataFrame, late_after_hours: int) -> li
     ]
     sums = (F.sum(name).alias(name) for name in ("line_count", "late_lines", "orders", "units", "revenue"))
     return [
-        Append(change_table, inserts.select("change_id")),
-        Append(order_table, orders),
+        Append(change_table, inserts.select("change_id"), ["change_id"]),
+        Append(order_table, orders, order_key),
         Upsert(HOURS, union_all(parts, pad=True).groupBy("hour_start").agg(*sums), ["hour_start"]),
     ]
 

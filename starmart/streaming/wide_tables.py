@@ -73,7 +73,7 @@ def customer_writes(store: Store, lines: DataFrame, customers: DataFrame, produc
             "avg_order_value": ratio("total_revenue", "total_orders"),
         }
     )
-    return [Append(order_table, new_orders), Upsert(KPIS, figures, ["customer_key"])]
+    return [Append(order_table, new_orders, order_key), Upsert(KPIS, figures, ["customer_key"])]
 
 
 def stream_monthly_profit(

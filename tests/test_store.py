@@ -58,6 +58,29 @@ def test_upserts_read_the_same_before_and_after_they_are_folded(spark, out_dir,
     assert len(store.folders("t")) <= 2
 
 
+def test_many_small_appends_leave_few_folders(spark, out_dir, monkeypatch):
+    monkeypatch.setattr("starmart.sources.store.APPENDS_PER_FOLD", 3)
+    folders = []
+    for batch in range(19):
+        store = Store(spark, out_dir)
+        store.commit([Append("t", labelled(spark, batch, batch + 1, "x"), ["id"])])
+        folders.append(len(store.folders("t")))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3]
+    assert values(Store(spark, out_dir).read("t"), "id", "label") == dict.fromkeys(range(19), "x")
+
+
+def test_a_lookup_of_distant_keys_reads_little_of_a_large_table(spark, out_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    store = Store(session, out_dir)
+    store.commit([Upsert("t", session.range(10**6, numPartitions=1).selectExpr("id * 7919 % 1000000 AS id"), ["id"])])
+    found = store.matching("t", session.range(5, 10**6, 999_990), ["id"])
+    assert sorted(found.collect()) == [(5,), (999_995,)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 10**5
+
+
 def test_a_partition_can_be_emptied_while_the_undated_one_stays(spark, out_dir):
     january, february = date(2025, 1, 1), date(2025, 2, 1)
     rows = spark.createDataFrame([(january, 1), (february, 2), (None, 3)], "day date, value int")
@@ -78,6 +101,16 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_the_scope_is_cleared(s
     assert kept.count() == 3
 
 
+def test_a_result_outlives_its_own_scope_only(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with scratch_scope():
+        with scratch_scope():
+            result = materialize(materialize(spark.range(3)), outlive_scope=True)
+        assert result.count() == 3 and len(set(shared.iterdir()) - before) == 1
+    assert set(shared.iterdir()) == before
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
