@@ -3,16 +3,22 @@
 A load commits four tables at once: the typed rows under the star table's name, and beside them
 `<extract>_quarantine` (rejected lines with file, text and reason), `<extract>_audit` (counts per
 file) and `<extract>_loaded` (the ids of all lines handled, by which repeats are recognised).
+
+A load from a folder also keeps `<extract>_files`: each file's size, time, number of lines and their
+checksum. A file whose size or time has changed is read again. If it begins with the lines that were
+loaded, the further ones are added; otherwise the load is refused.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import money_sum
+from starmart.functions.numbers import money_sum, or_zero
 from starmart.operators.frames import union_all
 from starmart.operators.groups import latest_per_key
+from starmart.operators.joins import lookup
 from starmart.sources.csv import (
     ACCEPTED,
+    FILE_VERSION,
     REJECTED,
     SKIPPED,
     csv_folder,
@@ -27,6 +33,12 @@ from starmart.sources.store import Append, Store, Upsert, Write
 from starmart.sources.tables import fingerprint, read_table, table_path
 
 LINE_COUNTS = {f"{outcome}_lines": outcome for outcome in (SKIPPED, ACCEPTED, REJECTED)}
+# An error message names at most this many files.
+_FILES_NAMED = 20
+
+
+class RewrittenFiles(ValueError):
+    """Lines that were already loaded are no longer in their files."""
 
 
 def audit_table(extract: Delivery) -> str:
@@ -48,23 +60,42 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.select("line_id", "file_name", "line", reason.alias("reason"))
 
 
-def lines_of_new_files(store: Store, extract: Delivery, text: DataFrame) -> DataFrame:
-    """Number the `text_lines` of files whose names the store has not seen, continuing its line ids."""
-    if audit_table(extract) not in store:
-        return number_lines(text)
-    audit = store.read(audit_table(extract))
-    (last_line_id,) = audit.agg(F.max("last_line_id")).first()
-    return number_lines(text, last_line_id or 0, audit.select("file_name"))
+def pending_files(store: Store, extract: Delivery, folder: str, arrived: DataFrame | None = None) -> DataFrame:
+    """The folder's files that are new or have changed. Given `arrived`, new ones count only if it names them."""
+    files = list_files(store.spark.read, folder)
+    known = store.read(f"{extract.name}_files") if f"{extract.name}_files" in store else files.limit(0)
+    if arrived is not None:
+        files = files.join(known.select("file_name").union(arrived.select("file_name")), "file_name", "left_semi")
+    return materialize(files.join(known, FILE_VERSION, "left_anti"))
 
 
-def _recent_text(store: Store, extract: Delivery, folder: str) -> DataFrame:
-    """The `text_lines` from the oldest unseen file on, so that a load does not open the whole archive."""
-    text = text_lines(store.spark.read, folder)
-    if audit_table(extract) not in store:
-        return text
-    unseen = list_files(store.spark, folder).join(store.read(audit_table(extract)), "file_name", "left_anti")
-    (oldest,) = unseen.agg(F.unix_micros(F.min("modified_at"))).first()
-    return text.where(F.unix_micros("modified_at") >= F.lit(oldest))
+def load_files(store: Store, extract: Delivery, folder: str, files: DataFrame) -> list[Write]:
+    """The writes that add what is new in some `pending_files`. Older files than these are not opened."""
+    (oldest,) = files.agg(F.unix_micros(F.min("modified_at"))).first()
+    text = text_lines(store.spark.read, folder).where(F.unix_micros("modified_at") >= F.lit(oldest))
+    table, last_line_id = f"{extract.name}_files", None
+    if audit_table(extract) in store:
+        (last_line_id,) = store.read(audit_table(extract)).agg(F.max("last_line_id")).first()
+    lines = number_lines(text.join(files, "file_name", "left_semi"), last_line_id or 0)
+    versions = _checksums(lines, *FILE_VERSION)
+    if table in store:
+        lines = _further_lines(lines, materialize(store.matching(table, files, ["file_name"])))
+    return [*load_lines(store, extract, lines.select(*extract.columns)), Upsert(table, versions, ["file_name"])]
+
+
+def _checksums(lines: DataFrame, *file: str) -> DataFrame:
+    checksum = F.bit_xor(F.xxhash64("line_number", "line"))
+    return lines.groupBy(*file).agg(F.count("*").alias("lines"), checksum.alias("checksum"))
+
+
+def _further_lines(lines: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The lines beyond those that were `loaded` from each file, after checking that these are still there."""
+    loaded = loaded.select("file_name", "lines", "checksum")
+    lines, is_new = lookup(lines, loaded, "file_name", "left"), F.col("line_number") > or_zero("lines")
+    rewritten = loaded.exceptAll(_checksums(lines.where(~is_new), "file_name"))
+    if names := [row.file_name for row in rewritten.orderBy("file_name").take(_FILES_NAMED)]:
+        raise RewrittenFiles(f"Loaded lines have changed in {', '.join(names)}. Restore or withdraw such files.")
+    return lines.where(is_new)
 
 
 def load_lines(store: Store, extract: Delivery, lines: DataFrame) -> list[Write]:
@@ -87,7 +118,7 @@ def load_lines(store: Store, extract: Delivery, lines: DataFrame) -> list[Write]
     return [
         typed,
         Append(f"{extract.name}_quarantine", rejected_lines(parsed)),
-        Append(ledger, parsed.select("line_id")),
+        Append(ledger, parsed.select("line_id"), ["line_id"]),
         Upsert(audit_table(extract), _running_audit(store, extract, parsed), ["file_name"]),
     ]
 
@@ -112,10 +143,10 @@ def ingest(store: Store, source: str, extract: Delivery, alone: bool = True) ->
     state = fingerprint(spark, [folder or table_path(source, extract)])
     if store.marks.get(extract.name) != state:
         if folder:
-            lines = lines_of_new_files(store, extract, _recent_text(store, extract, folder))
+            writes = load_files(store, extract, folder, pending_files(store, extract, folder))
         else:
-            lines = read_table(spark, source, extract)
-        store.commit(load_lines(store, extract, lines), {extract.name: state})
+            writes = load_lines(store, extract, read_table(spark, source, extract))
+        store.commit(writes, {extract.name: state})
     return store.read(extract.target.name)
 
 
@@ -148,7 +179,7 @@ def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _parse_extract(spark: SparkSession, data_dir: str, extract: Delivery) -> DataFrame:
     folder = csv_folder(spark, data_dir, extract, alone=False)
-    lines = number_lines(_recent_text(store, extract, folder)) if folder else read_table(spark, data_dir, extract)
+    lines = number_lines(text_lines(spark.read, folder)) if folder else read_table(spark, data_dir, extract)
     return parse_lines(lines, extract.target)
 
 

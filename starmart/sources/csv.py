@@ -5,7 +5,7 @@ line failed. A load must reject such lines with a reason, so they are read as te
 built-in string functions.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, DateType, DecimalType, StringType
@@ -19,7 +19,9 @@ from starmart.sources.scratch import materialize
 from starmart.sources.tables import table_path
 
 SKIPPED, ACCEPTED, REJECTED = "skipped", "accepted", "rejected"
-FILE_PATTERN = "*.{csv,csv.gz}"
+FILE_PATTERN = "*.{[cC][sS][vV],[cC][sS][vV].gz}"
+# What tells one version of a file from another without opening it.
+FILE_VERSION = ["file_name", "file_size", "modified_at"]
 
 # A field is quoted, with "" for a quote, or free of quotes; spaces may surround it. The quantifiers
 # never backtrack, so a line of any length is checked in one pass.
@@ -95,36 +97,37 @@ def csv_folder(spark: SparkSession, source: str, extract: Delivery, alone: bool
 
 
 def text_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The lines of a folder's CSV files, with the file's name and time and the block they were read from."""
+    """The lines of a folder's CSV files, with their `FILE_VERSION` and the block they were read from."""
     files = reader.option("pathGlobFilter", FILE_PATTERN).text(str(folder))
     return files.select(*_file_columns(), *named({"block": "_metadata.file_block_start", "line": "value"}))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The name and time of a folder's CSV files. Their content is not read."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", FILE_PATTERN).load(str(folder))
-    return files.select(*_file_columns())
+def list_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The `FILE_VERSION` of a folder's CSV files. Their content is not read."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    files = reader.format("binaryFile").schema(schema).option("pathGlobFilter", FILE_PATTERN).load(str(folder))
+    return files.select(*_file_columns()).where(F.col("file_size") > 0)
 
 
 def _file_columns() -> list[Column]:
     # The name is percent-encoded, but a plus sign in it stands for itself.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return named({"file_name": name, "modified_at": "_metadata.file_modification_time"})
+    return named(dict(zip(FILE_VERSION, [name, "_metadata.file_size", "_metadata.file_modification_time"])))
 
 
-def number_lines(text: DataFrame, last_line_id: int = 0, known_files: DataFrame | None = None) -> DataFrame:
-    """Give `text_lines` consecutive ids by file name and place in the file, leaving out `known_files`.
+def number_lines(text: DataFrame, last_line_id: int = 0) -> DataFrame:
+    """Give `text_lines` their `line_number` in their file, and a consecutive `line_id` by file name and number.
 
     A block's lines are read in order by one task, so only the blocks need to be sorted.
     """
-    lines = text.withColumn("position", F.monotonically_increasing_id())
-    if known_files is not None:
-        lines = lines.join(known_files, "file_name", "left_anti")
-    lines = materialize(lines)
-    block = ["file_name", "block"]
+    lines, block = materialize(text.withColumn("position", F.monotonically_increasing_id())), ["file_name", "block"]
     blocks = lines.groupBy(*block).agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
-    blocks = with_ordered(blocks, block, lines_so_far=running_sum("lines"))
-    shifts = blocks.select(*block, (last_line_id + F.col("lines_so_far") - F.col("last_position")).alias("shift"))
-    return lookup(lines, materialize(shifts), block).select(
-        (F.col("position") + F.col("shift")).alias("line_id"), "file_name", "line"
+    blocks = blocks.withColumn("last_number", F.sum("lines").over(Window.partitionBy("file_name").orderBy("block")))
+    blocks = materialize(with_ordered(blocks, block, lines_so_far=running_sum("lines")))
+    lines_after = F.col("last_position") - F.col("position")
+    return lookup(lines, blocks, block).select(
+        (last_line_id + F.col("lines_so_far") - lines_after).alias("line_id"),
+        *FILE_VERSION,
+        (F.col("last_number") - lines_after).alias("line_number"),
+        "line",
     )

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans.ingest.loads import audit_table, lines_of_new_files, load_lines
-from starmart.sources.csv import csv_folder, text_lines
+from starmart.operators.frames import no_rows
+from starmart.plans.ingest.loads import audit_table, load_files, load_lines, pending_files
+from starmart.sources.csv import csv_folder, list_files
 from starmart.sources.schemas import SALES_CSV
+from starmart.sources.scratch import scratch_scope
 from starmart.sources.store import Store, Write
 from starmart.sources.tables import stream_table
 from starmart.streaming.runner import FILES_PER_BATCH, run_stream
@@ -21,16 +23,23 @@ def stream_csv_ingest(
     """Load sales CSV lines as they land, and return the running audit per file.
 
     The source is a table of lines or a folder of CSV files, and the stored tables are those of the
-    batch load, which can take turns with this job.
+    batch load, which can take turns with this job. Spark announces a file only once, so files that have
+    changed since are looked for at the start and with every batch.
     """
     store, folder = Store(spark, out_dir), csv_folder(spark, data_dir, SALES_CSV)
     if folder:
-        arriving = text_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
+        arriving = list_files(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
+        with scratch_scope():
+            changed = pending_files(store, SALES_CSV, folder, arrived=no_rows(spark, arriving.schema))
+            if not changed.isEmpty():
+                store.commit(load_files(store, SALES_CSV, folder, changed))
     else:
         arriving = stream_table(spark, data_dir, SALES_CSV, files_per_batch)
 
     def writes_for(batch: DataFrame) -> list[Write]:
-        return load_lines(store, SALES_CSV, lines_of_new_files(store, SALES_CSV, batch) if folder else batch)
+        if folder:
+            return load_files(store, SALES_CSV, folder, pending_files(store, SALES_CSV, folder, arrived=batch))
+        return load_lines(store, SALES_CSV, batch)
 
     run_stream(arriving, store, "live_sales_csv", writes_for, poll_seconds=poll_seconds)
     return store.read(audit_table(SALES_CSV)).drop("last_line_id")

@@ -7,7 +7,15 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
-from starmart.plans.ingest.loads import ingest_customers_csv, ingest_sales_csv
+import pytest
+
+from starmart.plans.ingest.loads import (
+    RewrittenFiles,
+    csv_ingest,
+    dq_csv_rejects,
+    ingest_customers_csv,
+    ingest_sales_csv,
+)
 from starmart.plans.publishing.wide_tables import csv_to_wide_tables
 from starmart.sources.csv import parse_lines
 from starmart.sources.schemas import EXTRACTS, SALES
@@ -100,11 +108,34 @@ def test_loaded_files_are_not_opened_again(spark, tmp_path, out_dir):
 
     line = sales_line().encode()
     assert load("first.csv.gz", gzip.compress(line), modified=1000) == 1
-    assert load("first.csv.gz", b"unreadable on purpose", modified=1000) == 1
+    assert load("first.csv.gz", b"?" * len(gzip.compress(line)), modified=1000) == 1
     assert load("second.csv", line, modified=3000) == 2
     assert load("backdated.csv", line, modified=2000) == 3
 
 
+@pytest.mark.parametrize("job", [ingest_sales_csv, stream_csv_ingest])
+def test_a_grown_file_gives_its_new_lines_and_a_rewritten_one_is_refused(spark, tmp_path, out_dir, job):
+    folder = tmp_path / "landing"
+
+    def load(*orders):
+        write_files(folder, csv_lines([sales_line(order_number=order) for order in orders], "DAY.CSV"))
+        job(spark, str(folder), out_dir)
+        return [row.order_number for row in Store(spark, out_dir).read("fact_sales").orderBy("line_id").collect()]
+
+    assert load("A") == ["A"]
+    assert load("A", "B", "A") == ["A", "B", "A"]
+    with pytest.raises(RewrittenFiles, match="DAY.CSV"):
+        load("A", "A", "B", "C")
+    assert load("A", "B", "A") == ["A", "B", "A"]
+
+
+@pytest.mark.parametrize("report", [csv_ingest, dq_csv_rejects])
+def test_reports_on_folders_equal_those_on_tables_of_lines(spark, odd_dir, tmp_path, report):
+    for extract in EXTRACTS:
+        write_files(tmp_path / extract.name, odd_tables()[extract.name])
+    assert_as_defined(report(spark, str(tmp_path)), odd_dir, report.__name__)
+
+
 def test_an_empty_folder_gives_an_empty_table(spark, tmp_path):
     assert ingest_sales_csv(spark, str(tmp_path)).isEmpty()
 
