@@ -3,8 +3,8 @@
 import inspect
 import logging
 from argparse import ArgumentParser
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime, timezone
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -13,10 +13,15 @@ from starmart.jobs import JOBS
 from starmart.session import build_session
 
 
-def build_parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="starmart", description="Run a sales analytics job on Spark.")
+def day(text: str) -> date:
+    """A date such as 2026-02-28, or `now` for the current day in UTC."""
+    return datetime.now(timezone.utc).date() if text == "now" else date.fromisoformat(text)
+
+
+def build_parser(jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> ArgumentParser:
+    parser = ArgumentParser(prog="starmart", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
     return parser
@@ -36,13 +41,13 @@ def _add_options(command: ArgumentParser, job: Callable[..., DataFrame]) -> None
         if kind is bool:
             command.add_argument(option, action="store_true")
         else:
-            convert = date.fromisoformat if kind is date else kind
+            convert = day if kind is date else kind
             command.add_argument(option, type=convert, default=parameter.default, help="default: %(default)s")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
-    job, target = JOBS[arguments.pop("job")], arguments.pop("save")
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> None:
+    arguments = vars(build_parser(jobs).parse_args(argv))
+    job, target = jobs[arguments.pop("job")], arguments.pop("save")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("starmart").setLevel(logging.INFO)
     result = job(build_session(), **arguments)
