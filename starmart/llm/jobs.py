@@ -66,7 +66,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def tokenized_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def tokenized_documents(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to its text."""
     return encode(read_corpus(spark, data_dir, "documents"), load_model(model_path))
 
@@ -99,7 +99,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's class of near copies, linked where 90% of their three-word shingles are shared."""
+    """Every document's class of near copies, linked at a Jaccard similarity of 0.9 on three-word shingles."""
     return jaccard_classes(read_corpus(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
 
 
@@ -112,3 +112,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how many words lie in repeats of 35 words or more, and a digest of the others."""
     cleaned = remove_repeats(read_corpus(spark, data_dir, "documents"), min_words=35)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        license_report,
+        toxicity_scores,
+        tokenized_documents,
+        pseudonymized_documents,
+        benchmark_contamination,
+        near_duplicate_documents,
+        near_duplicate_embeddings,
+        repeated_passages,
+    )
+}

@@ -52,7 +52,8 @@ def test_a_fingerprint_depends_on_the_nested_paths_alone(spark):
 
 def test_no_text_can_forge_a_turn_and_all_are_read_back(spark):
     rng, template = random.Random(16), ChatTemplate()
-    bits = [*CONTROL_STRINGS, "<|turn|>", "<|text|>", "<|end|>", "<|end", "|>", "<", "\\", "<\\/s>", "$1", "\n", "🦜", ""]
+    bits = [*CONTROL_STRINGS, "<|turn|>", "<|text|>", "<|end|>"]
+    bits += ["<|end", "|>", "<", "\\", "<\\/s>", "$1", "\n", "🦜", ""]
     talks = [
         [(rng.choice(["user", "assistant", rng.choice(bits)]), "".join(rng.choices(bits, k=4))) for _ in range(n % 5)]
         for n in range(200)

@@ -64,7 +64,7 @@ def test_every_suffix_gets_its_longest_match_and_a_true_place(spark):
     texts = [alphanumeric_words(text) for text in TEXTS[7:]]
     items = {item_id: alphanumeric_words(text) for item_id, text in ITEMS}
     longest = {
-        (item_id, offset): max(agreement(words[start:], item[offset:]) for words in texts for start in range(len(words)))
+        (item_id, offset): max(agreement(words[at:], item[offset:]) for words in texts for at in range(len(words)))
         for item_id, item in items.items()
         for offset in range(len(item))
     }

@@ -13,7 +13,8 @@ RECORDS = "file string, offset long, record binary"
 
 
 def digests(spark, rows):
-    return record_digests(spark.createDataFrame(rows, RECORDS).withColumns(dict.fromkeys(["hash", "length"], F.lit("x"))))
+    clashing = dict.fromkeys(["hash", "length", "digest", "replica"], F.lit("extra"))
+    return record_digests(spark.createDataFrame(rows, RECORDS).withColumns(clashing))
 
 
 def warc_record(number, body):
@@ -73,5 +74,6 @@ def test_nothing_is_compared_below_nodes_that_agree(spark):
 def test_odd_rows_and_empty_replicas(spark):
     plain, nothing = digests(spark, [("f", 0, b"")]), digests(spark, [])
     odd = digests(spark, [("f", 0, None), ("f", 0, None), (None, 5, b"x"), ("f", None, b"x")])
-    assert audit_replicas({"a": plain, "b": odd, "c": nothing}).collect() == [("f", 0, "c", "missing", None, None, ["a", "b"])]
+    findings = audit_replicas({"a": plain, "b": odd, "c": nothing})
+    assert findings.collect() == [("f", 0, "c", "missing", None, None, ["a", "b"])]
     assert audit_replicas({"a": nothing, "b": nothing}).collect() == []

@@ -26,8 +26,8 @@ def near_copies():
     rng = random.Random(1)
     texts = [None, "", " \t\n", "One", "one", "one  TWO", "One\ntwo", "É", "é", "a " * 40, "a " * 7]
     for length in (4, 9, 30, 120, 400, 20_000):
-        base = prose(rng, length)
-        texts += [" ".join(edited(rng, base, rng.randrange(2 + length // 25))) for _ in range(4 if length > 400 else 30)]
+        base, copies = prose(rng, length), 4 if length > 400 else 30
+        texts += [" ".join(edited(rng, base, rng.randrange(2 + length // 25))) for _ in range(copies)]
     chain = prose(rng, 200)
     for _ in range(15):
         texts.append(" ".join(chain := edited(rng, chain, 3)))
@@ -72,7 +72,8 @@ def test_overlaps_are_exact_for_rare_and_common_elements():
 
 
 def test_one_document_of_each_class_stays_with_its_columns(spark):
-    rows = rows_of(spark, [(1, "a b"), (2, "A  b"), (3, None), (4, None), (None, "a b"), (5, "c"), (5, "c"), (5, "a b")])
+    repeated_id = [(5, "c"), (5, "c"), (5, "a b")]
+    rows = rows_of(spark, [(1, "a b"), (2, "A  b"), (3, None), (4, None), (None, "a b"), *repeated_id])
     kept = drop_near_duplicates(rows)
     assert kept.columns == rows.columns
     assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 1, 3, 4, 5, 5, 5]

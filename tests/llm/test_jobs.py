@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from starmart.cli import main
 from starmart.llm import jobs
 from starmart.llm.pieces.model import load_model
 from tests.compare import assert_as_defined, values
@@ -31,21 +32,24 @@ def test_the_license_report_adds_to_the_named_licenses(spark, data_dir, texts):
     assert_as_defined(report.drop("labels", "score"), data_dir, "named_licenses")
     for row in report.collect():
         labels = set(row.labels.split(",")) - {""}
-        assert labels >= set(row.base_labels.split(",")) - {""} and (0.9 <= row.score <= 1 if labels else row.score == 0)
+        assert labels >= set(row.base_labels.split(",")) - {""}
+        assert 0.9 <= row.score <= 1 if labels else row.score == 0
         assert "proprietary" in labels or "All rights reserved" not in texts[row.doc_id]
 
 
 def test_toxicity_is_predicted_for_held_out_documents(spark, supplied):
     data_dir = str(supplied / "sf0.1")
-    judged = jobs.toxicity_scores(spark, data_dir).where("held_out").join(jobs.read_corpus(spark, data_dir, "labels"), "doc_id")
+    held_out = jobs.toxicity_scores(spark, data_dir).where("held_out")
+    judged = held_out.join(jobs.read_corpus(spark, data_dir, "labels"), "doc_id")
     outcomes = [(row.toxic, row.predicted) for row in judged.collect()]
     assert outcomes.count((1, 1)) > 9 * max(outcomes.count((0, 1)), outcomes.count((1, 0)))
 
 
-def test_tokens_are_those_of_sentencepiece(spark, data_dir, texts):
+def test_the_command_line_saves_the_tokens_of_sentencepiece(spark, data_dir, texts, out_dir):
+    main(["tokenized_documents", data_dir, "--save", out_dir], jobs.JOBS)
     library = SentencePieceProcessor(model_proto=load_model().serialized)
     expected = {doc_id: (library.encode(text), True) for doc_id, text in texts.items()}
-    assert values(jobs.tokenized_documents(spark, data_dir), "doc_id", "token_ids", "round_trip") == expected
+    assert values(spark.read.parquet(out_dir), "doc_id", "token_ids", "round_trip") == expected
 
 
 def test_no_address_of_the_sample_survives(spark, data_dir, texts):

@@ -12,7 +12,7 @@ from tests.llm.corpus import alphanumeric_words, assert_native, documents, edite
 def brute_force(text, threshold, block_words):
     words, stride = alphanumeric_words(text), block_words // 2
     phrases = [(label, alphanumeric_words(phrase)) for label, phrase in PHRASES]
-    places = [(i, label) for i in range(len(words)) for label, phrase in phrases if words[i : i + len(phrase)] == phrase]
+    places = [(i, label) for i in range(len(words)) for label, run in phrases if words[i : i + len(run)] == run]
     blocks = []
     for number, (label, template) in enumerate(TEMPLATES):
         wanted = set(alphanumeric_words(template))
@@ -26,7 +26,8 @@ def brute_force(text, threshold, block_words):
 @pytest.mark.parametrize(("threshold", "block_words"), [(0.9, 80), (0.5, 21)])
 def test_the_filters_lose_no_block(crowded, threshold, block_words):
     rng = random.Random(15)
-    texts = [None, "", "MIT\nlicense; mit_License", "mıt license MİT license", "mit", "x " * 30_000 + "All rights reserved"]
+    texts = [None, "", "MIT\nlicense; mit_License", "mıt license MİT license", "mit"]
+    texts.append("x " * 30_000 + "All rights reserved")
     for _, template in TEMPLATES * 3:
         words = edited(rng, template.split(), rng.randrange(4))
         texts.append(rng.choice(" \n").join(prose(rng, rng.randrange(100)) + words + prose(rng, rng.randrange(100))))
@@ -37,7 +38,7 @@ def test_the_filters_lose_no_block(crowded, threshold, block_words):
 
 
 def test_rows_with_null_or_repeated_ids_keep_their_own_findings(spark):
-    rows = rows_of(spark, [(None, "CC0 1.0 Universal"), (None, "none"), (1, "All rights reserved"), (1, "none"), (1, "none")])
+    rows = rows_of(spark, [(None, "CC0 1.0 Universal"), (None, "x"), (1, "All rights reserved"), (1, "x"), (1, "x")])
     found = sorted((row.doc_id or 0, [block.label for block in row.blocks]) for row in scan_licenses(rows).collect())
     assert found == [(0, []), (0, ["cc0"]), (1, []), (1, []), (1, ["proprietary"])]
 

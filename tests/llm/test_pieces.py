@@ -23,7 +23,9 @@ def message(field, body):
 def unigram_model(scores, model_type=1):
     """A model file with the given pieces, the identity normalisation and no byte fallback."""
     pieces = [("<unk>", 0, 2), *((piece, score, 1) for piece, score in scores.items())]
-    written = (message(1, piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for piece, score, kind in pieces)
+    written = (
+        message(1, piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for piece, score, kind in pieces
+    )
     return b"".join(message(1, piece) for piece in written) + message(2, bytes([0x18, model_type]))
 
 
@@ -63,7 +65,8 @@ def test_any_ids_decode_as_in_sentencepiece(coders, library, lists):
 
 def test_a_unigram_model_gets_its_most_likely_pieces():
     rng = random.Random(14)
-    pieces = {"▁", *"abc", *(rng.choice(["▁", ""]) + "".join(rng.choices("abc", k=rng.randrange(1, 5))) for _ in range(60))}
+    longer = (rng.choice(["▁", ""]) + "".join(rng.choices("abc", k=rng.randrange(1, 5))) for _ in range(60))
+    pieces = {"▁", *"abc", *longer}
     serialized = unigram_model({piece: -rng.randrange(8, 80) / 8 for piece in sorted(pieces)})
     texts = ["".join(rng.choices("aaabbbccc  xé", k=rng.randrange(40))) for _ in range(400)]
     expected = SentencePieceProcessor(model_proto=serialized).encode(texts)
@@ -80,7 +83,8 @@ def test_each_node_of_the_trie_takes_one_step(monkeypatch, model):
 
 def test_odd_rows_pass_through(spark, model):
     rows = encode(rows_of(spark, [(None, None), (1, "a▁b"), (1, "a▁b")]), model).collect()
-    assert sorted((row.doc_id or 0, row.n_tokens, row.round_trip) for row in rows) == [(0, 0, True), *[(1, 2, False)] * 2]
+    found = sorted((row.doc_id or 0, row.n_tokens, row.round_trip) for row in rows)
+    assert found == [(0, 0, True), *[(1, 2, False)] * 2]
     tokens = spark.sql("VALUES (1, NULL), (2, array(NULL, -1, 32000)) AS t(doc_id, token_ids)")
     assert values(decode(tokens, model), "doc_id", "text") == {1: "", 2: " ⁇ " * 3}
     assert decode(encode(documents(spark, []), model), model).collect() == []

@@ -18,7 +18,8 @@ DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "score": pa.st
 def write_tables(folder, texts, toxic, item):
     rows = [{"doc_id": number, "text": text, "n_chars": text and len(text) or None} for number, text in texts.items()]
     pq.write_table(pa.Table.from_pylist(rows, DOCUMENTS), folder / "documents.parquet")
-    pq.write_table(pa.table({"doc_id": range(60), "toxic": [int(n in toxic) for n in range(60)]}), folder / "labels.parquet")
+    labels = [{"doc_id": number, "toxic": int(number in toxic)} for number in range(60)]
+    pq.write_table(pa.Table.from_pylist(labels), folder / "labels.parquet")
     pq.write_table(pa.table({"item_id": [1], "text": [item]}), folder / "benchmark.parquet")
     return str(folder)
 

@@ -28,8 +28,8 @@ def repetitive_texts():
     texts = [[], ["a"] * 35, ["b"] * 36, ["c", "d"] * 30, ["é É"] * 3, prose(rng, 50) * 2]
     texts += [long_text, edited(rng, long_text[5000:9000], 60)]
     for _ in range(120):
-        start = rng.randrange(50)
-        texts.append(prose(rng, rng.randrange(20), 3) + passage[start : start + rng.randrange(25, 45)] + prose(rng, 9, 3))
+        start, lead = rng.randrange(50), prose(rng, rng.randrange(20), 3)
+        texts.append(lead + passage[start : start + rng.randrange(25, 45)] + prose(rng, 9, 3))
     for length in (34, 35, 36):
         shared = prose(rng, length)
         texts += [prose(rng, 20) + shared, shared + prose(rng, 20)]

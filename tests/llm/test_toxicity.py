@@ -72,8 +72,8 @@ def test_an_empty_table_gives_a_lenient_model(spark):
 def test_voters_see_words_stems_and_patterns():
     voters = [voter for cue in DEFAULT_CUES for voter in cue.voters]
     texts = ["You are such an IDIOT, shut up", "«Idiotic» fools " + "and " * 300, "Thanks!", None]
-    cast = [{voter for voter, vote in zip(voters, row) if vote} for row in cast_votes(DEFAULT_CUES, Bags.of(pa.array(texts)))]
-    assert cast == [
+    votes = cast_votes(DEFAULT_CUES, Bags.of(pa.array(texts)))
+    assert [{voter for voter, vote in zip(voters, row) if vote} for row in votes] == [
         {"insults present", "insults dense", "personal attack", "dismissal"},
         {"insults present", "insults varied"},
         {"courtesy present", "courtesy dense"},
