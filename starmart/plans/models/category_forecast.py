@@ -4,6 +4,7 @@ The season is measured on the number of lines of all categories, which is far st
 category's profit.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,10 +21,13 @@ from starmart.sources.store import Replace, Store
 from starmart.sources.tables import read_tables
 
 NAME = "category_profit_forecast"
-# The model looks back this many months.
-HISTORY_MONTHS = 36
-# A category with a shorter history gets a level, but no slope.
-MIN_TREND_MONTHS = 12
+# Every month counts, but half as much as one that is this many months later.
+HALF_LIFE_MONTHS = 18
+# A slope is damped by the spread of its months, in months squared. This is about that of one year,
+# so a year of history gets half its measured slope, a longer one more and a single month none.
+SLOPE_DAMPING = 120.0
+# A seasonal factor is damped likewise, by the number of years that confirm it.
+SEASON_DAMPING = 0.1
 
 
 def category_months(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -41,25 +45,22 @@ def fit_forecast(months: DataFrame, last_month: date) -> DataFrame:
     taken for a gap in the records; one in which only the category sold nothing counts as zero.
     """
     past = months.withColumn("step", months_apart(F.lit(last_month), "month_start")).where(F.col("step") <= 0)
-    is_recent = F.col("step") > -HISTORY_MONTHS
-    calendar = _measure_season(past.where(is_recent)).select(F.struct("*")).scalar()
+    calendar = _measure_season(past).select(F.struct("*")).scalar()
     categories = past.groupBy("category").agg(
         F.min("step").alias("first_step"),
-        F.map_from_entries(F.collect_list(F.when(is_recent, F.struct("step", "profit")))).alias("profits"),
+        F.map_from_entries(F.collect_list(F.struct("step", "profit"))).alias("profits"),
     )
     series = categories.withColumn("calendar", calendar).select(
         "category",
         "profits",
         "calendar.season",
-        F.explode_outer(F.filter("calendar.steps", lambda step: step >= F.col("first_step"))).alias("step"),
+        F.array_max("calendar.steps").alias("last_step"),
+        F.explode(F.filter("calendar.steps", lambda step: step >= F.col("first_step"))).alias("step"),
     )
     profit = or_zero(F.try_element_at("profits", "step")).cast("double")
-    adjusted = profit / _factor(F.add_months(F.lit(last_month), "step"))
-    slope = F.when(F.count("step") >= MIN_TREND_MONTHS, F.regr_slope(adjusted, "step")).otherwise(0.0)
+    level, slope = _trend(profit / _factor(F.add_months(F.lit(last_month), "step")), F.sum)
     return series.groupBy("category", "season").agg(
-        F.lit(last_month).alias("last_month"),
-        (F.avg(adjusted) - slope * or_zero(F.avg("step"))).alias("level"),
-        slope.alias("slope"),
+        F.lit(last_month).alias("last_month"), level.alias("level"), slope.alias("slope")
     )
 
 
@@ -71,23 +72,36 @@ def forecast_months(model: DataFrame, horizon_months: int) -> DataFrame:
     return coming.select("category", month.alias("month_start"), forecast.alias("forecast_profit"))
 
 
-def _measure_season(recent: DataFrame) -> DataFrame:
-    """One row: the `steps` that had sales, and twelve factors of lines over their straight-line trend.
+def _trend(value: Column, total: Callable[[Column], Column]) -> tuple[Column, Column]:
+    """The level at step 0 and the damped slope of a weighted least-squares line. `total` sums over the months."""
+    step = F.col("step")
+    weight = F.pow(0.5, (F.col("last_step") - step) / HALF_LIFE_MONTHS)
+    mean_step, mean_value = total(weight * step) / total(weight), total(weight * value) / total(weight)
+    spread = total(weight * step * step) - mean_step * total(weight * step)
+    slope = (total(weight * step * value) - mean_step * total(weight * value)) / (spread + SLOPE_DAMPING)
+    return mean_value - slope * mean_step, slope
 
-    The window has no partition, but its input has at most HISTORY_MONTHS rows.
+
+def _measure_season(past: DataFrame) -> DataFrame:
+    """One row: the `steps` that had sales, and twelve factors of lines over their trend.
+
+    The window has no partition, but its input has only one row per calendar month.
     """
-    totals = recent.groupBy("step", F.month("month_start").alias("month")).agg(F.sum("lines").alias("lines"))
+    totals = past.groupBy("step", F.month("month_start").alias("month")).agg(F.sum("lines").alias("lines"))
     whole = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    trend = F.regr_intercept("lines", "step").over(whole) + F.regr_slope("lines", "step").over(whole) * F.col("step")
+    level, slope = _trend(F.log("lines"), lambda term: F.sum(term).over(whole))
 
     def factor(month: int) -> Column:
-        in_month = (F.col("month") == month) & (F.col("trend") >= 1)
+        in_month = F.col("month") == month
         measured = F.sum(F.when(in_month, F.col("lines"))) / F.sum(F.when(in_month, F.col("trend")))
-        # One year cannot tell a season from a trend.
-        return F.when(F.count_if(in_month) > 1, measured).otherwise(1.0)
+        # One year alone cannot tell a season from a trend.
+        confirmations = F.count_if(in_month) - 1
+        return 1 + or_zero((measured - 1) * confirmations / (confirmations + SEASON_DAMPING))
 
-    return totals.withColumn("trend", trend).agg(
-        F.sort_array(F.collect_list("step")).alias("steps"), F.array(*map(factor, range(1, 13))).alias("season")
+    return (
+        totals.withColumn("last_step", F.max("step").over(whole))
+        .withColumn("trend", F.greatest(F.exp(level + slope * F.col("step")), F.lit(1.0)))
+        .agg(F.sort_array(F.collect_list("step")).alias("steps"), F.array(*map(factor, range(1, 13))).alias("season"))
     )
 
 
@@ -112,12 +126,12 @@ def category_profit_forecast(
     sides = [
         a_year_on.withColumnRenamed("profit", "last_year_profit"),
         months.withColumnRenamed("profit", "actual_profit"),
-        forecast_months(model, horizon_months),
+        forecast_months(model, horizon_months).withColumn("is_coming", F.lit(True)),
     ]
     amounts = [money(or_zero(F.sum(name))).alias(name) for name in ("last_year_profit", "actual_profit")]
-    forecast = F.max("forecast_profit").alias("forecast_profit")
-    compared = union_all(sides, pad=True).groupBy("category", "month_start").agg(*amounts, forecast)
-    scored = compared.dropna(subset="forecast_profit")
+    forecast = [F.max(name).alias(name) for name in ("forecast_profit", "is_coming")]
+    compared = union_all(sides, pad=True).groupBy("category", "month_start").agg(*amounts, *forecast)
+    scored = compared.where("is_coming").drop("is_coming")
     quality = forecast_quality(scored, "forecast_profit")
     Store(spark, out_dir).commit([Replace(f"{NAME}_model", model), Replace(f"{NAME}_quality", quality)])
     return scored

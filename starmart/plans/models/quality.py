@@ -1,34 +1,26 @@
 """One-row reports on how predictions compare with what happened."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Probabilities that agree to this many decimals count as ties in the area under the ROC curve.
-ROC_DIGITS = 4
+from starmart.operators.ordered import running_sum, with_ordered
 
 
 def classifier_quality(scored: DataFrame, outcome: str, score: str) -> DataFrame:
-    """Area under the ROC curve and calibration, over the rows whose outcome is known.
-
-    The window has no partition, but runs over a histogram of at most 10^ROC_DIGITS + 1 rows.
-    """
+    """The exact area under the ROC curve, and calibration, over the rows whose outcome is known."""
     positives, negatives = F.col("positives"), F.col("negatives")
-    histogram = (
+    ties = (
         scored.dropna(subset=outcome)
-        .groupBy(F.floor(F.col(score) * 10**ROC_DIGITS).alias("step"))
-        .agg(
-            F.count_if(F.col(outcome)).alias("positives"),
-            F.count_if(~F.col(outcome)).alias("negatives"),
-            F.sum(score).alias("expected"),
-        )
+        .groupBy(score)
+        .agg(F.count_if(F.col(outcome)).alias("positives"), F.count_if(~F.col(outcome)).alias("negatives"))
     )
-    outranked = F.sum(negatives).over(Window.orderBy("step")) - negatives / 2
+    outranked = F.col("negatives_so_far") - negatives / 2
     cases = F.sum(positives + negatives)
     comparisons = F.sum(positives).cast("double") * F.sum(negatives)
-    return histogram.withColumn("outranked", outranked).agg(
+    return with_ordered(ties, [score], negatives_so_far=running_sum(negatives)).agg(
         F.coalesce(cases, F.lit(0)).alias("cases"),
-        F.try_divide(F.sum(positives * F.col("outranked")), comparisons).alias("roc_auc"),
-        F.try_divide(F.sum("expected"), cases).alias("mean_probability"),
+        F.try_divide(F.sum(positives * outranked), comparisons).alias("roc_auc"),
+        F.try_divide(F.sum(F.col(score) * (positives + negatives)), cases).alias("mean_probability"),
         F.try_divide(F.sum(positives), cases).alias("observed_rate"),
     )
 

@@ -1,21 +1,20 @@
-"""Product recommendations from what other customers bought around the same products.
+"""Product recommendations from what similar customers bought.
 
-The model is a set of association rules. A rule "buyers of A also take B" is counted whenever a
-customer first bought the two within a few purchases of each other, which takes work in proportion
-to the purchases, not to their square. Every product that a customer lacks is scored by the summed
-confidence of the rules that lead to it; those that no rule leads to follow in order of popularity.
+Customers and products are sorted into taste groups by label propagation over the graph of all
+purchases. A pass takes work in proportion to the purchases, however long a history is. Each group
+ranks all products by its own buyers, smoothed with overall popularity, and a customer is offered the
+first ones that they lack. No customer ever meets the whole catalogue.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.concurrency import at_once
-from starmart.functions.numbers import ratio
+from starmart.functions.numbers import or_zero, ratio
 from starmart.operators.frames import union_all
-from starmart.operators.groups import top_per_group, with_group_totals
-from starmart.operators.joins import lookup
+from starmart.operators.groups import top_per_group
+from starmart.operators.joins import lookup, measured
 from starmart.operators.ordered import row_number, with_ordered
 from starmart.plans.lines import dated
 from starmart.sources.scratch import materialize, scratch_scope
@@ -24,14 +23,10 @@ from starmart.sources.tables import read_star
 
 NAME = "product_recommendations"
 PURCHASE = ["customer_key", "product_key"]
-# How many purchases apart two products may be and still count as related.
-REACH = 5
-# A rule holds if it accounts for this share of its product's relations. Rarer ones are mostly chance.
-MIN_CONFIDENCE = 0.005
-# Added to a product's number of relations, so that a single coincidence carries little weight.
-PRIOR_RELATIONS = 20
-# A longer history is dealt into strands of about this length, which different tasks work on.
-STRAND_LENGTH = 1000
+# Added to a product's buyers when its vote is weighed, so that a single coincidence counts for little.
+PRIOR_BUYERS = 10
+# A group is taken to have made this many further purchases, in proportion to overall popularity.
+PRIOR_PURCHASES = 1000
 
 
 def first_purchases(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -42,62 +37,80 @@ def first_purchases(sales: DataFrame, customers: DataFrame, products: DataFrame)
 
 
 def rank_by_popularity(history: DataFrame) -> DataFrame:
-    """Every product's `popularity` rank by number of customers, ties by key."""
-    buyers = history.groupBy("product_key").count()
-    return with_ordered(buyers, [F.desc("count"), "product_key"], popularity=row_number()).drop("count")
-
-
-def relate_products(history: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """All rules from a product to a `related` one, with their confidence in billionths as `strength`."""
-    sized = with_group_totals(history, ["customer_key"], strands=F.ceil(F.count("*") / STRAND_LENGTH))
-    shuffled = F.xxhash64(*PURCHASE)
-    in_strand = Window.partitionBy("customer_key", F.pmod(shuffled, "strands")).orderBy("bought_on", shuffled)
-    nearby = F.array(*(F.lead("product_key", step).over(in_strand) for step in range(-REACH, REACH + 1) if step))
-    pairs = sized.withColumn("nearby", nearby).select("product_key", F.explode("nearby").alias("related"))
-    counts = materialize(pairs.dropna().groupBy("product_key", "related").count())
-    rules = with_group_totals(counts, ["product_key"], relations=F.sum("count"))
-    confidence = F.col("count") / (F.col("relations") + PRIOR_RELATIONS)
-    # Whole numbers add up to the same score in any order, so ties fall the same way in every run.
-    strength = F.floor(1e9 * confidence).alias("strength")
-    return rules.where(confidence >= min_confidence).select("product_key", "related", strength)
-
-
-def recommend(history: DataFrame, relations: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
+    """Every product's number of `buyers` and its `popularity` rank by them, ties by key."""
+    buyers = history.groupBy("product_key").agg(F.count("*").alias("buyers"))
+    return with_ordered(buyers, [F.desc("buyers"), "product_key"], popularity=row_number())
+
+
+def group_customers(history: DataFrame, popularity: DataFrame, passes: int) -> DataFrame:
+    """Each customer's `taste` group and number of `purchases`. Both inputs should be stored.
+
+    Every product starts as a group of its own. A customer joins the group for which their products
+    vote most. A product then joins the group that buys it most beyond chance, and votes with that excess.
+    """
+    all_purchases, buyers = max(history.count(), 1), F.col("buyers")
+
+    def strongest(weight: Column) -> Column:
+        return F.max(F.struct(weight.alias("weight"), F.xxhash64("taste"), "taste"))
+
+    def whole(weight: Column) -> Column:
+        # Whole numbers add up alike in any order, so ties fall the same way in every run.
+        return F.floor(1e6 * weight).alias("weight")
+
+    def elect(votes: DataFrame) -> DataFrame:
+        ballots = lookup(history, votes, "product_key").groupBy("customer_key", "taste")
+        tallies = ballots.agg(F.sum("weight").alias("weight"), F.count("*").alias("purchases")).groupBy("customer_key")
+        winner = strongest(F.col("weight"))["taste"]
+        return materialize(tallies.agg(winner.alias("taste"), F.sum("purchases").alias("purchases")))
+
+    own_group = F.col("product_key").alias("taste")
+    members = elect(popularity.select("product_key", own_group, whole(1 / F.log(buyers + 2))))
+    for _ in range(passes):
+        sizes = measured(members.groupBy("taste").agg(F.sum("purchases").alias("purchases")))
+        bought = lookup(_group_purchases(history, members), sizes, "taste", probe=members)
+        bought = lookup(bought, popularity, "product_key", probe=history)
+        excess = F.col("group_buyers") - buyers * (F.col("purchases") / all_purchases)
+        chosen = bought.groupBy("product_key").agg(strongest(whole(excess / (buyers + PRIOR_BUYERS))).alias("vote"))
+        members = elect(measured(chosen.select("product_key", "vote.taste", "vote.weight")))
+    return members
+
+
+def rank_within_groups(history: DataFrame, members: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
+    """Each `taste` group's products by `rank`, far enough for any of its members to lack `count` of them.
+
+    These are all that the group bought, and the `count` most popular of the others.
+    """
+    bought = materialize(lookup(_group_purchases(history, members), popularity, "product_key", probe=history))
+    others = lookup(_first_free(bought, ["taste"], "popularity", count), popularity, "popularity")
+    score = or_zero("group_buyers") + F.col("buyers") * (PRIOR_PURCHASES / max(history.count(), 1))
+    scored = union_all([bought, others], pad=True).select("taste", "product_key", "popularity", score.alias("score"))
+    return with_ordered(scored, [F.desc("score"), "popularity"], ["taste"], rank=row_number()).drop("popularity")
+
+
+def recommend(history: DataFrame, members: DataFrame, ranking: DataFrame, count: int) -> DataFrame:
     """The best `count` products that each customer does not have, by `position`. All inputs should be stored."""
-    offers = lookup(history, relations, "product_key")
-    offers = offers.select("customer_key", F.col("related").alias("product_key"), "strength")
-    # A customer's own products join the sums with a mark, which saves a join to take them out.
-    owned = history.select(*PURCHASE, F.lit(True).alias("owned"))
-    scores = (
-        union_all([offers, owned], pad=True)
-        .groupBy(*PURCHASE)
-        .agg(F.sum("strength").alias("score"), F.max("owned").alias("owned"))
-        .where(F.col("owned").isNull())
-    )
-    best = top_per_group(scores, ["customer_key"], [F.desc("score"), "product_key"], count, "position")
-    best = materialize(best.select("customer_key", "position", "product_key"))
-    return best.unionByName(_fill_with_popular(history, best, popularity, count))
+    owned = materialize(lookup(history, members.drop("purchases"), "customer_key"))
+    taken = materialize(lookup(owned, ranking.drop("score"), ["taste", "product_key"]))
+    free = _first_free(taken, ["customer_key", "taste"], "rank", count)
+    return lookup(free, ranking, ["taste", "rank"]).select("customer_key", "position", "product_key")
+
 
+def _group_purchases(history: DataFrame, members: DataFrame) -> DataFrame:
+    purchases = lookup(history, members.drop("purchases"), "customer_key")
+    return purchases.groupBy("taste", "product_key").agg(F.count("*").alias("group_buyers"))
 
-def _fill_with_popular(history: DataFrame, chosen: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
-    """The open positions, filled with the most popular products that are neither owned nor chosen.
 
-    Each of a customer's first `count` free ranks lies at most `count` after a taken rank or the
-    start. Trying just these is exact, and no customer meets the whole catalogue.
+def _first_free(taken: DataFrame, owner: list[str], rank: str, count: int) -> DataFrame:
+    """The first `count` values of `rank` that each owner has not taken, numbered by `position`.
+
+    Each of them lies at most `count` after a taken rank or the start, so trying just these is exact.
     """
-    taken = union_all([history.select(*PURCHASE), chosen], pad=True)
-    short = taken.groupBy("customer_key").agg(F.count("position").alias("filled"), F.count("*").alias("taken"))
-    short = materialize(short.where(F.col("filled") < count))
-    ranks = lookup(lookup(taken, short, "customer_key"), popularity, "product_key", probe=taken)
-    starts = union_all([ranks.select(*short.columns, "popularity"), short.withColumn("popularity", F.lit(0))])
-    rank = F.col("popularity")
-    tried = starts.withColumn("popularity", F.explode(F.sequence(rank + 1, rank + count)))
-    tried = tried.where(rank <= F.col("taken") + count).distinct()
-    free = tried.join(ranks, ["customer_key", "popularity"], "left_anti")
-    first_free = top_per_group(free, ["customer_key"], [rank], count, "place")
-    placed = first_free.withColumn("position", (F.col("filled") + F.col("place")).cast("int"))
-    filling = materialize(placed.where(F.col("position") <= count))
-    return lookup(filling, popularity, "popularity").select(*chosen.columns)
+    taken = taken.select(*owner, rank)
+    starts = taken.unionByName(taken.withColumn(rank, F.lit(0)).distinct())
+    tried = starts.withColumn(rank, F.explode(F.sequence(F.col(rank) + 1, F.col(rank) + count)))
+    marked = tried.withColumn("is_free", F.lit(True)).unionByName(taken.withColumn("is_free", F.lit(False)))
+    free = marked.groupBy(*owner, rank).agg(F.bool_and("is_free").alias("is_free")).where("is_free").drop("is_free")
+    return materialize(top_per_group(free, owner, [rank], count, "position"))
 
 
 def measure_hit_rates(
@@ -130,18 +143,17 @@ def product_recommendations(
     *,
     cutoff: date = date(2024, 12, 31),
     count: int = 10,
-    min_confidence: float = MIN_CONFIDENCE,
+    passes: int = 8,
 ) -> DataFrame:
     """Recommend to each customer products they have not bought, learned from similar customers."""
     purchases = materialize(first_purchases(*read_star(spark, data_dir)))
     history, later = purchases.where(F.col("bought_on") <= cutoff), purchases.where(F.col("bought_on") > cutoff)
-    relations, popularity = at_once(
-        spark,
-        lambda: materialize(relate_products(history, min_confidence)),
-        lambda: materialize(rank_by_popularity(history)),
-    )
-    advice = materialize(recommend(history, relations, popularity, count))
+    popularity = materialize(rank_by_popularity(history))
+    members = group_customers(history, popularity, passes)
+    ranking = materialize(rank_within_groups(history, members, popularity, count))
+    advice = materialize(recommend(history, members, ranking, count))
     quality = measure_hit_rates(history, later, advice, popularity, count)
+    tables = {NAME: advice, f"{NAME}_groups": members, f"{NAME}_model": ranking, f"{NAME}_quality": quality}
     store = Store(spark, out_dir)
-    store.commit([Replace(NAME, advice), Replace(f"{NAME}_model", relations), Replace(f"{NAME}_quality", quality)])
+    store.commit(Replace(table, rows) for table, rows in tables.items())
     return store.read(NAME)

@@ -2,6 +2,7 @@
 
 from dataclasses import asdict, dataclass
 from datetime import date
+from math import ceil
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -16,10 +17,7 @@ from starmart.sources.store import Replace, Store
 from starmart.sources.tables import read_star
 
 MODEL_TABLE = "rfm_clusters_model"
-# Customers are pooled in a grid with this many cells per standard deviation before clustering.
-CELLS_PER_DEVIATION = 50
-# The cells are always dealt out in the same way, because the seeded start depends on the layout.
-CELL_PARTITIONS = 8
+POINTS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -34,24 +32,20 @@ class SegmentModel:
     def fit(cls, measures: DataFrame, segments: int = 6, seed: int = 0) -> "SegmentModel":
         """Learn from stored, complete `rfm_measures`.
 
-        The iterations run on weighted grid cells. Their number is bounded by the spread of the
-        measures, so the customers themselves are read only twice.
+        The iterations run on all distinct points, each weighted by its customers. The seeded start depends
+        on how they are dealt out, so that follows from the points alone, not from the session or the files.
         """
         moments = measures.agg(*(F.array(*map(moment, _coordinates())) for moment in (F.avg, F.stddev_pop))).first()
         means, deviations = ([round(value or 0.0, 9) for value in values] for values in moments)
         point = cls(means, deviations, []).point()
-        cell = F.array(*(F.floor(axis * CELLS_PER_DEVIATION) for axis in point))
-        cells = measures.groupBy(cell.alias("cell")).agg(
-            F.array(*(F.round(F.avg(axis), 6) for axis in point)).alias("features"), F.count("*").alias("weight")
-        )
-        cells = materialize(cells)
-        first_cells = [cell.features for cell in cells.take(segments + 1)]
-        if len(first_cells) <= segments:
-            # With no more cells than segments, each is a centre.
-            return cls(means, deviations, sorted(first_cells) or [[0.0] * len(point)])
+        points = materialize(measures.groupBy(F.array(*point).alias("features")).agg(F.count("*").alias("weight")))
+        count = points.count()
+        if count <= segments:
+            # With no more points than segments, each is a centre.
+            return cls(means, deviations, sorted(row.features for row in points.collect()) or [[0.0] * len(point)])
         learner = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=200, tol=1e-3)
-        cells = cells.repartition(CELL_PARTITIONS, "cell").sortWithinPartitions("cell")
-        fitted = learner.fit(cells.withColumn("features", array_to_vector("features")))
+        points = points.repartition(ceil(count / POINTS_PER_TASK), "features").sortWithinPartitions("features")
+        fitted = learner.fit(points.withColumn("features", array_to_vector("features")))
         return cls(means, deviations, sorted(centre.round(6).tolist() for centre in fitted.clusterCenters()))
 
     @classmethod

@@ -11,7 +11,7 @@ from starmart.jobs import JOBS
 from starmart.plans.models import customer_outlook as outlook
 from starmart.plans.models.category_forecast import category_profit_forecast, forecast_months
 from starmart.plans.models.late_orders import LateOrderModel, describe_orders, late_order_risk, order_parts
-from starmart.plans.models.recommendations import product_recommendations
+from starmart.plans.models.recommendations import PRIOR_PURCHASES, product_recommendations
 from starmart.plans.models.segments import SegmentModel, rfm_clusters
 from starmart.sources.store import Store
 from starmart.sources.tables import read_star
@@ -29,7 +29,7 @@ def assert_classifies(scored, outcome, score, min_auc, reported):
     assert known[score].between(0, 1).all()
     assert auc >= min_auc
     assert known[score].mean() == pytest.approx(happened.mean(), abs=0.06)
-    assert reported.first().roc_auc == pytest.approx(auc, abs=0.001)
+    assert reported.first().roc_auc == pytest.approx(auc, abs=1e-12)
 
 
 def test_late_order_risk(spark, supplied, out_dir):
@@ -168,19 +168,19 @@ def test_recommendations_beat_the_best_seller_list(spark, supplied, out_dir):
 
 
 def test_recommendations_are_the_best_of_all_candidates(spark, odd_dir, tmp_path, check_each):
-    def check(min_confidence):
-        out_dir = str(tmp_path / str(min_confidence))
-        lists = lists_of(product_recommendations(spark, odd_dir, out_dir, min_confidence=min_confidence))
-        model = Store(spark, out_dir).read("product_recommendations_model")
-        rules = {row[:2]: row.strength for row in model.collect()}
+    def check(count):
+        out_dir = str(tmp_path / str(count))
+        lists = lists_of(product_recommendations(spark, odd_dir, out_dir, count=count, passes=1))
+        tastes = values(Store(spark, out_dir).read("product_recommendations_groups"), "customer_key", "taste")
         owned, _, popular = purchases(odd_dir)
+        buyers = Counter(key for keys in owned.values() for key in keys)
+        in_group = Counter((tastes[buyer], key) for buyer, keys in owned.items() for key in keys)
+        prior = PRIOR_PURCHASES / buyers.total()
         for buyer, own in owned.items():
-            scores = {key: sum(rules.get((had, key), 0) for had in own) for key in popular if key not in own}
-            backed = sorted((-score, key) for key, score in scores.items() if score)
-            ranking = [key for _, key in backed] + [key for key, score in scores.items() if not score]
-            assert lists[buyer] == ranking[:10]
+            ranking = sorted(popular, key=lambda key: -in_group[tastes[buyer], key] - buyers[key] * prior)
+            assert lists[buyer] == [key for key in ranking if key not in own][:count]
 
-    check_each(check, [(0.005,), (0.05,)])
+    check_each(check, [(3,), (40,)])
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
@@ -214,3 +214,9 @@ def test_identical_customers_share_a_segment(spark, shop):
 def test_a_category_with_one_month_keeps_its_level(spark, shop):
     data_dir = shop.add(dim_products=[product(category=None)], fact_sales=[sale(order_date="2025-06-30")])
     assert category_profit_forecast(spark, data_dir).agg(F.collect_list("forecast_profit")).first()[0] == [6] * 6
+
+
+def test_a_history_that_ended_years_ago_still_gives_six_finite_forecasts(spark, shop):
+    sales = [sale(order_date=f"2022-0{month}-10") for month in range(1, 7)]
+    forecast = category_profit_forecast(spark, shop.add(dim_products=[product()], fact_sales=sales))
+    assert values(forecast, "month_start", "forecast_profit") == {date(2025, month, 1): 6 for month in range(7, 13)}
