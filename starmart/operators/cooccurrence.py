@@ -1,9 +1,9 @@
 """Exact co-occurrence counts that do not list the pairs of a huge group.
 
-This is prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). Each item sets aside its two
-largest groups, and two items are not paired in a group that both have set aside. A group with a
-large part of all items is set aside by all of them and yields no pair at all. What is skipped is
-made up for by arithmetic on the set-aside groups, so no count is approximate.
+This is prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). Each item sets aside its largest
+groups, and two items are not paired in a group that both have set aside. Groups with a large part of
+all items are set aside by all of them and yield no pair at all. What is skipped is made up for by
+arithmetic on the set-aside groups, so no count is approximate.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,9 +15,11 @@ from starmart.operators.groups import top_per_group
 from starmart.operators.joins import lookup
 from starmart.sources.scratch import materialize
 
-# A larger group is dealt into blocks of about this many members, which are paired in different tasks.
+# A larger group may be set aside. If it is not, it is dealt into blocks of about this many members,
+# which are paired in different tasks.
 BLOCK_SIZE = 256
-MAX_SET_ASIDE = 2
+# Counting through k groups that are set aside takes 2^k rows. Up to here, that is less than pairing in them.
+MAX_SET_ASIDE = 11
 
 
 class Cooccurrence:
@@ -26,48 +28,51 @@ class Cooccurrence:
     `members` holds each distinct (group, item) with its `group_size`.
     """
 
-    def __init__(self, rows: DataFrame, min_shared: int = MAX_SET_ASIDE + 1):
+    def __init__(self, rows: DataFrame):
         distinct = materialize(rows.toDF("group", "item").distinct())
         self._sizes = distinct.groupBy("group").agg(F.count("*").alias("group_size"))
-        self._min_shared = min_shared
         self.members = materialize(lookup(distinct, self._sizes, "group"))
 
-        # A frequent pair shares more groups than are set aside, so it is still met at least once.
-        set_aside = min(min_shared - 1, MAX_SET_ASIDE)
-        largest = top_per_group(self.members, ["item"], [F.desc("group_size"), "group"], set_aside, "place")
-        aside = largest.groupBy("item").agg(F.sort_array(F.collect_list("group")).alias("aside"))
-        counts = self.members.groupBy("item").agg(F.count("*").alias("groups"))
-        items = counts.join(aside, "item", "left").withColumn("aside", F.coalesce("aside", F.array()))
-        self._items = materialize(items)
-
     def group_count(self) -> Column:
         return self._sizes.agg(F.count("*")).scalar()
 
-    def frequent_pairs(self) -> DataFrame:
+    def frequent_pairs(self, min_shared: int) -> DataFrame:
         """Items a < b in at least `min_shared` common groups: that number and the group count of each."""
-        pairs = self._met_pairs().withColumn("shared", F.col("met") + F.col("skipped"))
-        return pairs.where(F.col("shared") >= self._min_shared).select("a", "b", "shared", "groups_a", "groups_b")
+        # A frequent pair shares more groups than are set aside, so it is still met at least once.
+        items = self._items(min_groups=min_shared, set_aside=min(min_shared - 1, MAX_SET_ASIDE))
+        pairs = self._met_pairs(items).withColumn("shared", F.col("met") + F.col("skipped"))
+        return pairs.where(F.col("shared") >= min_shared).select("a", "b", "shared", "groups_a", "groups_b")
 
     def partner_counts(self) -> DataFrame:
         """For each item, the number of other items that it shares a group with."""
-        met_only = self._met_pairs().where(F.col("skipped") == 0)
+        items = self._items(min_groups=1, set_aside=MAX_SET_ASIDE)
+        met_only = self._met_pairs(items).where(F.col("skipped") == 0)
         met = met_only.select(F.explode(F.array("a", "b")).alias("item")).groupBy("item").count()
 
-        # Items with a set-aside group in common, by inclusion and exclusion: those that set aside
-        # the one group, plus those that set aside the other, less those that set aside both.
-        aside = F.col("aside")
-        singles = F.transform(aside, lambda group: F.array(group))
-        subsets = F.when(F.size(aside) > 1, F.array_append(singles, aside)).otherwise(singles)
-        claims = self._items.select("item", F.explode(subsets).alias("subset"))
-        others = claims.groupBy("subset").agg((F.count("*") - 1).alias("others"))
-        signed = F.when(F.size("subset") == 1, F.col("others")).otherwise(-F.col("others"))
-        skipped = lookup(claims, others, "subset").groupBy("item").agg(F.sum(signed).alias("skipped"))
+        # Items that set aside the same groups form a class. Its partners there follow by inclusion and
+        # exclusion: the items in each of these groups, less those in each two, plus those in each three...
+        resting = items.where(F.size("aside") > 0)
+        choices = F.explode(F.sequence(F.lit(1), F.pow(2, F.size("aside")).cast("int") - 1))
+        subset = F.filter("aside", lambda _, place: F.bit_get("choice", place) == 1)
+        claims = resting.groupBy("aside").count().withColumn("choice", choices)
+        claims = materialize(claims.withColumn("subset", subset))
+        others = claims.groupBy("subset").agg((F.sum("count") - 1).alias("others"))
+        signed = F.when(F.size("subset") % 2 == 1, F.col("others")).otherwise(-F.col("others"))
+        classes = lookup(claims, others, "subset").groupBy("aside").agg(F.sum(signed).alias("skipped"))
         partners = or_zero("skipped") + or_zero("count")
-        return skipped.join(met, "item", "full").select("item", partners.alias("partners"))
+        return lookup(resting, classes, "aside").join(met, "item", "full").select("item", partners.alias("partners"))
+
+    def _items(self, min_groups: int, set_aside: int) -> DataFrame:
+        """The items that have enough `groups`, with the large ones that they set `aside`."""
+        large = self.members.where(F.col("group_size") > BLOCK_SIZE)
+        largest = top_per_group(large, ["item"], [F.desc("group_size"), "group"], set_aside, "place")
+        aside = largest.groupBy("item").agg(F.sort_array(F.collect_list("group")).alias("aside"))
+        counts = self.members.groupBy("item").agg(F.count("*").alias("groups")).where(F.col("groups") >= min_groups)
+        return materialize(counts.join(aside, "item", "left").withColumn("aside", F.coalesce("aside", F.array())))
 
-    def _met_pairs(self) -> DataFrame:
-        """Pairs a < b with the number of groups they were `met` in and were `skipped` in."""
-        shared = lookup(self.members.where(F.col("group_size") > 1), self._items.select("item", "aside"), "item")
+    def _met_pairs(self, items: DataFrame) -> DataFrame:
+        """Pairs a < b of `items`, with the number of groups they were `met` in and were `skipped` in."""
+        shared = lookup(self.members.where(F.col("group_size") > 1), items.select("item", "aside"), "item")
         shared = shared.withColumns(
             {"resting": F.array_contains("aside", F.col("group")), "blocks": F.ceil(F.col("group_size") / BLOCK_SIZE)}
         )
@@ -86,6 +91,6 @@ class Cooccurrence:
             .agg(F.count("*").alias("met"))
         )
         for side in "ab":
-            item = self._items.toDF(side, f"groups_{side}", f"aside_{side}")
+            item = items.toDF(side, f"groups_{side}", f"aside_{side}")
             pairs = lookup(pairs, item, side, probe=self.members.select(F.col("item").alias(side)))
         return pairs.withColumn("skipped", F.size(F.array_intersect("aside_a", "aside_b")))

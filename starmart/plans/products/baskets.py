@@ -26,9 +26,9 @@ def product_baskets(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def find_product_pairs(sales: DataFrame, products: DataFrame, min_orders: int = 3) -> DataFrame:
     """Every pair of products that shares at least `min_orders` baskets, with confidence and lift."""
-    baskets = Cooccurrence(product_baskets(sales, products), min_orders)
+    baskets = Cooccurrence(product_baskets(sales, products))
     basket_count = baskets.group_count()
-    pairs = baskets.frequent_pairs().toDF("product_a", "product_b", "pair_orders", "orders_a", "orders_b")
+    pairs = baskets.frequent_pairs(min_orders).toDF("product_a", "product_b", "pair_orders", "orders_a", "orders_b")
     return pairs.withColumns(
         {
             "confidence_ab": ratio("pair_orders", "orders_a"),

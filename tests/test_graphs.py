@@ -39,8 +39,8 @@ def test_components_follow_a_long_chain_and_a_hub(spark):
 
 def test_pair_counts_are_exact(spark, memberships, check_each):
     def check(min_shared):
-        groups = Cooccurrence(spark.createDataFrame(memberships, "g long, i long"), min_shared)
-        found = {(row["a"], row["b"]): row["shared"] for row in groups.frequent_pairs().toArrow().to_pylist()}
+        groups = Cooccurrence(spark.createDataFrame(memberships, "g long, i long"))
+        found = {(row.a, row.b): row.shared for row in groups.frequent_pairs(min_shared).toPandas().itertuples()}
         assert found == {pair: shared for pair, shared in count_pairs(memberships).items() if shared >= min_shared}
 
     check_each(check, [(1,), (2,), (3,), (4,)])
@@ -53,10 +53,21 @@ def test_partner_counts_are_exact(spark, memberships):
 
 def test_a_group_with_five_billion_pairs_is_counted_without_listing_them(spark):
     groups = Cooccurrence(spark.range(100_000).select(F.lit("bulk"), "id"))
-    assert groups.frequent_pairs().isEmpty()
+    assert groups.frequent_pairs(3).isEmpty()
     assert values(groups.partner_counts().groupBy("partners").count(), "partners", "count") == {99_999: 100_000}
 
 
+def test_five_overlapping_groups_of_fifty_thousand_are_counted_without_listing_their_pairs(spark):
+    # Group g holds the items from 10,000 g on, so the groups span nine blocks of 10,000 items.
+    rows = spark.range(250_000).selectExpr("id % 5", "id % 5 * 10000 + id div 5")
+    blocks = Cooccurrence(rows).partner_counts().selectExpr("item div 10000 AS block", "partners").distinct()
+    assert values(blocks, "block", "partners") == {block: (9 - abs(block - 4)) * 10_000 - 1 for block in range(9)}
+
+
+def test_items_in_too_few_groups_are_never_paired(spark):
+    assert Cooccurrence(spark.range(14 * 30_000).selectExpr("id % 14", "id div 14")).frequent_pairs(15).isEmpty()
+
+
 @pytest.mark.parametrize("data", ["supplied", "odd"])
 def test_copurchase_rank_solves_the_pagerank_equations(spark, crowded, supplied, odd_dir, data):
     session, data_dir = (crowded, odd_dir) if data == "odd" else (spark, supplied / "sf0.001")
