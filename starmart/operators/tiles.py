@@ -1,16 +1,18 @@
 """Exact NTILE over tables of any size."""
 
-from collections.abc import Mapping, Sequence
+from bisect import bisect_right
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from starmart.functions.columns import ColumnLike, as_column, named
+from starmart.functions.columns import ColumnLike, any_of, as_column
 from starmart.operators.frames import union_all
-from starmart.operators.slices import GROUP, POSITION, SLICE, group_of, sort_into_slices
-from starmart.sources.scratch import materialize
+from starmart.operators.slices import POSITION, SLICE, sort_into_slices
+from starmart.sources.scratch import materialize, scratch_scope
 
-_STARTS = "_starts"
+_MEASURE = "_measure"
 
 
 def rows_in_first_tiles(tile: Column, row_count: ColumnLike, tiles: int) -> Column:
@@ -31,53 +33,59 @@ def with_tiles(
     """Add an NTILE column for each named measure: ascending, nulls first, ties by the unique `key`.
 
     A tile is fixed by the row it starts with. Only the measures and the key are sorted to find these
-    rows; the table itself is not shuffled, but compared with them. The starts are broadcast, so
-    `partition_by` is for a known, small number of groups, such as a list of reporting dates.
+    rows; the table itself is not shuffled, but compared with them. The starts become constants of the
+    plan, so `partition_by` is for a known, small number of groups, such as a list of reporting dates.
     `rows` is read several times and should be stored.
     """
     if tiles < 1:
         raise ValueError("tiles must be positive")
+    starts = _tile_starts(rows, measures, key, tiles, partition_by)
 
     def tile(name: str) -> Column:
-        starts, standing = F.col(_STARTS)[name], _standing(measures[name], key)
-        passed = (F.when(F.get(starts, index) <= standing, 1).otherwise(0) for index in range(tiles - 1))
-        return sum(passed, F.lit(1)).alias(name)
+        measure, passed = as_column(measures[name]), {}
+        for start in starts[name]:
+            beyond = measure.isNotNull() if start[name] is None else measure > start[name]
+            reached = beyond | (measure.eqNullSafe(start[name]) & (F.col(key) >= start[key]))
+            group = tuple(start[column] for column in partition_by)
+            passed.setdefault(group, []).append(F.when(reached, 1).otherwise(0))
+        in_groups = (F.when(_is_group(partition_by, group), sum(steps, F.lit(1))) for group, steps in passed.items())
+        return F.coalesce(*in_groups, F.lit(1)).alias(name)
 
-    starts = materialize(_tile_starts(rows, measures, key, tiles, partition_by))
-    if partition_by:
-        compared = rows.withColumn(GROUP, group_of(partition_by)).join(F.broadcast(starts), GROUP, "left")
-    else:
-        # Spark would plan a join on the one constant group as a nested loop.
-        compared = rows.withColumn(_STARTS, starts.select(_STARTS).scalar())
-    return compared.select(*rows.columns, *map(tile, measures))
+    return rows.select("*", *map(tile, measures))
 
 
-def _standing(measure: ColumnLike, key: str) -> Column:
-    return F.struct(as_column(measure).alias("measure"), F.col(key).alias("key"))
+def _is_group(partition_by: Sequence[str], group: tuple) -> Column:
+    return ~any_of(~F.col(column).eqNullSafe(value) for column, value in zip(partition_by, group))
 
 
 def _tile_starts(
     rows: DataFrame, measures: Mapping[str, ColumnLike], key: str, tiles: int, partition_by: Sequence[str]
-) -> DataFrame:
-    """One row per group with, for each measure, the standings at which the second and later tiles begin."""
-
-    def sorted_by(name: str) -> DataFrame:
-        narrow = rows.select(*partition_by, as_column(measures[name]).alias(name), key)
-        labels = {"ordering": F.lit(name), GROUP: group_of(partition_by)}
-        return sort_into_slices(narrow, narrow.columns).withColumns(labels)
-
-    ranked = materialize(union_all(map(sorted_by, measures), pad=True))
-    slices = ranked.groupBy("ordering", GROUP, SLICE).agg(F.count("*").alias("size"), F.min(POSITION).alias("first"))
-    in_group = Window.partitionBy("ordering", GROUP)
-    tile_offset = rows_in_first_tiles(F.col("tile"), "group_rows", tiles) - F.col("rows_before")
-    # From here on there are only a few rows per slice, and in the end one per tile.
-    wanted = (
-        slices.coalesce(1)
-        .withColumn("rows_before", F.sum("size").over(in_group.orderBy(SLICE)) - F.col("size"))
-        .withColumn("group_rows", F.sum("size").over(in_group))
-        .withColumn("tile", F.explode(F.sequence(F.lit(1), F.lit(tiles))))
-        .where(tile_offset.between(0, F.col("size") - 1))
-        .select("ordering", (F.col("first") + tile_offset).alias(POSITION))
+) -> dict[str, list[Row]]:
+    """For each measure, the rows with which the second and later tiles of every group begin.
+
+    All measures are stacked and sorted together. A summary of a few rows per slice then tells where to look.
+    """
+    names, ordering = list(measures), [_MEASURE, *partition_by]
+    stacked = (
+        rows.select(F.lit(number).alias(_MEASURE), *partition_by, as_column(measures[name]).alias(name), key)
+        for number, name in enumerate(names)
     )
-    starts = {name: F.collect_list(F.when(F.col("ordering") == name, _standing(name, key))) for name in measures}
-    return ranked.join(F.broadcast(wanted), wanted.columns).groupBy(GROUP).agg(F.struct(*named(starts)).alias(_STARTS))
+    with scratch_scope():
+        ranked = materialize(sort_into_slices(union_all(stacked, pad=True), [*ordering, *names, key]))
+        slices = ranked.groupBy(*ordering, SLICE).agg(F.min(POSITION), F.count("*")).collect()
+        runs: dict[tuple, list[range]] = {}
+        for *group, _, first, size in sorted(slices, key=lambda summary: summary[SLICE]):
+            runs.setdefault(tuple(group), []).append(range(first, first + size))
+        positions = [position for own in runs.values() for position in _start_positions(own, tiles)]
+        starts = ranked.where(F.col(POSITION).isin(positions)).collect()
+    return {name: [start for start in starts if start[_MEASURE] == number] for number, name in enumerate(names)}
+
+
+def _start_positions(runs: Sequence[range], tiles: int) -> Iterator[int]:
+    """Where the second and later tiles begin among rows that take these runs of positions."""
+    ends = list(accumulate(map(len, runs)))
+    size, leftover = divmod(ends[-1], tiles)
+    for tile in range(1, min(tiles, ends[-1])):
+        rows_before = tile * size + min(tile, leftover)
+        run = bisect_right(ends, rows_before)
+        yield runs[run][rows_before - ends[run]]
