@@ -1,7 +1,7 @@
 """The dictionary's rules for rows: lists of the offenders, and a gate that sorts them out."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from starmart.operators.joins import lookup, measured
 from starmart.plans.lines import days_to_ship, join_lines
 from starmart.sources.schemas import CUSTOMERS, PRODUCTS, SALES, Table
 from starmart.sources.scratch import materialize, scratch_scope
-from starmart.sources.store import Replace, Store
+from starmart.sources.store import Replace, Staged, Store
 from starmart.sources.tables import read_checked, read_checked_star, read_star, read_table
 
 REPORT_TABLE = "validation_report"
@@ -62,22 +62,24 @@ class Inspection:
     rows: DataFrame
     rules: Mapping[str, Column]
 
-    def passing(self) -> DataFrame:
-        return self.rows.where(~self._fails()).select(*self.table.columns)
-
-    def failing(self) -> DataFrame:
+    def split(self, store: Store) -> tuple[Staged, Staged]:
+        """Write the passing and the failing rows in one pass, the latter with their `broken_rules`."""
         broken = F.array_compact(F.array(*(F.when(condition, rule) for rule, condition in self.rules.items())))
-        return self.rows.where(self._fails()).select(*self.table.columns, broken.alias("broken_rules"))
-
-    def report(self) -> DataFrame:
-        failures = {rule: F.count_if(condition) for rule, condition in {**self.rules, "any": self._fails()}.items()}
-        counts = self.rows.agg(F.count("*").alias("checked_rows"), *named(failures))
+        verdict = F.when(any_of(self.rules.values()), broken).alias("broken_rules")
+        judged = self.rows.select(*self.table.columns, verdict)
+        tables = f"{self.table.name}_valid", f"{self.table.name}_quarantine"
+        passing, failing = store.stage_split(judged, F.col("broken_rules").isNull(), tables)
+        return replace(passing, rows=passing.rows.drop("broken_rules")), failing
+
+    def report(self, passing: Staged, failing: Staged) -> DataFrame:
+        """The failures per rule. Of the passing rows, only the number is read."""
+        failures = {rule: F.count_if(F.array_contains("broken_rules", rule)) for rule in self.rules}
+        failures["any"] = F.count("broken_rules")
+        checked = union_all([passing.rows, failing.rows], pad=True)
+        counts = checked.agg(F.count("*").alias("checked_rows"), *named(failures))
         by_rule = counts.unpivot("checked_rows", list(failures), "rule", "failed_rows")
         return by_rule.select(F.lit(self.table.name).alias("table_name"), "rule", "checked_rows", "failed_rows")
 
-    def _fails(self) -> Column:
-        return F.coalesce(any_of(self.rules.values()), F.lit(False))
-
 
 def inspect_star(sales: DataFrame, customers: DataFrame, products: DataFrame) -> list[Inspection]:
     sales_rules = {
@@ -109,12 +111,10 @@ def validate_star(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Stores `<table>_valid`, `<table>_quarantine` and `validation_report` in one commit.
     """
     inspections = inspect_star(*read_checked_star(spark, data_dir))
-    writes = [Replace(REPORT_TABLE, union_all(inspection.report() for inspection in inspections))]
-    for inspection in inspections:
-        writes.append(Replace(f"{inspection.table.name}_valid", inspection.passing()))
-        writes.append(Replace(f"{inspection.table.name}_quarantine", inspection.failing()))
     store = Store(spark, out_dir)
-    store.commit(writes)
+    passing, failing = zip(*side_by_side(spark, lambda inspection: inspection.split(store), inspections))
+    report = union_all(map(Inspection.report, inspections, passing, failing))
+    store.commit([*passing, *failing, Replace(REPORT_TABLE, report)])
     return store.read(REPORT_TABLE)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import each_month, month_number, month_start
 from starmart.functions.numbers import growth_pct, money, money_sum, or_zero
+from starmart.operators.frames import fits_broadcast
 from starmart.plans.lines import dated, with_profit
 from starmart.sources.schemas import PRODUCTS, SALES
 from starmart.sources.store import Store
@@ -30,8 +31,26 @@ def month_trends_from_totals(monthly: DataFrame, *carried: str) -> DataFrame:
     return monthly.select(*_month_columns(), *_growth_columns(*earlier), *carried)
 
 
+def priced_measures() -> dict[str, Column]:
+    """A line's amount and quantity if it has both. Their sums give the sum of `line_profit` at any cost."""
+    priced = F.col("sales_amount").isNotNull() & F.col("quantity").isNotNull()
+    return {"priced_revenue": F.when(priced, money("sales_amount")), "priced_units": F.when(priced, F.col("quantity"))}
+
+
+def cost_product_months(product_months: DataFrame, products: DataFrame) -> DataFrame:
+    """The profit of each month, from sums of `priced_measures` per product and month."""
+    profit = F.col("priced_revenue") - F.col("cost") * F.col("priced_units")
+    costed = product_months.join(products.select("product_key", "cost"), "product_key")
+    return costed.groupBy("month_start").agg(money_sum(profit).alias("monthly_profit"))
+
+
 def build_month_trends(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Trends over the months that have sales. Across a missing month the comparisons reach further."""
+    if not fits_broadcast(products.select("product_key", "cost")):
+        # Shuffle sums, not lines, to meet a large catalogue.
+        by_product = dated(sales).groupBy("product_key", month_start("order_date").alias("month_start"))
+        sums = by_product.agg(*(F.sum(value).alias(name) for name, value in priced_measures().items()))
+        return month_trends_from_totals(cost_product_months(sums, products))
     return month_trends_from_totals(sum_by_month(sales, products))
 
 

@@ -8,7 +8,9 @@ from starmart.plans.customers.wide_table import build_customer_360
 from starmart.plans.ingest.loads import dq_csv_rejects
 from starmart.plans.logistics.wide_table import build_country_logistics
 from starmart.plans.products.wide_table import build_product_360
+from starmart.plans.quality.rules import inspect_star
 from starmart.plans.sales.trends import build_month_trends
+from starmart.sources.store import Store
 from starmart.sources.tables import read_star
 
 
@@ -36,6 +38,18 @@ def test_a_dimension_is_broadcast_only_if_it_passes_the_size_check(spark, crowde
     assert "Broadcast" not in plan_of(build_country_logistics(*read_star(crowded, odd_dir)[:2]))
 
 
+def test_lines_are_summed_before_they_meet_a_large_catalogue(crowded, odd_dir, plan_of):
+    sales, _, products = read_star(crowded, odd_dir)
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan_of(build_month_trends(sales, products)))
+    assert shuffled and not any("sales_amount" in columns for columns in shuffled)
+
+
+def test_validation_reports_from_what_it_wrote_without_flagging_the_facts_again(spark, odd_dir, out_dir):
+    inspection = inspect_star(*read_star(spark, odd_dir))[0]
+    files = inspection.report(*inspection.split(Store(spark, out_dir))).inputFiles()
+    assert files and all(out_dir in file for file in files)
+
+
 def test_scoring_does_not_shuffle_the_wide_customer_rows(spark, odd_dir, plan_of):
     plan = plan_of(build_customer_360(*read_star(spark, odd_dir)))
     assert not any("customer_name" in columns for columns in re.findall(r"\) Exchange\nInput (.*)", plan))
