@@ -1,14 +1,18 @@
 """What a load of changes adds to those that a job has already applied."""
 
+from collections.abc import Iterable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from starmart.concurrency import side_by_side
 from starmart.operators.changes import apply_changes, is_delete, newer_than, winning_changes
 from starmart.operators.joins import lookup
-from starmart.sources.schemas import Table
+from starmart.sources.schemas import Delivery, Table
 from starmart.sources.scratch import materialize
 from starmart.sources.store import Store, Upsert
+from starmart.sources.tables import read_tables
 
 
 class ChangeLoad:
@@ -26,6 +30,7 @@ class ChangeLoad:
         self.fresh = materialize(winning_changes(feed.drop("published_at"), table.key))
         if self._applied is not None:
             self.fresh = materialize(newer_than(self.fresh, store.matching(ledger, self.fresh, table.key), table.key))
+        self.has_news = not self.fresh.isEmpty()
 
     @cached_property
     def before(self) -> DataFrame:
@@ -33,7 +38,7 @@ class ChangeLoad:
 
     @cached_property
     def after(self) -> DataFrame:
-        return self.apply_to(self.before)
+        return self.apply_to(self.before) if self.has_news else self.before
 
     @property
     def added(self) -> DataFrame:
@@ -45,9 +50,20 @@ class ChangeLoad:
         return self.earlier_rows_of(self.fresh.select(*self._key))
 
     def earlier_rows_of(self, values: DataFrame, null_safe: bool = False) -> DataFrame:
-        """The rows before the load that equal a row of `values` in all its columns."""
+        """The rows before the load that equal a row of the stored `values` in all its columns."""
+        if values.isEmpty():
+            return self.snapshot.limit(0)
         return lookup(self.before, values, values.columns, "left_semi", null_safe=null_safe, probe=self.snapshot)
 
+    def removed_or_of(self, values: DataFrame) -> DataFrame:
+        """The rows that are `removed` or among the `earlier_rows_of` distinct `values`, found in one scan."""
+        if values.isEmpty():
+            return self.removed
+        rows = self.before
+        for flag, keys in {"_is_removed": self.fresh.select(*self._key), "_is_wanted": values}.items():
+            rows = lookup(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left", probe=self.snapshot)
+        return rows.where("_is_removed OR _is_wanted").select(*self.snapshot.columns)
+
     def apply_to(self, rows: DataFrame) -> DataFrame:
         return apply_changes(rows, self.fresh, self._key, probe=self.snapshot)
 
@@ -58,3 +74,20 @@ class ChangeLoad:
 
     def record(self) -> Upsert:
         return Upsert(self._ledger, self.fresh, self._key)
+
+
+def read_loads(
+    store: Store, job: str, data_dir: str, feeds: Sequence[Delivery], published: Column | None = None
+) -> list[ChangeLoad]:
+    """A load of each feed against the job's own ledgers, of all changes or of those that are `published`."""
+
+    def read(feed: Delivery) -> ChangeLoad:
+        snapshot, changes = read_tables(store.spark, data_dir, feed.target, feed)
+        changes = changes if published is None else changes.where(published)
+        return ChangeLoad(store, f"{job}_{feed.name}", feed.target, snapshot, changes)
+
+    return side_by_side(store.spark, read, feeds)
+
+
+def records(loads: Iterable[ChangeLoad]) -> list[Upsert]:
+    return [load.record() for load in loads if load.has_news]

@@ -5,42 +5,46 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import any_of
 from starmart.plans.incremental.ledger import ChangeLoad
-from starmart.sources.schemas import CUSTOMER_FEED, CUSTOMERS, PRODUCT_FEED, PRODUCTS, SALES, SALES_FEED, Table
+from starmart.sources.schemas import CUSTOMER_FEED, PRODUCT_FEED, SALES_FEED, Delivery
 from starmart.sources.scratch import scratch_scope
 from starmart.sources.store import Append, Replace, Store, Upsert
-from starmart.sources.tables import read_tables
+from starmart.sources.tables import read_tables, tables_fingerprint
 
 
 @scratch_scope()
-def merge_feed(store: Store, table: Table, snapshot: DataFrame, feed: DataFrame) -> DataFrame:
-    """Merge a load of changes into the stored table and return it, with each row's `change_id`.
+def merge_feed(store: Store, data_dir: str, delivery: Delivery) -> DataFrame:
+    """Merge a feed into its stored table and return that, with each row's `change_id`.
 
-    The first load writes the whole table; later ones write only the keys they change. Changes with
-    a null in the key go to `<table>_change_quarantine`, once each.
+    The first load writes the whole table, and so does one after the source table's files have changed.
+    Others write only the keys they change. Changes with a null in the key go to
+    `<table>_change_quarantine`, once each.
     """
+    table = delivery.target
     store.pin(f"{table.name}_source", "change feed")
-    snapshot = snapshot.withColumn("change_id", F.lit(None).cast("long"))
-    ledger, quarantine = f"{table.name}_changes", f"{table.name}_change_quarantine"
-    load = ChangeLoad(store, ledger, table, snapshot, feed)
-    if ledger in store:
+    snapshot, feed = read_tables(store.spark, data_dir, table, delivery)
+    ledger, quarantine, mark = f"{table.name}_changes", f"{table.name}_change_quarantine", f"{table.name}_snapshot"
+    load = ChangeLoad(store, ledger, table, snapshot.withColumn("change_id", F.lit(None).cast("long")), feed)
+    files = tables_fingerprint(store.spark, data_dir, table)
+    if store.marks.get(mark) == files:
         merged = Upsert(table.name, load.added, table.key, cleared=load.fresh)
     else:
         merged = Replace(table.name, load.after)
     keyless = feed.where(any_of(F.col(name).isNull() for name in table.key)).distinct()
-    store.commit([merged, load.record(), Append(quarantine, store.unseen(quarantine, keyless, ["change_id"]))])
+    quarantined = Append(quarantine, store.unseen(quarantine, keyless, ["change_id"]), ["change_id"])
+    store.commit([merged, load.record(), quarantined], {mark: files})
     return store.read(table.name)
 
 
 def upsert_fact_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge new, shipped, corrected and cancelled order lines into the stored fact table."""
-    return merge_feed(Store(spark, out_dir), SALES, *read_tables(spark, data_dir, SALES, SALES_FEED))
+    return merge_feed(Store(spark, out_dir), data_dir, SALES_FEED)
 
 
 def upsert_dim_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the stored customer dimension current from its change feed."""
-    return merge_feed(Store(spark, out_dir), CUSTOMERS, *read_tables(spark, data_dir, CUSTOMERS, CUSTOMER_FEED))
+    return merge_feed(Store(spark, out_dir), data_dir, CUSTOMER_FEED)
 
 
 def upsert_dim_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the stored product dimension current from its change feed."""
-    return merge_feed(Store(spark, out_dir), PRODUCTS, *read_tables(spark, data_dir, PRODUCTS, PRODUCT_FEED))
+    return merge_feed(Store(spark, out_dir), data_dir, PRODUCT_FEED)

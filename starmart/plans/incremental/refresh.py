@@ -2,7 +2,8 @@
 
 Beside each wide table lie the totals that it is finished from. A load adjusts only the totals it
 touches; the fact table is scanned to find the lines concerned, but not aggregated again. Ranks and
-shares depend on all rows, so the finishing step runs anew, over the totals.
+shares depend on all rows, so the finishing step runs anew, over the totals. A load with nothing new
+reads no facts. If the star's files have changed, the totals are built again from the merged tables.
 """
 
 from abc import ABC, abstractmethod
@@ -14,7 +15,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.concurrency import at_once, side_by_side
+from starmart.concurrency import at_once
 from starmart.functions.columns import named
 from starmart.functions.dates import month_start
 from starmart.functions.numbers import money
@@ -22,16 +23,16 @@ from starmart.operators.frames import union_all
 from starmart.operators.joins import lookup
 from starmart.operators.tallies import Tally
 from starmart.plans.customers.wide_table import customer_360_from_totals, sum_by_customer
-from starmart.plans.incremental.ledger import ChangeLoad
+from starmart.plans.incremental.ledger import ChangeLoad, read_loads, records
 from starmart.plans.lines import apply_cost, dated, product_measures, with_profit
 from starmart.plans.logistics.wide_table import country_logistics_from_totals, country_orders, country_tally
 from starmart.plans.products.wide_table import ATTRIBUTES, product_360_from_totals
-from starmart.plans.sales.trends import month_trends_from_totals
+from starmart.plans.sales.trends import cost_product_months, month_trends_from_totals, priced_measures
 from starmart.settings import REPORT_DATE, SLA_DAYS
-from starmart.sources.schemas import CUSTOMER_FEED, PRODUCT_FEED, PRODUCTS, SALES_FEED, Delivery
+from starmart.sources.schemas import CUSTOMER_FEED, PRODUCT_FEED, PRODUCTS, SALES_FEED, Delivery, Table
 from starmart.sources.scratch import materialize, scratch_scope
 from starmart.sources.store import Replace, Store, Write
-from starmart.sources.tables import read_table, read_tables
+from starmart.sources.tables import read_table, read_tables, tables_fingerprint
 
 
 class Refresh(ABC):
@@ -39,6 +40,8 @@ class Refresh(ABC):
 
     table: ClassVar[str]
     feeds: ClassVar[Sequence[Delivery]]
+    # Star tables that it reads without following their feeds.
+    static_tables: ClassVar[Sequence[Table]] = ()
     # The columns of the first version that are kept as `<table>_baseline`, to report against.
     baseline_columns: ClassVar[Sequence[str]]
 
@@ -57,37 +60,56 @@ class Refresh(ABC):
     def further_writes(self, *loads: ChangeLoad) -> list[Write]:
         return []
 
-    def apply(self, store: Store, snapshots: Sequence[DataFrame], changes: Sequence[DataFrame]) -> None:
-        """Apply one load of every feed in a single commit, after storing the snapshot's table if need be."""
-
-        def prepare(position: int) -> ChangeLoad:
-            feed = self.feeds[position]
-            return ChangeLoad(store, f"{self.table}_{feed.name}", feed.target, snapshots[position], changes[position])
+    def pin_settings(self, store: Store) -> None:
+        """Refuse to continue totals that were summed under other settings."""
+
+    def finished_as(self) -> str:
+        """The settings on which only the finishing step depends."""
+        return ""
+
+    def writes(self, store: Store, totals_table: str, star: str, loads: Sequence[ChangeLoad]) -> list[Write]:
+        """What must be written after the loads, if anything. `star` is the fingerprint of their snapshots."""
+        finished_as = f"{totals_table} {self.finished_as()}"
+        if store.built_from(totals_table) != star:
+            totals = materialize(self.totals(*(load.after for load in loads)))
+        elif any(load.has_news for load in loads):
+            totals = materialize(self.adjust(store.read(totals_table), *loads))
+        elif store.built_from(self.table) != finished_as:
+            totals = store.read(totals_table)
+        else:
+            return []
+        return [
+            Replace(totals_table, totals, built_from=star),
+            Replace(self.table, self.finish(totals, *(load.after for load in loads)), built_from=finished_as),
+        ]
 
+    def run(self, store: Store, data_dir: str) -> tuple[DataFrame, DataFrame]:
+        """Apply the feeds in `data_dir` in a single commit, and return the baseline and the refreshed table."""
+        self.pin_settings(store)
+        star = tables_fingerprint(store.spark, data_dir, *(feed.target for feed in self.feeds), *self.static_tables)
         with scratch_scope():
-            _, loads = at_once(
+            baseline, loads = at_once(
                 store.spark,
-                lambda: self._start(store, snapshots),
-                lambda: side_by_side(store.spark, prepare, range(len(self.feeds))),
+                lambda: self._start(store, data_dir, star),
+                lambda: read_loads(store, self.table, data_dir, self.feeds),
             )
-            totals = materialize(self.adjust(store.read(f"{self.table}_totals"), *loads))
-            writes = self._results(totals, [load.after for load in loads])
-            if f"{self.table}_baseline" not in store:
-                writes.append(Replace(f"{self.table}_baseline", store.read(self.table).select(*self.baseline_columns)))
-            store.commit([*writes, *self.further_writes(*loads), *(load.record() for load in loads)])
-
-    def run(self, store: Store, data_dir: str) -> tuple[DataFrame, DataFrame]:
-        """Apply the feeds in `data_dir`, and return the baseline and the refreshed table."""
-        snapshots = read_tables(store.spark, data_dir, *(feed.target for feed in self.feeds))
-        self.apply(store, snapshots, read_tables(store.spark, data_dir, *self.feeds))
+            if writes := self.writes(store, f"{self.table}_totals", star, loads):
+                store.commit([*baseline, *writes, *self.further_writes(*loads), *records(loads)])
+        store.bind_views([self.table])
         return store.read(f"{self.table}_baseline"), store.read(self.table)
 
-    def _start(self, store: Store, snapshots: Sequence[DataFrame]) -> None:
-        if f"{self.table}_totals" not in store:
-            store.commit(self._results(materialize(self.totals(*snapshots)), snapshots))
-
-    def _results(self, totals: DataFrame, tables: Sequence[DataFrame]) -> list[Write]:
-        return [Replace(f"{self.table}_totals", totals), Replace(self.table, self.finish(totals, *tables))]
+    def _start(self, store: Store, data_dir: str, star: str) -> list[Write]:
+        """Store the snapshot's table in the first run. If the star has changed since, return its new baseline."""
+        if store.built_from(f"{self.table}_baseline") == star:
+            return []
+        snapshots = read_tables(store.spark, data_dir, *(feed.target for feed in self.feeds))
+        totals = materialize(self.totals(*snapshots))
+        table = self.finish(totals, *snapshots)
+        baseline = Replace(f"{self.table}_baseline", table.select(*self.baseline_columns), built_from=star)
+        if f"{self.table}_totals" in store:
+            return [baseline]
+        store.commit([baseline, Replace(f"{self.table}_totals", totals, built_from=star), Replace(self.table, table)])
+        return []
 
 
 @dataclass
@@ -107,9 +129,10 @@ class CustomerRefresh(Refresh):
         return sum_by_customer(sales.dropna(subset="customer_key"), products)
 
     def adjust(self, totals: DataFrame, sales: ChangeLoad, customers: ChangeLoad, products: ChangeLoad) -> DataFrame:
-        recosted = sales.earlier_rows_of(products.keys_changed_in("cost"))
-        affected = union_all(lines.select("customer_key") for lines in (sales.added, sales.removed, recosted))
-        affected = materialize(affected.distinct())
+        restated = sales.removed_or_of(products.keys_changed_in("cost"))
+        affected = materialize(union_all(lines.select("customer_key") for lines in (sales.added, restated)).distinct())
+        if affected.isEmpty():
+            return totals
         their_lines = lookup(sales.after, affected, "customer_key", "left_semi", probe=sales.snapshot)
         summed = sum_by_customer(their_lines, products.after, probe=sales.snapshot)
         return totals.join(affected, "customer_key", "left_anti").unionByName(summed)
@@ -117,6 +140,9 @@ class CustomerRefresh(Refresh):
     def finish(self, totals: DataFrame, sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
         return customer_360_from_totals(totals, customers, self.today)
 
+    def finished_as(self) -> str:
+        return f"on {self.today}"
+
 
 class ProductRefresh(Refresh):
     """The totals hold units, not cost, so a new cost restates a product without reading its lines."""
@@ -157,6 +183,7 @@ class MonthRefresh(Refresh):
 
     table = "month_trends"
     feeds = (SALES_FEED,)
+    static_tables = (PRODUCTS,)
     baseline_columns = ("month_start", "monthly_profit")
 
     def totals(self, sales: DataFrame) -> DataFrame:
@@ -177,6 +204,31 @@ class MonthRefresh(Refresh):
         return Tally(["month_start"], {"monthly_profit": money("line_profit")})
 
 
+class RecostedMonthRefresh(Refresh):
+    """The trends when products change too. The totals are per product and month, and hold units, not cost."""
+
+    table = "month_trends"
+    feeds = (SALES_FEED, PRODUCT_FEED)
+    baseline_columns = MonthRefresh.baseline_columns
+
+    def totals(self, sales: DataFrame, products: DataFrame) -> DataFrame:
+        return self._tally().of(self._by_month(sales))
+
+    def adjust(self, totals: DataFrame, sales: ChangeLoad, products: ChangeLoad) -> DataFrame:
+        return self._tally().update(totals, self._by_month(sales.added), self._by_month(sales.removed))
+
+    def finish(self, totals: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
+        return month_trends_from_totals(cost_product_months(totals, products))
+
+    @staticmethod
+    def _by_month(lines: DataFrame) -> DataFrame:
+        return dated(lines).withColumn("month_start", month_start("order_date"))
+
+    @staticmethod
+    def _tally() -> Tally:
+        return Tally(["product_key", "month_start"], priced_measures())
+
+
 @dataclass
 class LogisticsRefresh(Refresh):
     """Orders with a changed line or a moved customer are taken out as they were and put in as they are."""
@@ -187,9 +239,8 @@ class LogisticsRefresh(Refresh):
     feeds = (SALES_FEED, CUSTOMER_FEED)
     baseline_columns = ("country", "late_shipment_rate")
 
-    def apply(self, store: Store, snapshots: Sequence[DataFrame], changes: Sequence[DataFrame]) -> None:
+    def pin_settings(self, store: Store) -> None:
         store.pin(f"{self.table}_sla_days", self.sla_days)
-        super().apply(store, snapshots, changes)
 
     def totals(self, sales: DataFrame, customers: DataFrame) -> DataFrame:
         return country_tally(self.sla_days).of(country_orders(sales, customers))
