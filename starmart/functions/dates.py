@@ -40,6 +40,11 @@ def utc_hour_start(instant: ColumnLike) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
 
 
+def utc_day_end(day: date) -> Column:
+    """The instant at which the next day begins in UTC."""
+    return F.timestamp_micros(F.lit(((day - date(1970, 1, 1)).days + 1) * 24 * MICROS_PER_HOUR))
+
+
 def month_end(day: date, months_later: int = 0) -> date:
     """The last day of the month that lies `months_later` after the month of `day`."""
     year, month = divmod(day.year * 12 + day.month - 1 + months_later, 12)

@@ -35,6 +35,7 @@ from starmart.plans.customers.wide_table import (
     customer_rfm_scores,
 )
 from starmart.plans.incremental.history import customer_country_history, profit_at_order_time_cost
+from starmart.plans.incremental.live import live_wide_tables
 from starmart.plans.incremental.merges import upsert_dim_customers, upsert_dim_products, upsert_fact_sales
 from starmart.plans.incremental.refresh import (
     refresh_country_logistics,
@@ -92,6 +93,7 @@ from starmart.plans.products.wide_table import (
     product_pareto_tier,
     product_running_profit,
 )
+from starmart.plans.products.working_capital import inventory_working_capital
 from starmart.plans.publishing.dashboards import dashboard_hub_extracts
 from starmart.plans.publishing.wide_tables import csv_to_wide_tables, publish_wide_tables
 from starmart.plans.quality.profiles import dq_duplicate_keys, dq_null_profile, dq_order_conflicts
@@ -117,6 +119,7 @@ from starmart.plans.sales.trends import (
 )
 from starmart.streaming.feeds import stream_hourly_sales, stream_sla_alerts
 from starmart.streaming.ingest import stream_csv_ingest
+from starmart.streaming.stock import stream_reorder_alerts
 from starmart.streaming.wide_tables import (
     stream_country_logistics,
     stream_customer_kpis,
@@ -172,6 +175,7 @@ JOBS_BY_AREA = {
         sku_rationalization_impact,
         top_tier_safety_stock,
         top_tier_stockouts,
+        inventory_working_capital,
         marketing_reallocation,
         pareto_tier_summary,
         long_tail_candidates,
@@ -230,6 +234,7 @@ JOBS_BY_AREA = {
         refresh_product_360,
         refresh_month_trends,
         refresh_country_logistics,
+        live_wide_tables,
     ),
     "Streaming": (
         stream_monthly_profit,
@@ -238,6 +243,7 @@ JOBS_BY_AREA = {
         stream_customer_kpis,
         stream_hourly_sales,
         stream_sla_alerts,
+        stream_reorder_alerts,
         stream_csv_ingest,
     ),
     "Approximate": (

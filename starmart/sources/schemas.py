@@ -117,6 +117,12 @@ PRODUCTS = Table(
 
 STAR = (SALES, CUSTOMERS, PRODUCTS)
 
+STOCK = Table(
+    "stock_levels",
+    ("product_key", "stock_date"),
+    {"product_key": LongType(), "stock_date": DateType(), "units_on_hand": IntegerType()},
+)
+
 
 def _extract(name: str, target: Table) -> Delivery:
     """One row per line of a raw CSV file."""

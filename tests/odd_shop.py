@@ -8,7 +8,7 @@ from decimal import Decimal
 from random import Random
 
 from starmart.sources.schemas import CUSTOMERS, PRODUCTS, SALES, Table
-from tests.shop import change, csv_lines
+from tests.shop import change, csv_lines, reading
 
 CUSTOMER_KEYS = [7, -(2**63), 2**63 - 1, -1, 0, *range(10, 70)]
 PRODUCT_KEYS = [3, -(2**63), 2**63 - 1, -1, 0, *range(10, 40)]
@@ -35,6 +35,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "sales_csv": _extract(draw, SALES, sales),
         "customers_csv": _extract(draw, CUSTOMERS, customers + [_customer(draw, 7) for _ in range(30)]),
         "products_csv": _extract(draw, PRODUCTS, products + [_product(draw, 3) for _ in range(20)]),
+        "stock_levels": [_reading(draw) for _ in range(300)],
     }
 
 
@@ -98,6 +99,11 @@ def _product(draw: Random, key: int) -> dict:
     return {"product_key": key, **_with_nulls(draw, row)}
 
 
+def _reading(draw: Random) -> dict:
+    day = date(2020, 10, 31) + timedelta(days=16 * draw.randrange(125))
+    return _with_nulls(draw, reading(day, draw.choice([-3, 0, 0, 1, 2, 5, 400]), _key(draw, PRODUCT_KEYS)))
+
+
 def _feed(draw: Random, table: Table, rows: list[dict]) -> list[dict]:
     changes = []
     for change_id, row in enumerate(rows):

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from starmart.sources.schemas import EXTRACTS, FEEDS, STAR, Table
+from starmart.sources.schemas import EXTRACTS, FEEDS, STAR, STOCK, Table
 
 FEED_START = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
@@ -24,7 +24,7 @@ class Shop:
     def add(self, **rows_by_table: Iterable[dict]) -> str:
         """Add one file to each named table and return the folder. Tables never named are empty."""
         self._deliveries += 1
-        for table in (*STAR, *EXTRACTS, *FEEDS):
+        for table in (*STAR, *EXTRACTS, *FEEDS, STOCK):
             path = self.folder / f"{table.name}.parquet"
             if table.name in rows_by_table or not path.exists():
                 path.mkdir(parents=True, exist_ok=True)
@@ -49,6 +49,10 @@ def product(key: int | None = 1, **values: object) -> dict:
     return {"product_key": key, "cost": 4, **usual, **values}
 
 
+def reading(day: str | date | None, units: int | None, product: int | None = 1) -> dict:
+    return {"product_key": product, "stock_date": day, "units_on_hand": units}
+
+
 def change(change_id: int, op: str, row: dict, hour: float = 0, delay_hours: float = 0) -> dict:
     """A delivery of `row`, changed `hour` hours into the feed and published `delay_hours` later."""
     changed_at = FEED_START + timedelta(hours=hour)

@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, datetime, timezone
 from pathlib import Path
 
 import pytest
@@ -27,6 +27,12 @@ def test_options_take_the_types_of_the_parameters():
     assert (parsed.out_dir, parsed.today, parsed.poll_seconds, parsed.sla_days) == ("out", date(2026, 1, 31), 5, 7)
 
 
+def test_a_scheduled_run_can_ask_for_the_current_day():
+    before = datetime.now(timezone.utc).date()
+    parsed = build_parser().parse_args("live_wide_tables in out --today now".split())
+    assert before <= parsed.today <= datetime.now(timezone.utc).date()
+
+
 def test_a_job_runs_and_saves_its_result(spark, shop, out_dir):
     main(["customer_age_band", shop.add(dim_customers=[customer()]), "--today", "2030-06-15", "--save", out_dir])
     assert values(spark.read.parquet(out_dir), "customer_key", "age", "age_group") == {1: (40, "40-49")}

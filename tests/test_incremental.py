@@ -1,12 +1,17 @@
 """Feeds applied in several loads, out of order, with repeats and stops, must equal one full rebuild."""
 
+import os
+from datetime import date
+
 import pytest
 
 from starmart.jobs import JOBS
 from starmart.plans.incremental.history import customer_country_history
+from starmart.plans.incremental.live import live_wide_tables
 from starmart.plans.incremental.merges import upsert_fact_sales
 from starmart.plans.incremental.refresh import refresh_country_logistics, refresh_month_trends
 from starmart.plans.ingest.loads import ingest_sales_csv
+from starmart.plans.publishing.wide_tables import publish_wide_tables
 from starmart.sources.schemas import FEEDS
 from starmart.sources.store import Store
 from tests.compare import assert_as_defined, defined, values
@@ -28,17 +33,16 @@ FOLLOWERS = [
 def test_overlapping_loads_in_any_order_give_the_same_result(spark, odd_dir, tmp_path, check_each):
     tables = odd_tables()
 
-    def load(left_out):
-        """The star with two thirds of each feed, whose rows are in random order."""
-        feeds = {feed.name: [row for at, row in enumerate(tables[feed.name]) if at % 3 != left_out] for feed in FEEDS}
-        return Shop(tmp_path / f"load{left_out}").add(**{**tables, **feeds})
-
-    first, second = load(0), load(1)
+    def feeds(left_out):
+        """Two thirds of each feed, whose rows are in random order."""
+        return {feed.name: [row for at, row in enumerate(tables[feed.name]) if at % 3 != left_out] for feed in FEEDS}
 
     def check(job, wide_table=None, *followed):
-        out_dir = str(tmp_path / job / "out")
-        JOBS[job](spark, first, out_dir)
-        assert_as_defined(JOBS[job](spark, second, out_dir), odd_dir, job)
+        shop, out_dir = Shop(tmp_path / job / "data"), str(tmp_path / job / "out")
+        JOBS[job](spark, shop.add(**{**tables, **feeds(0)}), out_dir)
+        for delivered in shop.folder.glob("*_feed.parquet/*"):
+            delivered.unlink()
+        assert_as_defined(JOBS[job](spark, shop.add(**feeds(1)), out_dir), odd_dir, job)
         if wide_table:
             merged = {name: defined(odd_dir, f"upsert_{name}").to_pylist() for name in followed}
             merged_dir = Shop(tmp_path / job / "merged").add(**{**tables, **merged})
@@ -92,3 +96,54 @@ def test_a_merge_does_not_replace_a_table_that_was_loaded_from_csv(spark, empty_
     ingest_sales_csv(spark, empty_dir, out_dir)
     with pytest.raises(ValueError, match="CSV extracts, not change feed"):
         upsert_fact_sales(spark, empty_dir, out_dir)
+
+
+def test_a_refresh_shows_through_the_catalog_view_in_another_session(spark, shop, out_dir):
+    data_dir = shop.add(dim_customers=[customer()], dim_products=[product()], fact_sales=[sale("A")])
+    publish_wide_tables(spark, data_dir, out_dir, database="refreshed")
+    shop.add(sales_feed=[change(1, "insert", sale("B"))])
+    refresh_month_trends(spark.newSession(), data_dir, out_dir)
+    assert spark.newSession().table("refreshed.month_trends").first().monthly_profit == 12
+
+
+def test_a_star_that_changed_outside_the_feed_is_merged_anew(spark, shop, out_dir):
+    data_dir = shop.add(dim_products=[product()], fact_sales=[sale("A")], sales_feed=[change(1, "insert", sale("B"))])
+    for job in (refresh_month_trends, upsert_fact_sales):
+        job(spark, data_dir, out_dir)
+    shop.add(fact_sales=[sale("C"), sale("D")], sales_feed=[change(2, "delete", sale("C"))])
+    assert values(refresh_month_trends(spark, data_dir, out_dir), "monthly_profit", "old_profit") == {18: 18}
+    assert set(values(upsert_fact_sales(spark, data_dir, out_dir), "order_number", "change_id")) == set("ABD")
+
+
+def test_live_tables_move_together_and_age_without_reading_facts(spark, shop, out_dir, faults):
+    def advance(day):
+        live_wide_tables(spark, data_dir, out_dir, today=day, since=day, database="live")
+
+    def seen():
+        reader = spark.newSession()
+        profile, month = reader.table("live.customer_360").first(), reader.table("live.month_trends").first()
+        return profile.age, profile.total_profit, month.monthly_profit
+
+    data_dir = shop.add(
+        dim_customers=[customer(birthdate="1990-01-03")],
+        dim_products=[product()],
+        fact_sales=[sale("A")],
+        sales_feed=[change(1, "insert", sale("B"), hour=1, delay_hours=23)],
+        product_feed=[change(1, "update", product(cost=1), hour=30), change(2, "update", product(cost=9), 2, 50)],
+    )
+    advance(date(2026, 1, 1))
+    with faults.stop(out_dir, at_commit=1, takes_effect=True):
+        advance(date(2026, 1, 2))
+    assert seen() == (35, 6, 6)
+
+    # The facts are made unreadable on purpose, keeping their size and time.
+    for file in (shop.folder / "fact_sales.parquet").iterdir():
+        before = file.stat()
+        file.write_bytes(bytes(before.st_size))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+    advance(date(2026, 1, 2))
+    assert seen() == (35, 18, 18)
+    advance(date(2026, 1, 3))
+    assert seen() == (36, 18, 18)
+    with pytest.raises(ValueError, match="already stands at 2026-01-03"):
+        advance(date(2026, 1, 2))

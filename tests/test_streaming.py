@@ -4,9 +4,10 @@ import pytest
 
 from starmart.jobs import JOBS
 from starmart.streaming.feeds import stream_hourly_sales, stream_sla_alerts
+from starmart.streaming.stock import stream_reorder_alerts
 from tests.compare import assert_as_defined, values
 from tests.odd_shop import odd_tables
-from tests.shop import Shop, change, customer, sale
+from tests.shop import Shop, change, customer, product, reading, sale
 
 SOURCES = {
     "stream_monthly_profit": "fact_sales",
@@ -16,6 +17,7 @@ SOURCES = {
     "stream_hourly_sales": "sales_feed",
     "stream_sla_alerts": "sales_feed",
     "stream_csv_ingest": "sales_csv",
+    "stream_reorder_alerts": "stock_levels",
 }
 
 
@@ -65,3 +67,17 @@ def test_an_unshipped_order_falls_overdue_as_the_days_pass(spark, shop, out_dir)
         return values(stream_sla_alerts(spark, data_dir, out_dir, today=date(2026, 3, day)), "order_number", "max_days")
 
     assert [alerts_on(day) for day in (8, 9, 12)] == [{}, {"A": 8}, {"A": 11}]
+
+
+def test_reorder_alerts_follow_the_newest_reading_and_the_lead_time(spark, shop, out_dir):
+    def deliver(*readings, lead_days=7):
+        alerts = stream_reorder_alerts(spark, shop.add(stock_levels=readings), out_dir, lead_days=lead_days)
+        return values(alerts, "product_key", "status", "days_of_cover")
+
+    # Product 1 is Top Tier and sells one unit a day on average. Its buffer is 83.2 and its reorder point 90.2.
+    sales = [sale(quantity=365, sales_amount=1467), sale(product=2)]
+    shop.add(dim_products=[product(1), product(2)], fact_sales=sales)
+    assert deliver(reading("2025-12-01", 90), reading("2025-12-01", 0, product=2)) == {1: ("reorder", 90)}
+    assert deliver(reading("2025-12-01", -2), reading("2025-12-09", None)) == {1: ("out", 0)}
+    assert deliver(reading("2025-12-03", 91), reading("2025-12-02", 0)) == {}
+    assert deliver(lead_days=14) == {1: ("below_buffer", 91)}
