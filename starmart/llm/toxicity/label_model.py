@@ -4,6 +4,9 @@ Each voter is conditioned on the label and on one other voter. These dependencie
 the most conditional mutual information (Friedman, Geiger and Goldszmidt, "Bayesian Network
 Classifiers", 1997), so voters that repeat each other are not counted twice. Tree and probabilities
 are fitted by expectation maximisation, which needs only the number of texts with each pattern of votes.
+
+No tree fits perfectly, and left alone the fit would relabel a whole common pattern to describe it better.
+So the model's verdict on a pattern is a prior, which any labelled texts with the same votes update.
 """
 
 from dataclasses import dataclass
@@ -14,6 +17,8 @@ _ITERATIONS = 25
 # Every text is first believed toxic to this degree, by its net number of toxic votes: 0 or less, 1, 2, 3 or more.
 _FIRST_BELIEF = np.array([0.001, 0.05, 0.6, 0.95])
 _PSEUDO_COUNT = 0.05
+# The verdict on a pattern weighs as much as this many labelled texts.
+_VERDICT_WEIGHT = 2.0
 
 
 @dataclass(frozen=True)
@@ -35,19 +40,25 @@ class LabelModel:
         return np.exp(toxic - np.logaddexp(clean, toxic))
 
 
-def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray, says_toxic: np.ndarray) -> LabelModel:
-    """Fit the model to patterns of `votes`, of which `counts[i]` texts have the i-th.
+def fit_label_model(
+    votes: np.ndarray, counts: np.ndarray, labelled: np.ndarray, toxic: np.ndarray, says_toxic: np.ndarray
+) -> tuple[LabelModel, np.ndarray]:
+    """Fit the model to distinct patterns of `votes`, and return it with each pattern's posterior label.
 
-    `known` is those texts' label, or NaN if they have none; no labels are needed. `says_toxic` tells the
-    voters for toxicity from those against it.
+    Of the `counts[i]` texts with the i-th pattern, `labelled[i]` have a label and `toxic[i]` a toxic one.
+    No labels are needed. `says_toxic` tells the voters for toxicity from those against it.
     """
+
+    def updated(verdict: np.ndarray) -> np.ndarray:
+        return (toxic + _VERDICT_WEIGHT * verdict) / (labelled + _VERDICT_WEIGHT)
+
     net_votes = votes @ np.where(says_toxic, 1, -1)
-    belief = _FIRST_BELIEF[np.clip(net_votes, 0, len(_FIRST_BELIEF) - 1)]
+    belief = updated(_FIRST_BELIEF[np.clip(net_votes, 0, len(_FIRST_BELIEF) - 1)])
     for _ in range(_ITERATIONS):
-        belief = np.where(np.isnan(known), belief, known)
-        model = _maximise(votes, counts * np.stack([1 - belief, belief]), says_toxic)
-        belief = model.posterior(votes)
-    return model
+        expected = toxic + (counts - labelled) * belief
+        model = _maximise(votes, np.stack([counts - expected, expected]), says_toxic)
+        belief = updated(model.posterior(votes))
+    return model, belief
 
 
 def _maximise(votes: np.ndarray, weights: np.ndarray, says_toxic: np.ndarray) -> LabelModel:

@@ -1,8 +1,8 @@
 """Lexicons learned from labelled examples, for abuse that no given list knows.
 
 A candidate is a word or stem that toxic examples hold far more often than chance allows. Rare words
-pass that test just by standing in a much copied toxic text, so each toxic example then names the few
-candidates that explain it best, and only terms named by several examples are kept.
+pass that test just by standing in a much copied toxic text, and a stem by covering one abusive word. So each
+example then names its few strongest candidates, and a term is kept if several name it, mostly toxic ones.
 """
 
 from collections.abc import Iterator
@@ -32,8 +32,9 @@ def mine_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
     # Of equally strong terms, the narrowest claims the least.
     strongest_first = [F.desc("strength"), F.col("term").endswith("*"), -F.length("term"), "term"]
     candidates = _candidates(examples).orderBy(*strongest_first).limit(max_terms).toArrow()["term"]
-    named = map_shards(examples.where("toxic"), lambda shard: _explanations(shard, candidates), "term string")
-    terms = sorted(row.term for row in named.groupBy("term").count().where(F.col("count") >= MIN_EXAMPLES).collect())
+    named = map_shards(examples, lambda shard: _explanations(shard, candidates), "term string, toxic boolean")
+    upheld = (F.count_if("toxic") >= MIN_EXAMPLES) & (F.count_if("toxic") >= MIN_PRECISION * F.count("*"))
+    terms = sorted(row.term for row in named.groupBy("term").agg(upheld.alias("upheld")).where("upheld").collect())
     return [
         Lexicon("learned words", [term for term in terms if not term.endswith("*")]),
         Lexicon("learned terms", terms),
@@ -87,4 +88,5 @@ def _explanations(shard: pa.RecordBatch, candidates: pa.ChunkedArray) -> dict:
     rank = np.min(ranks, axis=0)[bags.word]
     entries = np.sort((bags.row << 32 | rank)[rank < len(candidates)])
     place = np.arange(len(entries)) - np.searchsorted(entries >> 32, entries >> 32)
-    return {"term": candidates.take(np.unique(entries[place < EVIDENCE_PER_TEXT]) & 0xFFFFFFFF)}
+    named = np.unique(entries[place < EVIDENCE_PER_TEXT])
+    return {"term": candidates.take(named & 0xFFFFFFFF), "toxic": shard["toxic"].take(named >> 32)}

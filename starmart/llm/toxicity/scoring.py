@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.columns import named
 from starmart.llm.common.arrays import as_lists, bounds_of, owners, ragged
 from starmart.llm.common.frames import filter_by_text, map_shards, working_space
 from starmart.llm.common.words import hash_strings
@@ -15,6 +16,7 @@ from starmart.llm.toxicity.label_model import LabelModel, fit_label_model
 from starmart.llm.toxicity.linear import SparseRows, fit_logistic, sigmoid
 from starmart.llm.toxicity.mining import mine_lexicons
 from starmart.llm.toxicity.voters import DEFAULT_CUES, Bags, Cue, cast_votes
+from starmart.operators.joins import lookup
 from starmart.sources.scratch import materialize
 
 REJECTED_FROM = 0.7
@@ -81,13 +83,15 @@ def train_toxicity_model(
 
         texts = texts.withColumn("text_hash", F.xxhash64("text"))
         ballots = materialize(_ballots(texts, cues))
-        tally = materialize(ballots.join(known, "doc_id", "left").groupBy("votes", "toxic").count())
-        patterns = tally.toArrow().sort_by([("votes", "ascending"), ("toxic", "ascending")])
-        votes, labelled = _unpacked(patterns["votes"], len(says_toxic)), patterns["toxic"].cast("double").to_numpy()
-        label_model = fit_label_model(votes, patterns["count"].to_numpy(), labelled, says_toxic)
-        sample = _training_sample(texts, ballots, tally, cues, limits)
-
-    targets = label_model.posterior(_unpacked(sample["votes"], len(says_toxic)))
+        by_pattern = ballots.join(known, "doc_id", "left").groupBy("votes")
+        figures = {"count": F.count("*"), "labelled": F.count("toxic"), "toxic": F.count_if("toxic")}
+        tally = materialize(by_pattern.agg(*named(figures)))
+        patterns, sample = tally.toArrow().sort_by("votes"), _training_sample(texts, ballots, tally, cues, limits)
+
+    votes = patterns["votes"].to_numpy()
+    cast = votes[:, None] >> np.arange(len(says_toxic)) & 1 == 1
+    label_model, posteriors = fit_label_model(cast, *(patterns[name].to_numpy() for name in figures), says_toxic)
+    targets = posteriors[np.searchsorted(votes, sample["votes"].to_numpy())]
     penalties = np.repeat([_WORD_PENALTY, _VOTE_PENALTY], [WORD_BUCKETS, 1 + len(says_toxic)])
     weights = fit_logistic(_weighted(*ragged(sample["features"])), targets, penalties, _PRIOR_MARGIN)
     return ToxicityModel(cues, label_model, weights)
@@ -127,17 +131,12 @@ def _ballots(texts: DataFrame, cues: Sequence[Cue]) -> DataFrame:
     return map_shards(texts, vote, "doc_id long, text_hash long, votes long, words long")
 
 
-def _unpacked(votes: pa.ChunkedArray, voters: int) -> np.ndarray:
-    return votes.to_numpy()[:, None] >> np.arange(voters) & 1 == 1
-
-
 def _training_sample(
     texts: DataFrame, ballots: DataFrame, tally: DataFrame, cues: Sequence[Cue], limits: Limits
 ) -> pa.Table:
     """The `votes` and `features` of distinct texts within the limits. Rare patterns of votes are drawn more often."""
-    sizes = tally.groupBy("votes").agg(F.sum("count").alias("count"))
     priority = F.abs(F.col("text_hash").cast("double")) * F.sqrt("count")
-    distinct = ballots.join(F.broadcast(sizes), "votes").select("text_hash", "votes", "words", "count").distinct()
+    distinct = lookup(ballots, tally, "votes").select("text_hash", "votes", "words", "count").distinct()
     drawn = distinct.orderBy(priority).limit(limits.training_rows).toArrow()
     drawn = drawn.filter(drawn["words"].to_numpy() <= limits.training_words)
     drawn = drawn.filter(drawn["words"].to_numpy().cumsum() <= limits.training_words)

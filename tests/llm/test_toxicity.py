@@ -87,11 +87,19 @@ def test_the_label_model_finds_accuracies_and_counts_a_copied_voter_once():
     rates = np.where(toxic[:, None], [0.8, 0.7, 0.6, 0.7, 0.5], [0.02, 0.05, 0.02, 0.04, 0.25])
     votes = rng.random(rates.shape) < rates
     votes = np.column_stack([votes, votes[:, 4], votes[:, 4]])
-    known = np.where(rng.random(len(toxic)) < 0.2, toxic, -1)
-    patterns, counts = np.unique(np.column_stack([votes, known]), axis=0, return_counts=True)
-    labels = np.where(patterns[:, -1] < 0, np.nan, patterns[:, -1])
+    labelled = rng.random(len(toxic)) < 0.2
+    patterns, pattern = np.unique(votes, axis=0, return_inverse=True)
+    counts = (np.bincount(pattern, counted) for counted in (None, labelled, labelled & toxic))
 
-    model = fit_label_model(patterns[:, :-1] == 1, counts, labels, np.ones(7, bool))
+    model, _ = fit_label_model(patterns, *counts, np.ones(7, bool))
     assert model.accuracies == pytest.approx([toxic[cast].mean() for cast in votes.T], abs=0.03)
     assert model.correlations[4, 5] > 0.99 and abs(model.correlations[0, 1]) < 0.05
     assert model.posterior(np.array([[0, 0, 0, 0, 1, 1, 1]]))[0] < 0.05
+
+
+def test_many_labelled_texts_overrule_a_tree_that_cannot_fit_them():
+    # The label is the parity of three votes, of which no two say anything.
+    patterns = np.arange(8)[:, None] >> np.arange(3) & 1 == 1
+    toxic = patterns.sum(axis=1) % 2
+    _, posteriors = fit_label_model(patterns, np.full(8, 5000), np.full(8, 100), 100 * toxic, np.ones(3, bool))
+    assert posteriors == pytest.approx(toxic, abs=0.02)
