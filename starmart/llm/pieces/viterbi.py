@@ -18,9 +18,9 @@ from starmart.llm.pieces.model import PieceModel
 _UNKNOWN_PENALTY = 10.0
 _MAX_REMEMBERED = 400_000
 
-# The score of a prefix's best path, that path's last piece, and its ids.
+# The score of a prefix's best path, that path's last piece, and the piece's ids from last to first.
 Forward = tuple[float, str, tuple[int, ...]]
-# The length, text, score and ids of a piece that ends at some place.
+# The length, text, score and reversed ids of a piece that ends at some place.
 Ending = tuple[int, str, float, tuple[int, ...]]
 
 
@@ -34,7 +34,7 @@ class Segmenter:
         self._steps: dict[str, tuple[str, list[Ending]]] = {}
         self._stays_apart: dict[tuple[str, str], bool] = {}
 
-    def segment(self, sorted_words: Iterable[str]) -> Iterator[tuple[int, ...]]:
+    def segment(self, sorted_words: Iterable[str]) -> Iterator[list[int]]:
         """The ids of each word. Any order gives the same ids; sorted words share the most work."""
         steps, extend = self._steps, self._merged_path if self._model.is_bpe else self._best_path
         forward: list[Forward] = [(0.0, "", ())]
@@ -52,8 +52,12 @@ class Segmenter:
                 tail, endings = steps.get(tail + character) or self._step(tail + character)
                 tails.append(tail)
                 forward.append(extend(forward, endings))
-            previous = word
-            yield forward[-1][2]
+            previous, end, backwards = word, len(word), []
+            while end:
+                _, piece, ids = forward[end]
+                backwards += ids
+                end -= len(piece)
+            yield backwards[::-1]
 
     def _step(self, text: str) -> tuple[str, list[Ending]]:
         """The new tail after `text`, and the pieces that end it, longest first. An unknown character is a piece."""
@@ -62,7 +66,7 @@ class Segmenter:
         endings = [(len(piece), piece, model.scores[piece], (model.ids[piece],)) for piece in pieces]
         if text[-1] not in model.ids:
             ids = tuple(model.byte_ids[byte] for byte in text[-1].encode()) if model.byte_ids else (model.unknown_id,)
-            endings.append((1, text[-1], self._unknown_score, ids))
+            endings.append((1, text[-1], self._unknown_score, ids[::-1]))
         tail = next((suffix for suffix in suffixes if suffix in self._prefixes), "")
         return _remember(self._steps, text, (tail, endings))
 
@@ -70,20 +74,20 @@ class Segmenter:
     def _best_path(forward: list[Forward], endings: list[Ending]) -> Forward:
         """Of equal scores, the longer last piece wins."""
         length, piece, score, ids = max(endings, key=lambda ending: forward[-ending[0]][0] + ending[2])
-        return forward[-length][0] + score, piece, forward[-length][2] + ids
+        return forward[-length][0] + score, piece, ids
 
     def _merged_path(self, forward: list[Forward], endings: list[Ending]) -> Forward:
         for length, piece, _, ids in endings:
-            _, before, path = forward[-length]
             # Some path always survives, so the single character needs no test.
             if length == 1:
                 break
+            before = forward[-length][1]
             apart = self._stays_apart.get((before, piece))
             if apart is None:
                 apart = _remember(self._stays_apart, (before, piece), self._last_merged(before + piece) == piece)
             if apart:
                 break
-        return 0.0, piece, path + ids
+        return 0.0, piece, ids
 
     def _last_merged(self, text: str) -> str:
         """The last piece of a short text under BPE: the best merge goes first, and of equals the leftmost."""

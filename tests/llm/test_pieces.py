@@ -13,7 +13,7 @@ from starmart.llm.pieces.viterbi import Segmenter
 from tests.compare import values
 from tests.llm.corpus import documents, rows_of
 
-TEXTS = ["", " ", "Hello,  wor\tld!\n12 ﬁ", " " * 41 + "x", "a" * 5000, "<s>東京 🦜</s>", "naïve\x00façade " * 9000]
+TEXTS = ["", " ", "Hello,  wor\tld!\n12 ﬁ", " " * 41 + "x", "a" * 300_001, "<s>東京 🦜</s>", "naïve\x00façade " * 9000]
 
 
 def message(field, body):
