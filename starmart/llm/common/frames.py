@@ -40,7 +40,9 @@ def filter_by_text(rows: DataFrame, keep: Callable[[pa.Array], np.ndarray]) -> D
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (shard.filter(keep(shard["text"])) for shard in shards(batches))
 
-    return rows.mapInArrow(task, rows.schema)
+    # Names that are repeated or hold dots would not reach the task.
+    plain = rows.toDF(*(name if name == "text" else f"_{place}" for place, name in enumerate(rows.columns)))
+    return plain.mapInArrow(task, plain.schema).toDF(*rows.columns)
 
 
 def identified_texts(documents: DataFrame) -> DataFrame:

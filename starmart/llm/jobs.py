@@ -73,15 +73,7 @@ def tokenized_documents(spark: SparkSession, data_dir: str, *, model_path: str |
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with surrogates in place of their personal data."""
-    return with_current_length(pseudonymize(read_corpus(spark, data_dir, "documents"), surrogate_secret(spark)))
-
-
-def with_current_length(pseudonymized: DataFrame) -> DataFrame:
-    """Bring `n_chars`, if there is such a column, up to date in the rows whose text has changed."""
-    if "n_chars" not in pseudonymized.columns:
-        return pseudonymized
-    length = F.length("text").cast(pseudonymized.schema["n_chars"].dataType)
-    return pseudonymized.withColumn("n_chars", F.when(F.col("n_replaced") > 0, length).otherwise(F.col("n_chars")))
+    return pseudonymize(read_corpus(spark, data_dir, "documents"), surrogate_secret(spark))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,5 +112,6 @@ PERSON = (
     rf"(?=\S{{2,15}}+ \p{{Lu}})(?:{_any_of(TITLES)}|{_GIVEN}) (?:{_GIVEN} ){{0,3}}{_CAPITALISED}(?:-{_CAPITALISED})?"
 )
 LEADING_TITLE = f"^{_any_of(TITLES)} "
+NO_PLAIN_WORD = rf"\P{{L}}|{PREFIXED_SECRET.in_parts}"
 # The first scan finds persons. A text that has some is scanned again for single words of their names.
 FIRST_SCAN, SECOND_SCAN = _scan_for(PERSON), _scan_for(_CAPITALISED)

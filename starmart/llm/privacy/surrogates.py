@@ -28,8 +28,8 @@ DRAWS_PER_LENGTH = 5
 MAX_DRAWS = 40
 
 
-def pseudonymize(documents: DataFrame, secret: str) -> DataFrame:
-    """Replace the personal data in `text` by surrogates, and count the replaced mentions in `n_replaced`.
+def pseudonymize(documents: DataFrame, secret: str, *, counted: bool = True) -> DataFrame:
+    """Replace the personal data in `text` by surrogates. If `counted`, add the mentions replaced as `n_replaced`.
 
     Covered are e-mail and IPv4 addresses, phone and social security numbers, card and account numbers
     with valid check digits, secrets, and names in Latin, Cyrillic or Greek script that follow a title
@@ -37,7 +37,8 @@ def pseudonymize(documents: DataFrame, secret: str) -> DataFrame:
 
     The result depends only on the texts and on `secret`. Keys derived from it appear in query plans, so
     keep Spark's event logs as private as the secret. All rows and columns are kept, whatever their ids;
-    a null text stays null, a text of any length is scanned whole, and a table may be empty.
+    a null text stays null, a text of any length is scanned whole, and a table may be empty. A column
+    `n_chars` follows a change in the length of the text.
     """
     with working_space(documents.sparkSession):
         mentions = materialize(find_mentions(documents))
@@ -45,8 +46,9 @@ def pseudonymize(documents: DataFrame, secret: str) -> DataFrame:
         body = F.when(F.col("kind") == IP_ADDRESS.name, F.col("surrogate")).when(
             F.col("surrogate").isNotNull(), in_layout_of(F.col("body"), F.col("surrogate"))
         )
-        replacement = F.coalesce(F.concat("before", body, "after"), "mention").alias("text")
-        edit = F.struct("place", replacement, F.col("surrogate").isNotNull().alias("is_new"))
+        replacement = F.coalesce(F.concat("before", body, "after"), "mention")
+        growth = (F.length(replacement) - F.length("mention")).alias("growth")
+        edit = F.struct("place", replacement.alias("text"), growth, F.col("surrogate").isNotNull().alias("is_new"))
         edits = lookup(mentions, surrogates, ["kind", "identity"], "left").groupBy("row", "has_names")
         edits = materialize(edits.agg(F.sort_array(F.collect_set(edit)).alias("edits")), outlive_scope=True)
 
@@ -54,10 +56,13 @@ def pseudonymize(documents: DataFrame, secret: str) -> DataFrame:
     gaps = F.when(edits["has_names"], F.split(text, entities.SECOND_SCAN)).otherwise(F.split(text, entities.FIRST_SCAN))
     woven = F.array_join(F.zip_with(gaps, edits["edits"]["text"], lambda gap, new: F.concat_ws("", gap, new)), "")
     replaced = F.array_size(F.filter(edits["edits"], lambda edit: edit["is_new"]))
-    changes = {
-        "text": F.when(edits["edits"].isNull(), text).otherwise(woven),
-        "n_replaced": F.zeroifnull(replaced).cast("long"),
-    }
+    changes = {"text": F.when(replaced > 0, woven).otherwise(text)}
+    if "n_chars" in documents.columns:
+        growth = F.aggregate(edits["edits"], F.lit(0), lambda total, edit: total + edit["growth"])
+        length = (F.length(text) + growth).cast(documents.schema["n_chars"].dataType)
+        changes["n_chars"] = F.when(growth != 0, length).otherwise(F.col("n_chars"))
+    if counted:
+        changes["n_replaced"] = F.zeroifnull(replaced).cast("long")
     joined = documents.join(edits, row_identity() == edits["row"], "left")
     return joined.withColumns(changes).drop(*(edits[name] for name in edits.columns))
 
@@ -74,27 +79,20 @@ def find_mentions(documents: DataFrame) -> DataFrame:
     def name_words(person: Column) -> Column:
         return F.split(F.lower(F.regexp_replace(person, entities.LEADING_TITLE, "")), "[ -]")
 
+    def judged(word: Column) -> Column:
+        """A plain word is suspect only if it belongs to a person's name."""
+        is_suspect = word.rlike(entities.NO_PLAIN_WORD) | F.array_contains("names", F.lower(word))
+        return F.struct(word.alias("mention"), is_suspect.alias("is_suspect"))
+
     mention, has_names = F.col("mention"), F.size("names") > 0
     persons = F.filter("first", lambda found: found.rlike(f"^{entities.PERSON}$"))
+    candidates = F.transform(F.when(has_names, scan(entities.SECOND_SCAN)).otherwise(F.col("first")), judged)
     found = (
         documents.select(row_identity().alias("row"), "text", scan(entities.FIRST_SCAN).alias("first"))
         .withColumn("names", F.array_distinct(F.flatten(F.transform(persons, name_words))))
-        .select(
-            "row",
-            has_names.alias("has_names"),
-            F.posexplode(
-                F.transform(
-                    F.when(has_names, scan(entities.SECOND_SCAN)).otherwise(F.col("first")),
-                    lambda word: F.struct(
-                        word.alias("mention"),
-                        (word.rlike(r"\P{L}") | F.array_contains("names", F.lower(word))).alias("is_suspect"),
-                    ),
-                )
-            ).alias("place", "found"),
-        )
+        .select("row", has_names.alias("has_names"), F.posexplode(candidates).alias("place", "found"))
         .select("row", "has_names", "place", "found.*")
     )
-
     fits = F.coalesce(*(F.when(mention.rlike(kind.in_parts), number) for number, kind in enumerate(KINDS)))
 
     def by_pattern(value: Callable[[Kind], Column]) -> Column:

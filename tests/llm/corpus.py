@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 _FOLD = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
-# Names that the operators use for their own columns.
-CLASHING = "id key salt group groups size start end words matches score n_words spans mentions token_ids".split()
+# Names that the operators use for their own columns, and one that looks like a nested field.
+CLASHING = "id key salt group groups size start end words matches score n_words spans mentions token_ids a.b".split()
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None], partitions: int = 3) -> DataFrame:
