@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.llm.decontamination import decontaminate
 from starmart.llm.jaccard import drop_near_duplicates
-from starmart.llm.jobs import read_corpus, surrogate_secret, training_labels, with_current_length
+from starmart.llm.jobs import read_corpus, surrogate_secret, training_labels
 from starmart.llm.pieces.coding import encode
 from starmart.llm.pieces.model import load_model
 from starmart.llm.privacy.surrogates import pseudonymize
@@ -32,7 +32,7 @@ def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def with_surrogates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by surrogates."""
-    return with_current_length(pseudonymize(docs, surrogate_secret(spark))).select(*docs.columns)
+    return pseudonymize(docs, surrogate_secret(spark), counted=False)
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
