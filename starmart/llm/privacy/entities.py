@@ -51,6 +51,7 @@ class Kind:
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEXTET = r"\p{XDigit}{1,4}"
 _NORTH_AMERICAN = r"(?:\(\d{3}\)[\p{Punct} ]{0,4}|\d{3}[ .-])\d{3}[ .-]\d{4}"
 _CAPITALISED = r"\p{Lu}\p{L}{1,39}+"
 _GIVEN = _any_of(chain.from_iterable(GIVEN_NAMES.values()))
@@ -68,6 +69,14 @@ IP_ADDRESS = Kind(
     identity=F.trim,
     draw=formats.address_like,
 )
+# IPv6 addresses, in full or shortened, and hardware addresses.
+HEX_ADDRESS = Kind(
+    "hex address",
+    rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?=[a-fA-F]{{0,3}}\d)(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}}"
+    r"|(?:\p{XDigit}{2}:){5}\p{XDigit}{2}",
+    context=rf"(?={_HEXTET}+:)",
+    identity=F.lower,
+)
 CARD = Kind(
     "card",
     r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
@@ -96,7 +105,7 @@ GIVEN_NAME = Kind("given name", f"(?iu:{_GIVEN})", identity=F.lower)
 SURNAME = Kind("surname", r"\p{L}{2,40}?", after=f"(?iu:{_any_of(GENDERED_ENDINGS)})?", identity=F.lower)
 
 _NUMBERS = (IP_ADDRESS, CARD, SOCIAL_SECURITY, NATIONAL_PHONE, INTERNATIONAL_PHONE)
-_CODES = (IBAN, PREFIXED_SECRET, ASSIGNED_SECRET)
+_CODES = (HEX_ADDRESS, IBAN, PREFIXED_SECRET, ASSIGNED_SECRET)
 # A mention is of the first kind that it fits.
 KINDS = (EMAIL, *_NUMBERS, *_CODES, GIVEN_NAME, SURNAME)
 

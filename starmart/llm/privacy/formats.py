@@ -25,7 +25,7 @@ def lookalike(value: Column, seed: Column) -> Column:
     def replace_all(is_hex: Column) -> Column:
         return F.array_join(F.transform(F.split(value, ""), lambda char, place: replace(is_hex, char, place)), "")
 
-    return let(value.rlike(r"^[\p{XDigit}-]{16,}$"), replace_all)
+    return let(value.rlike(r"^[\p{XDigit}-]{16,}$|^\p{XDigit}+:"), replace_all)
 
 
 def in_layout_of(mention: Column, value: Column) -> Column:

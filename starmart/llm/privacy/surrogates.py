@@ -31,7 +31,7 @@ MAX_DRAWS = 40
 def pseudonymize(documents: DataFrame, secret: str, *, counted: bool = True) -> DataFrame:
     """Replace the personal data in `text` by surrogates. If `counted`, add the mentions replaced as `n_replaced`.
 
-    Covered are e-mail and IPv4 addresses, phone and social security numbers, card and account numbers
+    Covered are e-mail and network addresses, phone and social security numbers, card and account numbers
     with valid check digits, secrets, and names in Latin, Cyrillic or Greek script that follow a title
     or a known given name. Once a text names a person, the words of the name are replaced throughout it.
 
