@@ -32,22 +32,25 @@ def cooccurrence_pagerank(members: DataFrame, damping: float = 0.85, tolerance:
     # The system is solved for N times the scores, starting from zero.
     source = 1 - damping
     state = materialize(items).withColumns({"x": F.lit(0.0), "residual": F.lit(source), "direction": source / weight})
-    squared_residual = F.sum(residual * residual / weight).alias("squared_residual")
-    curvature = F.sum(direction * image).alias("curvature")
-
+    floor = 0.0
     for _ in range(MAX_PASSES):
         state = materialize(_with_image(members, state, damping))
-        before = state.agg(F.count("*").alias("items"), squared_residual, curvature).first()
-        step = before.squared_residual / before.curvature if before.curvature else 0.0
+        sums = state.agg(
+            F.count("*").alias("items"),
+            F.sum(residual * residual / weight).alias("residuals"),
+            F.sum(residual * image / weight).alias("mixed"),
+            F.sum(image * image / weight).alias("images"),
+            F.sum(direction * image).alias("curvature"),
+            F.min(x).alias("lowest"),
+            F.max(F.abs(residual) / (source * (1 + floor * weight))).alias("error"),
+        ).first()
+        # The scores solve the system for `source`, and the weights solve it for `source * weight`. If no x
+        # is under the floor, a residual within e * source * (1 + floor * weight) bounds each relative error by 2e.
+        if not sums.residuals or (sums.lowest >= floor and 2 * sums.error * (1 + tolerance) <= tolerance):
+            return state.select("item", weight, (x * weight / max(sums.items, 1)).alias("score"))
+        step, floor = sums.residuals / sums.curvature, max(0.9 * sums.lowest, 0.0)
+        carried_share = max(1 - (2 * step * sums.mixed - step**2 * sums.images) / sums.residuals, 0.0)
         state = state.withColumns({"x": x + step * direction, "residual": residual - step * image})
-        # The scores solve the system for `source`, and the weights solve it for `source * weight`.
-        # A residual within e * source * (1 + x_min * weight) thus bounds each relative error by 2e.
-        floor = F.greatest(state.agg(F.min(x)).scalar(), F.lit(0.0))
-        error = F.max(F.abs(residual) / (source * (1 + floor * weight)))
-        after = state.agg(squared_residual, error.alias("error")).first()
-        if not before.items or 2 * after.error * (1 + tolerance) <= tolerance:
-            return state.select("item", weight, (x * weight / max(before.items, 1)).alias("score"))
-        carried_share = after.squared_residual / before.squared_residual
         state = state.withColumn("direction", residual / weight + carried_share * direction)
     raise RuntimeError(f"PageRank did not converge in {MAX_PASSES} passes")
 
