@@ -65,8 +65,8 @@ class Inspection:
     def split(self, store: Store) -> tuple[Staged, Staged]:
         """Write the passing and the failing rows in one pass, the latter with their `broken_rules`."""
         broken = F.array_compact(F.array(*(F.when(condition, rule) for rule, condition in self.rules.items())))
-        verdict = F.when(any_of(self.rules.values()), broken).alias("broken_rules")
-        judged = self.rows.select(*self.table.columns, verdict)
+        faults = F.when(any_of(self.rules.values()), broken).alias("broken_rules")
+        judged = self.rows.select(*self.table.columns, faults)
         tables = f"{self.table.name}_valid", f"{self.table.name}_quarantine"
         passing, failing = store.stage_split(judged, F.col("broken_rules").isNull(), tables)
         return replace(passing, rows=passing.rows.drop("broken_rules")), failing
