@@ -8,11 +8,12 @@ The archives are read once, and only hashes are shuffled.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.common.frames import working_space
 from starmart.operators.frames import union_all
+from starmart.operators.ordered import following, running_sum, with_ordered
 from starmart.sources.files import Location
 from starmart.sources.scratch import materialize
 
@@ -48,12 +49,14 @@ def read_record_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.monotonically_increasing_id().alias("sequence"),
         *_digest_columns(F.concat(F.lit(_RECORD_START.encode()), F.col("value").cast("binary"))),
     )
-    in_order = Window.partitionBy("file").orderBy("file_block_start", "sequence")
+    neighbours = {"so_far": running_sum("length"), "next": following("length")}
+    placed = with_ordered(pieces, ["file_block_start", "sequence"], ["file"], **neighbours)
     # The first piece is what precedes the first version line, and is usually empty.
-    end = F.sum("length").over(in_order) - len(_RECORD_START)
-    placed = pieces.withColumn("offset", F.greatest(end - F.col("length"), F.lit(0)))
-    length = F.coalesce(F.lead("offset").over(in_order), "file_size") - F.col("offset")
-    return placed.select("file", "offset", length.alias("length"), "digest", "record_id").where(F.col("length") > 0)
+    end = F.col("so_far") - len(_RECORD_START)
+    offset = F.greatest(end - F.col("length"), F.lit(0))
+    length = F.when(F.col("next").isNull(), F.col("file_size")).otherwise(end) - offset
+    records = placed.select("file", offset.alias("offset"), length.alias("length"), "digest", "record_id")
+    return records.where(F.col("length") > 0)
 
 
 def audit_replicas(replicas: Mapping[str, DataFrame]) -> DataFrame:

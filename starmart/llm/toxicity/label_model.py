@@ -6,7 +6,7 @@ Classifiers", 1997), so voters that repeat each other are not counted twice. Tre
 are fitted by expectation maximisation, which needs only the number of texts with each pattern of votes.
 
 No tree fits perfectly, and left alone the fit would relabel a whole common pattern to describe it better.
-So the model's verdict on a pattern is a prior, which any labelled texts with the same votes update.
+So the model's estimate for a pattern is a prior, which any labelled texts with the same votes update.
 """
 
 from dataclasses import dataclass
@@ -17,8 +17,8 @@ _ITERATIONS = 25
 # Every text is first believed toxic to this degree, by its net number of toxic votes: 0 or less, 1, 2, 3 or more.
 _FIRST_BELIEF = np.array([0.001, 0.05, 0.6, 0.95])
 _PSEUDO_COUNT = 0.05
-# The verdict on a pattern weighs as much as this many labelled texts.
-_VERDICT_WEIGHT = 2.0
+# The estimate for a pattern weighs as much as this many labelled texts.
+_ESTIMATE_WEIGHT = 2.0
 
 
 @dataclass(frozen=True)
@@ -49,8 +49,8 @@ def fit_label_model(
     No labels are needed. `says_toxic` tells the voters for toxicity from those against it.
     """
 
-    def updated(verdict: np.ndarray) -> np.ndarray:
-        return (toxic + _VERDICT_WEIGHT * verdict) / (labelled + _VERDICT_WEIGHT)
+    def updated(estimate: np.ndarray) -> np.ndarray:
+        return (toxic + _ESTIMATE_WEIGHT * estimate) / (labelled + _ESTIMATE_WEIGHT)
 
     net_votes = votes @ np.where(says_toxic, 1, -1)
     belief = updated(_FIRST_BELIEF[np.clip(net_votes, 0, len(_FIRST_BELIEF) - 1)])
