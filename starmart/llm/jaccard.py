@@ -132,10 +132,19 @@ def jaccard_classes(documents: DataFrame, shingle_words: int = 5, threshold: flo
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep the rows of the smallest `doc_id` in each of the `jaccard_classes`, and the rows without an id."""
+    """Keep one row, with all its columns, of the smallest `doc_id` in each of the `jaccard_classes`.
+
+    Of rows that share that id, it is the one whose text sorts last. Rows without an id all stay.
+    """
     classes = jaccard_classes(documents, shingle_words, threshold)
     surplus = materialize(classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
-    return documents.join(surplus, documents["doc_id"] == surplus["doc_id"], "left_anti")
+    kept = documents.join(surplus, documents["doc_id"] == surplus["doc_id"], "left_anti")
+    repeated = materialize(identified_texts(documents).groupBy("doc_id").count().where(F.col("count") > 1))
+    if repeated.isEmpty():
+        return kept
+    once, often = (kept.join(repeated, kept["doc_id"] == repeated["doc_id"], how) for how in ("left_anti", "left_semi"))
+    last = F.max_by(F.struct("*"), F.struct("text")).alias("row")
+    return once.union(often.groupBy("doc_id").agg(last).select("row.*"))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -76,7 +76,7 @@ def test_one_document_of_each_class_stays_with_its_columns(spark):
     rows = rows_of(spark, [(1, "a b"), (2, "A  b"), (3, None), (4, None), (None, "a b"), *repeated_id])
     kept = drop_near_duplicates(rows)
     assert kept.columns == rows.columns
-    assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 1, 3, 4, 5, 5, 5]
+    assert values(kept, "doc_id", "text") == {None: "a b", 1: "a b", 3: None, 4: None, 5: "c"}
 
 
 def test_an_empty_table_has_no_classes(spark):

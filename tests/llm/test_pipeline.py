@@ -10,7 +10,7 @@ import corpus_pipeline
 from starmart.llm.pieces.model import load_model
 from starmart.sources.scratch import materialize
 from tests.compare import values
-from tests.llm.corpus import edited, prose
+from tests.llm.corpus import edited, prose, rows_of
 
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "score": pa.string(), "n_chars": pa.int64()})
 
@@ -47,5 +47,13 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tmp_path):
     assert tokens == {number: library.encode(text or "") for number, text in kept.items()}
 
 
+def test_odd_rows_reach_the_last_stage(spark, tmp_path):
+    data_dir, long_text = write_tables(tmp_path, {}, set(), "an item"), " ".join(prose(random.Random(20), 100_000))
+    docs = rows_of(spark, [(None, None), (None, "no id"), (1, "twice"), (1, "twice"), (2, "TWICE"), (3, long_text)])
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, data_dir))
+    assert sorted((row.doc_id or 0, row.round_trip) for row in docs.collect()) == [(key, True) for key in (0, 0, 1, 3)]
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, {}, set(), "an item")).collect() == []
