@@ -1,6 +1,9 @@
 """From raw documents to training tokens.
 
-Each stage takes the documents that the one before kept, and all but the last return their columns.
+Each stage takes the documents that the one before kept, and all but the last return their columns,
+whatever these are called. Every stage reads texts whole and turns an empty table into an empty one.
+A null or empty text passes all stages and gives no tokens. Each row is judged by its text, with one
+exception: the search for near copies keeps one of the rows that share an id, and all that have none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
