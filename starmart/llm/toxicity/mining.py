@@ -6,6 +6,7 @@ example then names its few strongest candidates, and a term is kept if several n
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ STEM_LENGTHS = range(3, 9)
 # One text counts for a stem with at most this many different words, and names this many terms.
 EVIDENCE_PER_TEXT = 3
 MIN_EXAMPLES = 2
-MIN_PRECISION = 0.7
+MIN_PRECISION = 0.5
 MIN_LOG_LIKELIHOOD_RATIO = 9.0
 
 _ANY_TERM = "*"
@@ -32,8 +33,9 @@ def mine_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
     # Of equally strong terms, the narrowest claims the least.
     strongest_first = [F.desc("strength"), F.col("term").endswith("*"), -F.length("term"), "term"]
     candidates = _candidates(examples).orderBy(*strongest_first).limit(max_terms).toArrow()["term"]
-    named = map_shards(examples, lambda shard: _explanations(shard, candidates), "term string, toxic boolean")
-    upheld = (F.count_if("toxic") >= MIN_EXAMPLES) & (F.count_if("toxic") >= MIN_PRECISION * F.count("*"))
+    named = map_shards(examples, partial(_explanations, candidates), "term string, toxic boolean, words long")
+    balance = F.sum(F.when(F.col("toxic"), F.col("words")).otherwise(-F.col("words")))
+    upheld = (F.count_if("toxic") >= MIN_EXAMPLES) & (balance > 0)
     terms = sorted(row.term for row in named.groupBy("term").agg(upheld.alias("upheld")).where("upheld").collect())
     return [
         Lexicon("learned words", [term for term in terms if not term.endswith("*")]),
@@ -81,12 +83,12 @@ def _evidence(shard: pa.RecordBatch) -> dict:
     }
 
 
-def _explanations(shard: pa.RecordBatch, candidates: pa.ChunkedArray) -> dict:
+def _explanations(candidates: pa.ChunkedArray, shard: pa.RecordBatch) -> dict:
     """The terms of each text's few most telling words. `candidates` come strongest first."""
     bags, candidates = Bags.of(shard["text"]), candidates.combine_chunks()
     ranks = [pc.index_in(terms, candidates).fill_null(len(candidates)).to_numpy() for terms in _terms(bags.vocabulary)]
     rank = np.min(ranks, axis=0)[bags.word]
     entries = np.sort((bags.row << 32 | rank)[rank < len(candidates)])
     place = np.arange(len(entries)) - np.searchsorted(entries >> 32, entries >> 32)
-    named = np.unique(entries[place < EVIDENCE_PER_TEXT])
-    return {"term": candidates.take(named & 0xFFFFFFFF), "toxic": shard["toxic"].take(named >> 32)}
+    named, words = np.unique(entries[place < EVIDENCE_PER_TEXT], return_counts=True)
+    return {"term": candidates.take(named & 0xFFFFFFFF), "toxic": shard["toxic"].take(named >> 32), "words": words}
