@@ -40,11 +40,15 @@ def filter_by_text(rows: DataFrame, keep: Callable[[pa.Array], np.ndarray]) -> D
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (shard.filter(keep(shard["text"])) for shard in shards(batches))
 
-    # Names that are repeated or hold dots would not reach the task.
-    plain = rows.toDF(*(name if name == "text" else f"_{place}" for place, name in enumerate(rows.columns)))
+    plain = plainly_named(rows, "text")
     return plain.mapInArrow(task, plain.schema).toDF(*rows.columns)
 
 
+def plainly_named(rows: DataFrame, *kept: str) -> DataFrame:
+    """Number all columns but the `kept` ones, so that no name can clash, repeat or hold a dot."""
+    return rows.toDF(*(name if name in kept else f"_{place}" for place, name in enumerate(rows.columns)))
+
+
 def identified_texts(documents: DataFrame) -> DataFrame:
     """`doc_id` and `text` of the rows that have an id."""
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

@@ -4,6 +4,8 @@ An entity's surrogate is drawn from an HMAC of its kind and identity, so every m
 document and spelling, gets the same one. A draw that equals a real entity of the corpus or another
 entity's surrogate is drawn again, so different entities stay different. Given names come from short
 lists instead, which a keyed permutation shuffles within each script and gender.
+
+Only the documents that mention something are stored and shuffled; the others pass by in a second scan.
 """
 
 import hmac
@@ -14,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.common.frames import row_identity, working_space
+from starmart.llm.common.frames import plainly_named, row_identity, working_space
 from starmart.llm.privacy import entities
 from starmart.llm.privacy.entities import GIVEN_NAME, IP_ADDRESS, KINDS, Kind
 from starmart.llm.privacy.formats import in_layout_of
@@ -27,6 +29,8 @@ from starmart.sources.scratch import materialize
 DRAWS_PER_LENGTH = 5
 MAX_DRAWS = 40
 
+_COUNT = "_surrogates_placed"
+
 
 def pseudonymize(documents: DataFrame, secret: str, *, counted: bool = True) -> DataFrame:
     """Replace the personal data in `text` by surrogates. If `counted`, add the mentions replaced as `n_replaced`.
@@ -40,6 +44,16 @@ def pseudonymize(documents: DataFrame, secret: str, *, counted: bool = True) ->
     a null text stays null, a text of any length is scanned whole, and a table may be empty. A column
     `n_chars` follows a change in the length of the text.
     """
+    plain = plainly_named(documents, "doc_id", "text", "n_chars")
+    is_affected = F.col("text").rlike(entities.FIRST_SCAN).eqNullSafe(True)
+    untouched = plain.where(~is_affected).withColumn(_COUNT, F.lit(0).cast("long"))
+    result = untouched.unionByName(_rewritten(materialize(plain.where(is_affected)), secret))
+    result = result.toDF(*documents.columns, _COUNT)
+    return (result.withColumn("n_replaced", F.col(_COUNT)) if counted else result).drop(_COUNT)
+
+
+def _rewritten(documents: DataFrame, secret: str) -> DataFrame:
+    """The stored `documents` with their surrogates in place, and a count of them."""
     with working_space(documents.sparkSession):
         mentions = materialize(find_mentions(documents))
         surrogates = assign_surrogates(mentions.select("kind", "identity").dropna().distinct(), secret)
@@ -56,15 +70,14 @@ def pseudonymize(documents: DataFrame, secret: str, *, counted: bool = True) ->
     gaps = F.when(edits["has_names"], F.split(text, entities.SECOND_SCAN)).otherwise(F.split(text, entities.FIRST_SCAN))
     woven = F.array_join(F.zip_with(gaps, edits["edits"]["text"], lambda gap, new: F.concat_ws("", gap, new)), "")
     replaced = F.array_size(F.filter(edits["edits"], lambda edit: edit["is_new"]))
-    changes = {"text": F.when(replaced > 0, woven).otherwise(text)}
+    changes = {"text": F.when(replaced > 0, woven).otherwise(text), _COUNT: F.zeroifnull(replaced).cast("long")}
     if "n_chars" in documents.columns:
         growth = F.aggregate(edits["edits"], F.lit(0), lambda total, edit: total + edit["growth"])
         length = (F.length(text) + growth).cast(documents.schema["n_chars"].dataType)
         changes["n_chars"] = F.when(growth != 0, length).otherwise(F.col("n_chars"))
-    if counted:
-        changes["n_replaced"] = F.zeroifnull(replaced).cast("long")
-    joined = documents.join(edits, row_identity() == edits["row"], "left")
-    return joined.withColumns(changes).drop(*(edits[name] for name in edits.columns))
+    # Both sides grow with the corpus, so neither is ever broadcast.
+    joined = documents.hint("merge").join(edits, row_identity() == edits["row"], "left")
+    return joined.withColumns(changes).drop(*edits.columns)
 
 
 def find_mentions(documents: DataFrame) -> DataFrame:
