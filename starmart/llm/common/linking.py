@@ -2,9 +2,11 @@
 
 Items that share a signature are candidates. Near copies share many signatures, so the buckets are
 first merged into neighbourhoods, and an item travels once per neighbourhood, not once per signature.
-Exact copies are represented by one of them. A large neighbourhood is cut into blocks, and each
-pair of blocks is a tile that any task can check. A tile returns a spanning forest and link counts,
-so its output is linear in its rows; the checking itself is quadratic in a neighbourhood's distinct items.
+A large neighbourhood is cut into blocks, and each pair of blocks is a tile that any task can check.
+A tile returns a spanning forest and link counts, so its output is linear in its rows.
+
+Two kinds of pairs need no check. Exact copies are represented by one of them. And the items within
+half the linking distance of one centre form a clique: by the triangle inequality, all are linked.
 """
 
 from collections.abc import Callable
@@ -12,12 +14,13 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.common.overlaps import overlap_counts
 from starmart.llm.common.repeats import with_repeated_key
 from starmart.operators.components import connected_components
+from starmart.operators.groups import with_group_totals
 from starmart.operators.joins import lookup
 from starmart.sources.scratch import materialize
 
@@ -25,7 +28,7 @@ from starmart.sources.scratch import materialize
 BLOCK_ITEMS = 512
 BLOCK_VALUES = 400_000
 
-# Given the contents of two blocks, says for every pair of items whether they are linked.
+# Given the contents of two blocks, says for every pair of items whether they are within some distance.
 Comparison = Callable[[pa.ChunkedArray, pa.ChunkedArray], np.ndarray]
 
 
@@ -43,27 +46,27 @@ def neighbourhoods(signatures: DataFrame) -> DataFrame:
     return lookup(members, homes, "pivot").groupBy("id").agg(F.collect_set("group").alias("groups"))
 
 
-def with_link_classes(items: DataFrame, compare: Comparison) -> DataFrame:
+def with_link_classes(items: DataFrame, linked: Comparison, half_as_far: Comparison) -> DataFrame:
     """Give every item its `component_id`, the smallest id it can reach, and `n_links`, its direct links.
 
     `items` is a stored table with a unique `id`, the `size` of its `content`, a `fingerprint` that only
     exact copies share, and its `groups`. The last three may be null if it has no groups. The result
-    keeps `id` and `size`.
+    keeps `id` and `size`. Both comparisons must go by the same metric.
     """
     candidates = items.where(F.col("groups").isNotNull())
     classes = materialize(
         candidates.groupBy("fingerprint").agg(F.min("id").alias("leader"), F.count("*").alias("copies"))
     )
     leaders = classes.select(F.col("leader").alias("id"), "copies").join(candidates.drop("content"), "id")
-    tiled = _tiles(leaders, candidates.select("id", "content"))
-    checked = materialize(
-        tiled.groupBy("group", "low", "high").applyInArrow(
-            lambda tile: _check_tile(tile, compare), "leader long, root long, links long"
-        )
-    )
+    members = materialize(leaders.select("id", "copies", "size", F.explode("groups").alias("group")))
+    contents = candidates.select("id", "content")
+    cliques = _cliques(members, contents, half_as_far)
+    tiles = _tiles(members, cliques, contents).groupBy("group", "low", "high")
+    checked = tiles.applyInArrow(lambda tile: _check_tile(tile, linked), "leader long, root long, links long")
+    checked = materialize(checked.union(cliques))
     components = connected_components(checked.select("leader", "root")).toDF("leader", "component")
-    linked = checked.groupBy("leader").agg(F.sum("links").alias("links")).join(components, "leader")
-    outcomes = classes.join(linked, "leader", "left").select(
+    counted = checked.groupBy("leader").agg(F.sum("links").alias("links")).join(components, "leader")
+    outcomes = classes.join(counted, "leader", "left").select(
         "fingerprint",
         F.coalesce("component", "leader").alias("component_id"),
         (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
@@ -74,25 +77,68 @@ def with_link_classes(items: DataFrame, compare: Comparison) -> DataFrame:
     )
 
 
-def _tiles(leaders: DataFrame, contents: DataFrame) -> DataFrame:
-    """One row per item and tile. The tiles are laid out before the contents are fetched, which are large."""
-    members = materialize(leaders.select("id", "copies", "size", F.explode("groups").alias("group")))
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_ITEMS, F.sum("size") / BLOCK_VALUES))
-    shapes = members.groupBy("group").agg(F.count("*").alias("items"), F.least(blocks, F.count("*")).alias("blocks"))
+def _blocks_for(counted: Column) -> Column:
+    """The number of blocks that a group's `counted` members fill."""
+    items, values = F.count_if(counted), F.sum(F.when(counted, F.col("size")))
+    return F.least(F.ceil(F.greatest(items / BLOCK_ITEMS, values / BLOCK_VALUES)), items)
+
+
+def _cliques(members: DataFrame, contents: DataFrame, half_as_far: Comparison) -> DataFrame:
+    """Each `id` that is in a `clique`, which is named by its smallest id, and its `links` there.
+
+    Every group of several blocks draws a centre, and an item is measured against that of its largest group.
+    """
+    shape = _blocks_for(F.lit(True)).alias("blocks"), F.min_by("id", F.xxhash64("id")).alias("centre")
+    large = materialize(members.groupBy("group").agg(*shape).where(F.col("blocks") > 1))
+    if large.isEmpty():
+        return members.limit(0).select("id", F.col("group").alias("clique"), F.col("copies").alias("links"))
+
+    def close_to_centre(block: pa.Table) -> pa.Table:
+        centre, others = (block.filter(pc.field("copies").is_null() == wanted) for wanted in (True, False))
+        close = half_as_far(centre["content"], others["content"])[0] if len(others) else np.zeros(0, bool)
+        return others.select(["id", "copies", "centre"]).filter(close)
+
+    largest = F.max(F.struct("blocks", "centre")).alias("largest")
+    asking = lookup(members, large, "group").groupBy("id", "copies").agg(largest)
+    asking = asking.select("id", "copies", "largest.centre", F.pmod(F.xxhash64("id"), "largest.blocks").alias("block"))
+    centres = asking.select(F.col("centre").alias("id"), "centre", "block").distinct()
+    blocks = asking.unionByName(centres, allowMissingColumns=True).join(contents, "id").groupBy("centre", "block")
+    close = materialize(blocks.applyInArrow(close_to_centre, "id long, copies long, centre long"))
+    totalled = with_group_totals(close, ["centre"], clique=F.min("id"), total=F.sum("copies"))
+    return materialize(totalled.select("id", "clique", (F.col("total") - F.col("copies")).alias("links")))
+
+
+def _tiles(members: DataFrame, cliques: DataFrame, contents: DataFrame) -> DataFrame:
+    """One row per item and tile. The tiles are laid out before the contents are fetched, which are large.
+
+    A group's largest clique, its core, fills its last blocks. These meet only the other blocks.
+    """
+    members = materialize(members.join(cliques.drop("links"), "id", "left"))
+    in_core, outer, blocks = F.col("in_core"), F.col("outer_blocks"), F.col("blocks")
+    shares = members.dropna(subset="clique").groupBy("group", "clique").count()
+    cores = shares.groupBy("group").agg(F.max(F.struct("count", "clique"))["clique"].alias("core"))
+    placed = lookup(members, cores, "group", "left").withColumn("in_core", F.expr("(clique = core) IS TRUE"))
+    shapes = placed.groupBy("group").agg(
+        F.count("*").alias("items"),
+        _blocks_for(~in_core).alias("outer_blocks"),
+        (_blocks_for(~in_core) + _blocks_for(in_core)).alias("blocks"),
+    )
+    block = F.when(in_core, outer + F.pmod(F.xxhash64("id"), blocks - outer)).otherwise(F.pmod(F.xxhash64("id"), outer))
+    seat = F.struct("group", block.alias("own"), F.when(in_core, outer).otherwise(blocks).alias("partners"))
     seats = (
-        lookup(members, shapes.where(F.col("items") > 1), "group")
-        .groupBy("id", "copies")
-        .agg(F.collect_list(F.struct("group", "blocks")).alias("seats"))
+        lookup(placed, shapes.where((F.col("items") > 1) & (outer > 0)), "group", probe=members)
+        .groupBy("id", "copies", "clique")
+        .agg(F.collect_list(seat).alias("seats"))
     )
-    seated = seats.join(contents, "id").select("*", F.inline("seats"))
-    own, other = F.pmod(F.xxhash64("id"), F.col("blocks")), F.col("other")
-    return seated.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+    seated, own, other = seats.join(contents, "id").select("*", F.inline("seats")), F.col("own"), F.col("other")
+    return seated.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1))).select(
         "group",
         F.least(own, other).alias("low"),
         F.greatest(own, other).alias("high"),
         (own <= other).alias("is_left"),
         (own >= other).alias("is_right"),
         F.filter("seats.group", lambda group: group < F.col("group")).alias("earlier_groups"),
+        F.coalesce("clique", "id").alias("clique"),
         "id",
         "copies",
         "content",
@@ -101,11 +147,11 @@ def _tiles(leaders: DataFrame, contents: DataFrame) -> DataFrame:
 
 def _check_tile(tile: pa.Table, compare: Comparison) -> pa.Table:
     """For each linked item, the smallest id it reaches within the tile and the number of rows it links to."""
-    ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
+    ids, copies, cliques = (tile[name].to_numpy() for name in ("id", "copies", "clique"))
     left_rows, right_rows = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
-    linked = np.zeros((len(left_rows), len(right_rows)), bool)
-    if linked.size:
-        linked = compare(tile["content"].take(left_rows), tile["content"].take(right_rows))
+    linked = np.not_equal.outer(cliques[left_rows], cliques[right_rows])
+    if linked.any():
+        linked &= compare(tile["content"].take(left_rows), tile["content"].take(right_rows))
     if tile["low"][0] == tile["high"][0]:
         linked = np.triu(linked, 1)
     earlier = tile["earlier_groups"]

@@ -10,6 +10,7 @@ Vectors that meet are compared by their exact cosine. A link can be missed, but
 import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ _SPARE_KEY_BITS = 6
 # Centring balances the bits but widens angles. With the centre this close to the origin, they at most double.
 _MAX_CENTRE_NORM = 0.5
 _BITS_AT_ONCE = 1 << 22
+_ROUNDING_MARGIN = 1e-12
 
 logger = logging.getLogger(__name__)
 
@@ -84,7 +86,9 @@ def near_duplicate_vectors(
             F.when(F.col("groups").isNotNull(), F.struct("label", F.col("content").alias("vector"))).alias("content"),
             "groups",
         )
-        classes = with_link_classes(materialize(items), lambda left, right: _rerank(left, right, threshold))
+        at_half_the_angle = np.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN
+        comparisons = (partial(_rerank, threshold=cosine) for cosine in (threshold, at_half_the_angle))
+        classes = with_link_classes(materialize(items), *comparisons)
         kept = (F.col("id") == F.col("component_id")).alias("kept")
         result = classes.select(F.col("id").alias("vec_id"), "n_links", "component_id", kept)
         return materialize(result, outlive_scope=True)

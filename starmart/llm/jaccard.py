@@ -92,11 +92,14 @@ class PartEnum:
         return np.concatenate(keys), np.concatenate(sets)
 
 
-def jaccard_classes(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def jaccard_classes(
+    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, cells: int = 3, tolerance: int = 1
+) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of `threshold` or more. No link is missed.
 
     Words are separated by ASCII white space, and A-Z count as a-z. Returns one row per `doc_id`, with
-    `n_shingles`, `component_id` (the smallest id reachable by links) and `n_links` (direct links).
+    `n_shingles`, `component_id` (the smallest id reachable by links) and `n_links` (direct links). More
+    `cells` or `tolerance` make more signatures and fewer false candidates, which suits larger corpora.
 
     A text of fewer words than a shingle is one shingle. A null or blank text has none and links with
     nothing. A text of any length is used whole. Rows without an id are left out; of rows that share
@@ -104,7 +107,7 @@ def jaccard_classes(documents: DataFrame, shingle_words: int = 5, threshold: flo
     """
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word.")
-    scheme = PartEnum(Fraction(threshold).limit_denominator(1_000_000))
+    scheme = PartEnum(Fraction(threshold).limit_denominator(1_000_000), cells, tolerance)
 
     def sign(shard: pa.RecordBatch) -> dict:
         keys, sets = scheme.signatures(*shingle_sets(shard["text"], shingle_words))
@@ -127,7 +130,8 @@ def jaccard_classes(documents: DataFrame, shingle_words: int = 5, threshold: flo
         groups = materialize(neighbourhoods(map_shards(texts, sign, SALTED_KEYS)).withColumnRenamed("id", "doc_id"))
         placed = one_text_per_id(texts).join(groups, "doc_id", "left")
         schema = "id long, size long, fingerprint binary, content array<long>, groups array<long>"
-        classes = with_link_classes(materialize(map_shards(placed, describe, schema)), scheme.linked)
+        half_as_far = PartEnum((1 + scheme.threshold) / 2).linked
+        classes = with_link_classes(materialize(map_shards(placed, describe, schema)), scheme.linked, half_as_far)
         return materialize(classes.toDF("doc_id", "n_shingles", "component_id", "n_links"), outlive_scope=True)
 
 

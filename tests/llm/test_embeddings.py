@@ -28,7 +28,7 @@ def test_links_equal_brute_force_around_a_crowded_cluster(crowded, monkeypatch):
     monkeypatch.setattr(linking, "BLOCK_ITEMS", 40)
     rng = np.random.default_rng(8)
     spread = unit(rng.standard_normal((150, 64)))
-    cluster = turned(rng, spread[[0] * 170], 0.989)
+    cluster = turned(rng, spread[[0] * 170 + [1] * 90], np.repeat([0.989, 0.9976], [170, 90])[:, None])
     vectors = np.vstack([spread, turned(rng, spread, rng.uniform(0.97, 0.999, (150, 1))), cluster, cluster[[0] * 30]])
     items = {number: (vector, int(rng.random() < 0.2)) for number, vector in enumerate(rng.permutation(vectors))}
     rows = [(number, (vector * (1 + number % 2)).tolist(), label) for number, (vector, label) in items.items()]

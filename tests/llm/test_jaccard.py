@@ -71,6 +71,14 @@ def test_overlaps_are_exact_for_rare_and_common_elements():
     assert counts.tolist() == [[len(ours & theirs) for theirs in sets[90:]] for ours in sets[:90]]
 
 
+def test_a_crowd_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    # With blocks this small, the pairs would fill two million tiles.
+    monkeypatch.setattr(linking, "BLOCK_ITEMS", 10)
+    page = " ".join(prose(random.Random(5), 120))
+    crowd = spark.range(20_000).selectExpr("id AS doc_id", f"'{page} visitor ' || id AS text")
+    assert jaccard_classes(crowd).groupBy("component_id", "n_links").count().collect() == [(0, 19_999, 20_000)]
+
+
 def test_one_document_of_each_class_stays_with_its_columns(spark):
     repeated_id = [(5, "c"), (5, "c"), (5, "a b")]
     rows = rows_of(spark, [(1, "a b"), (2, "A  b"), (3, None), (4, None), (None, "a b"), *repeated_id])
