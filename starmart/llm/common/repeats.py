@@ -1,25 +1,29 @@
 """Finding the rows whose key occurs more than once, in one shuffle and however common a key is.
 
 A shard sends only one row per key to meet those of other shards. Rows whose key repeats within the
-shard also travel under a salt of the shard's own, where they prove each other to be repeats.
+shard also travel in small parties under salts of their own, where they prove each other to be repeats.
 """
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.common.arrays import in_longer_runs, mix, run_starts
+from starmart.llm.common.arrays import hash_pairs, in_longer_runs, run_starts
 
 SALTED_KEYS = "key long, salt long, id long"
+_PARTY_ROWS = 16
 
 
 def salted_keys(keys: np.ndarray, ids: np.ndarray, **more: np.ndarray) -> dict[str, np.ndarray]:
     """A shard's rows in the form that `with_repeated_key` takes: the columns `SALTED_KEYS`, then `more`."""
     order = np.argsort(keys)
     first = run_starts(keys[order])
+    # A party neither starts at the second row of a key nor at its last, so none is left alone.
+    new_party = (np.arange(len(keys)) % _PARTY_ROWS == 0) & ~np.roll(first, 1) & ~np.roll(first, -1)
+    party = np.empty(len(keys), np.int64)
+    party[order] = np.cumsum(new_party)
     envoys, repeats = np.sort(order[first]), np.sort(order[in_longer_runs(first)])
-    salts = np.zeros(len(envoys) + len(repeats), np.uint64)
-    salts[len(envoys) :] = mix(ids[:1]) | np.uint64(1)
+    salts = np.concatenate([np.zeros(len(envoys), np.uint64), hash_pairs(ids[:1], party[repeats]) | np.uint64(1)])
     rows = np.concatenate([envoys, repeats])
     columns = {"key": keys[rows].view(np.int64), "salt": salts.view(np.int64), "id": ids[rows]}
     return columns | {name: values[rows] for name, values in more.items()}
