@@ -3,19 +3,21 @@
 A candidate is a word or stem that toxic examples hold far more often than chance allows. Rare words
 pass that test just by standing in a much copied toxic text, and a stem by covering one abusive word. So each
 example then names its few strongest candidates, and a term is kept if several name it, mostly toxic ones.
+In both steps, the near copies of a text share the weight of one example.
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.common.frames import map_shards
+from starmart.llm.jaccard import jaccard_classes
 from starmart.llm.toxicity.voters import Bags, Lexicon
+from starmart.operators.joins import lookup
 from starmart.sources.scratch import materialize
 
 STEM_LENGTHS = range(3, 9)
@@ -28,14 +30,13 @@ MIN_LOG_LIKELIHOOD_RATIO = 9.0
 _ANY_TERM = "*"
 
 
-def mine_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
+def mine_lexicons(examples: DataFrame) -> list[Lexicon]:
     """A lexicon of words and a wider one with stems, from a stored table of distinct `text`s and `toxic`."""
-    # Of equally strong terms, the narrowest claims the least.
-    strongest_first = [F.desc("strength"), F.col("term").endswith("*"), -F.length("term"), "term"]
-    candidates = _candidates(examples).orderBy(*strongest_first).limit(max_terms).toArrow()["term"]
-    named = map_shards(examples, partial(_explanations, candidates), "term string, toxic boolean, words long")
-    balance = F.sum(F.when(F.col("toxic"), F.col("words")).otherwise(-F.col("words")))
-    upheld = (F.count_if("toxic") >= MIN_EXAMPLES) & (balance > 0)
+    examples = _with_weights(examples.withColumn("doc_id", F.xxhash64("text")))
+    named = _explanations(examples, materialize(_candidates(examples)))
+    toxic, weight = F.col("toxic"), F.col("weight")
+    balance = _weight_sum(F.when(toxic, weight).otherwise(-weight) * F.col("words"))
+    upheld = (_weight_sum(F.when(toxic, weight)) >= MIN_EXAMPLES) & (balance > 0)
     terms = sorted(row.term for row in named.groupBy("term").agg(upheld.alias("upheld")).where("upheld").collect())
     return [
         Lexicon("learned words", [term for term in terms if not term.endswith("*")]),
@@ -43,9 +44,22 @@ def mine_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
     ]
 
 
+def _with_weights(examples: DataFrame) -> DataFrame:
+    """Give each example a `weight`, such that a class of near copies counts once for each label that it has."""
+    members = examples.select("doc_id", "toxic").join(jaccard_classes(examples), "doc_id")
+    sizes = materialize(members.groupBy("component_id", "toxic").count())
+    weights = lookup(members, sizes, ["component_id", "toxic"]).select("doc_id", (1 / F.col("count")).alias("weight"))
+    return examples.join(materialize(weights), "doc_id")
+
+
+def _weight_sum(weight: Column) -> Column:
+    """Rounded, so that the shares of a class add up to 1 in whatever order they are summed."""
+    return F.round(F.sum(weight), 6)
+
+
 def _candidates(examples: DataFrame) -> DataFrame:
-    counted = map_shards(examples, _evidence, "term string, toxic long, total long")
-    counts = counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
+    counted = map_shards(examples, _evidence, "term string, toxic double, total double")
+    counts = counted.groupBy("term").agg(*(_weight_sum(F.col(name)).alias(name) for name in ("toxic", "total")))
     toxic, clean, precision = F.col("toxic"), F.col("total") - F.col("toxic"), F.try_divide("toxic", "total")
     is_overall = F.col("term") == _ANY_TERM
     counts = materialize(counts.where(is_overall | ((toxic >= MIN_EXAMPLES) & (precision >= MIN_PRECISION))))
@@ -67,15 +81,15 @@ def _terms(vocabulary: pa.Array) -> Iterator[pa.Array]:
 def _evidence(shard: pa.RecordBatch) -> dict:
     """How often a shard's texts, and its toxic ones, hold each term and any term at all."""
     bags, is_toxic = Bags.of(shard["text"]), shard["toxic"].to_numpy(zero_copy_only=False)
-    terms, toxic, total = [], [], []
+    shares, terms, toxic, total = shard["weight"].to_numpy(), [], [], []
     for encoded in map(pc.dictionary_encode, _terms(bags.vocabulary)):
         term = encoded.indices.fill_null(-1).to_numpy()[bags.word]
         entries, words = np.unique((bags.row << 32 | term)[term >= 0], return_counts=True)
-        term, weight = entries & 0xFFFFFFFF, np.minimum(words, EVIDENCE_PER_TEXT)
+        term, weight = entries & 0xFFFFFFFF, np.minimum(words, EVIDENCE_PER_TEXT) * shares[entries >> 32]
         terms.append(encoded.dictionary)
         toxic.append(np.bincount(term, weight * is_toxic[entries >> 32]))
         total.append(np.bincount(term, weight))
-    toxic, total = np.concatenate(toxic).astype(np.int64), np.concatenate(total).astype(np.int64)
+    toxic, total = np.concatenate(toxic).astype(np.float64), np.concatenate(total).astype(np.float64)
     return {
         "term": pa.concat_arrays([*terms, pa.array([_ANY_TERM])]),
         "toxic": np.append(toxic, toxic.sum()),
@@ -83,12 +97,28 @@ def _evidence(shard: pa.RecordBatch) -> dict:
     }
 
 
-def _explanations(candidates: pa.ChunkedArray, shard: pa.RecordBatch) -> dict:
-    """The terms of each text's few most telling words. `candidates` come strongest first."""
-    bags, candidates = Bags.of(shard["text"]), candidates.combine_chunks()
-    ranks = [pc.index_in(terms, candidates).fill_null(len(candidates)).to_numpy() for terms in _terms(bags.vocabulary)]
-    rank = np.min(ranks, axis=0)[bags.word]
-    entries = np.sort((bags.row << 32 | rank)[rank < len(candidates)])
-    place = np.arange(len(entries)) - np.searchsorted(entries >> 32, entries >> 32)
-    named, words = np.unique(entries[place < EVIDENCE_PER_TEXT], return_counts=True)
-    return {"term": candidates.take(named & 0xFFFFFFFF), "toxic": shard["toxic"].take(named >> 32), "words": words}
+def _explanations(examples: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The terms of each example's few most telling words, and how many of these `words` each `term` stands for."""
+    term = F.col("term")
+    # Of equally strong terms, the narrowest claims the least.
+    strongest_first = F.struct(-F.col("strength"), term.endswith("*"), -F.length(term), term)
+    covered = map_shards(examples, _word_terms, "word string, term string").join(candidates, "term")
+    telling = materialize(covered.groupBy("word").agg(F.min(strongest_first).alias("best")))
+    words = map_shards(examples, _words, "doc_id long, toxic boolean, weight double, word string")
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("best"))
+    named = lookup(words, telling, "word").withColumn("place", place).where(F.col("place") <= EVIDENCE_PER_TEXT)
+    return named.groupBy("doc_id", "toxic", "weight", "best.term").agg(F.count("*").alias("words"))
+
+
+def _word_terms(shard: pa.RecordBatch) -> dict:
+    """Each word of a shard with each term that covers it."""
+    terms = list(_terms(Bags.of(shard["text"]).vocabulary))
+    word, term = pa.concat_arrays([terms[0]] * len(terms)), pa.concat_arrays(terms)
+    return {"word": word.filter(term.is_valid()), "term": term.drop_null()}
+
+
+def _words(shard: pa.RecordBatch) -> dict:
+    """One row for each distinct word of each example."""
+    bags = Bags.of(shard["text"])
+    owners = {name: shard[name].take(bags.row) for name in ("doc_id", "toxic", "weight")}
+    return {**owners, "word": bags.vocabulary.cast(pa.string()).take(bags.word)}

@@ -32,9 +32,8 @@ _PRIOR_MARGIN = -3.0
 class Limits:
     """Bounds on what training samples. The label model and the scores always cover all documents."""
 
-    # Labelled documents that are learned from, and terms learned from them.
+    # Labelled documents that are learned from.
     labelled_rows: int = 20_000
-    terms: int = 5_000
     # Documents whose posterior labels the classifier is fitted to, and their distinct words in all.
     training_rows: int = 20_000
     training_words: int = 1_500_000
@@ -76,7 +75,7 @@ def train_toxicity_model(
         known = known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
         known = F.broadcast(materialize(known.orderBy(F.xxhash64("doc_id")).limit(limits.labelled_rows)))
         examples = materialize(texts.join(known, "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic")))
-        cues = (*cues, *mine_lexicons(examples, limits.terms))
+        cues = (*cues, *mine_lexicons(examples))
         says_toxic = np.array([cue.toxic for cue in cues for _ in cue.voters])
         if len(says_toxic) > MAX_VOTERS:
             raise ValueError(f"There may be at most {MAX_VOTERS} voters, the learned ones included.")

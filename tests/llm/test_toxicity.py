@@ -1,4 +1,5 @@
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ from starmart.llm.toxicity.label_model import fit_label_model
 from starmart.llm.toxicity.scoring import Limits, drop_toxic, score_toxicity, train_toxicity_model
 from starmart.llm.toxicity.voters import DEFAULT_CUES, Bags, cast_votes
 from tests.compare import values
-from tests.llm.corpus import documents, prose, rows_of
+from tests.llm.corpus import documents, edited, prose, rows_of
 
 # The abuse in these tests is made up. No given lexicon knows the words that start with "grûm".
 INSULTS = "idiot Moron stupid, scum vermin".split()
@@ -31,6 +32,16 @@ def corpus(vocabularies):
     return texts
 
 
+def rare_words(rng, count):
+    return ["".join(rng.choices(string.ascii_lowercase, k=8)) for _ in range(count)]
+
+
+def learned_terms(spark, toxic, clean):
+    texts = [" ".join(words) for words in toxic + clean]
+    known = [(number, int(number < len(toxic))) for number in range(len(texts))]
+    return train_toxicity_model(documents(spark, texts), labels_of(spark, known)).cues[-1].terms
+
+
 @pytest.fixture(scope="module")
 def trained(spark):
     texts = corpus([INSULTS, UNLISTED])
@@ -57,6 +68,31 @@ def test_odd_rows_are_scored_by_their_text_alone(spark, trained):
     assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 3, 4, 4]
 
 
+def test_a_term_is_learned_behind_thousands_of_stronger_candidates(crowded):
+    rng = random.Random(14)
+    shared = rare_words(rng, 1200)
+    toxic = [rng.sample(shared, len(shared)) for _ in range(12)] + [["grûmax", *rare_words(rng, 9)] for _ in range(6)]
+    terms = learned_terms(crowded, toxic, [rare_words(rng, 1200) for _ in range(100)])
+    assert "grûmax" in terms and len(terms) <= 4
+
+
+def test_near_copies_of_one_toxic_text_do_not_hide_other_abuse(spark):
+    rng, texts = random.Random(15), corpus([INSULTS, UNLISTED])
+    original = rare_words(rng, 1500) + INSULTS
+    copies = [" ".join(edited(rng, original, 4)) for _ in range(150)]
+    known = [(number, int(number % 9 == 0)) for number in range(300)] + [(number, 1) for number in range(900, 1050)]
+    model = train_toxicity_model(documents(spark, texts + copies), labels_of(spark, known))
+    assert np.flatnonzero(model.scores(pa.array(texts)) >= 0.7).tolist() == list(range(0, 900, 9))
+    assert not set(model.cues[-1].terms) & set(original[:1500])
+
+
+def test_a_toxic_text_counts_in_full_beside_its_clean_near_copies(spark):
+    rng = random.Random(16)
+    originals = [rare_words(rng, 200) for _ in range(20)]
+    clean = [[*words, f"w{copy}"] for words in originals for copy in range(5)]
+    assert learned_terms(spark, [[*words, "grûmax"] for words in originals], clean) == ["grûmax"]
+
+
 def test_the_voters_suffice_without_any_label(spark):
     texts = corpus([INSULTS])
     model = train_toxicity_model(documents(spark, texts), labels_of(spark, []))
