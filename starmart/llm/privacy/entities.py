@@ -1,6 +1,7 @@
 """The kinds of personal data: how each is recognised, when two mentions mean the same, and how it is imitated.
 
-Every repetition in the patterns is bounded, so a scan takes time in proportion to the text.
+A secret may have any length and is read without backtracking. Every other repetition in the patterns
+is bounded, so a scan takes time in proportion to the text.
 """
 
 import re
@@ -94,10 +95,10 @@ IBAN = Kind(
     is_valid=lambda iban: formats.iban_remainder(iban) == 1,
     draw=_lengthened(formats.iban_like),
 )
-PREFIXED_SECRET = Kind("secret", r"[\w-]{16,512}+", before="AKIA|gh[pos]_|sk-|xox[bp]-", identity=F.trim)
+PREFIXED_SECRET = Kind("secret", r"[\w-]{16,}+", before="AKIA|gh[pos]_|sk-|xox[bp]-", identity=F.trim)
 ASSIGNED_SECRET = Kind(
     "secret",
-    r"(?=[\w+/-]{0,63}\d)[\w+/-]{8,512}+",
+    r"(?=[A-Za-z_+/-]*+\d)[\w+/-]{8,}+",
     context=r"""(?<=["':=] ?)(?<=(?i:token|secret|passw(?:or)?d|(?:api|access|secret)[ _-]?key)\W{0,6}[:=]\W{0,6})""",
     identity=F.trim,
 )
@@ -113,7 +114,8 @@ KINDS = (EMAIL, *_NUMBERS, *_CODES, GIVEN_NAME, SURNAME)
 def _scan_for(names: str) -> str:
     numbers = "|".join(kind.in_text for kind in _NUMBERS)
     mentions = [EMAIL.in_text, rf"(?=[\d+(])(?:{numbers})", *(kind.in_text for kind in _CODES), names]
-    return rf"(?<!{ALNUM})(?:{'|'.join(mentions)})(?!{ALNUM})"
+    # A prefixed secret counts whatever follows it. If refused, it would be read again from each prefix inside it.
+    return rf"(?<!{ALNUM})(?:(?:{'|'.join(mentions)})(?!{ALNUM})|{PREFIXED_SECRET.in_text})"
 
 
 # A person is a title or a known given name, any further given names, and a capitalised surname.

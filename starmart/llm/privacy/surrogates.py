@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.common.frames import plainly_named, row_identity, working_space
 from starmart.llm.privacy import entities
-from starmart.llm.privacy.entities import GIVEN_NAME, IP_ADDRESS, KINDS, Kind
+from starmart.llm.privacy.entities import ASSIGNED_SECRET, GIVEN_NAME, IP_ADDRESS, KINDS, PREFIXED_SECRET, Kind
 from starmart.llm.privacy.formats import in_layout_of
 from starmart.llm.privacy.names import GIVEN_NAMES
 from starmart.operators.frames import union_all
@@ -30,6 +30,8 @@ DRAWS_PER_LENGTH = 5
 MAX_DRAWS = 40
 
 _COUNT = "_surrogates_placed"
+# The identity of these kinds is the body as it is written, so their surrogates need no new layout.
+_DRAWN_IN_LAYOUT = [IP_ADDRESS.name, PREFIXED_SECRET.name, ASSIGNED_SECRET.name]
 
 
 def pseudonymize(documents: DataFrame, secret: str, *, counted: bool = True) -> DataFrame:
@@ -57,7 +59,7 @@ def _rewritten(documents: DataFrame, secret: str) -> DataFrame:
     with working_space(documents.sparkSession):
         mentions = materialize(find_mentions(documents))
         surrogates = assign_surrogates(mentions.select("kind", "identity").dropna().distinct(), secret)
-        body = F.when(F.col("kind") == IP_ADDRESS.name, F.col("surrogate")).when(
+        body = F.when(F.col("kind").isin(_DRAWN_IN_LAYOUT), F.col("surrogate")).when(
             F.col("surrogate").isNotNull(), in_layout_of(F.col("body"), F.col("surrogate"))
         )
         replacement = F.coalesce(F.concat("before", body, "after"), "mention")
