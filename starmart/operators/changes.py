@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.groups import latest_per_key
-from starmart.operators.joins import lookup
+from starmart.operators.keysets import KeySet
 
 PRECEDENCE = ("changed_at", "change_id")
 
@@ -37,5 +37,5 @@ def newer_than(winners: DataFrame, applied: DataFrame, key: Sequence[str]) -> Da
 
 def apply_changes(rows: DataFrame, winners: DataFrame, key: Sequence[str], probe: DataFrame | None = None) -> DataFrame:
     """Replace all rows of each changed key by its winner's row, or by none after a delete."""
-    untouched = lookup(rows, winners.select(*key), key, "left_anti", probe=probe)
+    untouched = KeySet(winners.select(*key)).others(rows, probe)
     return untouched.select(*rows.columns).unionByName(winners.where(~is_delete()).select(*rows.columns))

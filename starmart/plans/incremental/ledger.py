@@ -1,20 +1,34 @@
 """What a load of changes adds to those that a job has already applied."""
 
-from collections.abc import Iterable, Sequence
-from functools import cached_property
+from collections.abc import Callable, Iterable, Sequence
+from functools import wraps
+from threading import RLock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.concurrency import side_by_side
 from starmart.operators.changes import apply_changes, is_delete, newer_than, winning_changes
-from starmart.operators.joins import lookup
+from starmart.operators.keysets import KeySet
 from starmart.sources.schemas import Delivery, Table
 from starmart.sources.scratch import materialize
 from starmart.sources.store import Store, Upsert
 from starmart.sources.tables import read_tables
 
 
+def _shared(build: Callable[["ChangeLoad"], DataFrame]) -> property:
+    """A property that is built only once, even if several refreshes ask for it side by side."""
+
+    @wraps(build)
+    def get(load: "ChangeLoad") -> DataFrame:
+        with load._lock:
+            if build not in load._built:
+                load._built[build] = build(load)
+            return load._built[build]
+
+    return property(get)
+
+
 class ChangeLoad:
     """One table as it stands before and after a load of its feed.
 
@@ -26,17 +40,18 @@ class ChangeLoad:
     def __init__(self, store: Store, ledger: str, table: Table, snapshot: DataFrame, feed: DataFrame):
         self.snapshot = snapshot
         self._ledger, self._key = ledger, table.key
+        self._lock, self._built = RLock(), {}
         self._applied = store.read(ledger) if ledger in store else None
         self.fresh = materialize(winning_changes(feed.drop("published_at"), table.key))
         if self._applied is not None:
             self.fresh = materialize(newer_than(self.fresh, store.matching(ledger, self.fresh, table.key), table.key))
         self.has_news = not self.fresh.isEmpty()
 
-    @cached_property
+    @_shared
     def before(self) -> DataFrame:
         return self.snapshot if self._applied is None else apply_changes(self.snapshot, self._applied, self._key)
 
-    @cached_property
+    @_shared
     def after(self) -> DataFrame:
         return self.apply_to(self.before) if self.has_news else self.before
 
@@ -44,25 +59,17 @@ class ChangeLoad:
     def added(self) -> DataFrame:
         return self.fresh.where(~is_delete()).select(*self.snapshot.columns)
 
-    @cached_property
+    @_shared
     def removed(self) -> DataFrame:
         """The rows that the load deletes or replaces."""
-        return self.earlier_rows_of(self.fresh.select(*self._key))
+        rows = self.earlier_rows_of(self.fresh.select(*self._key))
+        return materialize(rows) if self.has_news else rows
 
     def earlier_rows_of(self, values: DataFrame, null_safe: bool = False) -> DataFrame:
         """The rows before the load that equal a row of the stored `values` in all its columns."""
         if values.isEmpty():
             return self.snapshot.limit(0)
-        return lookup(self.before, values, values.columns, "left_semi", null_safe=null_safe, probe=self.snapshot)
-
-    def removed_or_of(self, values: DataFrame) -> DataFrame:
-        """The rows that are `removed` or among the `earlier_rows_of` distinct `values`, found in one scan."""
-        if values.isEmpty():
-            return self.removed
-        rows = self.before
-        for flag, keys in {"_is_removed": self.fresh.select(*self._key), "_is_wanted": values}.items():
-            rows = lookup(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left", probe=self.snapshot)
-        return rows.where("_is_removed OR _is_wanted").select(*self.snapshot.columns)
+        return KeySet(values).matching(self.before, null_safe, probe=self.snapshot)
 
     def apply_to(self, rows: DataFrame) -> DataFrame:
         return apply_changes(rows, self.fresh, self._key, probe=self.snapshot)

@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from starmart.concurrency import at_once
 from starmart.functions.columns import named
 from starmart.functions.dates import month_start
-from starmart.functions.numbers import money
+from starmart.functions.numbers import money, money_sum, or_zero
 from starmart.operators.frames import union_all
 from starmart.operators.joins import lookup
+from starmart.operators.keysets import KeySet
 from starmart.operators.tallies import Tally
 from starmart.plans.customers.wide_table import customer_360_from_totals, sum_by_customer
 from starmart.plans.incremental.ledger import ChangeLoad, read_loads, records
-from starmart.plans.lines import apply_cost, dated, product_measures, with_profit
+from starmart.plans.lines import apply_cost, dated, line_cost, product_measures, with_profit
 from starmart.plans.logistics.wide_table import country_logistics_from_totals, country_orders, country_tally
 from starmart.plans.products.wide_table import ATTRIBUTES, product_360_from_totals
 from starmart.plans.sales.trends import cost_product_months, month_trends_from_totals, priced_measures
@@ -116,6 +117,7 @@ class Refresh(ABC):
 class CustomerRefresh(Refresh):
     """First and last dates cannot be taken back by arithmetic, so affected customers are summed again.
 
+    A customer who is touched only by a new cost just gets the difference in profit.
     The totals cover unknown customer keys, too, in case a later change supplies their profile.
     """
 
@@ -129,13 +131,17 @@ class CustomerRefresh(Refresh):
         return sum_by_customer(sales.dropna(subset="customer_key"), products)
 
     def adjust(self, totals: DataFrame, sales: ChangeLoad, customers: ChangeLoad, products: ChangeLoad) -> DataFrame:
-        restated = sales.removed_or_of(products.keys_changed_in("cost"))
-        affected = materialize(union_all(lines.select("customer_key") for lines in (sales.added, restated)).distinct())
-        if affected.isEmpty():
-            return totals
-        their_lines = lookup(sales.after, affected, "customer_key", "left_semi", probe=sales.snapshot)
+        rises = self._cost_rises(products)
+        relisted = sales.earlier_rows_of(rises.where(F.col("rise").isNull()).select("product_key"))
+        buyers = union_all(lines.select("customer_key") for lines in (sales.added, sales.removed, relisted))
+        buyers = materialize(buyers.dropna().distinct())
+        if buyers.isEmpty():
+            return self._recost(totals, sales, rises.dropna())
+        affected = KeySet(buyers)
+        their_lines, _ = affected.split(sales.after.dropna(subset="customer_key"))
+        _, untouched = affected.split(totals)
         summed = sum_by_customer(their_lines, products.after, probe=sales.snapshot)
-        return totals.join(affected, "customer_key", "left_anti").unionByName(summed)
+        return self._recost(untouched, sales, rises.dropna()).unionByName(summed)
 
     def finish(self, totals: DataFrame, sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
         return customer_360_from_totals(totals, customers, self.today)
@@ -143,6 +149,27 @@ class CustomerRefresh(Refresh):
     def finished_as(self) -> str:
         return f"on {self.today}"
 
+    @staticmethod
+    def _cost_rises(products: ChangeLoad) -> DataFrame:
+        """The `rise` of each cost that has changed; null if the product or its cost appears or vanishes."""
+        old = products.removed.groupBy("product_key").agg(F.count("*").alias("rows"), F.max("cost").alias("old"))
+        new = products.added.select("product_key", "cost", F.lit(True).alias("stays"))
+        difference = F.when(F.col("cost").eqNullSafe(F.col("old")), 0).otherwise(F.col("cost") - F.col("old"))
+        rise = F.when((F.col("rows") == 1) & F.col("stays"), difference).alias("rise")
+        rises = old.join(new, "product_key", "full").select("product_key", rise)
+        return materialize(rises.where(~F.col("rise").eqNullSafe(0)))
+
+    @staticmethod
+    def _recost(totals: DataFrame, sales: ChangeLoad, rises: DataFrame) -> DataFrame:
+        """The totals of customers whose lines are as they were, after the rises in cost."""
+        if rises.isEmpty():
+            return totals
+        lines, _ = KeySet(rises.select("product_key")).split(sales.before.dropna(subset=["sales_amount", "quantity"]))
+        by_customer = lookup(lines, rises, "product_key", probe=sales.snapshot).groupBy("customer_key")
+        extra = by_customer.agg(money_sum(line_cost("rise")).alias("extra_cost"))
+        profit = money(F.col("total_profit") - or_zero("extra_cost"))
+        return totals.join(extra, "customer_key", "left").withColumn("total_profit", profit).drop("extra_cost")
+
 
 class ProductRefresh(Refresh):
     """The totals hold units, not cost, so a new cost restates a product without reading its lines."""
@@ -167,7 +194,9 @@ class ProductRefresh(Refresh):
     @staticmethod
     def _per_line_key(lines: DataFrame) -> DataFrame:
         """A change replaces all lines of a product in an order, so counting these rows counts orders."""
-        return lines.groupBy("product_key", "order_number").agg(*named(product_measures()))
+        # Few lines share a key, so sums taken before the shuffle would only be wider than the lines.
+        key = ("product_key", "order_number")
+        return lines.repartition(*key).groupBy(*key).agg(*named(product_measures()))
 
     @staticmethod
     def _tally() -> Tally:
@@ -215,7 +244,9 @@ class RecostedMonthRefresh(Refresh):
         return self._tally().of(self._by_month(sales))
 
     def adjust(self, totals: DataFrame, sales: ChangeLoad, products: ChangeLoad) -> DataFrame:
-        return self._tally().update(totals, self._by_month(sales.added), self._by_month(sales.removed))
+        tally, added, removed = self._tally(), self._by_month(sales.added), self._by_month(sales.removed)
+        touched, untouched = KeySet(union_all([added, removed]).select(*tally.group_by)).split(totals)
+        return untouched.unionByName(tally.update(touched, added, removed))
 
     def finish(self, totals: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
         return month_trends_from_totals(cost_product_months(totals, products))
