@@ -1,12 +1,18 @@
 """Basic DataFrame helpers."""
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import lru_cache, reduce
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# What a narrow row takes in a sort or a hash table: about ten times as much as in a compressed shuffle.
+ROW_BYTES_IN_MEMORY = 128
+# Fewer rows are not worth a task of their own, even if a core is idle.
+MIN_ROWS_PER_TASK = 20_000
+
 
 def union_all(frames: Iterable[DataFrame], pad: bool = False) -> DataFrame:
     """Stack tables by column name. With `pad`, a column that a table lacks is null in its rows."""
@@ -36,3 +42,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@lru_cache(maxsize=16)
+def row_count(rows: DataFrame) -> int:
+    return rows.count()
+
+
+def tasks_for(*stored: DataFrame) -> int:
+    """How many tasks it takes to sort or group the rows of these tables in Spark's advisory size each.
+
+    Left alone, Spark sizes tasks by compressed bytes and never makes more than there are shuffle partitions.
+    """
+    spark, rows = stored[0].sparkSession, sum(map(row_count, stored))
+    advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    task_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory)
+    busy_cores = min(spark.sparkContext.defaultParallelism, rows // MIN_ROWS_PER_TASK)
+    return max(ceil(rows * ROW_BYTES_IN_MEMORY / task_bytes), busy_cores, 2)

@@ -7,7 +7,7 @@ from math import ceil, log2
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import fits_broadcast, shuffle_partitions
+from starmart.operators.frames import fits_broadcast, row_count, shuffle_partitions
 from starmart.sources.scratch import materialize
 
 SAMPLED_ROWS_PER_PARTITION = 400
@@ -72,7 +72,7 @@ def hot_key_hashes(rows: DataFrame, *keys: str) -> dict[int, list[int]]:
     A DataFrame is counted only once, and sampled only once per key.
     """
     wanted = SAMPLED_ROWS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    sample = rows.select(*keys).sample(wanted / max(_row_count(rows), wanted), seed=0)
+    sample = rows.select(*keys).sample(wanted / max(row_count(rows), wanted), seed=0)
     counts = sample.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
     hot = counts.where(F.col("count") >= HOT_PARTITION_SHARE * SAMPLED_ROWS_PER_PARTITION)
     by_salts: dict[int, list[int]] = {}
@@ -82,11 +82,6 @@ def hot_key_hashes(rows: DataFrame, *keys: str) -> dict[int, list[int]]:
     return by_salts
 
 
-@lru_cache(maxsize=16)
-def _row_count(rows: DataFrame) -> int:
-    return rows.count()
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equally named columns in which null matches null."""
     renamed = {key: f"_right_{key}" for key in on}

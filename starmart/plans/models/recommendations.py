@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import or_zero, ratio
-from starmart.operators.frames import union_all
-from starmart.operators.groups import top_per_group
+from starmart.operators.dealt import Dealt, Edges
+from starmart.operators.frames import row_count, union_all
 from starmart.operators.joins import lookup, measured
-from starmart.operators.ordered import row_number, with_ordered
+from starmart.operators.ordered import following, row_number, with_ordered
 from starmart.plans.lines import dated
 from starmart.sources.scratch import materialize, scratch_scope
 from starmart.sources.store import Replace, Store
@@ -31,9 +31,10 @@ PRIOR_PURCHASES = 1000
 
 def first_purchases(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """The day on which each known customer first bought each known product."""
-    firsts = dated(sales).groupBy(*PURCHASE).agg(F.min("order_date").alias("bought_on"))
-    firsts = lookup(firsts, products.select("product_key"), "product_key", probe=sales)
-    return lookup(firsts, customers.select("customer_key"), "customer_key", probe=sales)
+    lines = Dealt.by(dated(sales).select(*PURCHASE, "order_date"), "customer_key", sales, customers)
+    firsts = lines.map(lambda part: part.groupBy(*PURCHASE).agg(F.min("order_date").alias("bought_on")))
+    known = firsts.join(customers.select("customer_key")).rows
+    return lookup(known, products.select("product_key"), "product_key", probe=sales)
 
 
 def rank_by_popularity(history: DataFrame) -> DataFrame:
@@ -42,13 +43,13 @@ def rank_by_popularity(history: DataFrame) -> DataFrame:
     return with_ordered(buyers, [F.desc("buyers"), "product_key"], popularity=row_number())
 
 
-def group_customers(history: DataFrame, popularity: DataFrame, passes: int) -> DataFrame:
-    """Each customer's `taste` group and number of `purchases`. Both inputs should be stored.
+def group_customers(history: Edges, popularity: DataFrame, passes: int) -> DataFrame:
+    """Each customer's `taste` group and number of `purchases`. `popularity` should be stored.
 
     Every product starts as a group of its own. A customer joins the group for which their products
     vote most. A product then joins the group that buys it most beyond chance, and votes with that excess.
     """
-    all_purchases, buyers = max(history.count(), 1), F.col("buyers")
+    all_purchases, buyers = max(row_count(history.stored), 1), F.col("buyers")
 
     def strongest(weight: Column) -> Column:
         return F.max(F.struct(weight.alias("weight"), F.xxhash64("taste"), "taste"))
@@ -57,77 +58,99 @@ def group_customers(history: DataFrame, popularity: DataFrame, passes: int) -> D
         # Whole numbers add up alike in any order, so ties fall the same way in every run.
         return F.floor(1e6 * weight).alias("weight")
 
-    def elect(votes: DataFrame) -> DataFrame:
-        ballots = lookup(history, votes, "product_key").groupBy("customer_key", "taste")
-        tallies = ballots.agg(F.sum("weight").alias("weight"), F.count("*").alias("purchases")).groupBy("customer_key")
+    def count_ballots(ballots: DataFrame) -> DataFrame:
+        by_taste = ballots.groupBy("customer_key", "taste")
+        tallies = by_taste.agg(F.sum("weight").alias("weight"), F.count("*").alias("purchases")).groupBy("customer_key")
         winner = strongest(F.col("weight"))["taste"]
-        return materialize(tallies.agg(winner.alias("taste"), F.sum("purchases").alias("purchases")))
+        return tallies.agg(winner.alias("taste"), F.sum("purchases").alias("purchases"))
+
+    def elect(votes: DataFrame) -> DataFrame:
+        return materialize(history.with_items(votes).map(count_ballots).rows)
+
+    def vote(members: DataFrame) -> DataFrame:
+        bought = _group_purchases(history, members).join(popularity).rows
+        bought = lookup(bought, _group_sizes(members), "taste", probe=members)
+        excess = F.col("group_buyers") - buyers * (F.col("purchases") / all_purchases)
+        chosen = bought.groupBy("product_key").agg(strongest(whole(excess / (buyers + PRIOR_BUYERS))).alias("vote"))
+        return materialize(chosen.select("product_key", "vote.taste", "vote.weight"))
 
     own_group = F.col("product_key").alias("taste")
     members = elect(popularity.select("product_key", own_group, whole(1 / F.log(buyers + 2))))
     for _ in range(passes):
-        sizes = measured(members.groupBy("taste").agg(F.sum("purchases").alias("purchases")))
-        bought = lookup(_group_purchases(history, members), sizes, "taste", probe=members)
-        bought = lookup(bought, popularity, "product_key", probe=history)
-        excess = F.col("group_buyers") - buyers * (F.col("purchases") / all_purchases)
-        chosen = bought.groupBy("product_key").agg(strongest(whole(excess / (buyers + PRIOR_BUYERS))).alias("vote"))
-        members = elect(measured(chosen.select("product_key", "vote.taste", "vote.weight")))
+        members = elect(vote(members))
     return members
 
 
-def rank_within_groups(history: DataFrame, members: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
+def rank_within_groups(history: Edges, members: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
     """Each `taste` group's products by `rank`, far enough for any of its members to lack `count` of them.
 
     These are all that the group bought, and the `count` most popular of the others.
     """
-    bought = materialize(lookup(_group_purchases(history, members), popularity, "product_key", probe=history))
-    others = lookup(_first_free(bought, ["taste"], "popularity", count), popularity, "popularity")
-    score = or_zero("group_buyers") + F.col("buyers") * (PRIOR_PURCHASES / max(history.count(), 1))
+    bought = materialize(_group_purchases(history, members).join(popularity).rows)
+    sizes = _group_sizes(members)
+    free = _first_free(sizes.select("taste"), lookup(bought, sizes, "taste"), "popularity", count)
+    others = lookup(materialize(free), popularity, "popularity")
+    score = or_zero("group_buyers") + F.col("buyers") * (PRIOR_PURCHASES / max(row_count(history.stored), 1))
     scored = union_all([bought, others], pad=True).select("taste", "product_key", "popularity", score.alias("score"))
     return with_ordered(scored, [F.desc("score"), "popularity"], ["taste"], rank=row_number()).drop("popularity")
 
 
-def recommend(history: DataFrame, members: DataFrame, ranking: DataFrame, count: int) -> DataFrame:
+def recommend(history: Edges, members: DataFrame, ranking: DataFrame, count: int) -> DataFrame:
     """The best `count` products that each customer does not have, by `position`. All inputs should be stored."""
-    owned = materialize(lookup(history, members.drop("purchases"), "customer_key"))
-    taken = materialize(lookup(owned, ranking.drop("score"), ["taste", "product_key"]))
-    free = _first_free(taken, ["customer_key", "taste"], "rank", count)
-    return lookup(free, ranking, ["taste", "rank"]).select("customer_key", "position", "product_key")
+    longest = measured(members.groupBy("taste").agg(F.max("purchases").alias("purchases")))
+    leading = lookup(ranking, longest, "taste").where(_within_reach("rank", count))
+    leading = materialize(leading.select("taste", "product_key", "rank"))
+    owned = materialize(history.by_owner.join(members).rows)
+    taken = lookup(owned, leading, ["taste", "product_key"])
+    free = materialize(_first_free(members.select("customer_key", "taste"), taken, "rank", count))
+    return lookup(free, leading, ["taste", "rank"]).select("customer_key", "position", "product_key")
+
+
+def _group_sizes(members: DataFrame) -> DataFrame:
+    return measured(members.groupBy("taste").agg(F.sum("purchases").alias("purchases")))
 
 
-def _group_purchases(history: DataFrame, members: DataFrame) -> DataFrame:
-    purchases = lookup(history, members.drop("purchases"), "customer_key")
-    return purchases.groupBy("taste", "product_key").agg(F.count("*").alias("group_buyers"))
+def _group_purchases(history: Edges, members: DataFrame) -> Dealt:
+    purchases = history.by_owner.join(members.drop("purchases")).rows.select("taste", "product_key")
+    by_product = Dealt.by(purchases, "product_key", history.stored)
+    return by_product.map(lambda part: part.groupBy("taste", "product_key").agg(F.count("*").alias("group_buyers")))
 
 
-def _first_free(taken: DataFrame, owner: list[str], rank: str, count: int) -> DataFrame:
+def _within_reach(rank: str, count: int) -> Column:
+    """Whoever made so many `purchases` lacks at least `count` of the products up to this rank."""
+    return F.col(rank) <= F.col("purchases") + count
+
+
+def _first_free(owners: DataFrame, taken: DataFrame, rank: str, count: int) -> DataFrame:
     """The first `count` values of `rank` that each owner has not taken, numbered by `position`.
 
-    Each of them lies at most `count` after a taken rank or the start, so trying just these is exact.
+    They lie in the gaps between the ranks that are `taken`, whose rows also hold their owner's `purchases`.
     """
-    taken = taken.select(*owner, rank)
-    starts = taken.unionByName(taken.withColumn(rank, F.lit(0)).distinct())
-    tried = starts.withColumn(rank, F.explode(F.sequence(F.col(rank) + 1, F.col(rank) + count)))
-    marked = tried.withColumn("is_free", F.lit(True)).unionByName(taken.withColumn("is_free", F.lit(False)))
-    free = marked.groupBy(*owner, rank).agg(F.bool_and("is_free").alias("is_free")).where("is_free").drop("is_free")
-    return materialize(top_per_group(free, owner, [rank], count, "position"))
+    taken = materialize(taken.where(_within_reach(rank, count)).select(*owners.columns, rank))
+    starts = taken.unionByName(owners.withColumn(rank, F.lit(0)))
+    gaps = with_ordered(starts, [rank], owners.columns, gap=row_number(), next_taken=following(rank))
+    passed = F.col("gap") - 1
+    first, last = F.col(rank) + 1, F.least(F.col("next_taken") - 1, passed + count)
+    free = gaps.where(first <= last).withColumn(rank, F.explode(F.sequence(first, last)))
+    return free.select(*owners.columns, rank, (F.col(rank) - passed).cast("int").alias("position"))
 
 
 def measure_hit_rates(
-    history: DataFrame, later: DataFrame, advice: DataFrame, popularity: DataFrame, count: int
+    history: Edges, later: DataFrame, advice: DataFrame, popularity: DataFrame, count: int
 ) -> DataFrame:
     """How many customers later bought something recommended, and how many would have from a best-seller list.
 
     The best-seller list hits if fewer than `count` products that a customer lacks outrank the most
     popular of their new purchases.
     """
-    new = lookup(later, popularity, "product_key", "left").join(advice, PURCHASE, "left")
-    buyers = new.groupBy("customer_key").agg(
-        F.min("popularity").alias("best_new"), (F.count("position") > 0).alias("hit")
-    )
-    owned = lookup(lookup(history, popularity, "product_key"), materialize(buyers), "customer_key", probe=history)
-    ahead = F.count_if(F.col("popularity") < F.col("best_new"))
-    customers = owned.groupBy("customer_key", "best_new", "hit").agg(ahead.alias("ahead"))
+    offered = F.collect_list("product_key").alias("offered")
+    lists = history.by_owner.alike(advice).map(lambda part: part.groupBy("customer_key").agg(offered))
+    new = history.by_owner.alike(lookup(later, popularity, "product_key", "left")).join(lists, "left")
+    hit = (F.count_if(F.array_contains("offered", F.col("product_key"))) > 0).alias("hit")
+    buyers = new.map(lambda part: part.groupBy("customer_key").agg(F.min("popularity").alias("best_new"), hit))
+    owned = history.with_items(popularity.select("product_key", "popularity")).join(buyers)
+    ahead = F.count_if(F.col("popularity") < F.col("best_new")).alias("ahead")
+    customers = owned.map(lambda part: part.groupBy("customer_key", "best_new", "hit").agg(ahead)).rows
     return customers.agg(
         F.count("*").alias("cases"),
         ratio(F.count_if("hit"), F.count("*")).alias("hit_rate"),
@@ -147,13 +170,14 @@ def product_recommendations(
 ) -> DataFrame:
     """Recommend to each customer products they have not bought, learned from similar customers."""
     purchases = materialize(first_purchases(*read_star(spark, data_dir)))
-    history, later = purchases.where(F.col("bought_on") <= cutoff), purchases.where(F.col("bought_on") > cutoff)
-    popularity = materialize(rank_by_popularity(history))
-    members = group_customers(history, popularity, passes)
-    ranking = materialize(rank_within_groups(history, members, popularity, count))
-    advice = materialize(recommend(history, members, ranking, count))
-    quality = measure_hit_rates(history, later, advice, popularity, count)
-    tables = {NAME: advice, f"{NAME}_groups": members, f"{NAME}_model": ranking, f"{NAME}_quality": quality}
+    earlier, later = purchases.where(F.col("bought_on") <= cutoff), purchases.where(F.col("bought_on") > cutoff)
+    popularity = materialize(rank_by_popularity(earlier))
     store = Store(spark, out_dir)
-    store.commit(Replace(table, rows) for table, rows in tables.items())
+    with Edges(earlier, *PURCHASE) as history:
+        members = group_customers(history, popularity, passes)
+        ranking = materialize(rank_within_groups(history, members, popularity, count))
+        advice = materialize(recommend(history, members, ranking, count))
+        quality = measure_hit_rates(history, later, advice, popularity, count)
+        tables = {NAME: advice, f"{NAME}_groups": members, f"{NAME}_model": ranking, f"{NAME}_quality": quality}
+        store.commit(Replace(table, rows) for table, rows in tables.items())
     return store.read(NAME)

@@ -47,3 +47,16 @@ def test_a_few_changes_reach_all_live_tables_without_a_shuffle_of_the_facts(tigh
         states = JOBS["live_wide_tables"](tight, busy_dir, out_dir)
     assert_as_defined(states, busy_dir, "live_wide_tables")
     assert 0 < sum(by_task) < LINES
+
+
+def test_recommendations_do_not_try_ten_ranks_for_every_purchase(tight, shop, tmp_path):
+    draw, purchases = Random(0), 2000
+    data_dir = shop.add(
+        fact_sales=[sale("A", key, key % 20, order_date="2024-05-01") for key in draw.sample(range(5000), purchases)],
+        dim_customers=map(customer, range(20)),
+        dim_products=map(product, range(5000)),
+    )
+    with shuffled_rows(tight, tmp_path) as by_task:
+        advice = JOBS["product_recommendations"](tight, data_dir, passes=0)
+    assert advice.select("customer_key", "product_key").distinct().count() == 10 * 20
+    assert 0 < sum(by_task) < 30 * purchases
