@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import each_month, month_start
 from starmart.functions.numbers import money, or_zero, ratio
-from starmart.operators.frames import union_all
+from starmart.operators.frames import tasks_for, union_all
+from starmart.operators.joins import measured
 from starmart.plans.products.wide_table import tier_products
 from starmart.sources.schemas import PRODUCTS, SALES, STOCK
 from starmart.sources.tables import read_tables
@@ -22,13 +23,17 @@ UNSOLD = "Unsold"
 def product_months(stock: DataFrame, sales: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Per product and month, over the `days` with a level: `days_in_stock`, `unit_days` held and `units_sold`.
 
-    Readings and sales meet in one timeline per product, which the calendar bounds.
+    Readings and sales meet in one timeline per product, which the calendar bounds. Most of them are
+    alone on their day, so they are grouped only after they are dealt into tasks of a bounded size.
     """
     readings = stock.dropna().select("product_key", F.col("stock_date").alias("day"), "units_on_hand")
     sold = sales.select("product_key", F.col("order_date").alias("day"), "quantity").where(F.col("day") >= first_day)
-    events = union_all([readings, sold], pad=True).where(F.col("day") <= last_day).groupBy("product_key", "day")
+    events = union_all([readings, sold], pad=True).where(F.col("day") <= last_day)
+    tasks = tasks_for(stock, sales)
+    by_day = events.repartition(tasks, "product_key", "day").groupBy("product_key", "day")
+    daily = by_day.agg(F.min("units_on_hand").alias("reading"), F.sum("quantity").alias("sold"))
     in_time = Window.partitionBy("product_key").orderBy("day")
-    spans = events.agg(F.min("units_on_hand").alias("reading"), F.sum("quantity").alias("sold")).select(
+    spans = daily.repartition(tasks, "product_key").select(
         "product_key",
         "sold",
         F.last("reading", ignorenulls=True).over(in_time).alias("level"),
@@ -56,7 +61,7 @@ def value_stock(months: DataFrame, products: DataFrame, tiers: DataFrame) -> Dat
     month_days = F.day(F.last_day("month_start"))
     held_value, sold_value = (or_zero(F.sum(F.col("cost") * F.col(units))) for units in ("unit_days", "units_sold"))
     return (
-        months.join(costed, "product_key")
+        months.join(measured(costed), "product_key")
         .groupBy("pareto_tier", "month_start")
         .agg(
             F.count("*").alias("sku_count"),

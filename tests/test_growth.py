@@ -60,3 +60,15 @@ def test_recommendations_do_not_try_ten_ranks_for_every_purchase(tight, shop, tm
         advice = JOBS["product_recommendations"](tight, data_dir, passes=0)
     assert advice.select("customer_key", "product_key").distinct().count() == 10 * 20
     assert 0 < sum(by_task) < 30 * purchases
+
+
+def assert_tasks_stay_small(job, session, data_dir, scratch):
+    with shuffled_rows(session, scratch) as by_task:
+        result = JOBS[job](session, data_dir).toArrow()
+    assert 0 < max(by_task) < 3 * ROWS_PER_TASK
+    return result
+
+
+def test_stock_timelines_get_as_many_tasks_as_they_need(tight, busy_dir, tmp_path):
+    result = assert_tasks_stay_small("inventory_working_capital", tight, busy_dir, tmp_path)
+    assert_as_defined(result, busy_dir, "inventory_working_capital")
