@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import named
 from starmart.functions.dates import month_end, month_start
 from starmart.functions.numbers import money, money_sum, or_zero
-from starmart.operators.frames import union_all
+from starmart.operators.frames import tasks_for, union_all
 from starmart.plans.lines import dated, days_to_ship, join_lines, with_profit
 from starmart.sources.schemas import PRODUCTS, SALES
 from starmart.sources.store import Replace, Store
@@ -52,7 +52,7 @@ def roll_up_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     levels = F.explode(F.lit(LEVELS))
     cells = [
         lines.groupBy(*CELL).agg(*named(sums)).withColumn("product_level", levels).withColumn("time_level", levels),
-        *(_count_first_sightings(lines, column, name) for name, column in counted.items()),
+        *(_count_first_sightings(lines, column, name, tasks_for(sales)) for name, column in counted.items()),
     ]
     product_level, time_level = F.col("product_level"), F.col("time_level")
     group = {
@@ -65,13 +65,15 @@ def roll_up_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     return union_all(cells, pad=True).groupBy(product_level, time_level, *named(group)).agg(*named(totals))
 
 
-def _count_first_sightings(lines: DataFrame, column: str, name: str) -> DataFrame:
+def _count_first_sightings(lines: DataFrame, column: str, name: str, tasks: int) -> DataFrame:
     """Per cell and pair of levels, the values of `column` that this cell is the first of its group to hold.
 
     Summed over a group's cells, that is the group's distinct count. A value has at most one row per
-    cell when it reaches the windows, however many lines it is on.
+    cell when it reaches the windows, however many lines it is on. Few lines are repeats, so these are
+    dropped after the shuffle, where a task's rows are bounded, and not for a whole input split at once.
     """
-    sightings = lines.select(column, *CELL).dropna(subset=column).distinct().repartition(column)
+    sightings = lines.select(column, *CELL).dropna(subset=column)
+    sightings = sightings.repartition(tasks, column, *CELL).distinct().repartition(tasks, column)
     counts = []
     for product_level in LEVELS:
         in_time = Window.partitionBy(column, *HIERARCHY[:product_level]).orderBy("month_start")

@@ -72,3 +72,7 @@ def assert_tasks_stay_small(job, session, data_dir, scratch):
 def test_stock_timelines_get_as_many_tasks_as_they_need(tight, busy_dir, tmp_path):
     result = assert_tasks_stay_small("inventory_working_capital", tight, busy_dir, tmp_path)
     assert_as_defined(result, busy_dir, "inventory_working_capital")
+
+
+def test_distinct_counts_of_the_rollup_get_as_many_tasks_as_they_need(tight, busy_dir, tmp_path):
+    assert_as_defined(assert_tasks_stay_small("sales_rollup", tight, busy_dir, tmp_path), busy_dir, "sales_rollup")
