@@ -2,7 +2,7 @@
 
 Two items are linked with the number of groups they share. The weighted sum over an item's
 neighbours is then the sum of its groups' totals less its own part, so a pass costs as much as there
-are memberships, not pairs.
+are memberships, not pairs. These stay in their tasks from pass to pass.
 
 The graph is undirected. With x = score / weight, the PageRank equations become the symmetric,
 positive definite system (D - damping * W) x = (1 - damping) / N. Conjugate gradients solve that in
@@ -12,7 +12,7 @@ a fraction of the passes that repeated substitution needs.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup
+from starmart.operators.dealt import Edges
 from starmart.sources.scratch import materialize
 
 MAX_PASSES = 200
@@ -24,9 +24,13 @@ def cooccurrence_pagerank(members: DataFrame, damping: float = 0.85, tolerance:
     `members` is a stored table of distinct (group, item) with `group_size`. Every single score is
     proven to be within the relative `tolerance` before the passes stop.
     """
-    members = members.where(F.col("group_size") > 1)
+    with Edges(members.where(F.col("group_size") > 1), "group", "item") as shared:
+        return _solve(shared, damping, tolerance)
+
+
+def _solve(members: Edges, damping: float, tolerance: float) -> DataFrame:
     weight, x, residual, direction, image = map(F.col, ("total_weight", "x", "residual", "direction", "image"))
-    items = members.groupBy("item").agg(
+    items = members.stored.groupBy("item").agg(
         F.count("*").alias("groups"), F.sum(F.col("group_size") - 1).alias("total_weight")
     )
     # The system is solved for N times the scores, starting from zero.
@@ -55,11 +59,11 @@ def cooccurrence_pagerank(members: DataFrame, damping: float = 0.85, tolerance:
     raise RuntimeError(f"PageRank did not converge in {MAX_PASSES} passes")
 
 
-def _with_image(members: DataFrame, state: DataFrame, damping: float) -> DataFrame:
+def _with_image(members: Edges, state: DataFrame, damping: float) -> DataFrame:
     """Add the `image` of the search `direction` under the system's matrix."""
-    directed = lookup(members, state.select("item", "direction"), "item")
-    groups = directed.groupBy("group").agg(F.sum("direction").alias("total"))
-    reached = lookup(members, groups, "group").groupBy("item").agg(F.sum("total").alias("total"))
+    directed = members.with_items(state.select("item", "direction"))
+    groups = directed.map(lambda part: part.groupBy("group").agg(F.sum("direction").alias("total")))
+    reached = members.by_owner.join(groups).rows.groupBy("item").agg(F.sum("total").alias("total"))
     neighbours = F.col("total") - F.col("groups") * F.col("direction")
     image = F.col("total_weight") * F.col("direction") - damping * neighbours
     return state.join(reached, "item").withColumn("image", image).drop("total")

@@ -6,6 +6,8 @@ from random import Random
 import pytest
 
 from starmart.jobs import JOBS
+from starmart.operators.pagerank import cooccurrence_pagerank
+from starmart.sources.scratch import materialize
 from tests.compare import assert_as_defined
 from tests.shop import change, customer, product, reading, sale
 from tests.work import shuffled_rows
@@ -76,3 +78,13 @@ def test_stock_timelines_get_as_many_tasks_as_they_need(tight, busy_dir, tmp_pat
 
 def test_distinct_counts_of_the_rollup_get_as_many_tasks_as_they_need(tight, busy_dir, tmp_path):
     assert_as_defined(assert_tasks_stay_small("sales_rollup", tight, busy_dir, tmp_path), busy_dir, "sales_rollup")
+
+
+def test_pagerank_passes_do_not_shuffle_the_memberships_again(tight, tmp_path):
+    pairs = tight.range(LINES).selectExpr("id div 2 AS group", "int(sqrt(pmod(hash(id), 400))) * 2 + id % 2 AS item")
+    members = materialize(pairs.selectExpr("*", "2 AS group_size"))
+    tight.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    with shuffled_rows(tight, tmp_path) as by_task:
+        scores = cooccurrence_pagerank(members).collect()
+    assert sum(row.score for row in scores) == pytest.approx(1, rel=0.001)
+    assert 0 < sum(by_task) < 2 * LINES
