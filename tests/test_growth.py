@@ -88,3 +88,14 @@ def test_pagerank_passes_do_not_shuffle_the_memberships_again(tight, tmp_path):
         scores = cooccurrence_pagerank(members).collect()
     assert sum(row.score for row in scores) == pytest.approx(1, rel=0.001)
     assert 0 < sum(by_task) < 2 * LINES
+
+
+def test_a_new_cost_of_a_best_seller_does_not_sum_all_its_buyers_again(tight, shop, busy_dir, out_dir, tmp_path):
+    shop.add(fact_sales=[sale("X", 0, 1, sales_amount=None), sale("Y", 0, 2, quantity=None)])
+    JOBS["refresh_customer_360"](tight, busy_dir, out_dir)
+    shop.add(product_feed=[change(1, "update", product(0, cost=400.25))])
+    with shuffled_rows(tight, tmp_path) as by_task:
+        moved = JOBS["refresh_customer_360"](tight, busy_dir, out_dir)
+    assert not moved.isEmpty()
+    assert_as_defined(moved, busy_dir, "refresh_customer_360")
+    assert 0 < sum(by_task) < LINES
