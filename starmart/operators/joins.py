@@ -7,7 +7,7 @@ from math import ceil, log2
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import fits_broadcast, row_count, shuffle_partitions
+from starmart.operators.frames import fits_broadcast, row_count, shuffle_partitions, tasks_for
 from starmart.sources.scratch import materialize
 
 SAMPLED_ROWS_PER_PARTITION = 400
@@ -31,6 +31,7 @@ def lookup(
     null_safe: bool = False,
     probe: DataFrame | None = None,
     spread_by: Sequence[str] = (),
+    sized: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which no key of `rows` can overload a task.
 
@@ -43,18 +44,29 @@ def lookup(
     The sample is drawn from `probe`, by default `rows`. Name a stored table with the same keys when
     `rows` is a stream or costly to compute. Filter `rows` before the call: Spark does not push
     filters past the salt.
+
+    With `sized`, a shuffle gets more tasks as probe and table get more rows, so that their memory does not grow.
     """
     keys = [on] if isinstance(on, str) else list(on)
     join = join_null_safe if null_safe else DataFrame.join
-    hot = {} if fits_broadcast(table) else hot_key_hashes(rows if probe is None else probe, *keys)
-    if not hot:
+    if fits_broadcast(table):
         return join(rows, table, keys, how)
+    probe = rows if probe is None else probe
+
+    def shuffled_join(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
+        if sized:
+            left, right = (side.repartition(tasks_for(probe, table), *columns) for side in (left, right))
+        return join(left, right, columns, how)
+
+    hot = hot_key_hashes(probe, *keys)
+    if not hot:
+        return shuffled_join(rows, table, keys)
 
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     salts = F.coalesce(*(F.when(key_hash.isin(hashes), count) for count, hashes in hot.items()), F.lit(1))
     salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), salts).cast("int"))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join(salted, copied, [*keys, _SALT], how).drop(_SALT)
+    return shuffled_join(salted, copied, [*keys, _SALT]).drop(_SALT)
 
 
 def measured(table: DataFrame) -> DataFrame:

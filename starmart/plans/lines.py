@@ -40,7 +40,7 @@ def join_lines(
     lines: DataFrame, table: DataFrame, on: str, how: str = "inner", probe: DataFrame | None = None
 ) -> DataFrame:
     """A `lookup` for order lines, whose dates spread a hot key evenly however the lines are stored."""
-    return lookup(lines, table, on, how, probe=probe, spread_by=["order_date"])
+    return lookup(lines, table, on, how, probe=probe, spread_by=["order_date"], sized=True)
 
 
 def with_profit(sales: DataFrame, products: DataFrame, *attributes: str, probe: DataFrame | None = None) -> DataFrame:

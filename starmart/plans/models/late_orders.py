@@ -10,7 +10,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import one_row
+from starmart.operators.dealt import Dealt
+from starmart.operators.frames import one_row, tasks_for
 from starmart.operators.groups import with_grand_totals
 from starmart.operators.joins import lookup
 from starmart.plans.lines import days_to_ship, join_lines, numbered, with_country
@@ -30,13 +31,17 @@ PRIOR_ORDERS = 20
 
 def order_parts(sales: DataFrame, customers: DataFrame, products: DataFrame, sla_days: int = SLA_DAYS) -> DataFrame:
     """One row per order and product category, with its date, its lines and whether any shipped late."""
-    lines = with_country(numbered(sales), customers)
-    lines = join_lines(lines, products.select("product_key", "category"), "product_key", "left", probe=sales)
-    return lines.groupBy(*ORDER_KEY, F.lower("category").alias("category")).agg(
-        F.min("order_date").alias("order_date"),
-        F.count("*").alias("line_count"),
-        F.bool_or(days_to_ship() > sla_days).alias("is_late"),
-    )
+
+    def sum_up(lines: DataFrame) -> DataFrame:
+        return lines.groupBy(*ORDER_KEY, F.lower("category").alias("category")).agg(
+            F.min("order_date").alias("order_date"),
+            F.count("*").alias("line_count"),
+            F.bool_or(days_to_ship() > sla_days).alias("is_late"),
+        )
+
+    sales, categories = numbered(sales), products.select("product_key", "category")
+    lines = join_lines(with_country(sales, customers), categories, "product_key", "left", probe=sales)
+    return Dealt.by(lines, "order_number", sales).map(sum_up).rows
 
 
 def learn_factor_risks(parts: DataFrame) -> DataFrame:
@@ -59,7 +64,8 @@ def describe_orders(parts: DataFrame, risks: DataFrame) -> DataFrame:
         rated = lookup(rows.select("*", value), known, "value", "left", null_safe=True, probe=parts.select(value))
         return rated.drop("value").fillna(0.0, f"{factor}_risk")
 
-    orders = with_risk(parts, "category").groupBy(*ORDER_KEY).agg(
+    by_order = with_risk(parts, "category").repartition(tasks_for(parts), *ORDER_KEY).groupBy(*ORDER_KEY)
+    orders = by_order.agg(
         F.min("order_date").alias("order_date"),
         F.bool_or("is_late").alias("is_late"),
         F.sum("line_count").alias("line_count"),

@@ -99,3 +99,7 @@ def test_a_new_cost_of_a_best_seller_does_not_sum_all_its_buyers_again(tight, sh
     assert not moved.isEmpty()
     assert_as_defined(moved, busy_dir, "refresh_customer_360")
     assert 0 < sum(by_task) < LINES
+
+
+def test_lines_meet_both_dimensions_in_as_many_tasks_as_they_need(tight, busy_dir, tmp_path):
+    assert assert_tasks_stay_small("late_order_risk", tight, busy_dir, tmp_path).num_rows > 0
