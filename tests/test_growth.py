@@ -103,3 +103,8 @@ def test_a_new_cost_of_a_best_seller_does_not_sum_all_its_buyers_again(tight, sh
 
 def test_lines_meet_both_dimensions_in_as_many_tasks_as_they_need(tight, busy_dir, tmp_path):
     assert assert_tasks_stay_small("late_order_risk", tight, busy_dir, tmp_path).num_rows > 0
+
+
+def test_the_logistics_table_gets_as_many_tasks_as_it_needs(tight, busy_dir, tmp_path):
+    result = assert_tasks_stay_small("country_logistics", tight, busy_dir, tmp_path)
+    assert_as_defined(result, busy_dir, "country_logistics")
