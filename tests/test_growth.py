@@ -108,3 +108,9 @@ def test_lines_meet_both_dimensions_in_as_many_tasks_as_they_need(tight, busy_di
 def test_the_logistics_table_gets_as_many_tasks_as_it_needs(tight, busy_dir, tmp_path):
     result = assert_tasks_stay_small("country_logistics", tight, busy_dir, tmp_path)
     assert_as_defined(result, busy_dir, "country_logistics")
+
+
+def test_a_few_orders_do_not_squeeze_many_customers_into_few_tasks(tight, shop, tmp_path):
+    data_dir = shop.add(fact_sales=[sale("A"), sale("B", customer=7)], dim_customers=map(customer, range(LINES)))
+    result = assert_tasks_stay_small("order_fulfilment", tight, data_dir, tmp_path)
+    assert_as_defined(result, data_dir, "order_fulfilment")
