@@ -114,3 +114,8 @@ def test_a_few_orders_do_not_squeeze_many_customers_into_few_tasks(tight, shop,
     data_dir = shop.add(fact_sales=[sale("A"), sale("B", customer=7)], dim_customers=map(customer, range(LINES)))
     result = assert_tasks_stay_small("order_fulfilment", tight, data_dir, tmp_path)
     assert_as_defined(result, data_dir, "order_fulfilment")
+
+
+def test_a_large_batch_of_streamed_lines_gets_as_many_tasks_as_it_needs(tight, busy_dir, tmp_path):
+    result = assert_tasks_stay_small("stream_country_logistics", tight, busy_dir, tmp_path)
+    assert_as_defined(result, busy_dir, "stream_country_logistics")
