@@ -53,6 +53,14 @@ class Dealt:
         return replace(self, parts=[own.join(other, self.key, how) for own, other in pairs])
 
 
+def per_key(rows: DataFrame, key: str, step: Callable[[DataFrame], DataFrame], probe: DataFrame) -> DataFrame:
+    """Apply a step that groups by `key`, alone or with other columns, after one shuffle into tasks of bounded size.
+
+    `probe` tells the size and the hot keys. If it is small, the step runs on the rows as they are.
+    """
+    return step(rows) if fits_broadcast(probe) else Dealt.by(rows, key, probe).map(step).rows
+
+
 class Edges(ExitStack):
     """The stored edges between owners and items, for a job that passes over them many times.
 

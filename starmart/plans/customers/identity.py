@@ -58,7 +58,7 @@ def score_people(sales: DataFrame, clusters: DataFrame, products: DataFrame) ->
     aliases = materialize(clusters.where(~is_main).select("customer_key", "cluster_key"))
     lines = join_lines(sales, aliases, "customer_key", "left")
     lines = lines.withColumn("customer_key", F.coalesce("cluster_key", "customer_key"))
-    totals = sum_by_customer(lines, products, probe=sales).join(clusters.where(is_main), "customer_key")
+    totals = sum_by_customer(lines, products).join(clusters.where(is_main), "customer_key")
     figures = ("cluster_key", "cluster_size", "last_order_date", "total_orders", "total_profit")
     return score_customers(totals.select("customer_key", *figures)).select(*figures, "rfm_code", "customer_persona")
 

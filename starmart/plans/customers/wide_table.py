@@ -11,9 +11,10 @@ from starmart.concurrency import at_once
 from starmart.functions.dates import age_on, month_number, months_apart
 from starmart.functions.labels import age_group, persona
 from starmart.functions.numbers import money_sum, percent, ratio
+from starmart.operators.dealt import per_key
 from starmart.operators.joins import lookup, measured
 from starmart.operators.tiles import with_tiles
-from starmart.plans.lines import with_profit
+from starmart.plans.lines import line_profit, with_profit
 from starmart.settings import REPORT_DATE
 from starmart.sources.schemas import CUSTOMERS
 from starmart.sources.scratch import materialize, scratch_scope
@@ -60,14 +61,17 @@ def lifetime_measures() -> list[Column]:
 def sum_by_customer(sales: DataFrame, products: DataFrame, probe: DataFrame | None = None) -> DataFrame:
     """Lifetime figures for every customer key on lines of known products.
 
-    Spark adds the lines up per customer and order before it shuffles, and per customer again before
-    the second shuffle, so a customer with most of the orders is spread over all tasks.
+    Many lines are shuffled once, by customer. Those of hot customers are instead added up per order before
+    a first shuffle and per customer before a second, so a customer with most of the orders is spread over all tasks.
     """
-    return (
-        with_profit(sales, products, probe=probe)
-        .groupBy("customer_key")
-        .agg(F.count_distinct("order_number").alias("total_orders"), *lifetime_measures())
-    )
+
+    def summed(lines: DataFrame) -> DataFrame:
+        # Working the profit out here lets the shuffle carry the unit cost, which is narrower.
+        by_customer = lines.withColumn("line_profit", line_profit()).groupBy("customer_key")
+        return by_customer.agg(F.count_distinct("order_number").alias("total_orders"), *lifetime_measures())
+
+    probe = sales if probe is None else probe
+    return per_key(with_profit(sales, products, probe=probe), "customer_key", summed, probe)
 
 
 def customer_totals(sales: DataFrame, customers: DataFrame, products: DataFrame, *attributes: str) -> DataFrame:

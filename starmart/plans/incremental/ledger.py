@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.concurrency import side_by_side
 from starmart.operators.changes import apply_changes, is_delete, newer_than, winning_changes
+from starmart.operators.frames import union_all
 from starmart.operators.keysets import KeySet
 from starmart.sources.schemas import Delivery, Table
 from starmart.sources.scratch import materialize
@@ -55,6 +56,12 @@ class ChangeLoad:
     def after(self) -> DataFrame:
         return self.apply_to(self.before) if self.has_news else self.before
 
+    @_shared
+    def versions(self) -> DataFrame:
+        """The rows of the snapshot and of all changes: a probe for `after` that takes no join."""
+        parts = (self.snapshot, self._applied, self.fresh)
+        return union_all(part.select(*self.snapshot.columns) for part in parts if part is not None)
+
     @property
     def added(self) -> DataFrame:
         return self.fresh.where(~is_delete()).select(*self.snapshot.columns)

@@ -140,7 +140,7 @@ class CustomerRefresh(Refresh):
         affected = KeySet(buyers)
         their_lines, _ = affected.split(sales.after.dropna(subset="customer_key"))
         _, untouched = affected.split(totals)
-        summed = sum_by_customer(their_lines, products.after, probe=sales.snapshot)
+        summed = sum_by_customer(their_lines, products.after, probe=sales.versions)
         return self._recost(untouched, sales, rises.dropna()).unionByName(summed)
 
     def finish(self, totals: DataFrame, sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """What the jobs shuffle in all and into one task, when no table is small enough for a broadcast."""
 
+from collections import Counter
 from datetime import date, timedelta
 from random import Random
 
@@ -7,7 +8,9 @@ import pytest
 
 from starmart.jobs import JOBS
 from starmart.operators.pagerank import cooccurrence_pagerank
+from starmart.plans.customers.wide_table import sum_by_customer
 from starmart.sources.scratch import materialize
+from starmart.sources.tables import read_star
 from tests.compare import assert_as_defined
 from tests.shop import change, customer, product, reading, sale
 from tests.work import shuffled_rows
@@ -119,3 +122,17 @@ def test_a_few_orders_do_not_squeeze_many_customers_into_few_tasks(tight, shop,
 def test_a_large_batch_of_streamed_lines_gets_as_many_tasks_as_it_needs(tight, busy_dir, tmp_path):
     result = assert_tasks_stay_small("stream_country_logistics", tight, busy_dir, tmp_path)
     assert_as_defined(result, busy_dir, "stream_country_logistics")
+
+
+def test_customer_totals_shuffle_each_line_once_and_spread_a_hot_customer(tight, shop, tmp_path):
+    buyers = [0 if line < LINES // 2 else 1 + line % 4000 for line in range(LINES)]
+    lines = [sale(f"O{line}", customer=buyer) for line, buyer in enumerate(buyers)]
+    sales, _, products = read_star(tight, shop.add(fact_sales=lines, dim_products=[product()]))
+    tight.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    tight.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    with shuffled_rows(tight, tmp_path) as by_task:
+        totals = sum_by_customer(sales, products).collect()
+    expected = sorted((buyer, orders, 6 * orders) for buyer, orders in Counter(buyers).items())
+    assert sorted((row.customer_key, row.total_orders, row.total_profit) for row in totals) == expected
+    assert 0 < sum(by_task) < 1.1 * LINES
+    assert max(by_task) < 3 * ROWS_PER_TASK
