@@ -12,6 +12,10 @@ from pyspark.sql.types import StructType
 ROW_BYTES_IN_MEMORY = 128
 # Fewer rows are not worth a task of their own, even if a core is idle.
 MIN_ROWS_PER_TASK = 20_000
+# What a row takes in a broadcast hash table besides its values.
+HASH_ENTRY_BYTES = 48
+# The tasks of an executor share a broadcast, so it may take as much memory as this many of them.
+TASKS_PER_BROADCAST = 4
 
 
 def union_all(frames: Iterable[DataFrame], pad: bool = False) -> DataFrame:
@@ -40,6 +44,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
+def fits_hash_table(rows: DataFrame) -> bool:
+    """Whether every executor can hold these rows unpacked. Spark's size check sees only their compressed files."""
+    row_bytes = rows._jdf.schema().defaultSize() + HASH_ENTRY_BYTES
+    return row_count(rows) * row_bytes <= TASKS_PER_BROADCAST * _task_bytes(rows.sparkSession)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -55,7 +65,10 @@ def tasks_for(*stored: DataFrame) -> int:
     Left alone, Spark sizes tasks by compressed bytes and never makes more than there are shuffle partitions.
     """
     spark, rows = stored[0].sparkSession, sum(map(row_count, stored))
-    advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    task_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory)
     busy_cores = min(spark.sparkContext.defaultParallelism, rows // MIN_ROWS_PER_TASK)
-    return max(ceil(rows * ROW_BYTES_IN_MEMORY / task_bytes), busy_cores, 2)
+    return max(ceil(rows * ROW_BYTES_IN_MEMORY / _task_bytes(spark)), busy_cores, 2)
+
+
+def _task_bytes(spark: SparkSession) -> int:
+    advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory)

@@ -7,7 +7,7 @@ from math import ceil, log2
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import fits_broadcast, row_count, shuffle_partitions, tasks_for
+from starmart.operators.frames import fits_broadcast, fits_hash_table, row_count, shuffle_partitions, tasks_for
 from starmart.sources.scratch import materialize
 
 SAMPLED_ROWS_PER_PARTITION = 400
@@ -46,11 +46,14 @@ def lookup(
     filters past the salt.
 
     With `sized`, a shuffle gets more tasks as probe and table get more rows, so that their memory does not grow.
+    For the same reason, a table that passes the size check is shuffled all the same if it is large once unpacked.
     """
     keys = [on] if isinstance(on, str) else list(on)
     join = join_null_safe if null_safe else DataFrame.join
     if fits_broadcast(table):
-        return join(rows, table, keys, how)
+        if not sized or fits_hash_table(table):
+            return join(rows, table, keys, how)
+        table = table.hint("merge")
     probe = rows if probe is None else probe
 
     def shuffled_join(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:

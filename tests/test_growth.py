@@ -9,6 +9,7 @@ import pytest
 from starmart.jobs import JOBS
 from starmart.operators.pagerank import cooccurrence_pagerank
 from starmart.plans.customers.wide_table import sum_by_customer
+from starmart.plans.logistics.wide_table import build_country_logistics
 from starmart.sources.scratch import materialize
 from starmart.sources.tables import read_star
 from tests.compare import assert_as_defined
@@ -136,3 +137,14 @@ def test_customer_totals_shuffle_each_line_once_and_spread_a_hot_customer(tight,
     assert sorted((row.customer_key, row.total_orders, row.total_profit) for row in totals) == expected
     assert 0 < sum(by_task) < 1.1 * LINES
     assert max(by_task) < 3 * ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("buyers", [1, 500])
+def test_customers_that_are_small_only_when_compressed_are_not_broadcast(tight, shop, buyers, capsys):
+    lines = [sale(f"O{line}", customer=line % buyers) for line in range(500)]
+    data_dir = shop.add(fact_sales=lines, dim_customers=map(customer, range(LINES)))
+    tight.conf.set("spark.sql.autoBroadcastJoinThreshold", "256k")
+    table = build_country_logistics(*read_star(tight, data_dir)[:2])
+    assert_as_defined(table.toArrow(), data_dir, "country_logistics")
+    table.explain()
+    assert "Broadcast" not in capsys.readouterr().out
