@@ -280,7 +280,7 @@ class LogisticsRefresh(Refresh):
         moved = sales.earlier_rows_of(customers.keys_changed_in("country"))
         affected = materialize(union_all(lines.select("order_number") for lines in (sales.fresh, moved)).distinct())
         lines = materialize(sales.earlier_rows_of(affected, null_safe=True))
-        as_they_are = country_orders(sales.apply_to(lines), customers.after)
+        as_they_are = country_orders(sales.apply_to(lines), customers.after, probe=lines.unionByName(sales.added))
         return country_tally(self.sla_days).update(totals, as_they_are, country_orders(lines, customers.before))
 
     def finish(self, totals: DataFrame, sales: DataFrame, customers: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import named
 from starmart.functions.numbers import money_sum, ratio
+from starmart.operators.dealt import per_key
 from starmart.operators.tallies import Tally
 from starmart.plans.lines import days_to_ship, with_country
 from starmart.settings import SLA_DAYS
@@ -15,16 +16,17 @@ from starmart.sources.tables import read_tables
 ORDER_KEY = ("order_number", "country")
 
 
-def country_orders(sales: DataFrame, customers: DataFrame, **measures: Column) -> DataFrame:
+def country_orders(
+    sales: DataFrame, customers: DataFrame, probe: DataFrame | None = None, **measures: Column
+) -> DataFrame:
     """One row per order number and customer country; an order is as slow as its slowest line.
 
     Lines without a number form one row per country. Measures that a caller does not use cost
-    nothing, as Spark prunes them.
+    nothing, as Spark prunes them. The tasks are sized by `probe`, by default `sales`.
     """
-    return (
-        with_country(sales, customers)
-        .groupBy(*ORDER_KEY)
-        .agg(
+
+    def orders(lines: DataFrame) -> DataFrame:
+        return lines.groupBy(*ORDER_KEY).agg(
             F.min("order_date").alias("order_date"),
             F.max(days_to_ship()).alias("days_to_ship"),
             F.count("*").alias("line_count"),
@@ -32,7 +34,9 @@ def country_orders(sales: DataFrame, customers: DataFrame, **measures: Column) -
             money_sum("sales_amount").alias("revenue"),
             *named(measures),
         )
-    )
+
+    probe = sales if probe is None else probe
+    return per_key(with_country(sales, customers, probe), "order_number", orders, probe)
 
 
 def is_late(sla_days: int) -> Column:

@@ -148,3 +148,13 @@ def test_customers_that_are_small_only_when_compressed_are_not_broadcast(tight,
     assert_as_defined(table.toArrow(), data_dir, "country_logistics")
     table.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_many_small_orders_and_two_huge_ones_are_grouped_in_small_tasks(tight, shop, tmp_path):
+    numbers = [*(f"O{line}" for line in range(LINES)), *["Huge", None] * (LINES // 2)]
+    data_dir = shop.add(
+        fact_sales=[sale(number, customer=line % CUSTOMERS) for line, number in enumerate(numbers)],
+        dim_customers=[customer(key, country=f"Land {key % 3}") for key in range(CUSTOMERS)],
+    )
+    result = assert_tasks_stay_small("order_fulfilment", tight, data_dir, tmp_path)
+    assert_as_defined(result, data_dir, "order_fulfilment")
