@@ -19,7 +19,7 @@ PIECE_PARTITION_SHARE = 1 / 16
 # Any further key holds under 0.1% of the rows; it is joined unsalted and left to adaptive execution.
 MAX_HOT_KEYS = 1000
 
-_SALT = "_salt"
+_KEY, _SALT = "_lookup_key", "_salt"
 
 
 def lookup(
@@ -57,9 +57,14 @@ def lookup(
     probe = rows if probe is None else probe
 
     def shuffled_join(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
-        if sized:
-            left, right = (side.repartition(tasks_for(probe, table), *columns) for side in (left, right))
-        return join(left, right, columns, how)
+        if not sized:
+            return join(left, right, columns, how)
+        if null_safe:
+            # Spark would shuffle again for a null-safe comparison, but not for structs, whose nulls match too.
+            key = F.struct(*columns)
+            left, right, columns = left.withColumn(_KEY, key), right.withColumn(_KEY, key).drop(*columns), [_KEY]
+        left, right = (side.repartition(tasks_for(probe, table), *columns) for side in (left, right))
+        return left.join(right, columns, how).drop(_KEY)
 
     hot = hot_key_hashes(probe, *keys)
     if not hot:

@@ -150,18 +150,18 @@ class Store:
     def read(self, table: str) -> DataFrame:
         return self._read(self._layouts[table])
 
-    def matching(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def matching(self, table: str, rows: DataFrame, key: Sequence[str], sized: bool = False) -> DataFrame:
         """The stored rows that share a key with `rows`.
 
         A large table is read only near the values that `rows` has in the first key column. Before the
-        table exists, the result is empty and has the columns of `rows`.
+        table exists, the result is empty and has the columns of `rows`. `sized` is as in `lookup`.
         """
         if table not in self:
             return no_rows(self.spark, rows.schema)
         layout, keys = self._layouts[table], measured(rows.select(*key).distinct())
         is_small = fits_broadcast(self._scan(layout.schema, layout.folders + layout.upserts))
         stored = self._read(layout, None if is_small else _near(keys, key[0]))
-        return lookup(stored, keys, key, "left_semi", null_safe=True)
+        return lookup(stored, keys, key, "left_semi", null_safe=True, sized=sized)
 
     def unseen(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Those of `rows` whose key the table lacks. A large table is not shuffled to meet a few rows."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import named
 from starmart.functions.dates import months_apart
 from starmart.functions.numbers import ratio
-from starmart.operators.frames import union_all
+from starmart.operators.frames import fits_hash_table, tasks_for, union_all
 from starmart.plans.customers.wide_table import lifetime_measures
 from starmart.plans.lines import apply_cost, product_measures, with_profit
 from starmart.plans.logistics.wide_table import ORDER_KEY, country_logistics_from_totals, country_orders, country_tally
@@ -37,17 +37,22 @@ def logistics_writes(store: Store, lines: DataFrame, customers: DataFrame, sla_d
     orders = materialize(country_orders(lines, customers).select(*ORDER_KEY, "days_to_ship", "units"), store.spark)
     totals = tally.of(orders)
     if totals_table in store:
-        earlier = materialize(store.matching(order_table, orders, ORDER_KEY))
-        both = orders.unionByName(earlier).groupBy(*ORDER_KEY)
+        earlier = materialize(store.matching(order_table, _by_order(orders), ORDER_KEY, sized=True))
+        both = _by_order(orders.unionByName(earlier)).groupBy(*ORDER_KEY)
         orders = materialize(both.agg(F.max("days_to_ship").alias("days_to_ship"), F.sum("units").alias("units")))
         totals = tally.update(store.read(totals_table), orders, earlier)
     return [
-        Upsert(order_table, orders, ORDER_KEY),
+        Upsert(order_table, _by_order(orders), ORDER_KEY),
         Replace(totals_table, totals),
         Replace(LOGISTICS, country_logistics_from_totals(totals)),
     ]
 
 
+def _by_order(orders: DataFrame) -> DataFrame:
+    """Stored orders, in as many tasks as it takes to sort or group them. A file split can hold many times more."""
+    return orders if fits_hash_table(orders) else orders.repartition(tasks_for(orders), *ORDER_KEY)
+
+
 def customer_writes(store: Store, lines: DataFrame, customers: DataFrame, products: DataFrame) -> list[Write]:
     """Add a batch of lines to its customers' figures. An order counts in the first batch it shows up in."""
     order_table, order_key = f"{KPIS}_orders", ["order_number", "customer_key"]

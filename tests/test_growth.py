@@ -158,3 +158,17 @@ def test_many_small_orders_and_two_huge_ones_are_grouped_in_small_tasks(tight, s
     )
     result = assert_tasks_stay_small("order_fulfilment", tight, data_dir, tmp_path)
     assert_as_defined(result, data_dir, "order_fulfilment")
+
+
+def test_a_batch_that_continues_many_stored_orders_is_merged_in_small_tasks(tight, shop, out_dir, tmp_path):
+    def deliver(shipped):
+        lines = (sale(f"O{line}", customer=line % CUSTOMERS, shipping_date=shipped) for line in range(LINES))
+        return shop.add(fact_sales=lines)
+
+    shop.add(dim_customers=map(customer, range(CUSTOMERS)))
+    JOBS["stream_country_logistics"](tight, deliver("2025-01-12"), out_dir)
+    data_dir = deliver("2025-01-20")
+    with shuffled_rows(tight, tmp_path) as by_task:
+        result = JOBS["stream_country_logistics"](tight, data_dir, out_dir)
+    assert_as_defined(result, data_dir, "stream_country_logistics")
+    assert 0 < max(by_task) < 3 * ROWS_PER_TASK

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.groups import with_group_totals
-from starmart.operators.joins import hot_key_hashes, lookup
+from starmart.operators.joins import hot_key_hashes, join_null_safe, lookup
 from starmart.operators.tallies import Tally
 from tests.compare import assert_same, values
 
@@ -24,6 +24,13 @@ def test_lookup_equals_a_plain_join(skewed, table, how):
     assert_same(lookup(skewed, table, "key", how), skewed.join(table, "key", how))
 
 
+@pytest.mark.parametrize("how", ["left", "left_semi"])
+def test_a_sized_lookup_can_match_null_with_null(skewed, table, how):
+    table = table.withColumn("key", F.nullif("key", F.lit(1)))
+    found = lookup(skewed, table, "key", how, null_safe=True, sized=True)
+    assert_same(found, join_null_safe(skewed, table, ["key"], how))
+
+
 def test_lookup_spreads_a_hot_key_and_null_over_tasks(skewed, table):
     placed = lookup(skewed, table, "key", "left").withColumn("task", F.spark_partition_id()).collect()
     for key in (0, None):
