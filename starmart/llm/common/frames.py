@@ -8,13 +8,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart.llm.common.arrays import portions
 from starmart.sources.scratch import scratch_scope
 
 # A task works on this much text at a time, which takes about 25 times as much memory.
 SHARD_BYTES = 3 << 20
+# Spark sends a task this much at a time: two shards, less some room for the row that crosses the limit.
+BATCH_BYTES = 2 * SHARD_BYTES - (256 << 10)
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -25,13 +29,38 @@ def shards(batches: Iterable[pa.RecordBatch], limit: int = SHARD_BYTES) -> Itera
             yield batch[rows]
 
 
+def map_batches(
+    rows: DataFrame, task: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """Like `mapInArrow`, but sparing of the memory that an executor needs beside its heap.
+
+    Several copies of a batch lie outside the heap, so a session without a `BATCH_SETTING` is given
+    `BATCH_BYTES`. That setting stays, since Spark reads it only when the result is computed.
+    """
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+    def tidy_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # On NumPy's allocator, Arrow can reuse what NumPy has freed, and the other way round.
+        before = pa.default_memory_pool()
+        pa.set_memory_pool(pa.system_memory_pool())
+        try:
+            yield from task(batches)
+        finally:
+            pa.set_memory_pool(before)
+            # A worker outlives its tasks, and would otherwise keep what the largest of them took.
+            pa.system_memory_pool().release_unused()
+
+    return rows.mapInArrow(tidy_task, schema)
+
+
 def map_shards(rows: DataFrame, compute: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Turn each shard of `rows` into the columns of `schema`."""
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch(compute(shard)) for shard in shards(batches))
 
-    return rows.mapInArrow(task, schema)
+    return map_batches(rows, task, schema)
 
 
 def filter_by_text(rows: DataFrame, keep: Callable[[pa.Array], np.ndarray]) -> DataFrame:
@@ -41,7 +70,7 @@ def filter_by_text(rows: DataFrame, keep: Callable[[pa.Array], np.ndarray]) -> D
         return (shard.filter(keep(shard["text"])) for shard in shards(batches))
 
     plain = plainly_named(rows, "text")
-    return plain.mapInArrow(task, plain.schema).toDF(*rows.columns)
+    return map_batches(plain, task, plain.schema).toDF(*rows.columns)
 
 
 def plainly_named(rows: DataFrame, *kept: str) -> DataFrame:

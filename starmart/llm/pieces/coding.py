@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from starmart.llm.common.arrays import as_lists, bounds_of, owners, portions, ragged, run_starts
-from starmart.llm.common.frames import shards
+from starmart.llm.common.frames import map_batches, shards
 from starmart.llm.common.words import cut
 from starmart.llm.pieces.model import WORD_MARK, PieceModel
 from starmart.llm.pieces.viterbi import Segmenter
@@ -23,6 +23,8 @@ from starmart.llm.pieces.viterbi import Segmenter
 # Larger shards repeat fewer words.
 _SHARD_BYTES = 6 << 20
 _TOKENS_AT_ONCE = 1 << 20
+# A shard is assembled and checked in slices of this many words or tokens, which keeps temporary arrays small.
+_SLICE = 1 << 17
 # Python's stand-ins for undecodable bytes, each of which becomes one replacement character.
 _UNDECODABLE = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
@@ -39,13 +41,15 @@ def encode(documents: DataFrame, model: PieceModel) -> DataFrame:
         encoder, decoder = Encoder(model), Decoder(model)
         for shard in shards(batches, _SHARD_BYTES):
             tokens = encoder.encode(shard["text"])
-            restored = pc.equal(decoder.decode(tokens), shard["text"])
-            columns = [shard["doc_id"], tokens, tokens.value_lengths().cast(pa.int64()), restored]
-            yield pa.record_batch(columns, ["doc_id", "token_ids", "n_tokens", "round_trip"])
+            counts = tokens.value_lengths().cast(pa.int64())
+            for rows in portions(counts.to_numpy(), _SLICE):
+                restored = pc.equal(decoder.decode(tokens[rows]), shard["text"][rows])
+                columns = [shard["doc_id"][rows], tokens[rows], counts[rows], restored]
+                yield pa.record_batch(columns, ["doc_id", "token_ids", "n_tokens", "round_trip"])
 
     text = F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
     texts = documents.select(F.col("doc_id").cast("long"), text.alias("text"))
-    return texts.mapInArrow(task, "doc_id long, token_ids array<int>, n_tokens long, round_trip boolean")
+    return map_batches(texts, task, "doc_id long, token_ids array<int>, n_tokens long, round_trip boolean")
 
 
 def decode(tokens: DataFrame, model: PieceModel) -> DataFrame:
@@ -83,8 +87,10 @@ class Encoder:
         order = pc.sort_indices(words.dictionary)
         segments = self._segmenter.segment(words.dictionary.take(order).to_numpy(zero_copy_only=False))
         segments = pa.array(segments, pa.list_(pa.int32()), size=len(order))
-        ids, bounds = ragged(segments.take(np.argsort(order.to_numpy())[words.indices.to_numpy()]))
-        bounds = bounds[word_bounds]
+        segments, indices = segments.take(np.argsort(order.to_numpy())), words.indices.to_numpy()
+        slices = np.array_split(indices, len(indices) // _SLICE + 1)
+        ids = np.concatenate([segments.take(some).flatten().to_numpy() for some in slices])
+        bounds = bounds_of(segments.value_lengths().to_numpy()[indices])[word_bounds]
         if not self._model.byte_ids:
             # A run of unknown characters is one token.
             kept = (ids != self._model.unknown_id) | run_starts(ids) | run_starts(owners(bounds))

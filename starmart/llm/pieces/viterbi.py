@@ -30,6 +30,7 @@ class Segmenter:
     def __init__(self, model: PieceModel):
         self._model = model
         self._prefixes = {piece[:end] for piece in model.ids for end in range(1, len(piece) + 1)}
+        self._endings = {piece: (len(piece), piece, model.scores[piece], (model.ids[piece],)) for piece in model.ids}
         self._unknown_score = min(model.scores.values(), default=0.0) - _UNKNOWN_PENALTY
         self._steps: dict[str, tuple[str, list[Ending]]] = {}
         self._stays_apart: dict[tuple[str, str], bool] = {}
@@ -62,12 +63,14 @@ class Segmenter:
     def _step(self, text: str) -> tuple[str, list[Ending]]:
         """The new tail after `text`, and the pieces that end it, longest first. An unknown character is a piece."""
         model, suffixes = self._model, [text[start:] for start in range(len(text))]
-        pieces = [suffix for suffix in suffixes if suffix in model.ids]
-        endings = [(len(piece), piece, model.scores[piece], (model.ids[piece],)) for piece in pieces]
+        tail = next((suffix for suffix in suffixes if suffix in self._prefixes), "")
+        # No piece reaches back beyond the tail, so all texts with the same tail share one answer.
+        if (deciding := tail or text[-1]) != text:
+            return _remember(self._steps, text, self._steps.get(deciding) or self._step(deciding))
+        endings = [self._endings[suffix] for suffix in suffixes if suffix in self._endings]
         if text[-1] not in model.ids:
             ids = tuple(model.byte_ids[byte] for byte in text[-1].encode()) if model.byte_ids else (model.unknown_id,)
             endings.append((1, text[-1], self._unknown_score, ids[::-1]))
-        tail = next((suffix for suffix in suffixes if suffix in self._prefixes), "")
         return _remember(self._steps, text, (tail, endings))
 
     @staticmethod

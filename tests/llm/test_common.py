@@ -5,12 +5,15 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from starmart.llm.common.frames import shards
+from starmart.llm.common.frames import SHARD_BYTES, map_shards, shards
 from starmart.llm.common.repeats import salted_keys
 from starmart.llm.common.words import ALPHANUMERIC, NON_SPACE, split_words
 from tests.llm.corpus import alphanumeric_words, spaced_words
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 any_examples = settings(deadline=None, database=None)
 
 
@@ -42,3 +45,27 @@ def test_exactly_the_repeated_keys_meet_and_never_in_a_crowd(runs_by_shard):
 def test_shards_hold_whole_rows_within_the_limit():
     batch = pa.record_batch({"text": ["ab", None, "cd", "e", "longer than a shard", "f"]})
     assert [len(shard) for shard in shards([batch, batch[:0]], limit=4)] == [3, 1, 1, 1]
+
+
+def test_a_task_holds_only_two_shards_of_a_large_partition(spark):
+    def measure(shard):
+        return {"rows": [len(shard)], "held": [shard.get_total_buffer_size()]}
+
+    texts = spark.newSession().range(0, 3000, 1, 1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+    seen = map_shards(texts, measure, "rows long, held long").collect()
+    assert sum(shard.rows for shard in seen) == 3000
+    assert max(shard.held for shard in seen) <= 2 * SHARD_BYTES
+
+
+def test_a_chosen_batch_size_stays(spark):
+    session = spark.newSession()
+    session.conf.set(BATCH_SETTING, "1000000")
+    map_shards(session.sql("SELECT 'word' AS text"), lambda shard: {"rows": [len(shard)]}, "rows long").collect()
+    assert session.conf.get(BATCH_SETTING) == "1000000"
+
+
+def test_arrow_and_numpy_share_an_allocator_in_a_task(spark):
+    def name_pool(shard):
+        return {"pool": [pa.default_memory_pool().backend_name]}
+
+    assert map_shards(spark.sql("SELECT 'word' AS text"), name_pool, "pool string").collect() == [("system",)]

@@ -51,6 +51,13 @@ def test_documents_get_the_ids_of_sentencepiece_and_come_back(spark, model, libr
     assert values(decode(encoded, model), "doc_id", "text") == dict(enumerate(TEXTS))
 
 
+def test_a_shard_of_many_slices_keeps_its_rows_apart(spark, model, library):
+    texts = [f"{number} and {number + 1}, " * 300 + "▁" * (number % 2) for number in range(200)]
+    encoded = encode(documents(spark, texts).coalesce(1), model)
+    expected = {number: (ids, len(ids), number % 2 == 0) for number, ids in enumerate(library.encode(texts))}
+    assert values(encoded, "doc_id", "token_ids", "n_tokens", "round_trip") == expected
+
+
 @settings(deadline=None, database=None, max_examples=200)
 @given(st.lists(st.text() | st.text(" ▁aeinrst.-=\n"), min_size=1, max_size=6))
 def test_any_text_gets_the_ids_of_sentencepiece(coders, library, texts):
